@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from channelmill.analytics.joins import with_channel_name, with_comment_count
 from channelmill.analytics.questions import DEFAULT_YEAR
-from channelmill.analytics.videos import like_rate
+from channelmill.functions.numbers import ratio, wide_sum
 from channelmill.functions.times import (
     MICROS_PER_DAY,
     epoch_micros,
@@ -79,10 +79,12 @@ def channel_scorecard(
     channels: DataFrame, playlists: DataFrame, videos: DataFrame, comments: DataFrame
 ) -> DataFrame:
     """Each channel's output, audience and reach. Tables are summed apart, so none inflates another."""
+    both_known = F.isnotnull("like_count") & F.isnotnull("view_count")
+    likes, views = (wide_sum(F.when(both_known, F.col(n))) for n in ("like_count", "view_count"))
     video_figures = videos.groupBy("channel_id").agg(
         F.count("*").alias("n_videos"),
         F.sum("view_count").alias("total_views"),
-        like_rate().alias("like_rate"),
+        ratio(likes, views).alias("like_rate"),
         F.max("published_at").alias("last_published_at"),
     )
     comment_figures = (

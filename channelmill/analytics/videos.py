@@ -1,23 +1,18 @@
 """Reports with one row per video, or per kind of video."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from channelmill.analytics.joins import of_stored_channels, with_channel_name, with_comment_count
 from channelmill.functions.numbers import ratio, wide_sum
 from channelmill.functions.times import MICROS_PER_DAY, MICROS_PER_HOUR, micros_between
+from channelmill.operators.frames import union_all
 from channelmill.operators.groups import exact_median, top_per_key
 
 SHORT_VIDEO_SECONDS = 60
 MEDIUM_VIDEO_SECONDS = 1200
 
 
-def like_rate() -> Column:
-    """Aggregate: likes per view, over the videos that show both."""
-    likes, views = F.col("like_count"), F.col("view_count")
-    return ratio(wide_sum(F.when(views.isNotNull(), likes)), wide_sum(F.when(likes.isNotNull(), views)))
-
-
 def videos_with_channel_names(videos: DataFrame, channels: DataFrame) -> DataFrame:
     """Every video of a stored channel, with that channel's name."""
     named = with_channel_name(videos, channels)
@@ -83,14 +78,22 @@ def engagement_by_duration(videos: DataFrame) -> DataFrame:
         .otherwise("long")
     )
     year = F.coalesce(F.year("published_at").cast("string"), F.lit("unknown"))
-    return (
-        videos.withColumns({"publication_year": year, "duration_band": band})
-        .cube("publication_year", "duration_band")
-        .agg(
-            F.count("*").alias("n_videos"),
-            F.count_if(F.col("caption_status") == "true").alias("n_captioned"),
-            F.avg("view_count").alias("avg_views"),
-            like_rate().alias("like_rate"),
-        )
-        .fillna("all")
+    both_known = F.isnotnull("like_count") & F.isnotnull("view_count")
+    cells = videos.groupBy(year.alias("publication_year"), band.alias("duration_band")).agg(
+        F.count("*").alias("n_videos"),
+        F.count_if(F.col("caption_status") == "true").alias("n_captioned"),
+        F.count("view_count").alias("n_viewed"),
+        wide_sum(F.col("view_count")).alias("views"),
+        wide_sum(F.when(both_known, F.col("like_count"))).alias("rated_likes"),
+        wide_sum(F.when(both_known, F.col("view_count"))).alias("rated_views"),
     )
+    figures = [
+        F.zeroifnull(F.sum("n_videos")).alias("n_videos"),
+        F.zeroifnull(F.sum("n_captioned")).alias("n_captioned"),
+        ratio(F.sum("views"), F.sum("n_viewed")).alias("avg_views"),
+        ratio(F.sum("rated_likes"), F.sum("rated_views")).alias("like_rate"),
+    ]
+    # Subtotals expand the few cells, not the videos. A cube has no total row for an empty table.
+    axes = ["publication_year", "duration_band"]
+    subtotals = cells.groupingSets([axes, axes[:1], axes[1:]], *axes).agg(*figures)
+    return union_all([subtotals, cells.agg(*figures)]).fillna("all")

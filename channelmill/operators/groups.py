@@ -87,18 +87,19 @@ def exact_median(counts: DataFrame, key: str, value: str, weight: str) -> DataFr
     """
 
     def holding_the_middle(rows: DataFrame, within: list[str], order: str) -> DataFrame:
-        through = F.col("before") + F.sum(weight).over(Window.partitionBy(*within).orderBy(order))
-        ranked = rows.withColumn("before", through - F.col(weight))
-        return ranked.where(f"{weight} > 0 AND n BETWEEN 2 * before AND 2 * (before + {weight})")
+        through = F.col("before") + F.sum("weight").over(Window.partitionBy(*within).orderBy(order))
+        ranked = rows.withColumn("before", through - F.col("weight"))
+        return ranked.where("weight > 0 AND total BETWEEN 2 * before AND 2 * (before + weight)")
 
     magnitude = F.signum(value) * F.log1p(F.abs(F.col(value).cast("double")))
     block = F.coalesce(F.floor(magnitude * MEDIAN_BLOCKS_PER_E_FOLD), F.lit(0))
-    values = counts.select(key, value, weight, block.alias("block"))
+    values = counts.select(key, block, value, weight).toDF("key", "block", "value", "weight")
+    in_block = ["key", "block"]
     blocks = (
-        values.groupBy(key, "block")
-        .agg(F.sum(weight).alias(weight))
-        .withColumns({"before": F.lit(0), "n": F.sum(weight).over(Window.partitionBy(key))})
+        values.groupBy(*in_block)
+        .agg(F.sum("weight").alias("weight"))
+        .withColumns({"before": F.lit(0), "total": F.sum("weight").over(Window.partitionBy("key"))})
     )
-    middle_blocks = holding_the_middle(blocks, [key], "block").drop(weight)
-    middle = holding_the_middle(values.join(middle_blocks, [key, "block"]), [key, "block"], value)
-    return middle.groupBy(key).agg(F.avg(value).alias("median"))
+    middle_blocks = holding_the_middle(blocks, ["key"], "block").drop("weight")
+    middle = holding_the_middle(values.join(middle_blocks, in_block), in_block, "value")
+    return middle.groupBy("key").agg(F.avg("value")).toDF(key, "median")

@@ -13,6 +13,11 @@ PUBLISHED = "_PUBLISHED"
 VERSION_GLOB = "v" + "[0-9]" * 6
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty DataFrame that the optimizer knows to be empty, and plans joins with it away."""
+    return spark.range(1).select(F.inline(F.array(F.lit(None).cast(f"struct<{schema}>")))).limit(0)
+
+
 def schema_of(rows: DataFrame) -> str:
     """The schema of a table that can hold `rows`."""
     return ", ".join(map(" ".join, rows.dtypes))
@@ -51,8 +56,7 @@ class ParquetTable:
             return self.spark.read.schema(self.schema).parquet(folder)
         if not missing_ok:
             raise FileNotFoundError(f"no table at {self.location}")
-        no_row = F.lit(None).cast(f"struct<{self.schema}>").alias("row")
-        return self.spark.range(1).select(no_row).select("row.*").limit(0)
+        return no_rows(self.spark, self.schema)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, creating the table if it is absent."""
