@@ -48,10 +48,13 @@ def comments_per_video(comments: DataFrame, videos: DataFrame, channels: DataFra
 def comment_delay(comments: DataFrame, videos: DataFrame) -> DataFrame:
     """How soon each video's comments came. Those dated before it are only counted, in `n_early`."""
     delay = micros_between(F.col("published_at"), F.col("comment_published_at"))
+    # Left to itself, Spark would keep the join's partitioning, and a hot video in one task.
     delays = (
         comments.where("comment_published_at IS NOT NULL")
         .join(videos.where("published_at IS NOT NULL"), "video_id")
-        .groupBy("video_id", F.greatest(delay, F.lit(-1)).alias("delay"))
+        .select("video_id", F.greatest(delay, F.lit(-1)).alias("delay"))
+        .repartition("video_id", "delay")
+        .groupBy("video_id", "delay")
         .count()
         .withColumn("n_timely", F.when(F.col("delay") >= 0, F.col("count")).otherwise(0))
     )

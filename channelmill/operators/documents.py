@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from channelmill.entities import CHANNELS, ENTITIES, ENTITIES_BY_NOUN, Entity
 from channelmill.functions.numbers import length_of
 from channelmill.operators.frames import union_all
+from channelmill.sources.scratch import materialize
 
 DOCUMENT = ["doc_no", "batch_id", "source_channel_id"]
 
@@ -38,9 +39,13 @@ def across_sections(
     )
 
 
-def document_sizes(documents: DataFrame) -> DataFrame:
-    """One row per document with its number of records in each section."""
-    return documents.groupBy(*DOCUMENT).agg(
+def next_doc_no(documents: DataFrame) -> int:
+    return (documents.agg(F.max("doc_no")).first()[0] or 0) + 1
+
+
+def document_sizes(documents: DataFrame, *carry: str) -> DataFrame:
+    """One row per document, with the columns to `carry` and its number of records per section."""
+    return documents.groupBy(*DOCUMENT, *carry).agg(
         *(
             F.sum(length_of(F.array_compact(entity.section))).alias(f"n_{noun}")
             for noun, entity in ENTITIES_BY_NOUN.items()
@@ -80,5 +85,10 @@ def name_matches(documents: DataFrame, names: DataFrame) -> DataFrame:
 
 
 def documents_named(documents: DataFrame, names: DataFrame) -> DataFrame:
-    """The whole documents in which any channel record has a `channel_name` that `names` lists."""
-    return documents.join(name_matches(documents, names).select("doc_no"), "doc_no", "left_semi")
+    """The whole documents in which any channel record has a `channel_name` that `names` lists.
+
+    The chosen numbers are written out first. Spark then knows their size before it plans the
+    join, and does not start to shuffle the whole store for the sake of a few channels.
+    """
+    chosen = materialize(name_matches(documents, names).select("doc_no"), "chosen-documents")
+    return documents.join(chosen, "doc_no", "left_semi")

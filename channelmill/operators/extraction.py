@@ -76,7 +76,23 @@ def delivered_records(responses: DataFrame, endpoint: Endpoint, *carry: str) ->
 
 def extract_records(responses: DataFrame, endpoint: Endpoint) -> DataFrame:
     """One row per record, however often its response was delivered."""
-    return delivered_records(responses, endpoint).dropDuplicates(ITEM)
+    return delivered_records(good_pages(responses, endpoint).dropDuplicates(PAGE), endpoint)
+
+
+def record_lists(responses: DataFrame, endpoint: Endpoint) -> DataFrame:
+    """One row per response that has items: its `records` in order, and `n_records`.
+
+    Joins and shuffles move a list as one value, which costs far less than moving its records.
+    """
+    whole = f"filter({_items(endpoint)}, item -> {_is_whole(endpoint, 'item')})"
+    records = f"transform(whole, item -> struct({', '.join(_fields(endpoint))}))"
+    return (
+        good_pages(responses, endpoint)
+        .where(f"array_size(response.items) > 0 AND NOT {_is_void(endpoint)}")
+        .selectExpr(*PAGE, f"{whole} AS whole")
+        .selectExpr(*PAGE, f"{records} AS records", "array_size(whole) AS n_records")
+        .dropDuplicates(PAGE)
+    )
 
 
 def unusable_items(responses: DataFrame, endpoint: Endpoint) -> DataFrame:

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from channelmill.sources.scratch import materialize
 
+# The hashes of up to this many keys, eight bytes each, are broadcast against a stored table.
+BROADCAST_HASH_LIMIT = 1_000_000
+
 # Values within a factor of e are spread over this many blocks when looking for a median.
 MEDIAN_BLOCKS_PER_E_FOLD = 64
 
@@ -39,6 +42,18 @@ def join_summary(
     return rows.join(summary.hint("rebalance"), key, how)
 
 
+def clashing_keys(stored: DataFrame, offered: DataFrame, key: Sequence[str], n_offered: int) -> DataFrame:
+    """At least those stored keys that are among the `n_offered` offered rows, for an anti-join.
+
+    An anti-join can only broadcast the stored side, so a small load would shuffle every key of a
+    large table. If the offered rows are few, their hashes filter the table as it is scanned.
+    """
+    if n_offered <= BROADCAST_HASH_LIMIT:
+        hashes = offered.select(F.xxhash64(*key).alias("_hash"))
+        stored = stored.join(F.broadcast(hashes), F.xxhash64(*key) == F.col("_hash"), "left_semi")
+    return stored.select(*key)
+
+
 def with_offsets(
     rows: DataFrame, key: Sequence[str], block: Column, order: Sequence[str], size: Column
 ) -> DataFrame:

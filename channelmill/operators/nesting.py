@@ -5,9 +5,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from channelmill.entities import CHANNELS, COMMENTS, ENTITIES, PLAYLISTS, VIDEOS, Entity
+from channelmill.entities import CHANNELS, COMMENTS, ENTITIES, PLAYLISTS, VIDEOS
 from channelmill.operators.documents import DOCUMENT
-from channelmill.operators.extraction import extract_records
+from channelmill.operators.extraction import delivered_records, record_lists
 from channelmill.operators.frames import union_all
 from channelmill.sources.endpoints import (
     CHANNEL_CALLS,
@@ -36,8 +36,8 @@ SECTIONS = [entity.section for entity in ENTITIES]
 
 def fetched_channels(channel_responses: DataFrame) -> DataFrame:
     """Each batch's channels that gave a record, with the uploads playlist of their first."""
-    first_records = extract_records(channel_responses, CHANNEL_CALLS).where("pos = 0")
-    return first_records.select("batch_id", "channel_id", "playlist_id")
+    first_records = delivered_records(channel_responses, CHANNEL_CALLS).where("pos = 0")
+    return first_records.select("batch_id", "channel_id", "playlist_id").distinct()
 
 
 def document_calls(channels: DataFrame, upload_responses: DataFrame) -> dict[Endpoint, DataFrame]:
@@ -49,8 +49,10 @@ def document_calls(channels: DataFrame, upload_responses: DataFrame) -> dict[End
     documents = channels.withColumnRenamed("channel_id", "source_channel_id")
     by_channel = documents.select(*DOCUMENT, F.col("source_channel_id").alias("request_id"))
     by_playlist = documents.select(*DOCUMENT, F.col("playlist_id").alias("request_id"))
-    listed = by_playlist.join(extract_records(upload_responses, UPLOAD_CALLS), LISTING).selectExpr(
-        *DOCUMENT, "video_id AS request_id", "page_no AS listed_page", "pos AS listed_pos"
+    listed = by_playlist.join(record_lists(upload_responses, UPLOAD_CALLS), LISTING).select(
+        *DOCUMENT,
+        F.col("page_no").alias("listed_page"),
+        F.posexplode("records.video_id").alias("listed_pos", "request_id"),
     )
     by_video = materialize(listed, "listed-videos")
     return {
@@ -68,60 +70,51 @@ def nest_documents(
     records_per_row: int = RECORDS_PER_ROW,
 ) -> DataFrame:
     """The documents that `document_calls` describes, with their records raw and in fetch order."""
-    sections = []
+    pieces = []
     for entity, endpoint in SOURCE_OF.items():
-        records = calls[endpoint].join(extract_records(responses[endpoint], endpoint), LISTING)
-        if entity in (VIDEOS, COMMENTS):
-            block, call = F.col("listed_page"), F.col("listed_pos")
-        else:
-            block, call = F.col("page_no"), F.lit(0)
-        sections.append(packable(records, entity, block, F.struct(call.alias("call"), "pos")))
-    return pack_documents(union_all(sections), records_per_row)
-
-
-def packable(records: DataFrame, entity: Entity, block: Column, order: Column) -> DataFrame:
-    """Prepare one section's records for `pack_documents`.
+        answered = calls[endpoint].join(record_lists(responses[endpoint], endpoint), LISTING)
+        is_listed = entity in (VIDEOS, COMMENTS)
+        block, order = ("listed_page", "listed_pos") if is_listed else ("page_no", "page_no")
+        pieces.append(
+            answered.select(*DOCUMENT, block, order, "n_records", "records").toDF(
+                *DOCUMENT, "block", "order", f"n_{entity.section}", entity.section
+            )
+        )
+    return pack_documents(union_all(pieces), records_per_row)
 
-    A section is ordered by `block` and then by `order`. A block is never split over rows, so it
-    must be of bounded size, like the records that stem from one page.
-    """
-    return records.select(
-        *DOCUMENT,
-        F.lit(entity.section).alias("section"),
-        block.alias("block"),
-        order.alias("order"),
-        F.struct(*entity.fields).alias(entity.section),
-    )
 
+def pack_documents(pieces: DataFrame, records_per_row: int = RECORDS_PER_ROW) -> DataFrame:
+    """Put pieces of documents together as rows of the document store.
 
-def pack_documents(records: DataFrame, records_per_row: int = RECORDS_PER_ROW) -> DataFrame:
-    """Gather `packable` records of all four sections into rows of the document store.
+    A piece has its document's columns, a list of records under a section's name, and that list's
+    length under `n_<section>`. Pieces follow one another by `block` and then by `order`.
 
     A channel may hold any share of all records, so its document is cut into rows before anything
-    is gathered, and no task ever holds much more than `records_per_row` of them.
+    is gathered, and no task ever holds much more than `records_per_row` of them. Cuts fall between
+    blocks, so a block must be of bounded size, like all that stems from one page.
     """
 
     def gathered(section: str) -> Column:
-        entry = F.when(F.isnotnull(section), F.struct("block", "order", section))
-        return F.sort_array(F.collect_list(entry))[section].alias(section)
+        piece = F.when(F.isnotnull(section), F.struct("block", "order", section))
+        return F.flatten(F.sort_array(F.collect_list(piece))[section]).alias(section)
 
     return (
-        records.join(_overflow(records, records_per_row), ["doc_no", "block"], "left")
+        pieces.join(_overflow(pieces, records_per_row), ["doc_no", "block"], "left")
         .groupBy(*DOCUMENT, "row_no")
         .agg(*map(gathered, SECTIONS), F.min("starts").alias("continues_at"))
         .drop("row_no")
     )
 
 
-def _overflow(records: DataFrame, records_per_row: int) -> DataFrame:
+def _overflow(pieces: DataFrame, records_per_row: int) -> DataFrame:
     """The blocks that do not fit their document's first row: their row, and where they start.
 
     Nearly all documents have none. Written out, the result has a known size, which lets Spark
-    attach it to the records without shuffling them once more.
+    attach it to the pieces without shuffling them once more.
     """
     so_far = Window.partitionBy("doc_no").orderBy("block")
-    sizes = records.groupBy("doc_no", "block").agg(
-        *(F.count_if(F.col("section") == section).alias(section) for section in SECTIONS)
+    sizes = pieces.groupBy("doc_no", "block").agg(
+        *(F.zeroifnull(F.sum(f"n_{section}")).alias(section) for section in SECTIONS)
     )
     starts = sizes.withColumns(
         {section: F.sum(section).over(so_far) - F.col(section) for section in SECTIONS}

@@ -5,6 +5,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from channelmill.operators.documents import next_doc_no
 from channelmill.operators.extraction import unusable_items
 from channelmill.operators.groups import with_row_numbers
 from channelmill.operators.listings import completeness, page_headers
@@ -108,8 +109,8 @@ def _plan(requests: DataFrame, responses: Responses, store: Catalog) -> tuple[Da
 
 def _numbered(channels: DataFrame, store: Catalog) -> DataFrame:
     """Give each channel a `doc_no`, by batch and id, going on from the store's last document."""
-    last_doc_no = store.read(DOCUMENTS, missing_ok=True).agg(F.max("doc_no")).first()[0] or 0
-    return with_row_numbers(channels, REQUEST, "doc_no", first=last_doc_no + 1)
+    first = next_doc_no(store.read(DOCUMENTS, missing_ok=True))
+    return with_row_numbers(channels, REQUEST, "doc_no", first)
 
 
 def _of_same_batches(responses: Responses, rows: DataFrame) -> Responses:

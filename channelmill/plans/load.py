@@ -1,23 +1,21 @@
 """Loading raw records into the warehouse, where the first valid write of a key wins."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from channelmill.entities import ENTITIES, Entity
 from channelmill.operators.extraction import ITEM, extract_records, unusable_items
-from channelmill.operators.groups import first_per_key
+from channelmill.operators.frames import literal_rows
+from channelmill.operators.groups import clashing_keys, first_per_key
 from channelmill.operators.nesting import SOURCE_OF
 from channelmill.operators.validation import accepted, check_records, rejected
 from channelmill.session import cached, concurrently
 from channelmill.sources.catalog import WAREHOUSE_TABLES, Catalog
 from channelmill.sources.endpoints import Responses
 
-# Up to this many keys, of at most 255 characters each, are broadcast against the stored table.
-BROADCAST_KEY_LIMIT = 200_000
-
 
 class LoadReport(NamedTuple):
     """What became of the records offered to one table. The three outcomes add up to them."""
@@ -30,6 +28,11 @@ class LoadReport(NamedTuple):
     n_rows_after: int
 
 
+def as_table(spark: SparkSession, reports: Iterable[LoadReport]) -> DataFrame:
+    counts = (f"{name} bigint" for name in LoadReport._fields[1:])
+    return literal_rows(spark, reports, ", ".join(["table_name string", *counts]))
+
+
 def create_tables(warehouse: Catalog) -> None:
     """Create those of the four typed tables that are absent; existing rows stay."""
     concurrently(warehouse.spark, lambda name: warehouse.table(name).create(), WAREHOUSE_TABLES)
@@ -53,10 +56,8 @@ def insert_records(
         n_records, n_rejected = checked.agg(F.count("*"), F.count("reject_reason")).first()
         if n_rejected:
             warehouse.record_rejects(entity.table, rejected(checked, entity))
-        valid, stored = accepted(checked), table.read(missing_ok=True)
-        if n_records - n_rejected <= BROADCAST_KEY_LIMIT:
-            # A small load should not pay for shuffling every key of a large table.
-            stored = stored.join(F.broadcast(valid.select(entity.key)), entity.key, "left_semi")
+        valid = accepted(checked)
+        stored = clashing_keys(table.read(missing_ok=True), valid, [entity.key], n_records)
         table.append(rows_to_insert(valid, stored, entity.key, order))
     return n_records, n_rejected
 

@@ -8,7 +8,7 @@ from channelmill.operators.documents import section_records
 from channelmill.operators.extraction import delivered_records, good_pages, item_count
 from channelmill.operators.frames import union_all
 from channelmill.operators.groups import first_per_key, join_summary
-from channelmill.operators.nesting import RECORDS_PER_ROW, pack_documents, packable
+from channelmill.operators.nesting import RECORDS_PER_ROW, pack_documents
 from channelmill.operators.validation import valid_records
 from channelmill.session import concurrently
 from channelmill.sources.catalog import DOCUMENTS, Catalog
@@ -101,14 +101,21 @@ def compact_documents(
         .select("source_channel_id", "newest.*")
     )
     block = F.struct("batch_id", "doc_no", F.floor(F.col("pos") / POSITIONS_PER_BLOCK).alias("run"))
-    sections = []
-    for entity, records in kept.items():
-        placed = records.withColumn("block", block).drop("batch_id", "doc_no")
-        placed = join_summary(placed, heads, "source_channel_id")
-        sections.append(packable(placed, entity, F.col("block"), F.col("pos")))
+    pieces = union_all(
+        records.select(
+            "source_channel_id",
+            block.alias("block"),
+            F.col("pos").alias("order"),
+            F.lit(1).alias(f"n_{entity.section}"),
+            F.array(F.struct(*entity.fields)).alias(entity.section),
+        )
+        for entity, records in kept.items()
+    )
     # The heads themselves are packed too, so that a channel without records keeps its document.
-    merged = pack_documents(union_all([*sections, heads]), records_per_row)
-    target.table(DOCUMENTS).replace(merged.unionByName(documents.where("source_channel_id IS NULL")))
+    pieces = union_all([join_summary(pieces, heads, "source_channel_id"), heads])
+    merged = pack_documents(pieces, records_per_row)
+    carried_over = documents.where("source_channel_id IS NULL")
+    target.table(DOCUMENTS).replace(union_all([merged, carried_over]))
 
     return union_all(
         records.select(

@@ -48,15 +48,6 @@ def _leading(entity: Entity, kind: Kind, data_type: str) -> Column:
     return F.col(name) if name else F.lit(None).cast(data_type)
 
 
-def _per_table(spark: SparkSession, rows: list[tuple], *counts: str) -> DataFrame:
-    schema = ", ".join(["table_name string", *(f"{name} bigint" for name in counts)])
-    return literal_rows(spark, rows, schema)
-
-
-def _load_reports(spark: SparkSession, reports: list[load.LoadReport]) -> DataFrame:
-    return _per_table(spark, reports, *load.LoadReport._fields[1:])
-
-
 def _loaded_table(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
     data = Catalog(spark, data_dir)
     warehouse = data.working_copy(entity.table)
@@ -125,8 +116,8 @@ def import_exported_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import the exported lines into a new store: each line's outcome and its document's sizes."""
     store = Catalog.temporary(spark)
     ingest.import_documents(Catalog(spark, data_dir).read(EXPORTS), store)
-    imported = document_sizes(store.read(DOCUMENTS)).selectExpr(
-        "doc_no AS line_no", "'imported' AS outcome", "source_channel_id", *SECTION_SIZES
+    imported = document_sizes(store.read(DOCUMENTS), "export_line_no").selectExpr(
+        "export_line_no AS line_no", "'imported' AS outcome", "source_channel_id", *SECTION_SIZES
     )
     broken = store.read(quarantine_of(EXPORTS)).selectExpr("line_no", "'quarantined' AS outcome")
     return union_all([imported, broken])
@@ -202,7 +193,7 @@ def migrate_named_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Catalog(spark, data_dir)
     warehouse = data.working_copy(*WAREHOUSE_TABLES)
     reports = migrate.migrate(data, warehouse, names_to_migrate(data.read(REQUESTS)))
-    return _load_reports(spark, reports)
+    return load.as_table(spark, reports)
 
 
 def migrate_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -221,14 +212,15 @@ def migrate_restart(spark: SparkSession, data_dir: str) -> DataFrame:
         list(islice(migrate.migrate_in_steps(data, warehouse), n_tables))
         sizes[f"n_rows_{point}"] = table_sizes()
     sizes["n_keys"] = concurrently(spark, key_count, ENTITIES)
-    return _per_table(spark, list(zip(WAREHOUSE_TABLES, *sizes.values())), *sizes)
+    schema = ", ".join(["table_name string", *(f"{name} bigint" for name in sizes)])
+    return literal_rows(spark, zip(WAREHOUSE_TABLES, *sizes.values()), schema)
 
 
 def load_responses_directly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a new warehouse straight from the responses: what became of each table's records."""
     warehouse = Catalog.temporary(spark)
     responses = Catalog(spark, data_dir).responses(load.SOURCE_OF.values())
-    reports = _load_reports(spark, load.load_responses(responses, warehouse))
+    reports = load.as_table(spark, load.load_responses(responses, warehouse))
     latest = union_all(
         warehouse.read(entity.table).select(
             F.lit(entity.table).alias("table_name"),

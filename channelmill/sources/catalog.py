@@ -4,7 +4,6 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from channelmill.entities import ENTITIES
 from channelmill.session import concurrently
@@ -27,21 +26,22 @@ ORIGIN_FIELDS = {
     "page_no": "int",
     "pos": "int",
 }
-ORIGIN_TYPE = "struct<{}>".format(", ".join(map(" ".join, ORIGIN_FIELDS.items())))
+_ORIGIN_TYPE = "struct<{}>".format(", ".join(map(" ".join, ORIGIN_FIELDS.items())))
 
 # A document is one row, unless it is too large for one. Then it goes on in further rows with the
 # same doc_no, whose `continues_at` gives the place at which each of their sections resumes.
-CONTINUATION_TYPE = "struct<{}>".format(", ".join(f"{entity.section} int" for entity in ENTITIES))
+# `export_line_no` is set for documents that were imported, not harvested.
 _DOCUMENT_SCHEMA = ", ".join(
     [
         "doc_no bigint, batch_id bigint, source_channel_id string",
         *(f"{entity.section} array<{entity.record_type}>" for entity in ENTITIES),
-        f"continues_at {CONTINUATION_TYPE}",
+        "continues_at struct<{}>".format(", ".join(f"{e.section} int" for e in ENTITIES)),
+        "export_line_no bigint",
     ]
 )
 
 _REJECT_SCHEMA = (
-    f"table_name string, origin {ORIGIN_TYPE}, record_key string, reject_reason string, "
+    f"table_name string, origin {_ORIGIN_TYPE}, record_key string, reject_reason string, "
     "raw_record string"
 )
 
@@ -70,10 +70,13 @@ SCHEMAS = {
     quarantine_of(EXPORTS): "line_no bigint, batch_id bigint, line_text string",
     **{quarantine_of(endpoint.table): "line_text string" for endpoint in ENDPOINTS},
     **{endpoint.table: endpoint.schema for endpoint in ENDPOINTS},
-    **{entity.table: f"{entity.table_schema}, origin {ORIGIN_TYPE}" for entity in ENTITIES},
+    **{entity.table: f"{entity.table_schema}, origin {_ORIGIN_TYPE}" for entity in ENTITIES},
     **{rejects_of(source.table): _REJECT_SCHEMA for source in (*ENDPOINTS, *ENTITIES)},
 }
 
+# A harvest reads only the batches that were requested, out of all that ever landed.
+_PARTITIONS = {endpoint.table: ["batch_id"] for endpoint in ENDPOINTS}
+
 # Parquet looks at the size of a row group every hundred rows, too seldom for rows of megabytes.
 _WRITE_OPTIONS = {
     DOCUMENTS: {"parquet.page.size.row.check.min": "1", "parquet.page.size.row.check.max": "20"}
@@ -96,12 +99,14 @@ class Catalog:
         """An empty catalog in the shared folder, which lasts as long as the application."""
         return cls(spark, scratch_folder(spark, "catalog"))
 
-    def path(self, name: str) -> str:
-        return f"{self.location}/{name}.parquet"
-
     def table(self, name: str) -> ParquetTable:
-        options = _WRITE_OPTIONS.get(name, {})
-        return ParquetTable(self.spark, self.path(name), SCHEMAS[name], options=options)
+        return ParquetTable(
+            self.spark,
+            f"{self.location}/{name}.parquet",
+            SCHEMAS[name],
+            _PARTITIONS.get(name, ()),
+            _WRITE_OPTIONS.get(name, {}),
+        )
 
     def read(self, name: str, missing_ok: bool = False) -> DataFrame:
         return self.table(name).read(missing_ok)
@@ -120,8 +125,7 @@ class Catalog:
         """
 
         def copy(name: str) -> None:
-            rows = self.read(name).withColumn("origin", F.lit(None).cast(ORIGIN_TYPE))
-            target.table(name).replace(rows)
+            target.table(name).replace(self.read(name).drop("origin"))
 
         concurrently(self.spark, copy, names)
         return target
@@ -132,7 +136,7 @@ class Catalog:
 
     def register_views(self) -> list[str]:
         """Offer every table that exists to `spark.sql` under its name, and return the names."""
-        names = [name for name in SCHEMAS if self.table(name).folder()]
+        names = [name for name in SCHEMAS if self.table(name).folders()]
         for name in names:
             self.read(name).createOrReplaceTempView(name)
         return names

@@ -5,7 +5,7 @@ from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
@@ -20,10 +20,11 @@ def has_content(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path) and file_system.listStatusIterator(path).hasNext()
 
 
-def names_matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The last components of the paths that match a glob pattern, sorted."""
-    file_system, path = _locate(spark, pattern)
-    return sorted(match.getPath().getName() for match in file_system.globStatus(path) or [])
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of a folder's entries; none if it is absent."""
+    file_system, path = _locate(spark, folder)
+    entries = file_system.listStatus(path) if file_system.exists(path) else []
+    return sorted(entry.getPath().getName() for entry in entries)
 
 
 def make_folder(spark: SparkSession, location: str) -> None:
@@ -43,9 +44,3 @@ def make_temporary_folder(spark: SparkSession, location: str) -> None:
 def touch(spark: SparkSession, location: str) -> None:
     file_system, path = _locate(spark, location)
     file_system.createNewFile(path)
-
-
-def rename(spark: SparkSession, source: str, target: str) -> None:
-    file_system, path = _locate(spark, source)
-    if not file_system.rename(path, _locate(spark, target)[1]):
-        raise OSError(f"cannot rename {source} to {target}")

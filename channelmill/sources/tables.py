@@ -1,17 +1,15 @@
-"""Parquet tables that can be appended to and replaced without deleting anything."""
+"""Parquet tables whose writes take effect entirely or not at all, and never delete anything."""
 
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from channelmill.sources import files
 
-PUBLISHED = "_PUBLISHED"
-VERSION_GLOB = "v" + "[0-9]" * 6
-
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty, and plans joins with it away."""
@@ -27,10 +25,12 @@ def schema_of(rows: DataFrame) -> str:
 class ParquetTable:
     """A table with a declared schema and one writer at a time.
 
-    Its rows are the Parquet files in the newest published version folder, `v000001` and up.
-    Replacing the rows fills the next folder and publishes it with a marker file, so a stop leaves
-    the old rows or the new ones, also on stores without atomic renames. A location that holds
-    plain Parquet instead can be read and appended to as it is.
+    Spark's own append shows its files one by one, and after a crash also commits what the dead job
+    left behind. So each write here fills a folder of its own, which counts only once an empty file
+    in `_published` names it. The rows are those of the last published replacement and the appends
+    after it. That needs no atomic rename, and so holds on object stores too.
+
+    A location that holds plain Parquet instead is a read-only table.
     """
 
     spark: SparkSession
@@ -39,56 +39,82 @@ class ParquetTable:
     partition_by: Sequence[str] = ()
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def folder(self) -> str | None:
-        """Where the current rows are, for any Parquet reader; None if the table is absent."""
-        versions = self._versions()
-        if not versions:
-            return self.location if files.has_content(self.spark, self.location) else None
-        for version in reversed(versions):
-            if files.exists(self.spark, f"{self.location}/{version}/{PUBLISHED}"):
-                return f"{self.location}/{version}"
-        return None
+    def folders(self) -> list[str]:
+        """Where the current rows are, for any Parquet reader; nowhere if the table is absent."""
+        current: list[str] = []
+        for write in self._published():
+            if "-replace-" in write:
+                current.clear()
+            current.append(f"{self.location}/{write}")
+        return current or ([self.location] if self._is_plain() else [])
 
     def read(self, missing_ok: bool = False) -> DataFrame:
         """The rows as of now; later writes do not show. An absent table is an error, or empty."""
-        folder = self.folder()
-        if folder:
-            return self.spark.read.schema(self.schema).parquet(folder)
-        if not missing_ok:
-            raise FileNotFoundError(f"no table at {self.location}")
-        return no_rows(self.spark, self.schema)
+        folders = self.folders()
+        reader = self.spark.read.schema(self.schema)
+        if folders == [self.location]:
+            return reader.parquet(self.location)
+        if folders:
+            written = reader.option("basePath", self.location).parquet(*folders)
+            return written.select(StructType.fromDDL(self.schema).names)
+        if missing_ok:
+            return no_rows(self.spark, self.schema)
+        raise FileNotFoundError(f"no table at {self.location}")
+
+    def read_stream(self) -> DataFrame:
+        """The rows of the table's files as they appear, from the first write on.
+
+        That includes rows which a replacement or a repeated write brings a second time, so it
+        suits readers to which copies make no difference.
+        """
+        columns = StructType.fromDDL(self.schema)
+        if self._is_plain():
+            return self.spark.readStream.schema(columns).parquet(self.location)
+        # Spark puts the columns that folder names hold last, and expects the schema to agree.
+        files.make_folder(self.spark, self._markers)
+        stored = StructType([column for column in columns if column.name not in self.partition_by])
+        stored.add("write", "string")
+        for name in self.partition_by:
+            stored.add(columns[name])
+        return self.spark.readStream.schema(stored).parquet(self.location).select(columns.names)
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows, creating the table if it is absent."""
-        folder = self.folder()
-        if folder:
-            self._writer(rows).mode("append").parquet(folder)
-        else:
-            self.replace(rows)
+        """Add rows, creating the table if it is absent. Columns that they lack are null."""
+        self._write(rows, "append")
 
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add the rows whose non-null key the table lacks, so that repeating a write is safe."""
         stored = self.read(missing_ok=True).select(*key)
-        self.append(rows.join(stored, list(key), "left_anti").hint("rebalance"))
+        self.append(rows.join(stored, list(key), "left_anti").hint("rebalance", *self.partition_by))
 
     def replace(self, rows: DataFrame) -> None:
-        """Make `rows` the whole table in one step. They may be computed from the table itself."""
-        versions = self._versions()
-        if not versions and files.has_content(self.spark, self.location):
-            raise ValueError(f"{self.location} is plain Parquet; copy it before replacing its rows")
-        number = int(versions[-1].removeprefix("v")) + 1 if versions else 1
-        folder = f"{self.location}/v{number:06d}"
-        self._writer(rows).parquet(folder)
-        files.touch(self.spark, f"{folder}/{PUBLISHED}")
+        """Make `rows` the whole table. They may be computed from the table itself."""
+        self._write(rows, "replace")
 
     def create(self) -> None:
         """Create the table empty if it is absent; existing rows stay."""
-        if not self.folder():
-            self.replace(self.read(missing_ok=True))
-
-    def _versions(self) -> list[str]:
-        return files.names_matching(self.spark, f"{self.location}/{VERSION_GLOB}")
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        declared = rows.select(StructType.fromDDL(self.schema).names)
-        return declared.write.options(**self.options).partitionBy(*self.partition_by)
+        if not self.folders():
+            self.replace(no_rows(self.spark, self.schema))
+
+    def _write(self, rows: DataFrame, kind: str) -> None:
+        if self._is_plain():
+            raise ValueError(f"{self.location} is plain Parquet, which is read-only; write to a copy")
+        columns = StructType.fromDDL(self.schema)
+        lacking = {c.name: F.lit(None).cast(c.dataType) for c in columns if c.name not in rows.columns}
+        declared = rows.withColumns(lacking).select(columns.names)
+        write = f"write={len(self._published()):08d}-{kind}-{uuid.uuid4().hex[:12]}"
+        files.make_folder(self.spark, self._markers)
+        writer = declared.write.options(**self.options).partitionBy(*self.partition_by)
+        writer.parquet(f"{self.location}/{write}")
+        files.touch(self.spark, f"{self._markers}/{write}")
+
+    @property
+    def _markers(self) -> str:
+        return f"{self.location}/_published"
+
+    def _published(self) -> list[str]:
+        return files.names_in(self.spark, self._markers)
+
+    def _is_plain(self) -> bool:
+        has_markers = files.exists(self.spark, self._markers)
+        return not has_markers and files.has_content(self.spark, self.location)

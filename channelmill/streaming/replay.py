@@ -1,6 +1,7 @@
 """Backfilling a streaming job from stored tables."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,10 +9,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from channelmill.operators.frames import union_all
 from channelmill.session import concurrently
-from channelmill.sources import files
 from channelmill.sources.catalog import Catalog
-from channelmill.sources.scratch import scratch_folder
-from channelmill.streaming.runtime import drain, read_stream
+from channelmill.streaming.runtime import drain
 
 
 def replay(
@@ -26,23 +25,16 @@ def replay(
     The tables are cut into about equal `increments`. The job is built anew for each, from one
     stream per name, and stops after it, so it goes on from nothing but its saved progress.
     """
-    spark = source.spark
+    inbox = Catalog.temporary(source.spark)
     tables = {name: source.read(name).withColumn("arrival", arrival) for name in names}
     arrivals = union_all(table.select("arrival") for table in tables.values())
     shares = [(number + 1) / increments for number in range(increments)]
     ends = arrivals.agg(F.percentile_approx("arrival", shares)).first()[0] or []
     increment = sum(((F.col("arrival") > end).cast("int") for end in ends[:-1]), F.lit(0))
-    folder = scratch_folder(spark, "replay")
 
-    def cut(name: str) -> None:
-        rows = tables[name].withColumn("increment", increment).drop("arrival")
-        rows.write.partitionBy("increment").parquet(f"{folder}/waiting/{name}")
-        files.make_folder(spark, f"{folder}/landed/{name}")
+    def deliver(number: int, name: str) -> None:
+        inbox.table(name).append(tables[name].where(increment == number))
 
-    concurrently(spark, cut, names)
     for number in range(increments):
-        for name in names:
-            waiting = f"{folder}/waiting/{name}/increment={number}"
-            if files.exists(spark, waiting):
-                files.rename(spark, waiting, f"{folder}/landed/{name}/{number}")
-        drain(job(*(read_stream(spark, f"{folder}/landed/{name}", name) for name in names)))
+        concurrently(source.spark, partial(deliver, number), names)
+        drain(job(*(inbox.table(name).read_stream() for name in names)))

@@ -1,17 +1,10 @@
-"""Reading tables as streams, and running a streaming job until it has caught up."""
+"""Defining a streaming job, and running it until it has caught up."""
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from channelmill.sources.catalog import SCHEMAS
-
-
-def read_stream(spark: SparkSession, folder: str, table_name: str) -> DataFrame:
-    """The Parquet files that appear in and below a folder, with the table's declared schema."""
-    return spark.readStream.schema(SCHEMAS[table_name]).parquet(folder, recursiveFileLookup=True)
-
 
 def for_each_increment(
     stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str

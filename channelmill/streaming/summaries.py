@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from channelmill.operators.frames import union_all
-from channelmill.operators.groups import first_per_key, join_summary
+from channelmill.operators.groups import clashing_keys, first_per_key
 from channelmill.session import cached
 from channelmill.sources.endpoints import PAGE, Endpoint, Responses
 from channelmill.sources.tables import ParquetTable, schema_of
@@ -45,7 +45,7 @@ class RunningSummary:
 
     No watermark may forget a response, so Spark's state store would have to hold them all. They go
     into a ledger partitioned by period instead. An increment reads only the periods that it
-    touches, and recomputes only its own keys.
+    touches, and rewrites only its own keys.
 
     Attributes:
         endpoints: The endpoints whose streams it reads.
@@ -75,12 +75,14 @@ class RunningSummary:
 
         def update(increment: DataFrame, number: int) -> None:
             with cached(increment):
-                first, last = increment.agg(F.min(self.period), F.max(self.period)).first()
+                span = F.min(self.period), F.max(self.period), F.count("*")
+                first, last, n_arrived = increment.agg(*span).first()
                 in_range = F.col(self.period).between(first, last)
-                seen = ledger.read(missing_ok=True).where(in_range)
-                ledger.append(increment.distinct().join(seen, RESPONSE, "left_anti"))
+                earlier = ledger.read(missing_ok=True).where(in_range)
+                seen = clashing_keys(earlier, increment, RESPONSE, n_arrived)
+                ledger.append(increment.dropDuplicates(RESPONSE).join(seen, RESPONSE, "left_anti"))
+                current = self.summarize(ledger.read().where(in_range))
                 touched = increment.select(*self.key).distinct()
-                history = join_summary(ledger.read().where(in_range), touched, self.key, "left_semi")
-                summary.upsert(self.summarize(history), number)
+                summary.upsert(current.join(touched, self.key, "left_semi"), number)
 
         return for_each_increment(facts, update, f"{location}/checkpoint")

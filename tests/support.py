@@ -4,7 +4,9 @@ import math
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -12,6 +14,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from channelmill.entities import ENTITIES, Entity, Kind
+from channelmill.sources import files
 from channelmill.sources.catalog import DOCUMENTS, EXPORTS, REQUESTS
 from channelmill.sources.endpoints import CHANNEL_CALLS, ENDPOINTS, Endpoint
 
@@ -170,3 +173,21 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+class Stop(Exception):
+    """Stands for the application being killed."""
+
+
+@contextmanager
+def stopping_before_publishing(table_name: str, after_writes: int = 0) -> Iterator[None]:
+    """Stop a job at the worst moment: a write to the table has all its files, but no marker."""
+    touch, writes = files.touch, count()
+
+    def touch_or_stop(spark: SparkSession, location: str) -> None:
+        if Path(location).parents[1].stem == table_name and next(writes) >= after_writes:
+            raise Stop(location)
+        touch(spark, location)
+
+    with patch.object(files, "touch", touch_or_stop):
+        yield
