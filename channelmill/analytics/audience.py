@@ -7,6 +7,7 @@ from channelmill.analytics.joins import author_activity, with_channel_id
 from channelmill.operators.graphs import bipartite_walk, connected_components
 from channelmill.operators.groups import join_summary
 from channelmill.operators.overlap import overlapping_pairs
+from channelmill.sources.scratch import materialize
 
 
 def spam_campaigns(
@@ -56,14 +57,16 @@ def audience_components(
     A regular has at least `min_comments` on a channel. Linking each of a regular's channels to
     their first connects the same channels as linking all pairs would.
     """
-    regulars = author_activity(comments, videos, channels).where(F.col("n_comments") >= min_comments)
+    activity = author_activity(comments, videos, channels)
+    regulars = materialize(activity.where(F.col("n_comments") >= min_comments), "regulars")
     firsts = regulars.groupBy("comment_author").agg(F.min("channel_id").alias("a"))
     links = join_summary(regulars, firsts, "comment_author").selectExpr("a", "channel_id AS b")
     members = connected_components(links).withColumnRenamed("node", "channel_id")
     groups = members.groupBy("component").agg(
         F.min("channel_id").alias("group_id"), F.count("*").alias("group_size")
     )
-    return channels.join(join_summary(members, groups, "component"), "channel_id", "left").selectExpr(
+    grouped = join_summary(members, groups, "component")
+    return channels.join(grouped, "channel_id", "left").selectExpr(
         "channel_id",
         "coalesce(group_id, channel_id) AS group_id",
         "coalesce(group_size, 1) AS group_size",
@@ -79,5 +82,4 @@ def channel_influence(
 ) -> DataFrame:
     """Each commented channel's share of a random walk from channel to commenter to channel."""
     activity = author_activity(comments, videos, channels)
-    scores = bipartite_walk(activity, "channel_id", "comment_author", "n_comments", iterations, damping)
-    return scores.withColumnRenamed("score", "influence")
+    return bipartite_walk(activity, iterations, damping).toDF("channel_id", "influence")

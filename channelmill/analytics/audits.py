@@ -1,6 +1,6 @@
 """Reconciliations: what has not reached the warehouse, and what in it has no parent."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from channelmill.analytics.joins import with_comment_count
@@ -42,7 +42,7 @@ def orphan_audit(
     """The rows that reach no channel, and that inner joins therefore hide, with their `problem`."""
 
     def listed(rows: DataFrame, entity: Entity, parents: DataFrame, parent_key: str) -> DataFrame:
-        problem: Column = (
+        problem = (
             F.when(F.isnull(parent_key), "null_parent")
             .when(F.isnull("is_sound"), "missing_parent")
             .otherwise("orphan_parent")

@@ -72,13 +72,14 @@ def channel_overview(
             F.sum("n_comments").alias("n_comments"),
         )
     )
-    return _per_channel(channels.select("channel_id", "channel_name", "channel_views"), playlists, figures)
+    stored = channels.select("channel_id", "channel_name", "channel_views")
+    return _per_channel(stored, playlists, figures)
 
 
 def channel_scorecard(
     channels: DataFrame, playlists: DataFrame, videos: DataFrame, comments: DataFrame
 ) -> DataFrame:
-    """Each channel's output, audience and reach. Tables are summed apart, so none inflates another."""
+    """Each channel's output, audience and reach. Each table is summed before any join."""
     both_known = F.isnotnull("like_count") & F.isnotnull("view_count")
     likes, views = (wide_sum(F.when(both_known, F.col(n))) for n in ("like_count", "view_count"))
     video_figures = videos.groupBy("channel_id").agg(
@@ -90,7 +91,10 @@ def channel_scorecard(
     comment_figures = (
         comments.join(videos, "video_id")
         .groupBy("channel_id")
-        .agg(F.count("*").alias("n_comments"), F.count_distinct("comment_author").alias("n_commenters"))
+        .agg(
+            F.count("*").alias("n_comments"),
+            F.count_distinct("comment_author").alias("n_commenters"),
+        )
     )
     names = channels.select("channel_id", "channel_name")
     return _per_channel(names, playlists, video_figures, comment_figures).select(
@@ -106,8 +110,10 @@ def channel_scorecard(
     )
 
 
-def monthly_channel_activity(comments: DataFrame, videos: DataFrame, channels: DataFrame) -> DataFrame:
-    """Uploads and comments per channel and month, with uploads to date and the change in comments."""
+def monthly_channel_activity(
+    comments: DataFrame, videos: DataFrame, channels: DataFrame
+) -> DataFrame:
+    """Uploads and comments per channel and month, uploads to date, and the change in comments."""
     uploads = videos.where("published_at IS NOT NULL").select(
         "channel_id",
         month_start(F.col("published_at")).alias("month_start"),

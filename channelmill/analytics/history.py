@@ -13,7 +13,7 @@ from channelmill.sources.endpoints import CHANNEL_CALLS, VIDEO_CALLS
 
 
 def channel_name_history(documents: DataFrame, channel_responses: DataFrame) -> DataFrame:
-    """Each channel's successive names, with the batch in which each began and the next took over."""
+    """Each channel's successive names, with the batches in which each began and ended."""
     sighting = ["channel_id", "batch_id", "channel_name"]
     by_batch = Window.partitionBy("channel_id").orderBy("batch_id")
     return (
@@ -40,7 +40,8 @@ def video_view_growth(video_responses: DataFrame) -> DataFrame:
     views = parse_counter(F.get(f"response.items.{VIDEO_CALLS.paths['view_count']}", 0))
     snapshots = (
         good_pages(video_responses, VIDEO_CALLS)
-        .select(F.col("request_id").alias("video_id"), "batch_id", "fetched_at", views.alias("view_count"))
+        .withColumnRenamed("request_id", "video_id")
+        .select("video_id", "batch_id", "fetched_at", views.alias("view_count"))
         .where("view_count IS NOT NULL")
         .distinct()
     )

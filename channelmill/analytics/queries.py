@@ -2,7 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from channelmill.analytics import audience, audits, channels, history, questions, sketches, tags, videos
+from channelmill.analytics import (
+    audience,
+    audits,
+    channels,
+    history,
+    questions,
+    sketches,
+    tags,
+    videos,
+)
 from channelmill.analytics.questions import DEFAULT_YEAR
 from channelmill.sources.catalog import DOCUMENTS, WAREHOUSE_TABLES, read_tables
 from channelmill.sources.endpoints import CHANNEL_CALLS, VIDEO_CALLS
@@ -182,7 +191,8 @@ def harvest_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def channel_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each channel's names over the batches."""
-    return history.channel_name_history(*read_tables(spark, data_dir, DOCUMENTS, CHANNEL_CALLS.table))
+    tables = read_tables(spark, data_dir, DOCUMENTS, CHANNEL_CALLS.table)
+    return history.channel_name_history(*tables)
 
 
 def video_view_growth(spark: SparkSession, data_dir: str) -> DataFrame:

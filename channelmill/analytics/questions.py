@@ -61,8 +61,8 @@ def channel_views(channels: DataFrame) -> DataFrame:
 
 def videos_in_year(videos: DataFrame, channels: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     """The videos published in a year, with their channel's name."""
-    published = videos.where(in_year(F.col("published_at"), year))
-    return with_channel_name(published, channels).select("video_name", "published_at", "channel_name")
+    published = with_channel_name(videos.where(in_year(F.col("published_at"), year)), channels)
+    return published.select("video_name", "published_at", "channel_name")
 
 
 def avg_duration(videos: DataFrame, channels: DataFrame) -> DataFrame:
@@ -77,7 +77,9 @@ def avg_duration(videos: DataFrame, channels: DataFrame) -> DataFrame:
     )
 
 
-def most_commented_channel(comments: DataFrame, videos: DataFrame, channels: DataFrame) -> DataFrame:
+def most_commented_channel(
+    comments: DataFrame, videos: DataFrame, channels: DataFrame
+) -> DataFrame:
     """The one channel name with the most stored comments; a tie goes to the smallest name."""
     per_channel = (
         comments.groupBy("video_id")

@@ -42,7 +42,7 @@ def monthly_sketches(comments: DataFrame) -> DataFrame:
 
 
 def rolling_reach(sketches: DataFrame) -> DataFrame:
-    """Distinct commenters per month and per twelve months up to it, from `monthly_sketches` alone."""
+    """Distinct commenters per month and per trailing year, from `monthly_sketches` alone."""
     own = F.col("months_later") == 0
     return (
         sketches.withColumn("months_later", F.explode(F.sequence(F.lit(0), F.lit(11))))

@@ -14,7 +14,7 @@ def video_tags(videos: DataFrame) -> DataFrame:
 
 
 def tag_performance(videos: DataFrame) -> DataFrame:
-    """On how many videos and channels each tag is used, and those videos' total and median views."""
+    """On how many videos and channels each tag is used, with their total and median views."""
     tagged = video_tags(videos)
     totals = tagged.groupBy("tag").agg(
         F.count("*").alias("n_videos"),

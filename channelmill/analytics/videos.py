@@ -22,7 +22,8 @@ def videos_with_channel_names(videos: DataFrame, channels: DataFrame) -> DataFra
 def top_videos(videos: DataFrame, channels: DataFrame, counter: str, k: int = 10) -> DataFrame:
     """The `k` videos of stored channels that lead in a counter; ties go to the smaller id."""
     order = [F.desc(counter), "video_id"]
-    leaders = with_channel_name(videos.where(F.isnotnull(counter)), channels).orderBy(*order).limit(k)
+    contenders = with_channel_name(videos.where(F.isnotnull(counter)), channels)
+    leaders = contenders.orderBy(*order).limit(k)
     place = F.row_number().over(Window.orderBy(*order))
     return leaders.select("video_id", place.alias("place"), "video_name", "channel_name", counter)
 

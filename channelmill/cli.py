@@ -27,6 +27,7 @@ SUMMARIES = {
     "listing-progress": monitors.LISTING_PROGRESS,
     "video-pairs": monitors.VIDEO_PAIRS,
 }
+STREAMING_JOBS = ["queue", "migrate", "comments", "channel-stats", *SUMMARIES]
 
 
 @dataclass(frozen=True)
@@ -130,6 +131,14 @@ def _copy(places: Places, args: Namespace) -> None:
     places.data.copy_to(Catalog(places.spark, args.target), *args.tables)
 
 
+def _tidy(places: Places, args: Namespace) -> None:
+    """Merge the many writes of tables under --data, and print the folders no longer needed."""
+    for name in args.tables:
+        table = places.data.table(name)
+        table.consolidate()
+        print(*table.obsolete_folders(), sep="\n")
+
+
 def _query(places: Places, args: Namespace) -> DataFrame:
     """Run a named query over the tables under --data, or list the queries."""
     queries = all_queries()
@@ -225,11 +234,12 @@ def build_parser() -> ArgumentParser:
     copying.add_argument("target")
     copying.add_argument("tables", nargs="+", choices=SCHEMAS, metavar="TABLE")
 
+    command(_tidy).add_argument("tables", nargs="+", choices=SCHEMAS, metavar="TABLE")
     command(_query).add_argument("name", nargs="?", choices=all_queries(), metavar="NAME")
     command(_sql).add_argument("statement")
 
     streaming = command(_stream)
-    streaming.add_argument("job", choices=["queue", "migrate", "comments", "channel-stats", *SUMMARIES])
+    streaming.add_argument("job", choices=STREAMING_JOBS)
     streaming.add_argument("--state", required=True, help="folder for its progress and summary")
     streaming.add_argument("--every", help="keep running with this trigger, such as '1 minute'")
     return parser

@@ -123,6 +123,8 @@ COMMENTS = Entity(
 
 ENTITIES = (CHANNELS, PLAYLISTS, VIDEOS, COMMENTS)
 
+FIELD_KINDS = {name: kind for entity in ENTITIES for name, kind in entity.fields.items()}
+
 # The short names that commands and count columns such as `n_comments` use.
 ENTITIES_BY_NOUN = {
     "channels": CHANNELS,

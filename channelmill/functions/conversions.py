@@ -37,14 +37,11 @@ def parse_time(text: Column) -> Column:
 
 def parse_duration(text: Column) -> Column:
     """The seconds of the longest prefix of the form P[nW][nD]T[nH][nM][nS], if they fit 64 bits."""
-    # An absent unit extracts as '', which the leading zero turns into 0. Overflow stays null.
-    units = [
-        F.try_multiply(
-            F.concat(F.lit("0"), F.regexp_extract(text, DURATION_PATTERN, group)).try_cast("bigint"),
-            F.lit(seconds),
-        )
-        for group, seconds in enumerate(DURATION_UNIT_SECONDS, start=1)
-    ]
+    units = []
+    for group, seconds in enumerate(DURATION_UNIT_SECONDS, start=1):
+        # An absent unit extracts as '', which the leading zero turns into 0. Overflow stays null.
+        digits = F.concat(F.lit("0"), F.regexp_extract(text, DURATION_PATTERN, group))
+        units.append(F.try_multiply(digits.try_cast("bigint"), F.lit(seconds)))
     return F.when(text == ZERO_DURATION, 0).when(
         text.rlike(DURATION_PATTERN), reduce(F.try_add, units)
     )

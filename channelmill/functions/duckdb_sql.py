@@ -23,7 +23,8 @@ def seconds(text: str) -> str:
         rf"try_cast('0' || regexp_extract({prefix}, '(\d+){unit}', 1) AS BIGINT)::HUGEINT * {size}"
         for unit, size in {"W": 604800, "D": 86400, "H": 3600, "M": 60, "S": 1}.items()
     )
-    return f"CASE WHEN {text} = 'P0D' THEN 0 WHEN {prefix} <> '' THEN try_cast({terms} AS BIGINT) END"
+    return f"""CASE WHEN {text} = 'P0D' THEN 0
+                    WHEN {prefix} <> '' THEN try_cast({terms} AS BIGINT) END"""
 
 
 TAGS_TEXT = r"""

@@ -19,6 +19,7 @@ from channelmill.sources.scratch import materialize
 # A channel is taken to have this many average videos besides its own, which tempers small ones.
 PRIOR_VIDEOS = 1.0
 RIDGE_PENALTY = 1e-4
+# About the logarithm of the largest 64-bit counter.
 LARGEST_LOG_COUNT = 43.0
 
 
@@ -43,15 +44,17 @@ def estimate_likes(videos: DataFrame, cutoff_year: int) -> DataFrame:
     is_earlier = F.col("published_at") < year_start(cutoff_year)
     log_views, log_likes = log_count(F.col("view_count")), log_count(F.col("like_count"))
     log_comment_rate = log_count(F.col("comment_count")) - log_views
-    predicted = _regress(
-        videos.where("view_count >= 0"),
-        F.when(is_earlier, log_likes - log_views),
-        [log_views, log_views**2, log_comment_rate, log_comment_rate.isNull(), *_metadata_features()],
-    )
-    role = F.when(F.isnull("like_count"), "hidden").when(~is_earlier & log_likes.isNotNull(), "test")
-    estimate = F.greatest(F.least(log_views + F.col("prediction"), F.lit(LARGEST_LOG_COUNT)), F.lit(0.0))
+    reception = [log_views, log_views**2, log_comment_rate, log_comment_rate.isNull()]
+    log_like_rate = F.when(is_earlier, log_likes - log_views)
+    viewed = videos.where("view_count >= 0")
+    predicted = _regress(viewed, log_like_rate, [*reception, *_metadata_features()])
+
+    is_test = ~is_earlier & log_likes.isNotNull()
+    role = F.when(F.isnull("like_count"), "hidden").when(is_test, "test")
+    log_estimate = F.least(log_views + F.col("prediction"), F.lit(LARGEST_LOG_COUNT))
+    estimate = F.greatest(F.expm1(log_estimate), F.lit(0.0))
     return predicted.select(
-        "video_id", role.alias("role"), "like_count", F.expm1(estimate).alias("estimated_likes")
+        "video_id", role.alias("role"), "like_count", estimate.alias("estimated_likes")
     ).where("role IS NOT NULL")
 
 
@@ -73,10 +76,8 @@ def _regress(videos: DataFrame, label: Column, features: Sequence[Column]) -> Da
     model would learn to trust that average more than it deserves on unseen videos.
     """
     labelled = videos.withColumn("label", label)
-    by_channel = materialize(
-        labelled.groupBy("channel_id").agg(F.sum("label").alias("total"), F.count("label").alias("n")),
-        "channel-labels",
-    )
+    totals = F.sum("label").alias("total"), F.count("label").alias("n")
+    by_channel = materialize(labelled.groupBy("channel_id").agg(*totals), "channel-labels")
     mean = by_channel.agg(F.try_divide(F.sum("total"), F.sum("n"))).first()[0]
     if mean is None:
         return videos.withColumn("prediction", F.lit(0.0))

@@ -45,8 +45,8 @@ def recommend_channels(
     candidates = (
         union_all([votes, _popular_offers(visits, k), seen])
         .groupBy("comment_author", "channel_id")
-        .agg(F.sum("vote").alias("votes"), F.min("rank").alias("rank"), F.count("seen").alias("seen"))
-        .where("seen = 0")
+        .agg(F.sum("vote").alias("votes"), F.min("rank").alias("rank"), F.max("seen").alias("seen"))
+        .where("seen IS NULL")
     )
     best_first = [F.desc_nulls_last("votes"), F.asc_nulls_last("rank"), "channel_id"]
     best = top_per_key(candidates, ["comment_author"], best_first, k)
@@ -64,7 +64,7 @@ def _striped(visits: DataFrame) -> DataFrame:
 
 
 def _neighbours(visits: DataFrame) -> DataFrame:
-    """Each channel's strongest `neighbour`s, with their `vote` in billionths so that sums are exact."""
+    """Each channel's strongest `neighbour`s, with a `vote` in billionths, which sum exactly."""
     history = Window.partitionBy("comment_author", "stripe").orderBy(F.desc("age"), "channel_id")
     visit = F.struct("channel_id", F.pow(0.5, F.col("age") / HALF_LIFE_DAYS).alias("weight"))
     following = F.collect_list(visit).over(history.rowsBetween(1, LINK_REACH))
@@ -79,10 +79,10 @@ def _neighbours(visits: DataFrame) -> DataFrame:
         .agg(F.sum("weight").alias("weight"))
     )
     totals = links.groupBy("channel_id").agg(F.sum("weight").alias("total"))
-    vote = F.round(1e9 * F.col("weight") / (F.col("total") + PRIOR_WEIGHT)).cast("bigint")
+    vote = F.ceil(1e9 * F.col("weight") / (F.col("total") + PRIOR_WEIGHT))
     strongest = top_per_key(links, ["channel_id"], [F.desc("weight"), "neighbour"], NEIGHBOURS)
-    voting = strongest.join(totals, "channel_id").select("channel_id", "neighbour", vote.alias("vote"))
-    return materialize(voting, "neighbours")
+    voting = strongest.join(totals, "channel_id").withColumn("vote", vote)
+    return materialize(voting.select("channel_id", "neighbour", "vote"), "neighbours")
 
 
 def _popular_offers(visits: DataFrame, k: int) -> DataFrame:

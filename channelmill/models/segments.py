@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from channelmill.analytics.joins import with_channel_name
+from channelmill.analytics.joins import of_stored_channels
 from channelmill.sources.scratch import materialize
 
 FEATURES = ["log_videos", "mean_log_views", "mean_log_duration"]
@@ -14,7 +14,9 @@ FEATURES = ["log_videos", "mean_log_views", "mean_log_duration"]
 LEAST_SPREAD = 1e-9
 
 
-def segment_channels(videos: DataFrame, channels: DataFrame, n_segments: int = 6, seed: int = 1) -> DataFrame:
+def segment_channels(
+    videos: DataFrame, channels: DataFrame, n_segments: int = 6, seed: int = 1
+) -> DataFrame:
     """Each channel's three features and its `segment`, by k-means on the standardised features.
 
     Segments are numbered from 0 by rising views, so a number means about the same in every run.
@@ -25,7 +27,7 @@ def segment_channels(videos: DataFrame, channels: DataFrame, n_segments: int = 6
         .agg(F.log1p(F.count("*")), F.avg(F.log1p("view_count")), F.avg(F.log1p("duration")))
         .toDF("channel_id", *FEATURES)
     )
-    profiles = materialize(with_channel_name(per_channel, channels).drop("channel_name"), "profiles")
+    profiles = materialize(of_stored_channels(per_channel, channels), "profiles")
     means, spreads = profiles.agg(
         F.array(*map(F.avg, FEATURES)), F.array_compact(F.array(*map(F.stddev_pop, FEATURES)))
     ).first()

@@ -56,11 +56,11 @@ def _cues() -> Column:
 
 
 def _votes(training: DataFrame) -> DataFrame:
-    """Each `cue`'s likeliest tags, with their `vote` in billionths so that sums are exact."""
+    """Each `cue`'s likeliest tags, with a `vote` in billionths, which sum exactly."""
     cued = training.select("tags", F.explode("cues").alias("cue"))
     together = cued.select("cue", F.explode("tags").alias("tag")).groupBy("cue", "tag").count()
     alone = cued.groupBy("cue").agg(F.count("*").alias("n_videos"))
     likelihood = F.col("count") / (F.col("n_videos") + PRIOR_VIDEOS)
     likeliest = top_per_key(together, ["cue"], [F.desc("count"), "tag"], TAGS_PER_WORD)
-    votes = likeliest.join(alone, "cue").select("cue", "tag", F.ceil(1e9 * likelihood**2).alias("vote"))
-    return materialize(votes, "votes")
+    voting = likeliest.join(alone, "cue").withColumn("vote", F.ceil(1e9 * likelihood**2))
+    return materialize(voting.select("cue", "tag", "vote"), "votes")

@@ -89,7 +89,8 @@ def _vocabulary(counts: DataFrame, n_channels: int) -> DataFrame:
 
 
 def _sparse_vector(size: int, values: Column) -> Column:
-    """A bag as an ML vector. No function builds a sparse one, so it is read from its stored form."""
-    stored = F.struct(F.lit(0), F.lit(size), "bag.term", values).cast(VectorUDT.sqlType().simpleString())
+    """A bag as a sparse ML vector. No function builds one, so it is read from its stored form."""
+    stored_type = VectorUDT.sqlType().simpleString()
+    stored = F.struct(F.lit(0), F.lit(size), "bag.term", values).cast(stored_type)
     wrapper = StructType().add("vector", VectorUDT())
     return F.from_json(F.to_json(F.struct(stored.alias("vector"))), wrapper)["vector"]

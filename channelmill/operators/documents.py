@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from channelmill.entities import CHANNELS, ENTITIES, ENTITIES_BY_NOUN, Entity
 from channelmill.functions.numbers import length_of
 from channelmill.operators.frames import union_all
+from channelmill.operators.groups import join_summary
 from channelmill.sources.scratch import materialize
 
 DOCUMENT = ["doc_no", "batch_id", "source_channel_id"]
@@ -81,7 +82,7 @@ def stored_channel_names(documents: DataFrame) -> DataFrame:
 def name_matches(documents: DataFrame, names: DataFrame) -> DataFrame:
     """The distinct (doc_no, channel_name) for which a channel record bears one of the names."""
     held = _channel_values(documents, "channel_name").distinct()
-    return held.join(names.select("channel_name"), "channel_name", "left_semi")
+    return join_summary(held, names.select("channel_name").distinct(), "channel_name", "left_semi")
 
 
 def documents_named(documents: DataFrame, names: DataFrame) -> DataFrame:

@@ -199,12 +199,12 @@ FILTER_DOCUMENTS_BY_NAME = f"""
     FROM ({stored("channels")}) JOIN ({SCAN_DOCUMENTS}) sizes USING (doc_no)
     WHERE channel_name IN (SELECT channel_name FROM job_requests WHERE kind = 'migrate')"""
 
-_WITHOUT_ORIGIN = "* EXCLUDE (batch_id, source_channel_id)"
+_BROWSED = "* EXCLUDE (batch_id, source_channel_id)"
 
-BROWSE_CHANNELS = f"SELECT {_WITHOUT_ORIGIN} FROM ({stored('channels')})"
-BROWSE_PLAYLISTS = f"SELECT {_WITHOUT_ORIGIN} FROM ({stored('playlists')})"
-BROWSE_VIDEOS = f"SELECT {_WITHOUT_ORIGIN} REPLACE ({JOINED_TAGS} AS tags) FROM ({stored('videos')})"
-BROWSE_COMMENTS = f"SELECT {_WITHOUT_ORIGIN} FROM ({stored('video_comments')})"
+BROWSE_CHANNELS = f"SELECT {_BROWSED} FROM ({stored('channels')})"
+BROWSE_PLAYLISTS = f"SELECT {_BROWSED} FROM ({stored('playlists')})"
+BROWSE_VIDEOS = f"SELECT {_BROWSED} REPLACE ({JOINED_TAGS} AS tags) FROM ({stored('videos')})"
+BROWSE_COMMENTS = f"SELECT {_BROWSED} FROM ({stored('video_comments')})"
 
 EXPORTED_OBJECTS = """
     SELECT line_no, document
@@ -216,6 +216,7 @@ EXPORTED_OBJECTS = """
 def _exported(section: str, old_name: str, *fields: str | None) -> str:
     names = ("record_key", "record_name", "counter_text", "time_text")
     values = (f"(element ->> '{field}')" if field else "NULL::VARCHAR" for field in fields)
+    columns = ", ".join(f"{value} AS {name}" for value, name in zip(values, names))
     return f"""
         WITH sections AS (
             SELECT line_no,
@@ -224,31 +225,21 @@ def _exported(section: str, old_name: str, *fields: str | None) -> str:
                    CASE json_type(content) WHEN 'ARRAY' THEN json_extract(content, '$[*]')
                         WHEN 'OBJECT' THEN [content] END AS elements
             FROM ({EXPORTED_OBJECTS}))
-        SELECT line_no, '{section}' AS section, pos, {", ".join(map(" AS ".join, zip(values, names)))}
+        SELECT line_no, '{section}' AS section, pos, {columns}
         FROM (SELECT line_no, unnest(elements) AS element,
                      (generate_subscripts(elements, 1) - 1)::INT AS pos FROM sections)
         WHERE json_type(element) = 'OBJECT'"""
 
 
+_DIGEST_FIELDS = {
+    "Channel_information": ("channel_id", "channel_name", "channel_views", None),
+    "Playlist_Information": ("playlist_id", "title", "video_count", "published_at"),
+    "Video_Details": ("video_id", "video_name", "view_count", "published_at"),
+    "Comment_Details": ("comment_id", "comment_author", None, "comment_published_at"),
+}
+
 NORMALIZE_DOCUMENTS = union_all(
-    [
-        _exported(
-            "channel_information", "Channel_information",
-            "channel_id", "channel_name", "channel_views", None,
-        ),
-        _exported(
-            "playlist_information", "Playlist_Information",
-            "playlist_id", "title", "video_count", "published_at",
-        ),
-        _exported(
-            "video_details", "Video_Details",
-            "video_id", "video_name", "view_count", "published_at",
-        ),
-        _exported(
-            "comment_details", "Comment_Details",
-            "comment_id", "comment_author", None, "comment_published_at",
-        ),
-    ]
+    _exported(old_name.lower(), old_name, *fields) for old_name, fields in _DIGEST_FIELDS.items()
 )
 
 NORMALIZE_DURATIONS = f"""

@@ -26,7 +26,7 @@ def item_count(endpoint: Endpoint) -> Column:
 
 
 def items_within_limit(responses: DataFrame, endpoint: Endpoint) -> DataFrame:
-    """Per listing, the items that landed, and how many of them extraction looks at or passes over."""
+    """Per listing, the items that landed, and how many of them extraction keeps or cuts."""
     counts = F.lit(endpoint.paged) | (F.col("page_no") == 0)
     kept = F.when(counts, F.least("n_items", F.lit(endpoint.item_limit))).otherwise(0)
     return (

@@ -3,14 +3,16 @@
 from collections.abc import Sequence
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from channelmill.operators.groups import join_summary
+from channelmill.session import cached
 from channelmill.sources.scratch import materialize
 
-# A node with more edges than this has them dealt out over several tasks during a random walk.
+# A node with more edges than this has them salted into shards during a random walk.
 EDGES_PER_SHARD = 100_000
+EDGES_PER_PARTITION = 1_000_000
 
 
 def fewest_steps(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -23,26 +25,9 @@ def fewest_steps(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     edge = [*scope, "source", "target"]
     routes = materialize(edges.select(*edge).distinct().withColumn("steps", F.lit(1)), "routes")
     while True:
-        ways_in = routes.groupBy(*scope, F.col("target").alias("node")).agg(
-            F.min(F.when(F.isnull("source"), F.col("steps"))).alias("from_start"),
-            F.count("source").alias("n_sources"),
-            F.max("source").alias("only_source"),
-            F.max(F.when(F.isnotnull("source"), F.col("steps"))).alias("from_source"),
-        )
-        offers = """inline(array(
-            named_struct('via', NULL, 'length', steps + from_start),
-            CASE WHEN n_sources = 1
-                THEN named_struct('via', only_source, 'length', try_add(steps, from_source))
-                WHEN n_sources > 1 THEN named_struct('via', source, 'length', steps) END))"""
-        offered = (
-            join_summary(routes, ways_in.withColumnRenamed("node", "source"), [*scope, "source"])
-            .selectExpr(*scope, "target", offers)
-            .where("length IS NOT NULL AND NOT via <=> target")
-            .withColumnsRenamed({"via": "source", "length": "steps"})
-        )
         known = routes.where("source IS NULL").select(*edge, "steps", F.col("steps").alias("known"))
         routes = materialize(
-            known.unionByName(offered, allowMissingColumns=True)
+            known.unionByName(_offers(routes, scope), allowMissingColumns=True)
             .groupBy(*edge)
             .agg(F.min("steps").alias("steps"), F.min("known").alias("known")),
             "routes",
@@ -52,6 +37,25 @@ def fewest_steps(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
             return reached.select(*scope, "target", "steps")
 
 
+def _offers(routes: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """What each route from a node becomes: a route from the start, and one from further back."""
+    ways_in = routes.groupBy(*scope, "target").agg(
+        F.min(F.when(F.isnull("source"), F.col("steps"))).alias("from_start"),
+        F.count("source").alias("n_sources"),
+        F.max("source").alias("only_source"),
+        F.max(F.when(F.isnotnull("source"), F.col("steps"))).alias("from_source"),
+    )
+    offers = """stack(3,
+        NULL, steps + from_start,
+        only_source, IF(n_sources = 1, try_add(steps, from_source), NULL),
+        source, IF(n_sources > 1, steps, NULL)) AS (source, steps)"""
+    return (
+        join_summary(routes, ways_in.withColumnRenamed("target", "source"), [*scope, "source"])
+        .selectExpr(*scope, "target", offers)
+        .where("steps IS NOT NULL AND NOT source <=> target")
+    )
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node` of the undirected edges (`a`, `b`) with a `component`, one of its members.
 
@@ -91,45 +95,57 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
-def _walk_steps(edges: DataFrame, node: str, hub: str, weight: str) -> DataFrame:
-    """The edges with, for each end, its total weight, its number of shards and the edge's shard."""
-    steps = edges
-    for end, other in ((node, hub), (hub, node)):
-        totals = edges.groupBy(end).agg(
-            F.sum(weight).alias(f"{end}_weight"),
-            F.ceil(F.count("*") / EDGES_PER_SHARD).cast("int").alias(f"{end}_shards"),
-        )
-        steps = join_summary(steps, totals, end).withColumn(
-            f"{end}_shard", F.pmod(F.hash(other), F.col(f"{end}_shards"))
-        )
-    return materialize(steps, "walk")
-
-
-def bipartite_walk(
-    edges: DataFrame, node: str, hub: str, weight: str, iterations: int, damping: float
-) -> DataFrame:
+def bipartite_walk(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """Each `node`'s `score` after a damped random walk from nodes to hubs and back.
 
-    `edges` has one row per node and hub. Scores move along them in two half steps, so nodes that
-    share a hub are never paired. A busy end's edges are salted into shards, with its score copied
-    to each, and all iterations form one plan that shuffles the edges only once per direction.
+    `edges` has three columns: a node, a hub, and the weight of the one edge between them. Scores
+    move along the edges in two half steps, so nodes that share a hub are never paired. The edges
+    are partitioned once per direction and then stay where they are; only scores travel.
     """
-    steps = _walk_steps(materialize(edges, "edges"), node, hub, weight)
-
-    def spread(scores: DataFrame, source: str, target: str, score: Column) -> DataFrame:
-        shard = F.explode(F.sequence(F.lit(0), F.col(f"{source}_shards") - 1))
-        copies = scores.select(source, shard.alias(f"{source}_shard"), "score")
-        return (
-            steps.join(copies.hint("shuffle_hash"), [source, f"{source}_shard"])
-            .withColumn("flow", F.col("score") * F.col(weight) / F.col(f"{source}_weight"))
-            .groupBy(target, f"{target}_shards")
-            .agg(score.alias("score"))
+    edges = _sharded(materialize(edges.toDF("node", "hub", "weight"), "edges"))
+    n_edges, n_nodes = edges.agg(F.count("*"), F.count_distinct("node")).first()
+    even_share = 1 / max(n_nodes, 1)
+    n_cores = edges.sparkSession.sparkContext.defaultParallelism
+    n_partitions = max(n_cores, n_edges // EDGES_PER_PARTITION)
+
+    def directed(source: str, target: str) -> DataFrame:
+        return edges.selectExpr(
+            f"{source} AS source",
+            f"{source}_shard AS shard",
+            f"weight / {source}_weight AS share",
+            f"{target} AS target",
+            f"{target}_shards AS n_shards",
+        ).repartition(n_partitions, "source", "shard")
+
+    scores = edges.selectExpr("node AS target", "node_shards AS n_shards").distinct()
+    scores = scores.withColumn("score", F.lit(even_share))
+    damped = (1 - damping) * even_share + damping * F.col("score")
+    with cached(directed("node", "hub")) as outward, cached(directed("hub", "node")) as homeward:
+        for _ in range(iterations):
+            returned = _spread(_spread(scores, outward), homeward)
+            scores = materialize(returned.withColumn("score", damped), "scores")
+    return scores.selectExpr("target AS node", "score")
+
+
+def _sharded(edges: DataFrame) -> DataFrame:
+    """The edges with, for each end, its total weight, its number of shards and the edge's shard."""
+    sharded = edges
+    for end, other in (("node", "hub"), ("hub", "node")):
+        totals = edges.groupBy(end).agg(
+            F.sum("weight").alias(f"{end}_weight"),
+            F.ceil(F.count("*") / EDGES_PER_SHARD).cast("int").alias(f"{end}_shards"),
         )
-
-    nodes = steps.select(node, f"{node}_shards").distinct()
-    even_share = 1 / max(nodes.count(), 1)
-    scores = nodes.withColumn("score", F.lit(even_share))
-    for _ in range(iterations):
-        at_hubs = spread(scores, node, hub, F.sum("flow"))
-        scores = spread(at_hubs, hub, node, (1 - damping) * even_share + damping * F.sum("flow"))
-    return scores.select(node, "score")
+        shard = F.pmod(F.hash(other), F.col(f"{end}_shards"))
+        sharded = join_summary(sharded, totals, end).withColumn(f"{end}_shard", shard)
+    return materialize(sharded, "edges")
+
+
+def _spread(scores: DataFrame, directed_edges: DataFrame) -> DataFrame:
+    """One half step: copy each score to its shards, pass it along the edges and add it up."""
+    shard = F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1))
+    copies = scores.select(F.col("target").alias("source"), shard.alias("shard"), "score")
+    return (
+        directed_edges.join(copies.hint("shuffle_hash"), ["source", "shard"])
+        .groupBy("target", "n_shards")
+        .agg(F.sum(F.col("score") * F.col("share")).alias("score"))
+    )

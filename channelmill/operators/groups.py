@@ -42,7 +42,9 @@ def join_summary(
     return rows.join(summary.hint("rebalance"), key, how)
 
 
-def clashing_keys(stored: DataFrame, offered: DataFrame, key: Sequence[str], n_offered: int) -> DataFrame:
+def clashing_keys(
+    stored: DataFrame, offered: DataFrame, key: Sequence[str], n_offered: int
+) -> DataFrame:
     """At least those stored keys that are among the `n_offered` offered rows, for an anti-join.
 
     An anti-join can only broadcast the stored side, so a small load would shuffle every key of a
@@ -78,18 +80,21 @@ def with_offsets(
 def with_row_numbers(
     rows: DataFrame, order: Sequence[Column | str], name: str, first: int = 1
 ) -> DataFrame:
-    """Number all rows consecutively in a total `order`, without moving them to one task."""
+    """Number all rows consecutively in a total `order`, without moving them to one task.
+
+    Each partition of the sorted rows counts for itself. All that is collected is one total per
+    partition, by which the partitions' numbers are then shifted to follow one another.
+    """
     ordered = rows.orderBy(*order).withColumns(
         {"_partition": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
     )
     ordered = materialize(ordered, "numbered")
-    shifts = [F.lit(-1), F.lit(0)]
-    for partition, lowest_id, n_rows in sorted(
-        ordered.groupBy("_partition").agg(F.min("_id"), F.count("*")).collect()
-    ):
-        shifts += [F.lit(partition), F.lit(first - lowest_id)]
+    partitions = sorted(ordered.groupBy("_partition").agg(F.min("_id"), F.count("*")).collect())
+    shifts = [0] * (partitions[-1][0] + 1 if partitions else 1)
+    for partition, lowest_id, n_rows in partitions:
+        shifts[partition] = first - lowest_id
         first += n_rows
-    number = F.col("_id") + F.create_map(*shifts)[F.col("_partition")]
+    number = F.expr(f"_id + array({', '.join(map(str, shifts))})[_partition]")
     return ordered.select(*rows.columns, number.alias(name))
 
 

@@ -3,8 +3,14 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from channelmill.functions.times import MICROS_PER_HOUR, epoch_micros
-from channelmill.operators.extraction import counted_pages, delivered_records, good_pages, item_count
+from channelmill.functions.numbers import length_of
+from channelmill.functions.times import MICROS_PER_MINUTE, epoch_micros
+from channelmill.operators.extraction import (
+    counted_pages,
+    delivered_records,
+    good_pages,
+    item_count,
+)
 from channelmill.operators.frames import union_all
 from channelmill.operators.graphs import fewest_steps
 from channelmill.operators.groups import join_summary, with_offsets
@@ -41,7 +47,7 @@ def listed_video_ids(channel_responses: DataFrame, upload_responses: DataFrame)
     pages = good_pages(upload_responses, UPLOAD_CALLS).select(*PAGE, ids.alias("ids")).distinct()
     block = F.floor(F.col("page_no") / PAGES_PER_BLOCK)
     return (
-        with_offsets(pages.where("ids IS NOT NULL"), LISTING, block, ["page_no"], F.array_size("ids"))
+        with_offsets(pages, LISTING, block, ["page_no"], length_of(F.col("ids")))
         .withColumnRenamed("request_id", "playlist_id")
         .join(uploads_playlists(channel_responses), ["batch_id", "playlist_id"])
         .select("*", F.posexplode("ids").alias("pos", "video_id"))
@@ -127,7 +133,7 @@ def progress(pages: DataFrame) -> DataFrame:
         .groupBy(*ENDPOINT_LISTING, "landed_at")
         .agg(F.sum("change").alias("change"))
     )
-    minute = F.floor(epoch_micros(F.col("landed_at")) / (MICROS_PER_HOUR // 60))
+    minute = F.floor(epoch_micros(F.col("landed_at")) / MICROS_PER_MINUTE)
     completions = (
         with_offsets(moments, ENDPOINT_LISTING, minute, ["landed_at"], F.col("change"))
         .where("1 + offset + change = 0")

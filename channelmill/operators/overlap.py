@@ -76,11 +76,16 @@ def _meetings(offered: DataFrame) -> DataFrame:
         left.join(right.hint("merge"), tile)
         .where("set_a < set_b")
         .groupBy("set_a", "set_b")
-        .agg(F.count("*").alias("n_met"), F.max(F.least("n_held_a", "n_held_b")).alias("max_unseen"))
+        .agg(
+            F.count("*").alias("n_met"),
+            F.max(F.least("n_held_a", "n_held_b")).alias("max_unseen"),
+        )
     )
 
 
-def _count_held_back(candidates: DataFrame, held_back: DataFrame, widespread: DataFrame) -> DataFrame:
+def _count_held_back(
+    candidates: DataFrame, held_back: DataFrame, widespread: DataFrame
+) -> DataFrame:
     """Complete each pair's count by asking each set about the members that the other held back."""
     questions = """inline_outer(concat(
         transform(held_a, m -> named_struct('set', set_b, 'member', m)),

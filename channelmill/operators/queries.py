@@ -20,7 +20,9 @@ from channelmill.sources.endpoints import (
 from channelmill.sources.exports import parse_export_lines
 
 
-def _extract(spark: SparkSession, data_dir: str, endpoint: Endpoint, log_dir: str | None) -> DataFrame:
+def _extract(
+    spark: SparkSession, data_dir: str, endpoint: Endpoint, log_dir: str | None
+) -> DataFrame:
     """An endpoint's records. What gives none is set aside under `log_dir`, or a temporary place."""
     responses = Catalog(spark, data_dir).read(endpoint.table)
     log = Catalog(spark, log_dir) if log_dir else Catalog.temporary(spark)
@@ -197,8 +199,9 @@ def cast_counters(spark: SparkSession, data_dir: str) -> DataFrame:
         pairs = (F.struct(F.lit(n).alias("field_name"), F.col(n).alias("raw_text")) for n in names)
         return [F.inline(F.array(*pairs))]
 
+    counted = [CHANNELS, PLAYLISTS, VIDEOS]
     return (
-        documents.across_sections(_documents(spark, data_dir), counters, [CHANNELS, PLAYLISTS, VIDEOS])
+        documents.across_sections(_documents(spark, data_dir), counters, counted)
         .withColumn("counter", parse_counter(F.col("raw_text")))
         .withColumn("failed", _failed("counter"))
     )

@@ -42,25 +42,25 @@ def check_records(records: DataFrame, entity: Entity) -> DataFrame:
     Adds `origin`; `reject_reason`, the first rule that the record breaks or null if it is valid;
     and, for rejected records only, `raw_record`. Other columns pass through.
     """
-    parsed = {name: kind for name, kind in entity.fields.items() if kind in PARSERS}
+    typed_names = {name: f"typed_{name}" for name, kind in entity.fields.items() if kind in PARSERS}
     typed = records.withColumns(
-        {f"typed_{name}": PARSERS[kind](F.col(name)) for name, kind in parsed.items()}
+        {alias: PARSERS[entity.fields[name]](F.col(name)) for name, alias in typed_names.items()}
     )
 
-    def unparsed(kind: Kind, null_allowed: bool = True) -> Column:
-        given = "{0} IS NOT NULL AND " if null_allowed else ""
-        failed = given + "typed_{0} IS NULL"
-        return _any(F.expr(failed.format(name)) for name in entity.fields_of(kind))
+    def malformed(kind: Kind) -> Column:
+        names = entity.fields_of(kind)
+        return _any(F.isnotnull(name) & F.isnull(typed_names[name]) for name in names)
 
+    no_duration = _any(F.isnull(typed_names[name]) for name in entity.fields_of(Kind.DURATION))
     reason = (
-        F.when(unparsed(Kind.DURATION, null_allowed=False), "bad_duration")
+        F.when(no_duration, "bad_duration")
         .when(F.isnull(entity.key), "null_key")
         .when(has_long_label(entity), "too_long")
-        .when(unparsed(Kind.COUNTER), "bad_integer")
-        .when(unparsed(Kind.TIME), "bad_timestamp")
+        .when(malformed(Kind.COUNTER), "bad_integer")
+        .when(malformed(Kind.TIME), "bad_timestamp")
     )
     return typed.withColumn("reject_reason", reason).select(
-        *(F.col(f"typed_{name}").alias(name) if name in parsed else name for name in records.columns),
+        *(F.col(typed_names.get(name, name)).alias(name) for name in records.columns),
         origin_of(records),
         "reject_reason",
         F.when(F.isnotnull("reject_reason"), as_json(entity.fields)).alias("raw_record"),

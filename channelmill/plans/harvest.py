@@ -72,11 +72,13 @@ def request_outcomes(requests: DataFrame, responses: Responses, documents: DataF
         listings = completeness(page_headers(responses[endpoint], endpoint).distinct())
         return listings.select(*LISTING, "complete").toDF("batch_id", listing_id, flag)
 
+    playlists = complete(PLAYLIST_CALLS, "channel_id", "has_playlists")
+    uploads = complete(UPLOAD_CALLS, "playlist_id", "has_uploads")
     asked = (
         with_known(harvest_requests(requests).select(*REQUEST).distinct(), documents)
         .join(fetched_channels(responses[CHANNEL_CALLS]), REQUEST, "left")
-        .join(complete(PLAYLIST_CALLS, "channel_id", "has_playlists"), REQUEST, "left")
-        .join(complete(UPLOAD_CALLS, "playlist_id", "has_uploads"), ["batch_id", "playlist_id"], "left")
+        .join(playlists, REQUEST, "left")
+        .join(uploads, ["batch_id", "playlist_id"], "left")
     )
     problem = F.expr(
         """CASE WHEN playlist_id IS NULL THEN 'no_channel_record'
@@ -92,9 +94,8 @@ def request_outcomes(requests: DataFrame, responses: Responses, documents: DataF
         .when(problem.isNull(), "stored")
         .otherwise("failed")
     )
-    return asked.withColumn("outcome", outcome).select(
-        *REQUEST, "playlist_id", "outcome", F.when(F.col("outcome") == "failed", problem).alias("reason")
-    )
+    reason = F.when(F.col("outcome") == "failed", problem).alias("reason")
+    return asked.withColumn("outcome", outcome).select(*REQUEST, "playlist_id", "outcome", reason)
 
 
 def _plan(requests: DataFrame, responses: Responses, store: Catalog) -> tuple[DataFrame, DataFrame]:

@@ -38,7 +38,9 @@ def create_tables(warehouse: Catalog) -> None:
     concurrently(warehouse.spark, lambda name: warehouse.table(name).create(), WAREHOUSE_TABLES)
 
 
-def rows_to_insert(valid: DataFrame, stored: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+def rows_to_insert(
+    valid: DataFrame, stored: DataFrame, key: str, order: Sequence[str]
+) -> DataFrame:
     """The primary key rule: the first valid record of each key that is not stored yet."""
     return first_per_key(valid, [key], order).join(stored.select(key), key, "left_anti")
 

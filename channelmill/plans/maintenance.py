@@ -33,7 +33,8 @@ def refresh_counters(video_responses: DataFrame, warehouse: Catalog) -> None:
         first, second = ("new", "old") if name in VIDEO_COUNTERS else ("old", "new")
         return f"IF({first}.video_id IS NULL, {second}.{name}, {first}.{name}) AS {name}"
 
-    both = stored.alias("old").join(newest.alias("new"), F.expr("old.video_id = new.video_id"), "full")
+    same_video = F.col("old.video_id") == F.col("new.video_id")
+    both = stored.alias("old").join(newest.alias("new"), same_video, "full")
     table.replace(both.selectExpr(*map(merged, stored.columns)))
 
 

@@ -48,6 +48,10 @@ def _leading(entity: Entity, kind: Kind, data_type: str) -> Column:
     return F.col(name) if name else F.lit(None).cast(data_type)
 
 
+def _section_totals() -> list[Column]:
+    return [F.sum(size).alias(size) for size in SECTION_SIZES]
+
+
 def _loaded_table(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
     data = Catalog(spark, data_dir)
     warehouse = data.working_copy(entity.table)
@@ -81,7 +85,7 @@ def harvest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         document_sizes(store.read(DOCUMENTS))
         .groupBy("batch_id", "source_channel_id")
-        .agg(F.count("*").alias("n_documents"), *(F.sum(size).alias(size) for size in SECTION_SIZES))
+        .agg(F.count("*").alias("n_documents"), *_section_totals())
     )
 
 
@@ -107,7 +111,7 @@ def append_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(
             F.count("*").alias("n_documents"),
             F.max("doc_no").alias("last_doc_no"),
-            *(F.sum(size).alias(size) for size in SECTION_SIZES),
+            *_section_totals(),
         )
     )
 
@@ -274,6 +278,7 @@ def refresh_video_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = data.working_copy(VIDEOS.table)
     maintenance.refresh_counters(data.read(VIDEO_CALLS.table), warehouse)
     counters = F.struct(*maintenance.VIDEO_COUNTERS)
+    before = data.read(VIDEOS.table).select("video_id", counters.alias("before"))
     outcome = (
         F.when(F.isnull("before"), "inserted")
         .when(F.col("before") == counters, "unchanged")
@@ -281,7 +286,7 @@ def refresh_video_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return (
         warehouse.read(VIDEOS.table)
-        .join(data.read(VIDEOS.table).select("video_id", counters.alias("before")), "video_id", "left")
+        .join(before, "video_id", "left")
         .select("video_id", "video_name", *maintenance.VIDEO_COUNTERS, outcome.alias("outcome"))
     )
 
@@ -295,9 +300,10 @@ def purge_vanished_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     def comment_counts(catalog: Catalog, name: str) -> DataFrame:
         return catalog.read(COMMENTS.table).groupBy("video_id").agg(F.count("*").alias(name))
 
+    kept = warehouse.read(VIDEOS.table).selectExpr("video_id", "true AS kept")
     return (
         data.read(VIDEOS.table)
-        .join(warehouse.read(VIDEOS.table).selectExpr("video_id", "true AS kept"), "video_id", "left")
+        .join(kept, "video_id", "left")
         .join(comment_counts(data, "before"), "video_id", "left")
         .join(comment_counts(warehouse, "after"), "video_id", "left")
         .fillna({"before": 0, "after": 0})

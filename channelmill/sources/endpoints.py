@@ -6,6 +6,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from channelmill.entities import FIELD_KINDS
+
 # A response is one page of a listing. Redelivered copies are equal and share these columns.
 LISTING = ["batch_id", "request_id"]
 PAGE = [*LISTING, "page_no"]
@@ -28,8 +30,8 @@ def _nested_type(leaves: Mapping[str, str]) -> str:
     for path, leaf_type in leaves.items():
         name, _, rest = path.partition(".")
         children[name][rest] = leaf_type
-    fields = (f"`{name}`: {below.get('') or _nested_type(below)}" for name, below in children.items())
-    return f"struct<{', '.join(fields)}>"
+    types = {name: below.get("") or _nested_type(below) for name, below in children.items()}
+    return "struct<{}>".format(", ".join(f"`{name}`: {own}" for name, own in types.items()))
 
 
 @dataclass(frozen=True, eq=False)
@@ -64,9 +66,7 @@ class Endpoint:
     @property
     def schema(self) -> str:
         """The schema of a landed response. Counters are text, so that quoted and bare both read."""
-        item = _nested_type(
-            {path: "array<string>" if name == "tags" else "string" for name, path in self.paths.items()}
-        )
+        item = _nested_type({path: FIELD_KINDS[name].raw_type for name, path in self.paths.items()})
         return f"{ENVELOPE_SCHEMA}, response struct<nextPageToken: string, items: array<{item}>>"
 
 

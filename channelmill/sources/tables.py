@@ -96,12 +96,24 @@ class ParquetTable:
         if not self.folders():
             self.replace(no_rows(self.spark, self.schema))
 
+    def consolidate(self) -> None:
+        """Rewrite the rows of many small writes as one. The scan packs small files together."""
+        if len(self.folders()) > 1:
+            self.replace(self.read())
+
+    def obsolete_folders(self) -> list[str]:
+        """Replaced and unfinished writes, which an operator may delete while no job is running."""
+        names = files.names_in(self.spark, self.location)
+        written = {f"{self.location}/{name}" for name in names if name.startswith("write=")}
+        return [] if self._is_plain() else sorted(written - set(self.folders()))
+
     def _write(self, rows: DataFrame, kind: str) -> None:
         if self._is_plain():
-            raise ValueError(f"{self.location} is plain Parquet, which is read-only; write to a copy")
+            raise ValueError(f"{self.location} is read-only plain Parquet; write to a copy")
         columns = StructType.fromDDL(self.schema)
-        lacking = {c.name: F.lit(None).cast(c.dataType) for c in columns if c.name not in rows.columns}
-        declared = rows.withColumns(lacking).select(columns.names)
+        lacking = [column for column in columns if column.name not in rows.columns]
+        nulls = {column.name: F.lit(None).cast(column.dataType) for column in lacking}
+        declared = rows.withColumns(nulls).select(columns.names)
         write = f"write={len(self._published()):08d}-{kind}-{uuid.uuid4().hex[:12]}"
         files.make_folder(self.spark, self._markers)
         writer = declared.write.options(**self.options).partitionBy(*self.partition_by)

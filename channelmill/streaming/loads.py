@@ -6,28 +6,33 @@ from pyspark.sql.streaming import DataStreamWriter
 from channelmill.entities import COMMENTS, ENTITIES, Entity
 from channelmill.operators.documents import section_records, stored_channel_ids
 from channelmill.operators.extraction import delivered_records, unusable_items
-from channelmill.operators.groups import first_per_key
+from channelmill.operators.groups import clashing_keys
 from channelmill.operators.requests import harvest_requests
-from channelmill.plans.load import insert_records
+from channelmill.plans.load import insert_records, rows_to_insert
 from channelmill.session import concurrently
 from channelmill.sources.catalog import DOCUMENTS, HARVEST_QUEUE, Catalog
 from channelmill.sources.endpoints import COMMENT_CALLS
 from channelmill.streaming.runtime import for_each_increment
 
 
-def queue_new_channels(requests: DataFrame, store: Catalog, queue: Catalog, checkpoint: str) -> DataStreamWriter:
+def queue_new_channels(
+    requests: DataFrame, store: Catalog, queue: Catalog, checkpoint: str
+) -> DataStreamWriter:
     """Queue each channel that the store lacks, once, with the first request for it."""
 
     def enqueue(increment: DataFrame, _number: int) -> None:
-        firsts = first_per_key(harvest_requests(increment), ["channel_id"], ["request_no"])
-        known = stored_channel_ids(store.read(DOCUMENTS, missing_ok=True))
-        unknown = firsts.join(known, "channel_id", "left_anti")
-        queue.table(HARVEST_QUEUE).append_new(unknown, ["channel_id"])
+        asked, table = harvest_requests(increment), queue.table(HARVEST_QUEUE)
+        stored = stored_channel_ids(store.read(DOCUMENTS, missing_ok=True))
+        settled = stored.union(table.read(missing_ok=True).select("channel_id"))
+        settled = clashing_keys(settled, asked, ["channel_id"], asked.count())
+        table.append(rows_to_insert(asked, settled, "channel_id", ["request_no"]))
 
     return for_each_increment(requests, enqueue, checkpoint)
 
 
-def migrate_documents(documents: DataFrame, warehouse: Catalog, checkpoint: str) -> DataStreamWriter:
+def migrate_documents(
+    documents: DataFrame, warehouse: Catalog, checkpoint: str
+) -> DataStreamWriter:
     """Load documents into all four tables as they are stored; the first valid arrival wins."""
 
     def migrate(increment: DataFrame, _number: int) -> None:

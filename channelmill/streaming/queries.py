@@ -77,7 +77,7 @@ def stream_migrate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_load_comments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The comments that loading responses as they land inserts, with the batch that supplied each."""
+    """The comments that loading responses as they land inserts, with the batch of each."""
     data = Catalog(spark, data_dir)
     warehouse = data.working_copy(COMMENTS.table)
     checkpoint = scratch_folder(spark, "progress")

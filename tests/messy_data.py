@@ -9,7 +9,16 @@ from collections.abc import Callable
 from datetime import datetime, timedelta
 from pathlib import Path
 
-from channelmill.entities import CHANNELS, COMMENTS, ENTITIES, PLAYLISTS, VIDEOS, Entity, Kind
+from channelmill.entities import (
+    CHANNELS,
+    COMMENTS,
+    ENTITIES,
+    FIELD_KINDS,
+    PLAYLISTS,
+    VIDEOS,
+    Entity,
+    Kind,
+)
 from channelmill.sources.endpoints import (
     CHANNEL_CALLS,
     COMMENT_CALLS,
@@ -19,7 +28,7 @@ from channelmill.sources.endpoints import (
     Endpoint,
 )
 from channelmill.sources.exports import OLD_SECTION_NAMES
-from tests.support import KINDS, nest, write_tables
+from tests.support import nest, write_tables
 
 BATCHES = range(1, 5)
 ID_COUNTS = {"channel_id": 24, "playlist_id": 30, "video_id": 90, "comment_id": 900}
@@ -63,7 +72,7 @@ class _Generator(random.Random):
         return datetime(*start) + self.randint(0, 6) * step
 
     def raw(self, name: str) -> object:
-        kind = KINDS[name]
+        kind = FIELD_KINDS[name]
         if self.sometimes(0.02):
             return None
         if kind is Kind.TAGS:
@@ -83,11 +92,13 @@ class _Generator(random.Random):
     def typed(self, name: str) -> object:
         if self.sometimes(0.08):
             return None
-        if KINDS[name] is Kind.TIME:
+        if FIELD_KINDS[name] is Kind.TIME:
             return self.moment()
-        if KINDS[name] in (Kind.COUNTER, Kind.DURATION):
+        if FIELD_KINDS[name] in (Kind.COUNTER, Kind.DURATION):
             return self.choice([0, -7, 60, 1200, 2**40, self.randint(0, 2000), self.randint(0, 9)])
-        return self.choice(["true", "false", "True"]) if name == "caption_status" else self.raw(name)
+        if name == "caption_status":
+            return self.choice(["true", "false", "True"])
+        return self.raw(name)
 
     def record(self, entity: Entity) -> dict:
         return {name: self.raw(name) for name in entity.fields}
@@ -164,7 +175,7 @@ class _Generator(random.Random):
                     document[name] = self.choice([records, self.choice(odd)])
         text = json.dumps(document, ensure_ascii=self.sometimes(0.5), indent=self.choice([None, 1]))
         broken = [None, "", "[]", "null", text[:-1], f"{text} x", f"{text}{text}", f"[{text}]"]
-        return self.choice(broken) if self.sometimes(0.3) else self.choice([text, f" {text} ", "{}"])
+        return self.choice(broken if self.sometimes(0.3) else [text, f" {text} ", "{}"])
 
 
 def write_messy_tables(folder: Path, seed: int) -> str:

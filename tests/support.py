@@ -13,9 +13,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from channelmill.entities import ENTITIES, Entity, Kind
+from channelmill.entities import ENTITIES, FIELD_KINDS, Entity, Kind
 from channelmill.sources import files
-from channelmill.sources.catalog import DOCUMENTS, EXPORTS, REQUESTS
+from channelmill.sources.catalog import DOCUMENTS, EXPORTS, REQUESTS, Catalog
 from channelmill.sources.endpoints import CHANNEL_CALLS, ENDPOINTS, Endpoint
 
 NOON = datetime(2025, 1, 6, 12)
@@ -23,7 +23,6 @@ NOON = datetime(2025, 1, 6, 12)
 TEXT, LONG, TIME = pa.string(), pa.int64(), pa.timestamp("us")
 _TYPES = {"string": TEXT, "bigint": LONG, "timestamp_ntz": TIME, "array<string>": pa.list_(TEXT)}
 _PLAIN_VALUES = {Kind.COUNTER: "1", Kind.TIME: "2022-05-01", Kind.DURATION: "PT1M", Kind.TAGS: []}
-KINDS = {name: kind for entity in ENTITIES for name, kind in entity.fields.items()}
 
 
 def nest(values: Mapping[str, object]) -> dict:
@@ -43,7 +42,7 @@ def _struct(fields: Mapping) -> pa.DataType:
 
 
 def _raw_types(names: Iterable[str]) -> dict[str, pa.DataType]:
-    return {name: _TYPES[KINDS[name].raw_type] for name in names}
+    return {name: _TYPES[FIELD_KINDS[name].raw_type] for name in names}
 
 
 def _response_columns(endpoint: Endpoint) -> dict[str, pa.DataType]:
@@ -93,11 +92,13 @@ def record(entity: Entity, key: str | None, **fields: object) -> dict:
 def item(endpoint: Endpoint, **fields: object) -> dict:
     """A whole item of a response, but for the given fields."""
     assert set(fields) <= set(endpoint.paths)
-    plain = {name: _PLAIN_VALUES.get(KINDS[name], name) for name in endpoint.paths}
+    plain = {name: _PLAIN_VALUES.get(FIELD_KINDS[name], name) for name in endpoint.paths}
     return nest({endpoint.paths[name]: value for name, value in {**plain, **fields}.items()})
 
 
-def response(request_id: str, items: list | None, next_token: str | None = None, **envelope) -> dict:
+def response(
+    request_id: str, items: list | None, next_token: str | None = None, **envelope: object
+) -> dict:
     """A good first page of batch 1, but for the given envelope columns."""
     plain = {"batch_id": 1, "page_no": 0, "fetched_at": NOON, "landed_at": NOON}
     body = {"nextPageToken": next_token, "items": items}
@@ -153,6 +154,12 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     assert len(actual_rows) == len(expected_rows)
 
 
+def assert_same_tables(actual: Catalog, expected: Catalog, *names: str) -> None:
+    for name in names:
+        got, wanted = (rows(catalog.read(name, missing_ok=True)) for catalog in (actual, expected))
+        assert got == wanted, name
+
+
 def _agree(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9)

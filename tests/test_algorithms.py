@@ -4,6 +4,7 @@ import random
 import statistics
 from collections import Counter, defaultdict
 from itertools import accumulate, combinations
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -65,8 +66,9 @@ def breadth_first(edges):
 def test_fewest_steps_in_random_graphs(spark):
     chance = random.Random(2)
     nodes = list("abcdefghijkl")
+    sources = [None, *nodes]
     edges = {
-        graph: [(chance.choice([None, *nodes]), chance.choice(nodes)) for _ in range(5 + graph // 8)]
+        graph: [(chance.choice(sources), chance.choice(nodes)) for _ in range(5 + graph // 8)]
         for graph in range(200)
     }
     given = [(graph, *edge) for graph, own in edges.items() for edge in own]
@@ -76,12 +78,12 @@ def test_fewest_steps_in_random_graphs(spark):
 
 
 def test_a_long_looping_chain_takes_few_iterations(spark, monkeypatch):
-    written, materialize = [], graphs.materialize
-    monkeypatch.setattr(graphs, "materialize", lambda *args: written.append(1) or materialize(*args))
+    materialize = Mock(wraps=graphs.materialize)
+    monkeypatch.setattr(graphs, "materialize", materialize)
     chain = [(None, "0"), *((str(n), str(n + 1)) for n in range(999)), ("999", "500")]
     frame = spark.createDataFrame(chain, "source string, target string")
     assert dict(rows(graphs.fewest_steps(frame, []))) == {str(n): n + 1 for n in range(1000)}
-    assert len(written) < 20
+    assert materialize.call_count < 20
 
 
 def test_connected_components(spark):
@@ -96,7 +98,8 @@ def test_connected_components(spark):
         touched = [group for group in expected if group & edge]
         expected = [group for group in expected if not group & edge] + [edge.union(*touched)]
     found = defaultdict(list)
-    for node, component in rows(graphs.connected_components(spark.createDataFrame(edges, ["a", "b"]))):
+    frame = spark.createDataFrame(edges, ["a", "b"])
+    for node, component in rows(graphs.connected_components(frame)):
         found[component].append(node)
     assert sorted(found.values()) == sorted(map(sorted, expected))
 
@@ -112,7 +115,7 @@ def test_a_sharded_walk_equals_the_matrix_iteration(spark, monkeypatch):
     for _ in range(3):
         expected = 0.2 / 12 + 0.8 * expected @ step
     frame = spark.createDataFrame(edges, ["node", "hub", "weight"])
-    scores = rows(graphs.bipartite_walk(frame, "node", "hub", "weight", 3, 0.8))
+    scores = rows(graphs.bipartite_walk(frame, iterations=3, damping=0.8))
     assert [score for _, score in scores] == pytest.approx(expected)
 
 

@@ -3,7 +3,7 @@
 import pytest
 
 from channelmill.cli import main
-from channelmill.plans.duckdb_sql import HARVEST_TO_ANSWERS
+from channelmill.plans.duckdb_sql import HARVEST_CHANNELS, HARVEST_TO_ANSWERS
 from channelmill.sources.catalog import DOCUMENTS, HARVEST_QUEUE, REQUESTS
 from channelmill.sources.endpoints import ENDPOINTS
 from channelmill.sources.landed import as_landed_line
@@ -37,14 +37,18 @@ def test_from_landed_files_to_an_answer(spark, run, messy, catalog, tmp_path):
     assert "caption_status" in run("browse", "videos", "--show", 1)
     run("refresh")
     assert catalog.read("videos").count() > n_videos
+    assert run("tidy", "videos").split() == catalog.table("videos").obsolete_folders() != []
 
 
 def test_one_channel_is_harvested_by_id_and_migrated_by_name(run, messy, catalog):
     messy.copy_to(catalog, *(endpoint.table for endpoint in ENDPOINTS))
-    [(channel_id,)] = sql_rows(f"SELECT max(channel_id) FROM ({HARVEST_TO_ANSWERS})", messy.location)
-    assert any("stored" in run("harvest", "--channel", channel_id, "--batch", n) for n in range(1, 5))
+    stored_and_valid = f"""
+        SELECT batch_id, channel_id, channel_name FROM ({HARVEST_CHANNELS})
+        SEMI JOIN ({HARVEST_TO_ANSWERS}) USING (channel_id, channel_name)"""
+    batch_id, channel_id, name = max(sql_rows(stored_and_valid, messy.location))
+    assert "stored" in run("harvest", "--channel", channel_id, "--batch", batch_id)
+    assert "known" in run("harvest", "--channel", channel_id, "--batch", batch_id)
     assert rows(catalog.read(DOCUMENTS).select("source_channel_id")) == [(channel_id,)]
-    [(name,)] = rows(catalog.read(DOCUMENTS).selectExpr("channel_information[0].channel_name"))
     run("migrate", "--name", "nobody")
     assert catalog.read("channels").isEmpty()
     run("migrate", "--name", name)
@@ -54,7 +58,8 @@ def test_one_channel_is_harvested_by_id_and_migrated_by_name(run, messy, catalog
 def test_streams_follow_the_tables(spark, run, messy, catalog, tmp_path):
     messy.copy_to(catalog, REQUESTS, DOCUMENTS, "video_responses", "comment_responses")
     run("stream", "queue", "--state", tmp_path / "queue")
-    assert_matches_sql(catalog.read(HARVEST_QUEUE), duckdb_sql.STREAM_NEW_CHANNEL_REQUESTS, messy.location)
+    queue = catalog.read(HARVEST_QUEUE)
+    assert_matches_sql(queue, duckdb_sql.STREAM_NEW_CHANNEL_REQUESTS, messy.location)
     run("stream", "video-pairs", "--state", tmp_path / "pairs")
     pairs = monitors.VIDEO_PAIRS.table(spark, str(tmp_path / "pairs")).read()
     assert_matches_sql(pairs, duckdb_sql.STREAM_PAIR_VIDEO_RESPONSES, messy.location)

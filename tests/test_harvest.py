@@ -19,6 +19,7 @@ from channelmill.sources.endpoints import (
 )
 from tests.support import (
     Stop,
+    assert_same_tables,
     frame,
     item,
     record,
@@ -39,12 +40,16 @@ def channel(channel_id, **envelope):
 
 @pytest.fixture(scope="module")
 def landed(spark, tmp_path_factory):
-    asked = [(1, "whole"), (1, "whole"), (2, "whole"), (1, "cut"), (2, "cut"), (1, "gone"), (1, "bare")]
+    asked = {1: ["whole", "whole", "cut", "gone", "bare"], 2: ["whole", "cut"]}
     threads = [item(COMMENT_CALLS, comment_id=f"m{n}") for n in range(70)]
     threads[3] = item(COMMENT_CALLS, comment_id="m3", comment_author=None)
     data_dir = write_tables(
         tmp_path_factory.mktemp("landed"),
-        job_requests=[{"batch_id": b, "kind": "harvest", "channel_id": c} for b, c in asked],
+        job_requests=[
+            {"batch_id": batch_id, "kind": "harvest", "channel_id": channel_id}
+            for batch_id, channel_ids in asked.items()
+            for channel_id in channel_ids
+        ],
         channel_responses=[
             *map(channel, ["whole", "whole", "cut", "bare"]),
             channel("cut", batch_id=2),
@@ -59,7 +64,11 @@ def landed(spark, tmp_path_factory):
             response("up-cut", [], batch_id=2),
             response("up-bare", []),
         ],
-        playlist_responses=[response("whole", []), response("cut", []), response("cut", [], batch_id=2)],
+        playlist_responses=[
+            response("whole", []),
+            response("cut", []),
+            response("cut", [], batch_id=2),
+        ],
         video_responses=[
             response("v1", [item(VIDEO_CALLS, video_id="v1", like_count=None, duration="soon")]),
             response("v2", [item(VIDEO_CALLS, video_id="v2")]),
@@ -97,7 +106,7 @@ def test_each_request_gets_an_outcome_and_failures_are_recorded(harvested):
 
 
 def test_a_document_holds_raw_records_in_fetch_order(harvested):
-    whole, cut = (row.asDict(True) for row in harvested[1].read(DOCUMENTS).orderBy("doc_no").collect())
+    whole, cut = harvested[1].read(DOCUMENTS).orderBy("doc_no").toArrow().to_pylist()
     assert whole[CHANNELS.section] == [record(CHANNELS, "whole", playlist_id="up-whole")]
     assert whole[VIDEOS.section] == [
         record(VIDEOS, "v2"),
@@ -115,7 +124,10 @@ def test_what_a_document_lacks_is_recorded_with_its_reason(harvested):
 
     assert reasons(UPLOAD_CALLS) == [("up-whole", 1, "missing_video_id")]
     assert reasons(VIDEO_CALLS) == [("broken", 0, "missing_view_count")]
-    assert reasons(COMMENT_CALLS) == [("v1", 3, "missing_comment_author"), ("v2", None, "failed_response")]
+    assert reasons(COMMENT_CALLS) == [
+        ("v1", 3, "missing_comment_author"),
+        ("v2", None, "failed_response"),
+    ]
 
 
 def test_channel_responses_without_a_record_say_why(landed):
@@ -141,15 +153,16 @@ def uninterrupted(spark, messy_dir):
     ("table", "after_writes"), [(DOCUMENTS, 0), (DOCUMENTS, 1), (rejects_of(VIDEO_CALLS.table), 1)]
 )
 def test_where_a_stop_falls_does_not_matter(messy, uninterrupted, table, after_writes):
-    requests, responses, store = messy.read(REQUESTS), messy.responses(), messy.working_copy(DOCUMENTS)
+    requests, responses = messy.read(REQUESTS), messy.responses()
+    store = messy.working_copy(DOCUMENTS)
     with stopping_before_publishing(table, after_writes), pytest.raises(Stop):
         list(harvest_in_steps(requests, responses, store, steps=3))
     assert store.read(DOCUMENTS).count() < uninterrupted.read(DOCUMENTS).count()
     assert store.read(DOCUMENTS).exceptAll(uninterrupted.read(DOCUMENTS)).isEmpty()
 
     harvest(requests, responses, store)
-    for name in (DOCUMENTS, FAILED_REQUESTS, *(rejects_of(e.table) for e in ENDPOINTS)):
-        assert rows(store.read(name, missing_ok=True)) == rows(uninterrupted.read(name, missing_ok=True))
+    rejects = (rejects_of(endpoint.table) for endpoint in ENDPOINTS)
+    assert_same_tables(store, uninterrupted, DOCUMENTS, FAILED_REQUESTS, *rejects)
 
 
 def test_a_document_over_several_rows_reads_like_one(spark, messy, tmp_path):
@@ -169,5 +182,5 @@ def test_a_document_over_several_rows_reads_like_one(spark, messy, tmp_path):
     for entity in ENTITIES:
         assert rows(section_records(cut, entity)) == rows(section_records(whole, entity))
     names = frame(spark, channel_name=[f"name {n}" for n in range(8)])
-    selected = [rows(document_sizes(documents_named(documents, names))) for documents in (cut, whole)]
-    assert selected[0] == selected[1] != []
+    selected = rows(document_sizes(documents_named(whole, names)))
+    assert rows(document_sizes(documents_named(cut, names))) == selected != []

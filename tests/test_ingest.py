@@ -12,20 +12,22 @@ from tests.support import item, response, rows, settings
 
 
 def test_landed_lines_read_back_equal_to_their_rows_once(messy, catalog, tmp_path):
+    torn = '{"batch_id": 1, "request_id": "cut'
     for endpoint in ENDPOINTS:
         folder = tmp_path / "landing" / endpoint.table
         messy.read(endpoint.table).select(as_landed_line()).write.text(str(folder))
-        (folder / "torn.jsonl").write_text('{"batch_id": 1, "request_id": "cut\n' * 2)
+        (folder / "torn.jsonl").write_text(f"{torn}\n{torn}\n")
     first, second = (rows(ingest_responses(str(tmp_path / "landing"), catalog)) for _ in range(2))
     assert first == second and [row[2] for row in first] == [2] * 5
     for endpoint in ENDPOINTS:
         assert rows(catalog.read(endpoint.table)) == rows(messy.read(endpoint.table).distinct())
-        assert rows(catalog.read(quarantine_of(endpoint.table))) == [('{"batch_id": 1, "request_id": "cut',)]
+        assert rows(catalog.read(quarantine_of(endpoint.table))) == [(torn,)]
 
 
 def test_nothing_of_a_corrupt_line_is_used(spark, tmp_path):
     def line(**envelope):
-        return json.dumps(response("v", [item(VIDEO_CALLS, view_count=10**25)], **envelope), default=str)
+        items = [item(VIDEO_CALLS, view_count=10**25)]
+        return json.dumps(response("v", items, **envelope), default=str)
 
     whole = line()
     corrupt = [
@@ -34,7 +36,8 @@ def test_nothing_of_a_corrupt_line_is_used(spark, tmp_path):
     ]
     (tmp_path / "lines.jsonl").write_text("\n".join([whole, *corrupt]))
     lines = read_landed_lines(spark, str(tmp_path), VIDEO_CALLS)
-    assert rows(lines.where("corrupt_line IS NOT NULL")) == [(*[None] * 8, text) for text in sorted(corrupt)]
+    only_the_text = [(*[None] * 8, text) for text in sorted(corrupt)]
+    assert rows(lines.where("corrupt_line IS NOT NULL")) == only_the_text
     views = lines.where("corrupt_line IS NULL").select("response.items.statistics.viewCount")
     assert rows(views) == [([str(10**25)],)]
 
@@ -49,11 +52,11 @@ def test_export_files_are_numbered_by_line_across_splits(spark, tmp_path):
 
 def test_an_import_goes_after_the_stored_documents_and_can_be_repeated(spark, messy, tmp_path):
     tricky = 'He said "n": 12, and left'
-    video = {"video_id": "v", "video_name": tricky, "view_count": 10**50, "tags": ["a", 1], "more": {}}
+    video = {"video_id": "v", "video_name": tricky, "view_count": 10**50, "tags": ["a", 1]}
     texts = [
         json.dumps({"Channel_information": [None, {"channel_id": "c"}], "video_details": video}),
         '{"video_details": {"video_id": "v", "view_count": 007}}',
-        json.dumps({"channel_information": "none", "Channel_information": {"channel_id": "hidden"}}),
+        json.dumps({"channel_information": "none", "Channel_information": {"channel_id": "old"}}),
     ]
     (tmp_path / "export.jsonl").write_text("\n".join(texts))
     store = messy.working_copy(DOCUMENTS)
@@ -62,7 +65,8 @@ def test_an_import_goes_after_the_stored_documents_and_can_be_repeated(spark, me
         import_documents(read_export_lines(spark, str(tmp_path), batch_id=0), store)
 
     imported = store.read(DOCUMENTS).where("batch_id = 0")
-    assert rows(imported.select("doc_no", "source_channel_id")) == [(last + 1, "c"), (last + 3, None)]
+    heads = imported.select("doc_no", "source_channel_id")
+    assert rows(heads) == [(last + 1, "c"), (last + 3, None)]
     assert rows(section_records(imported, CHANNELS).select("pos", "channel_id")) == [(1, "c")]
     videos = section_records(imported, VIDEOS).select("video_name", "view_count", "tags")
     assert rows(videos) == [(tricky, str(10**50), ["a", "1"])]

@@ -6,7 +6,14 @@ from channelmill.entities import ENTITIES
 from channelmill.operators.documents import section_records
 from channelmill.plans import maintenance
 from channelmill.sources.catalog import DOCUMENTS, Catalog
-from tests.support import Stop, response, rows, stopping_before_publishing, write_tables
+from tests.support import (
+    Stop,
+    ordered_rows,
+    response,
+    rows,
+    stopping_before_publishing,
+    write_tables,
+)
 
 
 def test_a_refresh_touches_only_counters_and_can_be_repeated(messy):
@@ -20,7 +27,8 @@ def test_a_refresh_touches_only_counters_and_can_be_repeated(messy):
     after = warehouse.read("videos")
     kept = after.join(before, "video_id", "left_semi")
     assert rows(kept) != rows(before)
-    assert rows(kept.drop(*maintenance.VIDEO_COUNTERS)) == rows(before.drop(*maintenance.VIDEO_COUNTERS))
+    counters = maintenance.VIDEO_COUNTERS
+    assert rows(kept.drop(*counters)) == rows(before.drop(*counters))
 
     maintenance.refresh_counters(responses, warehouse)
     assert rows(warehouse.read("videos")) == rows(after)
@@ -45,7 +53,8 @@ def test_a_stopped_purge_leaves_no_comments_behind(spark, tmp_path, stopped_tabl
         ],
     )
     data = Catalog(spark, data_dir)
-    responses, warehouse = data.read("video_responses"), data.working_copy("videos", "video_comments")
+    responses = data.read("video_responses")
+    warehouse = data.working_copy("videos", "video_comments")
     with stopping_before_publishing(stopped_table), pytest.raises(Stop):
         maintenance.purge_vanished(responses, warehouse)
 
@@ -67,16 +76,17 @@ def test_compaction_keeps_the_newest_records_whole(messy, records_per_row):
     assert rows(heads) == rows(before.select("source_channel_id").dropna().distinct())
 
     for entity in ENTITIES:
-        newest = {}
-        old = section_records(before.where(f"NOT {nameless}"), entity).dropna(subset=entity.key)
-        for _, _, _, channel, *fields in rows(old.select("batch_id", "doc_no", "pos", "source_channel_id", *entity.fields)):
-            newest[channel, fields[0]] = (channel, *fields)
+        columns = ["source_channel_id", *entity.fields]
+        old = section_records(before, entity).dropna(subset=columns[:2])
+        oldest_first = ordered_rows(old.orderBy("batch_id", "doc_no", "pos").select(*columns))
+        newest = {row[:2]: row for row in oldest_first}
         new = section_records(after.where(f"NOT {nameless}"), entity)
-        assert rows(new.select("source_channel_id", *entity.fields)) == [newest[key] for key in sorted(newest)]
+        assert rows(new.select(*columns)) == [newest[key] for key in sorted(newest)]
         assert new.select("doc_no", "pos").distinct().count() == len(newest)
 
 
 def test_a_channel_without_records_keeps_a_document(spark, tmp_path, catalog):
     documents = [{"doc_no": 9 - n, "batch_id": n, "source_channel_id": "c"} for n in (1, 2)]
-    maintenance.compact_documents(Catalog(spark, write_tables(tmp_path, channel_documents=documents)), catalog)
+    store = Catalog(spark, write_tables(tmp_path, channel_documents=documents))
+    maintenance.compact_documents(store, catalog)
     assert rows(catalog.read(DOCUMENTS)) == [(7, 2, "c", [], [], [], [], None, None)]

@@ -50,7 +50,7 @@ def channels_by_author(data_dir, period):
 def test_views_are_predicted_better_than_by_the_mean(spark, data_dir):
     sql = f"SELECT avg(ln(1 + view_count)) FROM videos WHERE {EARLIER} AND view_count >= 0"
     [(mean,)] = sql_rows(sql, data_dir)
-    known = [row[1:] for row in rows(queries.predict_video_views(spark, data_dir)) if row[1] is not None]
+    known = rows(queries.predict_video_views(spark, data_dir).drop("video_id").dropna())
     assert len(known) >= 100
     assert rmse(known) <= 0.9 * rmse((actual, mean) for actual, _ in known)
 
@@ -60,8 +60,9 @@ def test_every_new_video_gets_a_prediction_that_ignores_its_counters(messy):
     names = ("view_count", "like_count", "favorite_count", "comment_count")
     blinded = videos.withColumns({name: F.when(F.expr(EARLIER), F.col(name)) for name in names})
     predicted = rows(counters.predict_views(videos, 2024))
-    expected = sql_rows(f"SELECT video_id, view_count >= 0 FROM videos WHERE {LATER}", messy.location)
-    assert {row[0]: row[1] is not None for row in predicted} == {v: bool(known) for v, known in expected}
+    sql = "SELECT video_id, if(view_count >= 0, ln(1 + view_count), NULL) FROM videos"
+    expected = sorted(sql_rows(f"{sql} WHERE {LATER}", messy.location))
+    assert [row[:2] for row in predicted] == [pytest.approx(row) for row in expected] != []
     assert all(math.isfinite(row[2]) for row in predicted)
     blind = [row[2] for row in rows(counters.predict_views(blinded, 2024))]
     assert blind == pytest.approx([row[2] for row in predicted])
@@ -71,8 +72,8 @@ def test_likes_are_estimated_twice_as_well_as_by_the_mean(spark, data_dir):
     sql = f"""SELECT avg(ln(1 + like_count)) FROM videos
               WHERE {EARLIER} AND view_count >= 0 AND like_count >= 0"""
     [(mean,)] = sql_rows(sql, data_dir)
-    estimates = rows(queries.estimate_hidden_likes(spark, data_dir))
-    tested = [np.log1p([likes, estimate]) for _, role, likes, estimate in estimates if role == "test"]
+    estimates = queries.estimate_hidden_likes(spark, data_dir).where("role = 'test'")
+    tested = np.log1p(rows(estimates.select("like_count", "estimated_likes")))
     assert len(tested) >= 100
     assert rmse(tested) <= 0.5 * rmse((actual, mean) for actual, _ in tested)
 
@@ -91,7 +92,8 @@ def test_likes_are_estimated_for_hidden_and_test_videos_without_seeing_them(mess
 
 def test_segments_are_tight_and_numbered_by_views(spark, data_dir):
     segmented = rows(queries.segment_channels(spark, data_dir))
-    points, labels = np.array([row[1:4] for row in segmented]), np.array([row[4] for row in segmented])
+    labels = np.array([row[4] for row in segmented])
+    points = np.array([row[1:4] for row in segmented])
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     assert set(labels) == set(range(6))
     centres = np.array([points[labels == label].mean(axis=0) for label in range(6)])
@@ -124,7 +126,9 @@ def test_recommendations_beat_popularity(spark, data_dir):
 
 
 @pytest.mark.parametrize("channels_per_stripe", [1000, 2])
-def test_every_author_gets_five_unseen_channels_or_all(spark, messy_dir, monkeypatch, channels_per_stripe):
+def test_every_author_gets_five_unseen_channels_or_all(
+    spark, messy_dir, monkeypatch, channels_per_stripe
+):
     monkeypatch.setattr(recommendations, "CHANNELS_PER_STRIPE", channels_per_stripe)
     seen = channels_by_author(messy_dir, EARLIER)
     known = set().union(*seen.values())
@@ -138,7 +142,8 @@ def test_every_author_gets_five_unseen_channels_or_all(spark, messy_dir, monkeyp
 def test_suggested_tags_beat_the_most_used(spark, data_dir):
     uses = Counter(sql_rows(f"SELECT tag FROM ({VIDEO_TAGS}) WHERE {EARLIER}", data_dir))
     most_used = {tag for (tag,), _ in uses.most_common(3)}
-    own = sets_by_first(sql_rows(f"SELECT video_id, tag FROM ({VIDEO_TAGS}) WHERE {LATER}", data_dir))
+    later_tags = f"SELECT video_id, tag FROM ({VIDEO_TAGS}) WHERE {LATER}"
+    own = sets_by_first(sql_rows(later_tags, data_dir))
     lists = ranked_lists(queries.suggest_video_tags(spark, data_dir))
     hits = sum(len(tags & set(lists[video])) for video, tags in own.items())
     assert hits >= 1.3 * sum(len(tags & most_used) for tags in own.values())
@@ -147,7 +152,8 @@ def test_suggested_tags_beat_the_most_used(spark, data_dir):
 def test_new_and_untagged_videos_get_three_known_tags_from_their_texts_alone(messy):
     videos = messy.read("videos")
     lists = ranked_lists(tagging.suggest_tags(videos, 2024))
-    wanted = f"SELECT video_id FROM videos WHERE {LATER} OR video_id NOT IN (SELECT video_id FROM ({VIDEO_TAGS}))"
+    wanted = f"""SELECT video_id FROM videos
+                 WHERE {LATER} OR video_id NOT IN (SELECT video_id FROM ({VIDEO_TAGS}))"""
     known = sql_rows(f"SELECT tag FROM ({VIDEO_TAGS}) WHERE {EARLIER}", messy.location)
     assert set(lists) == {video for (video,) in sql_rows(wanted, messy.location)}
     assert all(len(tags) == 3 and all((tag,) in known for tag in tags) for tags in lists.values())
@@ -157,15 +163,16 @@ def test_new_and_untagged_videos_get_three_known_tags_from_their_texts_alone(mes
 
 def test_topics_tell_apart_channels_with_different_words(spark, tmp_path):
     themes = ["oven dough yeast crust", "chord guitar riff tempo"]
+    texts = [f"The <b>{theme}</b> &amp;" for theme in themes]
+    comments = [
+        {"comment_id": f"m{n}", "video_id": f"v{n % 8}", "comment_text": texts[n % 2]}
+        for n in range(200)
+    ]
     data_dir = write_tables(
         tmp_path,
         channels=[{"channel_id": f"c{n}"} for n in range(9)],
         videos=[{"video_id": f"v{n}", "channel_id": f"c{n}"} for n in range(9)],
-        video_comments=[
-            {"comment_id": f"m{n}", "video_id": f"v{n % 8}", "comment_text": f"The <b>{themes[n % 2]}</b> &amp;"}
-            for n in range(200)
-        ]
-        + [{"comment_id": "silent", "video_id": "v8"}],
+        video_comments=[*comments, {"comment_id": "silent", "video_id": "v8"}],
     )
     tables = read_tables(spark, data_dir, "video_comments", "videos", "channels")
     mixes = rows(topics.comment_topics(*tables, n_topics=2))
@@ -180,8 +187,8 @@ def test_topics_follow_the_genres_in_channel_names(spark, data_root):
     sql = "SELECT channel_id, split_part(channel_name, ' ', 3) FROM channels"
     leading = mixes.loc[mixes.groupby("channel_id").share.idxmax()]
     genres = leading.channel_id.map(dict(sql_rows(sql, data_dir)))
-    purity = genres.groupby(leading.topic).agg(lambda own: own.value_counts().max()).sum() / len(genres)
-    assert purity > 2 * genres.value_counts(normalize=True).max()
+    majorities = genres.groupby(leading.topic).agg(lambda own: own.value_counts().max())
+    assert majorities.sum() > 2 * genres.value_counts().max()
 
 
 @pytest.mark.parametrize("query", queries_of("models").values())
@@ -189,6 +196,7 @@ def test_models_cope_with_no_rows_and_with_one(spark, tmp_path, query):
     assert rows(query(spark, write_tables(tmp_path / "none"))) == []
     then = datetime(2020, 1, 1)
     counts = {"view_count": 5, "like_count": 1, "duration": 9}
+    comment = {"comment_author": "", "comment_text": "hello", "comment_published_at": then}
     data_dir = write_tables(
         tmp_path / "one",
         channels=[{"channel_id": "c"}],
@@ -196,9 +204,7 @@ def test_models_cope_with_no_rows_and_with_one(spark, tmp_path, query):
             {"video_id": "old", "channel_id": "c", "published_at": then, "tags": ["t"], **counts},
             {"video_id": "new", "published_at": datetime(2024, 1, 1), "view_count": 5},
         ],
-        video_comments=[
-            {"comment_id": "m", "video_id": "old", "comment_author": "", "comment_text": "hello", "comment_published_at": then}
-        ],
+        video_comments=[{"comment_id": "m", "video_id": "old", **comment}],
     )
     result = rows(query(spark, data_dir))
     assert all(math.isfinite(value) for row in result for value in row if isinstance(value, float))

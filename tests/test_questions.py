@@ -50,7 +50,10 @@ SORTED_ANSWERS = {
 }
 UNSORTED_ANSWERS = {
     1: [("A1", "c1"), ("A2", "c1"), ("B1", "c2"), ("C1", "c3"), ("G1", "c4"), ("X1", "c9")],
-    4: [("Alpha", "A1", "t1"), ("Alpha", "C1", "t6"), ("Alpha", "C1", ""), *[("Beta", "B1", "t3")] * 3],
+    4: [
+        *[("Alpha", "A1", "t1"), ("Alpha", "C1", "t6"), ("Alpha", "C1", "")],
+        *[("Beta", "B1", "t3")] * 3,
+    ],
     6: [(10, "A1"), (None, "A2"), (30, "B1"), (30, "C1"), (0, "G1"), (99, "X1")],
     7: [("Alpha", 1000), ("Beta", 5000), ("Alpha", 200), ("Gamma", None), ("Delta", 50)],
     8: [("A1", NEW_YEAR, "Alpha"), ("B1", LAST_SECOND, "Beta"), ("C1", MIDSUMMER, "Alpha")],

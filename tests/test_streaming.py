@@ -11,7 +11,12 @@ from channelmill.plans.migrate import migrate
 from channelmill.sources.catalog import DOCUMENTS, WAREHOUSE_TABLES, Catalog, rejects_of
 from channelmill.streaming import duckdb_sql, loads, monitors, queries, replay
 from channelmill.streaming.runtime import drain
-from tests.support import assert_matches_sql, rows, stopping_before_publishing
+from tests.support import assert_matches_sql, assert_same_tables, stopping_before_publishing
+
+
+def assert_result_is_right(query, data):
+    sql = getattr(duckdb_sql, query.__name__.upper())
+    assert_matches_sql(query(data.spark, data.location), sql, data.location)
 
 
 def stop_once(monkeypatch, table_name):
@@ -39,10 +44,10 @@ def stop_once(monkeypatch, table_name):
         (queries.stream_pair_video_responses, "ledger"),
     ],
 )
-def test_a_stop_within_an_increment_changes_nothing(spark, messy_dir, monkeypatch, query, stopped_table):
+def test_a_stop_within_an_increment_changes_nothing(messy, monkeypatch, query, stopped_table):
     monkeypatch.setattr(queries, "replay", partial(replay.replay, increments=4))
     stop_once(monkeypatch, stopped_table)
-    assert_matches_sql(query(spark, messy_dir), getattr(duckdb_sql, query.__name__.upper()), messy_dir)
+    assert_result_is_right(query, messy)
 
 
 @pytest.mark.parametrize(
@@ -54,9 +59,9 @@ def test_a_stop_within_an_increment_changes_nothing(spark, messy_dir, monkeypatc
         queries.stream_pair_video_responses,
     ],
 )
-def test_monitors_take_responses_and_their_copies_in_any_order(spark, messy_dir, monkeypatch, query):
+def test_monitors_take_responses_and_their_copies_in_any_order(messy, monkeypatch, query):
     monkeypatch.setattr(queries, "_landing_time", lambda: F.hash("_metadata.row_index"))
-    assert_matches_sql(query(spark, messy_dir), getattr(duckdb_sql, query.__name__.upper()), messy_dir)
+    assert_result_is_right(query, messy)
 
 
 def test_a_stream_over_the_store_records_each_reject_once(spark, messy, catalog, tmp_path):
@@ -72,11 +77,10 @@ def test_a_stream_over_the_store_records_each_reject_once(spark, messy, catalog,
     migrate(store, in_one_go)
     for name in WAREHOUSE_TABLES:
         assert catalog.read(name).count() == in_one_go.read(name).count() > 0
-        rejects = (each.read(rejects_of(name), missing_ok=True) for each in (catalog, in_one_go))
-        assert rows(next(rejects)) == rows(next(rejects))
+    assert_same_tables(catalog, in_one_go, *map(rejects_of, WAREHOUSE_TABLES))
 
 
-def test_a_running_job_follows_a_table_that_did_not_exist_at_its_start(spark, messy, catalog, tmp_path):
+def test_a_running_job_follows_a_table_created_after_its_start(spark, messy, catalog, tmp_path):
     table = catalog.table("channel_responses")
     running = monitors.latest_channel_stats(table.read_stream(), str(tmp_path)).start()
     try:

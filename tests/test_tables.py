@@ -37,7 +37,7 @@ def test_appends_add_up_and_a_replacement_starts_over(spark, table):
 @pytest.mark.parametrize("write", [ParquetTable.append, ParquetTable.replace])
 def test_a_stopped_write_leaves_no_trace(spark, table, write):
     table.append(spark.range(1))
-    failing = spark.range(0, 80, 1, 8).withColumn("note", F.assert_true(F.col("id") < 79).cast("string"))
+    failing = spark.range(0, 80, 1, 8).selectExpr("id", "string(assert_true(id < 79)) AS note")
     with pytest.raises(PySparkException):
         write(table, failing)
     with stopping_before_publishing("table"), pytest.raises(Stop):
@@ -46,6 +46,15 @@ def test_a_stopped_write_leaves_no_trace(spark, table, write):
     assert rows(table.read()) == [(0, None), (1, None)]
 
 
+def test_consolidating_keeps_the_rows_and_deletes_nothing(spark, table):
+    for start in range(3):
+        table.append(spark.range(start, start + 1))
+    before, folders = rows(table.read()), table.folders()
+    table.consolidate()
+    assert rows(table.read()) == before and len(table.folders()) == 1
+    assert table.obsolete_folders() == folders
+
+
 def test_a_filter_on_the_partition_column_skips_files(spark, tmp_path):
     table = ParquetTable(spark, str(tmp_path), "batch bigint, id bigint", ["batch"])
     table.create()
