@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from channelmill.analytics.joins import author_activity, with_channel_id
 from channelmill.operators.graphs import bipartite_walk, connected_components
 from channelmill.operators.groups import join_summary
-from channelmill.operators.overlap import overlapping_pairs
+from channelmill.operators.overlap import overlapping_pairs, with_spread
 from channelmill.sources.scratch import materialize
 
 
@@ -41,7 +41,7 @@ def audience_overlap(
 ) -> DataFrame:
     """Every pair of channels with at least `min_shared` commenters in common."""
     audiences = author_activity(comments, videos, channels).select("channel_id", "comment_author")
-    return overlapping_pairs(audiences, min_shared).selectExpr(
+    return overlapping_pairs(with_spread(audiences), min_shared).selectExpr(
         "set_a AS channel_a",
         "set_b AS channel_b",
         "n_shared",

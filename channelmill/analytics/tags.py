@@ -9,8 +9,14 @@ from channelmill.operators.overlap import overlapping_pairs
 
 
 def video_tags(videos: DataFrame) -> DataFrame:
-    """One row per video and normalised `tag`."""
-    return videos.withColumn("tag", F.explode(normalize_tags(F.col("tags"))))
+    """One row per video and normalised `tag`, with the video's number of them in `n_tags`."""
+    # A plain explode makes Spark test the list for emptiness first, and so normalise it twice.
+    return (
+        videos.withColumn("tags", normalize_tags(F.col("tags")))
+        .withColumn("n_tags", F.array_size("tags"))
+        .withColumn("tag", F.explode_outer("tags"))
+        .where("tag IS NOT NULL")
+    )
 
 
 def tag_performance(videos: DataFrame) -> DataFrame:
@@ -28,8 +34,8 @@ def tag_performance(videos: DataFrame) -> DataFrame:
 
 def tag_pairs(videos: DataFrame, min_videos: int = 3) -> DataFrame:
     """The pairs of tags that share enough videos, with their `lift` over chance."""
-    n_tagged = videos.where(F.size(normalize_tags(F.col("tags"))) > 0).count()
-    pairs = overlapping_pairs(video_tags(videos).select("tag", "video_id"), min_videos)
+    n_tagged = videos.where(F.exists("tags", lambda tag: F.trim(tag) != "")).count()
+    pairs = overlapping_pairs(video_tags(videos).select("tag", "video_id", "n_tags"), min_videos)
     by_chance = F.col("size_a").cast("double") * F.col("size_b")
     return pairs.select(
         F.col("set_a").alias("tag_a"),

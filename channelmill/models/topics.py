@@ -58,7 +58,9 @@ def comment_topics(
     damped = F.transform("bag.count", lambda count: 1 + F.log(count))
     share = min(1.0, max(0.1, CHANNELS_PER_ITERATION / n_channels))
     lda = LDA(k=n_topics, seed=seed, maxIter=ITERATIONS, subsamplingRate=share, learningOffset=2)
-    model = lda.fit(documents.withColumn("features", _sparse_vector(len(terms), damped)))
+    # Fitting costs far more per byte than scanning, so file sizes would give too few tasks.
+    spread_out = documents.repartition(comments.sparkSession.sparkContext.defaultParallelism)
+    model = lda.fit(spread_out.withColumn("features", _sparse_vector(len(terms), damped)))
 
     top_words = [
         " ".join(terms[term] for term in topic.termIndices)

@@ -11,12 +11,19 @@ from channelmill.sources.scratch import materialize
 TILE_SIZE = 100
 
 
+def with_spread(memberships: DataFrame) -> DataFrame:
+    """To distinct rows of a set's id and one of its members, add in how many sets the member is."""
+    memberships = materialize(memberships.toDF("set", "member"), "memberships")
+    spread = memberships.groupBy("member").agg(F.count("*").alias("n_sets"))
+    return join_summary(memberships, spread, "member").select("set", "member", "n_sets")
+
+
 def overlapping_pairs(
     memberships: DataFrame, min_shared: int, tile_size: int = TILE_SIZE
 ) -> DataFrame:
     """All pairs `set_a` < `set_b` with `n_shared` >= `min_shared`, with `size_a` and `size_b`.
 
-    `memberships` has distinct rows of two columns: a set's id and one of its members.
+    `memberships` has three columns, as `with_spread` returns them.
 
     Pairing up the sets of each member is quadratic in a widespread member, such as a bot that
     comments everywhere. So each set holds back up to `min_shared - 1` of its most widespread
@@ -24,10 +31,8 @@ def overlapping_pairs(
     prefix filter of Chaudhuri, Ganti and Kaushik, ICDE 2006), and what was held back is then
     looked up for the pairs that met. No pair is lost and every count is exact.
     """
-    memberships = materialize(memberships.toDF("set", "member"), "memberships")
-    spread = memberships.groupBy("member").agg(F.count("*").alias("n_sets")).where("n_sets > 1")
-    shared = materialize(join_summary(memberships, spread, "member"), "shared-members")
-    widespread = shared.where(F.col("n_sets") > tile_size)
+    memberships = materialize(memberships.toDF("set", "member", "n_sets"), "memberships")
+    widespread = memberships.where(F.col("n_sets") > tile_size)
     held_back = materialize(
         top_per_key(widespread, ["set"], [F.desc("n_sets"), "member"], min_shared - 1)
         .groupBy("set")
@@ -36,7 +41,7 @@ def overlapping_pairs(
     )
 
     offered = (
-        _with_held(shared, held_back)
+        _with_held(memberships.where("n_sets > 1"), held_back)
         .where("NOT array_contains(held, member)")
         .select(
             "set",

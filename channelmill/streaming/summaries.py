@@ -11,7 +11,7 @@ from channelmill.operators.frames import union_all
 from channelmill.operators.groups import clashing_keys, first_per_key
 from channelmill.session import cached
 from channelmill.sources.endpoints import PAGE, Endpoint, Responses
-from channelmill.sources.tables import ParquetTable, schema_of
+from channelmill.sources.tables import ParquetTable, no_rows, schema_of
 from channelmill.streaming.runtime import for_each_increment
 
 RESPONSE = ["endpoint", *PAGE]
@@ -66,12 +66,16 @@ class RunningSummary:
     def table(self, spark: SparkSession, location: str) -> UpsertTable:
         return UpsertTable(spark, f"{location}/summary", self.schema, self.key)
 
+    def compact(self, spark: SparkSession, location: str) -> None:
+        """Merge the many small writes of the summary and its ledger. The job must be stopped."""
+        self._ledger(spark, location).consolidate()
+        self.table(spark, location).compact()
+
     def job(self, responses: Responses, location: str) -> DataStreamWriter:
         """The job that maintains the summary, its ledger and its progress under `location`."""
         facts = union_all(self.facts(responses[endpoint], endpoint) for endpoint in self.endpoints)
-        spark = facts.sparkSession
-        ledger = ParquetTable(spark, f"{location}/ledger", schema_of(facts), [self.period])
-        summary = self.table(spark, location)
+        ledger = self._ledger(facts.sparkSession, location)
+        summary = self.table(facts.sparkSession, location)
 
         def update(increment: DataFrame, number: int) -> None:
             with cached(increment):
@@ -86,3 +90,8 @@ class RunningSummary:
                 summary.upsert(current.join(touched, self.key, "left_semi"), number)
 
         return for_each_increment(facts, update, f"{location}/checkpoint")
+
+    def _ledger(self, spark: SparkSession, location: str) -> ParquetTable:
+        endpoint = self.endpoints[0]
+        schema = schema_of(self.facts(no_rows(spark, endpoint.schema), endpoint))
+        return ParquetTable(spark, f"{location}/ledger", schema, [self.period])

@@ -1,5 +1,6 @@
 """Every query whose result can be stated in SQL agrees with that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -7,29 +8,43 @@ import pytest
 from channelmill.registry import queries_of
 from tests.support import assert_matches_sql, write_tables
 
-STATED = [
-    pytest.param(query, sql, id=name)
-    for package in ("operators", "analytics", "plans", "streaming")
+STATED = {
+    name: (query, sql)
+    for package in ("plans", "streaming", "operators", "analytics")
     for name, query in queries_of(package).items()
     if (sql := getattr(import_module(f"channelmill.{package}.duckdb_sql"), name.upper(), None))
-]
+}
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"))
-
-
-@pytest.mark.parametrize(("query", "sql"), STATED)
-def test_on_sample_tables(spark, sample_dir, query, sql):
-    assert_matches_sql(query(spark, sample_dir), sql, sample_dir)
-
-
-@pytest.mark.parametrize(("query", "sql"), STATED)
-def test_on_messy_tables(spark, messy_dir, query, sql):
-    assert_matches_sql(query(spark, messy_dir), sql, messy_dir)
-
-
-@pytest.mark.parametrize(("query", "sql"), STATED)
-def test_on_empty_tables(spark, empty_dir, query, sql):
-    assert_matches_sql(query(spark, empty_dir), sql, empty_dir)
+def comparisons(request, spark, sample_dir, messy_dir, tmp_path_factory):
+    """The selected comparisons, run several at a time; on such small tables each leaves cores idle.
+
+    The messy tables get the shuffle joins that large tables would.
+    """
+    without_broadcasts = spark.newSession()
+    without_broadcasts.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    inputs = {
+        "sample": (spark, sample_dir),
+        "messy": (without_broadcasts, messy_dir),
+        "empty": (spark, write_tables(tmp_path_factory.mktemp("empty"))),
+    }
+
+    def compare(name, tables):
+        (query, sql), (session, data_dir) = STATED[name], inputs[tables]
+        assert_matches_sql(query(session, data_dir), sql, data_dir)
+
+    selected = [
+        (test.callspec.params["name"], test.callspec.params["tables"])
+        for test in request.session.items
+        if test.module is request.module
+    ]
+    pool = ThreadPoolExecutor(5)
+    yield {case: pool.submit(compare, *case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", STATED)
+@pytest.mark.parametrize("tables", ["sample", "messy", "empty"])
+def test_query_agrees_with_its_statement(comparisons, name, tables):
+    comparisons[name, tables].result()

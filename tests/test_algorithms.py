@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from channelmill.operators import graphs, groups
-from channelmill.operators.overlap import overlapping_pairs
+from channelmill.operators.overlap import overlapping_pairs, with_spread
 from tests.support import rows, settings
 
 
@@ -130,5 +130,5 @@ def test_overlapping_pairs(spark, min_shared, tile_size):
         for a, b in combinations(range(40), 2)
         if len(sets[a] & sets[b]) >= min_shared
     ]
-    result = overlapping_pairs(spark.createDataFrame(memberships), min_shared, tile_size)
-    assert expected and rows(result) == expected
+    spread = with_spread(spark.createDataFrame(memberships))
+    assert expected and rows(overlapping_pairs(spread, min_shared, tile_size)) == expected

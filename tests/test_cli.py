@@ -61,6 +61,9 @@ def test_streams_follow_the_tables(spark, run, messy, catalog, tmp_path):
     queue = catalog.read(HARVEST_QUEUE)
     assert_matches_sql(queue, duckdb_sql.STREAM_NEW_CHANNEL_REQUESTS, messy.location)
     run("stream", "video-pairs", "--state", tmp_path / "pairs")
+    catalog.table("video_responses").append(messy.read("video_responses"))
+    run("stream", "video-pairs", "--state", tmp_path / "pairs")
+    monitors.VIDEO_PAIRS.compact(spark, str(tmp_path / "pairs"))
     pairs = monitors.VIDEO_PAIRS.table(spark, str(tmp_path / "pairs")).read()
     assert_matches_sql(pairs, duckdb_sql.STREAM_PAIR_VIDEO_RESPONSES, messy.location)
 

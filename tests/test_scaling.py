@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from channelmill.analytics import queries, questions, videos
 from channelmill.operators import queries as steps
 from channelmill.operators.groups import join_summary
-from channelmill.operators.overlap import overlapping_pairs
+from channelmill.operators.overlap import overlapping_pairs, with_spread
 from channelmill.registry import queries_of
 from tests.support import rows, settings
 
@@ -106,4 +106,5 @@ def test_members_of_every_set_cause_no_pairs(spark):
     """Pairing up the sets of these four members would take twenty billion rows."""
     everywhere = spark.range(100_000).withColumn("member", F.explode(F.lit([1, 2, 3, 4])))
     fifth = spark.range(2).withColumn("member", F.lit(5))
-    assert rows(overlapping_pairs(everywhere.union(fifth), min_shared=5)) == [(0, 1, 5, 5, 5)]
+    memberships = with_spread(everywhere.union(fifth))
+    assert rows(overlapping_pairs(memberships, min_shared=5)) == [(0, 1, 5, 5, 5)]
