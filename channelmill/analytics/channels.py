@@ -13,8 +13,8 @@ from channelmill.functions.times import (
     month_start,
     week_number,
 )
-from channelmill.operators.frames import union_all
 from channelmill.operators.groups import exact_median
+from channelmill.sources.scratch import materialize
 
 
 def likes_per_channel(videos: DataFrame, channels: DataFrame) -> DataFrame:
@@ -148,38 +148,21 @@ def upload_cadence(videos: DataFrame, channels: DataFrame) -> DataFrame:
     Videos are only ever sorted within a week. The gaps that span weeks, and the streaks, come
     from one row per week, so the calendar bounds what a task sees of the largest channel.
     """
-    published_at = F.col("published_at")
-    in_week = Window.partitionBy("channel_id", "week").orderBy("time")
-    by_week = Window.partitionBy("channel_id").orderBy("week")
-    moments = (
-        videos.where("channel_id IS NOT NULL AND published_at IS NOT NULL")
-        .groupBy(
-            "channel_id",
-            week_number(published_at).alias("week"),
-            epoch_micros(published_at).alias("time"),
-        )
-        .count()
-    )
-    weeks = moments.groupBy("channel_id", "week").agg(
-        F.min("time").alias("first"), F.max("time").alias("last")
+    uploads = videos.where("channel_id IS NOT NULL AND published_at IS NOT NULL").select(
+        "channel_id",
+        week_number(F.col("published_at")).alias("week"),
+        epoch_micros(F.col("published_at")).alias("time"),
     )
-    within_weeks = F.col("time") - F.lag("time").over(in_week)
-    across_weeks = F.col("first") - F.lag("last").over(by_week)
+    weeks = materialize(_upload_weeks(uploads), "upload-weeks")
     gaps = (
-        union_all(
-            [
-                moments.selectExpr("channel_id", "0L AS gap", "count - 1 AS n"),
-                moments.select("channel_id", within_weeks.alias("gap"), F.lit(1).alias("n")),
-                weeks.select("channel_id", across_weeks.alias("gap"), F.lit(1).alias("n")),
-            ]
-        )
+        _gaps_within_weeks(uploads)
+        .unionByName(weeks.select("channel_id", "gap", F.lit(1).alias("n")))
         .where("gap IS NOT NULL AND n > 0")
         .groupBy("channel_id", "gap")
         .agg(F.sum("n").alias("n"))
     )
     streaks = (
-        weeks.withColumn("streak", F.col("week") - F.row_number().over(by_week))
-        .groupBy("channel_id", "streak")
+        weeks.groupBy("channel_id", "streak")
         .count()
         .groupBy("channel_id")
         .agg(F.max("count").cast("int").alias("longest_streak_weeks"))
@@ -198,3 +181,28 @@ def upload_cadence(videos: DataFrame, channels: DataFrame) -> DataFrame:
             "longest_streak_weeks",
         )
     )
+
+
+def _upload_weeks(uploads: DataFrame) -> DataFrame:
+    """Each channel's active weeks: the `gap` that leads into each, and which `streak` it is in."""
+    by_week = Window.partitionBy("channel_id").orderBy("week")
+    return (
+        uploads.groupBy("channel_id", "week")
+        .agg(F.min("time").alias("first"), F.max("time").alias("last"))
+        .select(
+            "channel_id",
+            (F.col("first") - F.lag("last").over(by_week)).alias("gap"),
+            (F.col("week") - F.row_number().over(by_week)).alias("streak"),
+        )
+    )
+
+
+def _gaps_within_weeks(uploads: DataFrame) -> DataFrame:
+    """Each `gap` between uploads of one week, `n` times; equal times are counted, not sorted."""
+    in_week = Window.partitionBy("channel_id", "week").orderBy("time")
+    return (
+        uploads.groupBy("channel_id", "week", "time")
+        .count()
+        .withColumn("since_last", F.col("time") - F.lag("time").over(in_week))
+        .selectExpr("channel_id", "stack(2, since_last, 1L, 0L, count - 1) AS (gap, n)")
+    )

@@ -101,10 +101,11 @@ def unusable_items(responses: DataFrame, endpoint: Endpoint) -> DataFrame:
     The reasons are 'missing_<field>', 'null_item' and 'voided_response' for an item, and
     'failed_response' or 'no_items' for a whole response, whose origin has no `pos`.
     """
-    items = counted_pages(responses, endpoint).selectExpr(
+    pages = counted_pages(responses, endpoint).withColumn("void", F.expr(_is_void(endpoint)))
+    items = pages.selectExpr(
         *PAGE,
         "error",
-        f"{_is_void(endpoint)} AS void",
+        "void",
         f"posexplode_outer(CASE WHEN error IS NULL THEN {_items(endpoint)} END) AS (pos, item)",
     )
     reason = (

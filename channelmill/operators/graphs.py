@@ -11,7 +11,7 @@ from channelmill.session import cached
 from channelmill.sources.scratch import materialize
 
 # A node with more edges than this has them salted into shards during a random walk.
-EDGES_PER_SHARD = 100_000
+EDGES_PER_SHARD = 10_000
 EDGES_PER_PARTITION = 1_000_000
 
 

@@ -1,6 +1,6 @@
 """Paged listings: what they list, whether they are complete, and which calls are still owed."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from channelmill.functions.numbers import length_of
@@ -69,30 +69,36 @@ def page_headers(responses: DataFrame, endpoint: Endpoint) -> DataFrame:
     )
 
 
-def _tokens(pages: DataFrame) -> DataFrame:
-    """Per listing and token: how many pages ask for it, from when, and when its own page landed."""
-    mention = """inline(array(
-        named_struct('token', next_token, 'asks', true),
-        named_struct('token', page_token, 'asks', false)))"""
+def _by_token(pages: DataFrame) -> DataFrame:
+    """Per listing and token: the pages that have it, and the pages that ask for it next.
+
+    Grouping both mentions of a token does what joining the pages to themselves would, in one pass
+    and with partial aggregation. Pages without a token of their own gather under null.
+    """
+    asks = F.col("asks")
+    is_good_page = ~asks & F.col("good")
     return (
-        pages.selectExpr(*ENDPOINT_LISTING, "landed_at", mention)
-        .where("token IS NOT NULL")
+        pages.selectExpr("*", "stack(2, page_token, false, next_token, true) AS (token, asks)")
+        .where("token IS NOT NULL OR NOT asks")
         .groupBy(*ENDPOINT_LISTING, "token")
         .agg(
-            F.count_if("asks").alias("n_asking"),
-            F.min(F.when(F.col("asks"), F.col("landed_at"))).alias("asked_at"),
-            F.min(F.when(~F.col("asks"), F.col("landed_at"))).alias("answered_at"),
+            F.count_if(is_good_page).alias("n_pages"),
+            F.count_if(~F.col("good")).alias("n_failed"),
+            F.sum(F.when(is_good_page, F.col("n_items")).otherwise(0)).alias("n_items"),
+            F.count_if(asks).alias("n_asking"),
+            _first_landing(asks).alias("asked_at"),
+            _first_landing(is_good_page).alias("answered_at"),
+            _first_landing(is_good_page & (F.col("page_no") == 0)).alias("started_at"),
         )
     )
 
 
-def _page_totals(pages: DataFrame) -> DataFrame:
-    return pages.groupBy(*ENDPOINT_LISTING).agg(
-        F.count_if("good").alias("n_pages"),
-        F.count_if(~F.col("good")).alias("n_failed"),
-        F.sum("n_items").alias("n_items"),
-        F.bool_or(F.expr("good AND page_no = 0")).alias("has_first_page"),
-    )
+def _first_landing(condition: Column) -> Column:
+    return F.min(F.when(condition, F.col("landed_at")))
+
+
+def _totals(*names: str) -> list[Column]:
+    return [F.sum(name).alias(name) for name in names]
 
 
 def completeness(pages: DataFrame) -> DataFrame:
@@ -100,18 +106,15 @@ def completeness(pages: DataFrame) -> DataFrame:
 
     `pages` are distinct `page_headers`.
     """
-    dangling = (
-        _tokens(pages)
-        .where("answered_at IS NULL")
-        .groupBy(*ENDPOINT_LISTING)
-        .agg(F.sum("n_asking").alias("n_dangling"))
-    )
+    n_dangling = F.sum(F.when(F.col("n_pages") == 0, F.col("n_asking")).otherwise(0))
     return (
-        _page_totals(pages)
-        .join(dangling, ENDPOINT_LISTING, "left")
-        .fillna({"n_dangling": 0})
-        .withColumn("complete", F.expr("has_first_page AND n_dangling = 0"))
-        .drop("has_first_page")
+        _by_token(pages)
+        .groupBy(*ENDPOINT_LISTING)
+        .agg(
+            *_totals("n_pages", "n_failed", "n_items"),
+            n_dangling.alias("n_dangling"),
+            ((F.count("started_at") > 0) & (n_dangling == 0)).alias("complete"),
+        )
     )
 
 
@@ -121,30 +124,26 @@ def progress(pages: DataFrame) -> DataFrame:
     A listing starts out waiting for one page, its first. A token adds a wait from when it is
     asked for until its page lands, so the listing is complete when the running count is 0.
     """
-    wait = """inline(array(
-        named_struct('landed_at', asked_at, 'change', 1),
-        named_struct('landed_at', answered_at, 'change', -1)))"""
-    waits = _tokens(pages).where("n_asking > 0 AND coalesce(asked_at < answered_at, true)")
-    first_pages = pages.where("good AND page_no = 0")
+    changes = """stack(3,
+        started_at, -1,
+        IF(is_awaited, asked_at, NULL), 1,
+        IF(is_awaited, answered_at, NULL), -1) AS (landed_at, change)"""
+    tokens = _by_token(pages)
     moments = (
-        waits.selectExpr(*ENDPOINT_LISTING, wait)
-        .unionByName(first_pages.selectExpr(*ENDPOINT_LISTING, "landed_at", "-1 AS change"))
+        tokens.withColumn("is_awaited", F.expr("n_pages = 0 OR asked_at < answered_at"))
+        .selectExpr(*ENDPOINT_LISTING, changes)
         .where("landed_at IS NOT NULL")
         .groupBy(*ENDPOINT_LISTING, "landed_at")
-        .agg(F.sum("change").alias("change"))
+        .agg(*_totals("change"))
     )
     minute = F.floor(epoch_micros(F.col("landed_at")) / MICROS_PER_MINUTE)
     completions = (
         with_offsets(moments, ENDPOINT_LISTING, minute, ["landed_at"], F.col("change"))
-        .where("1 + offset + change = 0")
         .groupBy(*ENDPOINT_LISTING)
-        .agg(F.min("landed_at").alias("completed_at"))
-    )
-    return (
-        _page_totals(pages)
-        .join(completions, ENDPOINT_LISTING, "left")
-        .select(*ENDPOINT_LISTING, "n_pages", "n_items", "completed_at")
+        .agg(_first_landing(F.expr("1 + offset + change = 0")).alias("completed_at"))
     )
+    sizes = tokens.groupBy(*ENDPOINT_LISTING).agg(*_totals("n_pages", "n_items"))
+    return sizes.join(completions, ENDPOINT_LISTING, "left")
 
 
 def token_chains(pages: DataFrame) -> DataFrame:

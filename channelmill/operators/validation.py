@@ -59,7 +59,9 @@ def check_records(records: DataFrame, entity: Entity) -> DataFrame:
         .when(malformed(Kind.COUNTER), "bad_integer")
         .when(malformed(Kind.TIME), "bad_timestamp")
     )
-    return typed.withColumn("reject_reason", reason).select(
+    # A filter on a plain column would be pushed down with every conversion copied into it, into a
+    # generated method too long for the JVM to compile. Filters stop at a generator.
+    return typed.withColumn("reject_reason", F.explode(F.array(reason))).select(
         *(F.col(typed_names.get(name, name)).alias(name) for name in records.columns),
         origin_of(records),
         "reject_reason",

@@ -1,6 +1,8 @@
 """Harvest: from requests and landed responses to one stored document per new channel."""
 
+import operator
 from collections.abc import Iterator
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -133,5 +135,7 @@ def _store_documents(ready: DataFrame, responses: Responses, store: Catalog) ->
         unusable = unusable_items(responses[endpoint], endpoint).select("*", "origin.*")
         store.record_rejects(endpoint.table, unusable.join(calls[endpoint], LISTING, "left_semi"))
 
-    concurrently(store.spark, record_unusable, ENDPOINTS)
-    store.table(DOCUMENTS).append(nest_documents(calls, responses))
+    steps = [partial(record_unusable, endpoint) for endpoint in ENDPOINTS]
+    nest = partial(nest_documents, calls, responses)
+    documents, *_ = concurrently(store.spark, operator.call, [nest, *steps])
+    store.table(DOCUMENTS).append(documents)

@@ -27,7 +27,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
-MAX_CONCURRENT_JOBS = 5
+MAX_CONCURRENT_JOBS = 6
 
 
 def build_session(

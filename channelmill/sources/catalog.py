@@ -77,9 +77,14 @@ SCHEMAS = {
 # A harvest reads only the batches that were requested, out of all that ever landed.
 _PARTITIONS = {endpoint.table: ["batch_id"] for endpoint in ENDPOINTS}
 
-# Parquet looks at the size of a row group every hundred rows, too seldom for rows of megabytes.
+# Documents can be megabytes each. Readers decode thousands of rows at once, up to a whole row
+# group, so row groups are kept small and their size is checked more often than every 100 rows.
 _WRITE_OPTIONS = {
-    DOCUMENTS: {"parquet.page.size.row.check.min": "1", "parquet.page.size.row.check.max": "20"}
+    DOCUMENTS: {
+        "parquet.block.size": str(32 * 2**20),
+        "parquet.page.size.row.check.min": "1",
+        "parquet.page.size.row.check.max": "20",
+    }
 }
 
 

@@ -1,5 +1,7 @@
 """The few file operations that jobs need, on any file system that the session can reach."""
 
+import uuid
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -32,13 +34,13 @@ def make_folder(spark: SparkSession, location: str) -> None:
     file_system.mkdirs(path)
 
 
-def make_temporary_folder(spark: SparkSession, location: str) -> None:
-    """Make a new folder that is removed when the application ends. An existing one is refused."""
-    file_system, path = _locate(spark, location)
-    if file_system.exists(path):
-        raise FileExistsError(location)
+def new_temporary_folder(spark: SparkSession, parent: str, purpose: str) -> str:
+    """Make a folder with a new name in `parent`. That folder goes when the application ends."""
+    folder = f"{parent}/channelmill-{purpose}-{uuid.uuid4().hex}"
+    file_system, path = _locate(spark, folder)
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
+    return folder
 
 
 def touch(spark: SparkSession, location: str) -> None:

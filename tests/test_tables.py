@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from channelmill.sources import files, scratch
+from channelmill.sources import scratch
 from channelmill.sources.tables import ParquetTable
 from channelmill.streaming.summaries import UpsertTable
 from tests.support import Stop, rows, settings, stopping_before_publishing
@@ -95,8 +95,3 @@ def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
         scratch.shared_folder(spark)
     with settings(spark, {"spark.test.shared.folder": "hdfs:///shared/"}):
         assert scratch.shared_folder(spark) == "hdfs:///shared"
-
-
-def test_an_existing_folder_never_becomes_temporary(spark, tmp_path):
-    with pytest.raises(FileExistsError):
-        files.make_temporary_folder(spark, str(tmp_path))
