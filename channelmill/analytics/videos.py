@@ -24,6 +24,7 @@ def top_videos(videos: DataFrame, channels: DataFrame, counter: str, k: int = 10
     order = [F.desc(counter), "video_id"]
     contenders = with_channel_name(videos.where(F.isnotnull(counter)), channels)
     leaders = contenders.orderBy(*order).limit(k)
+    # Only the k leaders reach this window, so it needs no partitioning.
     place = F.row_number().over(Window.orderBy(*order))
     return leaders.select("video_id", place.alias("place"), "video_name", "channel_name", counter)
 

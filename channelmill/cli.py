@@ -18,7 +18,7 @@ from channelmill.registry import all_queries
 from channelmill.session import build_session
 from channelmill.sources.catalog import DOCUMENTS, REQUESTS, SCHEMAS, Catalog
 from channelmill.sources.database import Database
-from channelmill.sources.endpoints import CHANNEL_CALLS, COMMENT_CALLS, VIDEO_CALLS
+from channelmill.sources.endpoints import CHANNEL_CALLS, COMMENT_CALLS, ENDPOINT_OF, VIDEO_CALLS
 from channelmill.streaming import loads, monitors
 from channelmill.streaming.runtime import drain
 
@@ -82,7 +82,7 @@ def _migrate(places: Places, args: Namespace) -> DataFrame:
 
 def _load(places: Places, _args: Namespace) -> DataFrame:
     """Load the responses straight into the four typed tables, without documents."""
-    responses = places.data.responses(load.SOURCE_OF.values())
+    responses = places.data.responses(ENDPOINT_OF.values())
     return load.as_table(places.spark, load.load_responses(responses, places.warehouse))
 
 

@@ -5,13 +5,14 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from channelmill.entities import CHANNELS, COMMENTS, ENTITIES, PLAYLISTS, VIDEOS
+from channelmill.entities import COMMENTS, ENTITIES, VIDEOS
 from channelmill.operators.documents import DOCUMENT
 from channelmill.operators.extraction import delivered_records, record_lists
 from channelmill.operators.frames import union_all
 from channelmill.sources.endpoints import (
     CHANNEL_CALLS,
     COMMENT_CALLS,
+    ENDPOINT_OF,
     LISTING,
     PLAYLIST_CALLS,
     UPLOAD_CALLS,
@@ -23,13 +24,7 @@ from channelmill.sources.scratch import materialize
 
 # About how many records one stored row holds before its document goes on in the next row.
 RECORDS_PER_ROW = 100_000
-
-SOURCE_OF = {
-    CHANNELS: CHANNEL_CALLS,
-    PLAYLISTS: PLAYLIST_CALLS,
-    VIDEOS: VIDEO_CALLS,
-    COMMENTS: COMMENT_CALLS,
-}
+LISTED_IDS_PER_BLOCK = 100
 
 SECTIONS = [entity.section for entity in ENTITIES]
 
@@ -71,13 +66,18 @@ def nest_documents(
 ) -> DataFrame:
     """The documents that `document_calls` describes, with their records raw and in fetch order."""
     pieces = []
-    for entity, endpoint in SOURCE_OF.items():
+    for entity, endpoint in ENDPOINT_OF.items():
         answered = calls[endpoint].join(record_lists(responses[endpoint], endpoint), LISTING)
+        # Videos and comments follow the uploads listing, the other sections their own pages.
         is_listed = entity in (VIDEOS, COMMENTS)
-        block, order = ("listed_page", "listed_pos") if is_listed else ("page_no", "page_no")
+        page, pos = ("listed_page", "listed_pos") if is_listed else ("page_no", "0")
         pieces.append(
-            answered.select(*DOCUMENT, block, order, "n_records", "records").toDF(
-                *DOCUMENT, "block", "order", f"n_{entity.section}", entity.section
+            answered.selectExpr(
+                *DOCUMENT,
+                f"struct({page} AS page, {pos} DIV {LISTED_IDS_PER_BLOCK} AS run) AS block",
+                f"{pos} AS place",
+                f"n_records AS n_{entity.section}",
+                f"records AS {entity.section}",
             )
         )
     return pack_documents(union_all(pieces), records_per_row)
@@ -87,15 +87,15 @@ def pack_documents(pieces: DataFrame, records_per_row: int = RECORDS_PER_ROW) ->
     """Put pieces of documents together as rows of the document store.
 
     A piece has its document's columns, a list of records under a section's name, and that list's
-    length under `n_<section>`. Pieces follow one another by `block` and then by `order`.
+    length under `n_<section>`. Pieces follow one another by `block` and then by `place`.
 
     A channel may hold any share of all records, so its document is cut into rows before anything
     is gathered, and no task ever holds much more than `records_per_row` of them. Cuts fall between
-    blocks, so a block must be of bounded size, like all that stems from one page.
+    blocks, so a block must be of bounded size.
     """
 
     def gathered(section: str) -> Column:
-        piece = F.when(F.isnotnull(section), F.struct("block", "order", section))
+        piece = F.when(F.isnotnull(section), F.struct("block", "place", section))
         return F.flatten(F.sort_array(F.collect_list(piece))[section]).alias(section)
 
     return (

@@ -10,11 +10,10 @@ from channelmill.entities import ENTITIES, Entity
 from channelmill.operators.extraction import ITEM, extract_records, unusable_items
 from channelmill.operators.frames import literal_rows
 from channelmill.operators.groups import clashing_keys, first_per_key
-from channelmill.operators.nesting import SOURCE_OF
 from channelmill.operators.validation import accepted, check_records, rejected
 from channelmill.session import cached, concurrently
 from channelmill.sources.catalog import WAREHOUSE_TABLES, Catalog
-from channelmill.sources.endpoints import Responses
+from channelmill.sources.endpoints import ENDPOINT_OF, Responses
 
 
 class LoadReport(NamedTuple):
@@ -80,7 +79,7 @@ def load_responses(responses: Responses, warehouse: Catalog) -> list[LoadReport]
     """Load every record of the landed responses, without building documents first."""
 
     def load(entity: Entity) -> LoadReport:
-        endpoint = SOURCE_OF[entity]
+        endpoint = ENDPOINT_OF[entity]
         warehouse.record_rejects(endpoint.table, unusable_items(responses[endpoint], endpoint))
         return load_records(warehouse, entity, extract_records(responses[endpoint], endpoint), ITEM)
 

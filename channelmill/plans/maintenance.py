@@ -106,7 +106,7 @@ def compact_documents(
         records.select(
             "source_channel_id",
             block.alias("block"),
-            F.col("pos").alias("order"),
+            F.col("pos").alias("place"),
             F.lit(1).alias(f"n_{entity.section}"),
             F.array(F.struct(*entity.fields)).alias(entity.section),
         )

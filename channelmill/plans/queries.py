@@ -36,7 +36,7 @@ from channelmill.sources.catalog import (
     rejects_of,
 )
 from channelmill.sources.database import Database, embedded_database
-from channelmill.sources.endpoints import VIDEO_CALLS
+from channelmill.sources.endpoints import ENDPOINT_OF, VIDEO_CALLS
 from channelmill.sources.scratch import scratch_folder
 
 SECTION_SIZES = [f"n_{noun}" for noun in ENTITIES_BY_NOUN]
@@ -223,7 +223,7 @@ def migrate_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_responses_directly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a new warehouse straight from the responses: what became of each table's records."""
     warehouse = Catalog.temporary(spark)
-    responses = Catalog(spark, data_dir).responses(load.SOURCE_OF.values())
+    responses = Catalog(spark, data_dir).responses(ENDPOINT_OF.values())
     reports = load.as_table(spark, load.load_responses(responses, warehouse))
     latest = union_all(
         warehouse.read(entity.table).select(

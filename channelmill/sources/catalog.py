@@ -121,7 +121,9 @@ class Catalog:
 
     def record_rejects(self, name: str, rejects: DataFrame) -> None:
         """Add to a table's rejects those that are not on record yet."""
-        self.table(rejects_of(name)).append_new(rejects, ["origin", "raw_record"])
+        # Rejects are few, and would otherwise make one tiny file per task that scanned for them.
+        gathered = rejects.hint("rebalance")
+        self.table(rejects_of(name)).append_new(gathered, ["origin", "raw_record"])
 
     def copy_to(self, target: "Catalog", *names: str) -> "Catalog":
         """Start the named tables of `target` from these rows, and return it.

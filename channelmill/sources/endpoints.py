@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from channelmill.entities import FIELD_KINDS
+from channelmill.entities import CHANNELS, COMMENTS, FIELD_KINDS, PLAYLISTS, VIDEOS
 
 # A response is one page of a listing. Redelivered copies are equal and share these columns.
 LISTING = ["batch_id", "request_id"]
@@ -136,4 +136,11 @@ COMMENT_CALLS = Endpoint(
 
 ENDPOINTS = (CHANNEL_CALLS, UPLOAD_CALLS, PLAYLIST_CALLS, VIDEO_CALLS, COMMENT_CALLS)
 
+ENDPOINT_OF = {
+    CHANNELS: CHANNEL_CALLS,
+    PLAYLISTS: PLAYLIST_CALLS,
+    VIDEOS: VIDEO_CALLS,
+    COMMENTS: COMMENT_CALLS,
+}
+
 Responses = Mapping[Endpoint, DataFrame]

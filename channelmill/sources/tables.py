@@ -85,7 +85,7 @@ class ParquetTable:
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add the rows whose non-null key the table lacks, so that repeating a write is safe."""
         stored = self.read(missing_ok=True).select(*key)
-        self.append(rows.join(stored, list(key), "left_anti").hint("rebalance", *self.partition_by))
+        self.append(rows.join(stored, list(key), "left_anti"))
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table. They may be computed from the table itself."""
