@@ -1,13 +1,14 @@
-"""Reconciliations: what has not reached the warehouse, and what in it has no parent."""
+"""Reconciliations: what has not reached the warehouse, and what in it is stale or orphaned."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from channelmill.analytics.joins import with_comment_count
-from channelmill.entities import COMMENTS, ENTITIES_BY_NOUN, PLAYLISTS, VIDEOS, Entity
+from channelmill.entities import COMMENTS, ENTITIES, ENTITIES_BY_NOUN, PLAYLISTS, VIDEOS, Entity
 from channelmill.functions.numbers import ratio
 from channelmill.operators.documents import section_records
 from channelmill.operators.frames import union_all
+from channelmill.operators.groups import first_per_key
 from channelmill.operators.validation import valid_records
 
 
@@ -36,6 +37,33 @@ def migration_backlog(
     return backlog.fillna(0)
 
 
+def stale_columns(documents: DataFrame, *tables: DataFrame) -> DataFrame:
+    """Per warehouse column, how many stored values differ from their key's newest valid record.
+
+    Loading never updates a row, so this shows how far the warehouse has drifted. `tables` are the
+    channels, playlists, videos and comments; only rows with a record count, in `n_compared`.
+    """
+
+    def drift(entity: Entity, stored: DataFrame) -> DataFrame:
+        valid = valid_records(section_records(documents, entity), entity)
+        newest_first = [F.desc("batch_id"), F.desc("doc_no"), F.desc("pos")]
+        newest = first_per_key(valid, [entity.key], newest_first)
+        columns = [name for name in entity.fields if name != entity.key]
+        return (
+            stored.alias("old")
+            .join(newest.alias("new"), entity.key)
+            .selectExpr(
+                f"'{entity.table}' AS table_name",
+                "count(*) AS n_compared",
+                *(f"count_if(NOT old.{name} <=> new.{name}) AS {name}" for name in columns),
+            )
+            .unpivot(["table_name", "n_compared"], columns, "column_name", "n_stale")
+            .select("table_name", "column_name", "n_compared", "n_stale")
+        )
+
+    return union_all(map(drift, ENTITIES, tables))
+
+
 def orphan_audit(
     channels: DataFrame, playlists: DataFrame, videos: DataFrame, comments: DataFrame
 ) -> DataFrame:

@@ -1,7 +1,7 @@
 """What this package's queries return, in DuckDB SQL over the stored tables. Tests compare them."""
 
-from channelmill.functions.duckdb_sql import KEYS, counter, valid
-from channelmill.operators.duckdb_sql import CHANNEL_RECORDS, stored
+from channelmill.functions.duckdb_sql import KEYS, counter, first_valid, valid
+from channelmill.operators.duckdb_sql import CHANNEL_RECORDS, stored, union_all
 
 _CHANNEL_VIDEOS = "videos JOIN channels USING (channel_id)"
 _CHANNEL_COMMENTS = f"{_CHANNEL_VIDEOS} JOIN video_comments USING (video_id)"
@@ -228,6 +228,28 @@ MIGRATION_BACKLOG = f"""
     FROM (SELECT source_channel_id, count(*) AS n_documents, max(batch_id) AS last_batch_id
           FROM channel_documents WHERE source_channel_id IS NOT NULL GROUP BY ALL) d"""
 
+
+def _stale(table: str) -> str:
+    key = KEYS[table]
+    newest = f"""
+        SELECT * EXCLUDE (doc_no, batch_id, source_channel_id, pos, reject_reason)
+        FROM ({first_valid(table, stored(table), "batch_id DESC, doc_no DESC, pos DESC")})"""
+    kept, fresh = (
+        f"""UNPIVOT (SELECT {key}, to_json([COLUMNS(* EXCLUDE ({key}))]) AS "\\0" FROM ({rows}))
+            ON COLUMNS(* EXCLUDE ({key})) INTO NAME column_name VALUE content"""
+        for rows in (f"FROM {table}", newest)
+    )
+    return f"""
+        SELECT '{table}' AS table_name, column_name, count({key}) AS n_compared,
+               count(*) FILTER (kept.content <> fresh.content) AS n_stale
+        FROM (DESCRIBE {table})
+        LEFT JOIN (({kept}) kept JOIN ({fresh}) fresh USING ({key}, column_name))
+             USING (column_name)
+        WHERE column_name <> '{key}' GROUP BY column_name"""
+
+
+STALE_COLUMNS = union_all(map(_stale, KEYS))
+
 ORPHAN_AUDIT = f"""
     FROM (
         SELECT table_name, record_key, parent_id,

@@ -179,6 +179,11 @@ def migration_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.migration_backlog(*read_tables(spark, data_dir, DOCUMENTS, *WAREHOUSE_TABLES))
 
 
+def stale_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many stored values of each column newer documents contradict."""
+    return audits.stale_columns(*read_tables(spark, data_dir, DOCUMENTS, *WAREHOUSE_TABLES))
+
+
 def orphan_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse rows without a parent."""
     return audits.orphan_audit(*read_tables(spark, data_dir, *WAREHOUSE_TABLES))

@@ -27,7 +27,11 @@ SUMMARIES = {
     "listing-progress": monitors.LISTING_PROGRESS,
     "video-pairs": monitors.VIDEO_PAIRS,
 }
-STREAMING_JOBS = ["queue", "migrate", "comments", "channel-stats", *SUMMARIES]
+MONITOR_TABLES = {
+    "channel-stats": monitors.channel_stats_table,
+    **{name: summary.table for name, summary in SUMMARIES.items()},
+}
+STREAMING_JOBS = ["queue", "migrate", "comments", *MONITOR_TABLES]
 
 
 @dataclass(frozen=True)
@@ -48,7 +52,7 @@ def _ingest(places: Places, args: Namespace) -> DataFrame:
     return ingest.ingest_responses(args.landing, places.data)
 
 
-def _import(places: Places, args: Namespace) -> None:
+def _import_documents(places: Places, args: Namespace) -> None:
     """Take a JSON Lines export of channel documents into the store."""
     lines = ingest.read_export_lines(places.spark, args.files, args.batch)
     ingest.import_documents(lines, places.store)
@@ -104,11 +108,23 @@ def _report(places: Places, args: Namespace) -> None:
     menu.write_reports(places.warehouse, args.location, args.question or menu.MENU)
 
 
-def _export(places: Places, args: Namespace) -> None:
+def _export_documents(places: Places, args: Namespace) -> None:
+    """Write the stored documents as JSON Lines."""
+    export.export_documents(places.store, args.location)
+
+
+def _export_database(places: Places, args: Namespace) -> None:
     """Copy the warehouse into a relational database."""
-    properties = json.loads(args.properties.read_text()) if args.properties else {}
-    database = Database(places.spark, args.url, properties)
-    export.export_warehouse(places.warehouse, database, places.warehouse)
+    export.export_warehouse(places.warehouse, _database(places, args), places.warehouse)
+
+
+def _import_database(places: Places, args: Namespace) -> None:
+    """Take the four tables of a relational database into the warehouse."""
+    ingest.import_database(_database(places, args), places.warehouse)
+
+
+def _database(places: Places, args: Namespace) -> Database:
+    return Database(places.spark, **json.loads(args.connection.read_text()))
 
 
 def _refresh(places: Places, _args: Namespace) -> None:
@@ -155,13 +171,16 @@ def _sql(places: Places, args: Namespace) -> DataFrame:
     return places.spark.sql(args.statement)
 
 
-def _stream(places: Places, args: Namespace) -> None:
-    """Run a streaming job on the files that land in the tables, until caught up or for good."""
+def _stream(places: Places, args: Namespace) -> DataFrame | None:
+    """Run a streaming job for good, or until it has caught up. A monitor shows its table."""
     job = _streaming_job(places, args.job, args.state)
     if args.every:
         job.trigger(processingTime=args.every).start().awaitTermination()
     else:
         drain(job)
+    if args.job in MONITOR_TABLES:
+        return MONITOR_TABLES[args.job](places.spark, args.state).read()
+    return None
 
 
 def _streaming_job(places: Places, name: str, state: str) -> DataStreamWriter:
@@ -193,14 +212,14 @@ def build_parser() -> ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(run: Callable[[Places, Namespace], DataFrame | None]) -> ArgumentParser:
-        name = run.__name__.lstrip("_")
+        name = run.__name__.lstrip("_").replace("_", "-")
         own = commands.add_parser(name, parents=[shared], help=run.__doc__, description=run.__doc__)
         own.set_defaults(run=run)
         return own
 
     command(_ingest).add_argument("landing", help="folder with one subfolder per response table")
 
-    importing = command(_import)
+    importing = command(_import_documents)
     importing.add_argument("files", help="JSON Lines file, folder or glob")
     importing.add_argument("--batch", type=int, required=True, help="the export's own batch")
 
@@ -222,9 +241,10 @@ def build_parser() -> ArgumentParser:
     reporting.add_argument("location")
     reporting.add_argument("--question", type=int, action="append", choices=menu.MENU)
 
-    exporting = command(_export)
-    exporting.add_argument("url", help="JDBC URL")
-    exporting.add_argument("--properties", type=Path, help="JSON file with user and password")
+    command(_export_documents).add_argument("location", help="a new folder")
+    for transfer in (_export_database, _import_database):
+        described = "JSON file with the JDBC url, and optionally properties and table_names"
+        command(transfer).add_argument("connection", type=Path, help=described)
 
     command(_refresh)
     command(_purge)

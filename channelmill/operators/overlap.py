@@ -40,15 +40,11 @@ def overlapping_pairs(
         "held-back",
     )
 
-    offered = (
-        _with_held(memberships.where("n_sets > 1"), held_back)
-        .where("NOT array_contains(held, member)")
-        .select(
-            "set",
-            "member",
-            F.size("held").alias("n_held"),
-            F.ceil(F.col("n_sets") / tile_size).cast("int").alias("n_tiles"),
-        )
+    rare = memberships.where(F.col("n_sets").between(2, tile_size))
+    left_over = _offers(widespread, held_back)
+    tiles = left_over.groupBy("member").agg(F.ceil(F.count("*") / tile_size).alias("n_tiles"))
+    offered = join_summary(left_over, tiles, "member").unionByName(
+        _offers(rare, held_back).withColumn("n_tiles", F.lit(1))
     )
     candidates = _meetings(offered).where(F.col("n_met") + F.col("max_unseen") >= min_shared)
     pairs = _count_held_back(candidates, held_back, widespread)
@@ -66,6 +62,15 @@ def _with_held(rows: DataFrame, held_back: DataFrame, suffix: str = "") -> DataF
     return joined.withColumn(held, F.coalesce(held, F.array()))
 
 
+def _offers(memberships: DataFrame, held_back: DataFrame) -> DataFrame:
+    """The memberships that are not held back, each with how many its set does hold back."""
+    return (
+        _with_held(memberships, held_back)
+        .where("NOT array_contains(held, member)")
+        .select("set", "member", F.size("held").alias("n_held"))
+    )
+
+
 def _meetings(offered: DataFrame) -> DataFrame:
     """How many members both sets of a pair offer, and how many more they can share at most.
 

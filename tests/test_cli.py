@@ -1,10 +1,13 @@
 """The command line, from landed files to answers."""
 
+import json
+
 import pytest
 
 from channelmill.cli import main
 from channelmill.plans.duckdb_sql import HARVEST_CHANNELS, HARVEST_TO_ANSWERS
-from channelmill.sources.catalog import DOCUMENTS, HARVEST_QUEUE, REQUESTS
+from channelmill.sources.catalog import DOCUMENTS, HARVEST_QUEUE, REQUESTS, WAREHOUSE_TABLES
+from channelmill.sources.database import embedded_database
 from channelmill.sources.endpoints import ENDPOINTS
 from channelmill.sources.landed import as_landed_line
 from channelmill.streaming import duckdb_sql, monitors
@@ -68,6 +71,21 @@ def test_streams_follow_the_tables(spark, run, messy, catalog, tmp_path):
     assert_matches_sql(pairs, duckdb_sql.STREAM_PAIR_VIDEO_RESPONSES, messy.location)
 
 
+def test_data_moves_through_files_and_a_database(spark, run, messy, catalog, tmp_path):
+    connection = tmp_path / "connection.json"
+    connection.write_text(json.dumps({"url": embedded_database(spark).url}))
+    source = messy.working_copy(*WAREHOUSE_TABLES)
+    main(["export-database", str(connection), "--data", source.location])
+    main(["export-documents", str(tmp_path / "export"), "--data", messy.location])
+    run("import-database", connection)
+    run("import-documents", tmp_path / "export", "--batch", 1)
+    assert catalog.read(DOCUMENTS).count() == messy.read(DOCUMENTS).count()
+    run("compact")
+    assert catalog.read(DOCUMENTS).count() < messy.read(DOCUMENTS).count()
+    run("report", tmp_path / "reports", "--question", 6)
+    assert [report.name for report in (tmp_path / "reports").iterdir()] == ["question_6"]
+
+
 def test_menus_are_listed_and_unknown_choices_refused(run):
     assert "Mean video duration per channel name" in run("ask")
     assert "upload_cadence" in run("query", "--show", 200)

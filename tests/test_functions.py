@@ -96,6 +96,12 @@ def test_a_tag_list_can_be_recovered_from_its_literal(spark, lists):
 
     assert list(map(recover, apply(spark, tags.array_literal, lists, pa.list_(TEXT)))) == lists
 
+    def there_and_back(column):
+        return tags.parse_array_literal(tags.array_literal(column))
+
+    lists = [*lists, None, ['"\\' * 20_000]]
+    assert apply(spark, there_and_back, lists, pa.list_(TEXT)) == lists
+
 
 def test_tags_are_normalised(spark):
     lists = [[" Été ", "été", None, "", "  ", "\tA"], None]

@@ -2,10 +2,12 @@
 
 import json
 
-from channelmill.entities import CHANNELS, VIDEOS
+from channelmill.entities import CHANNELS, ENTITIES, VIDEOS
 from channelmill.operators.documents import section_records
+from channelmill.plans.export import export_documents
 from channelmill.plans.ingest import import_documents, ingest_responses, read_export_lines
-from channelmill.sources.catalog import DOCUMENTS, EXPORTS, quarantine_of
+from channelmill.plans.maintenance import compact_documents
+from channelmill.sources.catalog import DOCUMENTS, EXPORTS, Catalog, quarantine_of
 from channelmill.sources.endpoints import ENDPOINTS, VIDEO_CALLS
 from channelmill.sources.landed import as_landed_line, read_landed_lines
 from tests.support import item, response, rows, settings
@@ -71,3 +73,18 @@ def test_an_import_goes_after_the_stored_documents_and_can_be_repeated(spark, me
     videos = section_records(imported, VIDEOS).select("video_name", "view_count", "tags")
     assert rows(videos) == [(tricky, str(10**50), ["a", "1"])]
     assert rows(store.read(quarantine_of(EXPORTS))) == [(2, 0, texts[1])]
+
+
+def test_exported_documents_import_with_the_same_records(spark, messy, catalog, tmp_path):
+    store = Catalog.temporary(spark)
+    compact_documents(messy, store, records_per_row=10)
+    export_documents(store, str(tmp_path / "export"))
+    import_documents(read_export_lines(spark, str(tmp_path / "export"), batch_id=1), catalog)
+
+    def records(documents, entity):
+        return rows(section_records(documents.read(DOCUMENTS), entity).select(*entity.fields))
+
+    assert not store.read(DOCUMENTS).where("continues_at IS NOT NULL").isEmpty()
+    assert set(records(catalog, CHANNELS)) == set(records(store, CHANNELS))
+    for entity in ENTITIES[1:]:
+        assert records(catalog, entity) == records(store, entity)
