@@ -22,8 +22,9 @@ def spam_campaigns(
         "hash", F.xxhash64("comment_author", "comment_text")
     )
     repeated = hashed.groupBy("hash").count().where(F.col("count") >= min_channels)
+    suspects = hashed.join(materialize(repeated.select("hash"), "repeated"), "hash", "left_semi")
     return (
-        with_channel_id(join_summary(hashed, repeated, "hash", "left_semi"), videos, channels)
+        with_channel_id(suspects, videos, channels)
         .groupBy("comment_author", "comment_text")
         .agg(
             F.count("*").alias("n_comments"),

@@ -7,7 +7,7 @@ from channelmill.entities import COMMENTS, ENTITIES, VIDEOS, Entity, Kind
 from channelmill.operators.documents import section_records
 from channelmill.operators.extraction import delivered_records, good_pages, item_count
 from channelmill.operators.frames import union_all
-from channelmill.operators.groups import first_per_key, join_summary
+from channelmill.operators.groups import first_per_key
 from channelmill.operators.nesting import RECORDS_PER_ROW, pack_documents
 from channelmill.operators.validation import valid_records
 from channelmill.session import concurrently
@@ -26,16 +26,16 @@ def refresh_counters(video_responses: DataFrame, warehouse: Catalog) -> None:
     """
     valid = valid_records(delivered_records(video_responses, VIDEO_CALLS), VIDEOS)
     newest = first_per_key(valid, ["video_id"], [F.desc("batch_id"), "request_id", "pos"])
+    newest = materialize(newest, "newest")
     table = warehouse.table(VIDEOS.table)
     stored = table.read()
-
-    def merged(name: str) -> str:
-        first, second = ("new", "old") if name in VIDEO_COUNTERS else ("old", "new")
-        return f"IF({first}.video_id IS NULL, {second}.{name}, {first}.{name}) AS {name}"
-
-    same_video = F.col("old.video_id") == F.col("new.video_id")
-    both = stored.alias("old").join(newest.alias("new"), same_video, "full")
-    table.replace(both.selectExpr(*map(merged, stored.columns)))
+    # Unlike one full outer join, these two can leave the stored rows unshuffled if few are new.
+    fresh = newest.select("video_id", F.struct(*VIDEO_COUNTERS).alias("fresh"))
+    counters = F.coalesce("fresh", F.struct(*VIDEO_COUNTERS))
+    updated = stored.join(fresh, "video_id", "left").withColumns(
+        {name: counters[name] for name in VIDEO_COUNTERS}
+    )
+    table.replace(union_all([updated, newest.join(stored, "video_id", "left_anti")]))
 
 
 def vanished_video_ids(video_responses: DataFrame) -> DataFrame:
@@ -95,11 +95,12 @@ def compact_documents(
         return materialize(newest_records(documents, entity), "newest")
 
     kept = dict(zip(ENTITIES, concurrently(store.spark, keep, ENTITIES)))
-    heads = (
+    heads = materialize(
         documents.where("source_channel_id IS NOT NULL")
         .groupBy("source_channel_id")
         .agg(F.max(F.struct("batch_id", "doc_no")).alias("newest"))
-        .select("source_channel_id", "newest.*")
+        .select("source_channel_id", "newest.*"),
+        "heads",
     )
     block = F.struct("batch_id", "doc_no", F.floor(F.col("pos") / POSITIONS_PER_BLOCK).alias("run"))
     pieces = union_all(
@@ -113,7 +114,7 @@ def compact_documents(
         for entity, records in kept.items()
     )
     # The heads themselves are packed too, so that a channel without records keeps its document.
-    pieces = union_all([join_summary(pieces, heads, "source_channel_id"), heads])
+    pieces = union_all([pieces.join(heads, "source_channel_id"), heads])
     merged = pack_documents(pieces, records_per_row)
     carried_over = documents.where("source_channel_id IS NULL")
     target.table(DOCUMENTS).replace(union_all([merged, carried_over]))
