@@ -75,7 +75,7 @@ def _regress(videos: DataFrame, label: Column, features: Sequence[Column]) -> Da
     A null feature counts as 0. A video's own label is left out of its channel's average, or the
     model would learn to trust that average more than it deserves on unseen videos.
     """
-    labelled = videos.withColumn("label", label)
+    labelled = videos.withColumns({"label": label, "own_features": _numbers(features)})
     totals = F.sum("label").alias("total"), F.count("label").alias("n")
     by_channel = materialize(labelled.groupBy("channel_id").agg(*totals), "channel-labels")
     mean = by_channel.agg(F.try_divide(F.sum("total"), F.sum("n"))).first()[0]
@@ -85,9 +85,11 @@ def _regress(videos: DataFrame, label: Column, features: Sequence[Column]) -> Da
     n_others = F.col("n") - F.isnotnull("label").cast("int")
     others_above_mean = F.col("total") - F.zeroifnull("label") - n_others * mean
     channel_features = [others_above_mean / (n_others + PRIOR_VIDEOS), n_others > 0]
-    values = (F.zeroifnull(feature.cast("double")) for feature in (*channel_features, *features))
-    examples = labelled.join(by_channel, "channel_id", "left").withColumn(
-        "features", array_to_vector(F.array(*values))
-    )
+    vector = array_to_vector(F.concat(_numbers(channel_features), "own_features"))
+    examples = labelled.join(by_channel, "channel_id", "left").withColumn("features", vector)
     regression = LinearRegression(solver="normal", regParam=RIDGE_PENALTY)
     return regression.fit(examples.where("label IS NOT NULL")).transform(examples)
+
+
+def _numbers(features: Sequence[Column]) -> Column:
+    return F.array(*(F.zeroifnull(feature.cast("double")) for feature in features))

@@ -6,21 +6,21 @@ from pyspark.sql import functions as F
 from channelmill.functions.tags import normalize_tags
 from channelmill.functions.text import words
 from channelmill.functions.times import year_start
-from channelmill.operators.groups import top_per_key
+from channelmill.operators.groups import join_summary, top_per_key
 from channelmill.sources.scratch import materialize
 
 # A word is taken to be on this many more videos than it is, which tempers rare words.
 PRIOR_VIDEOS = 10
-# The size of the model: the likeliest tags kept for each word.
-TAGS_PER_WORD = 8
+# A word is evidence for the tags whose probability it raises by at least this much.
+LEAST_GAIN = 0.1
 
 
 def suggest_tags(videos: DataFrame, cutoff_year: int, k: int = 3) -> DataFrame:
     """`k` tags for each untagged video and each video from `cutoff_year` on, best first.
 
-    The tagged videos before that year show how likely a tag is given a word. Every word of a video
-    votes with the square of that, so that one telling word outweighs many common ones. The most
-    used tags stand by for videos whose words say nothing.
+    The tagged videos before that year show by how much a word raises a tag's probability. Every
+    word of a video votes with the square of that, so that one telling word outweighs many weak
+    ones. The most used tags stand by for videos whose words say nothing.
     """
     described = videos.select(
         "video_id",
@@ -33,13 +33,14 @@ def suggest_tags(videos: DataFrame, cutoff_year: int, k: int = 3) -> DataFrame:
     wanted = described.where("NOT is_earlier OR size(tags) = 0")
 
     uses = training.select(F.explode("tags").alias("tag")).groupBy("tag").count()
+    uses = materialize(uses, "tag-uses")
     most_used = [row.tag for row in uses.orderBy(F.desc("count"), "tag").take(k)]
     standby = wanted.select(
         "video_id", F.posexplode(F.lit(most_used[::-1]).cast("array<string>")).alias("vote", "tag")
     )
     scores = (
         wanted.select("video_id", F.explode("cues").alias("cue"))
-        .join(_votes(training), "cue")
+        .join(_votes(training, uses), "cue")
         .select("video_id", "vote", "tag")
         .unionByName(standby)
         .groupBy("video_id", "tag")
@@ -55,12 +56,19 @@ def _cues() -> Column:
     return F.array_union(in_title, words(F.col("video_description")))
 
 
-def _votes(training: DataFrame) -> DataFrame:
-    """Each `cue`'s likeliest tags, with a `vote` in billionths, which sum exactly."""
+def _votes(training: DataFrame, uses: DataFrame) -> DataFrame:
+    """The tags that each `cue` is evidence for, with a `vote` in billionths, which sum exactly."""
     cued = training.select("tags", F.explode("cues").alias("cue"))
     together = cued.select("cue", F.explode("tags").alias("tag")).groupBy("cue", "tag").count()
     alone = cued.groupBy("cue").agg(F.count("*").alias("n_videos"))
-    likelihood = F.col("count") / (F.col("n_videos") + PRIOR_VIDEOS)
-    likeliest = top_per_key(together, ["cue"], [F.desc("count"), "tag"], TAGS_PER_WORD)
-    voting = likeliest.join(alone, "cue").withColumn("vote", F.ceil(1e9 * likelihood**2))
-    return materialize(voting.select("cue", "tag", "vote"), "votes")
+    base_rates = uses.select("tag", (F.col("count") / max(training.count(), 1)).alias("base_rate"))
+    gain = F.col("likelihood") - F.col("base_rate")
+    votes = (
+        join_summary(together, alone, "cue")
+        .withColumn("likelihood", F.col("count") / (F.col("n_videos") + PRIOR_VIDEOS))
+        .where(F.col("likelihood") >= LEAST_GAIN)
+        .join(base_rates, "tag")
+        .where(gain >= LEAST_GAIN)
+        .select("cue", "tag", F.ceil(1e9 * gain**2).alias("vote"))
+    )
+    return materialize(votes, "votes")
