@@ -83,4 +83,5 @@ def load_responses(responses: Responses, warehouse: Catalog) -> list[LoadReport]
         warehouse.record_rejects(endpoint.table, unusable_items(responses[endpoint], endpoint))
         return load_records(warehouse, entity, extract_records(responses[endpoint], endpoint), ITEM)
 
+    create_tables(warehouse)
     return concurrently(warehouse.spark, load, ENTITIES)
