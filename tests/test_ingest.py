@@ -9,8 +9,9 @@ from channelmill.plans.ingest import import_documents, ingest_responses, read_ex
 from channelmill.plans.maintenance import compact_documents
 from channelmill.sources.catalog import DOCUMENTS, EXPORTS, Catalog, quarantine_of
 from channelmill.sources.endpoints import ENDPOINTS, VIDEO_CALLS
+from channelmill.sources.exports import parse_export_lines
 from channelmill.sources.landed import as_landed_line, read_landed_lines
-from tests.support import item, response, rows, settings
+from tests.support import frame, item, response, rows, settings
 
 
 def test_landed_lines_read_back_equal_to_their_rows_once(messy, catalog, tmp_path):
@@ -88,3 +89,8 @@ def test_exported_documents_import_with_the_same_records(spark, messy, catalog,
     assert set(records(catalog, CHANNELS)) == set(records(store, CHANNELS))
     for entity in ENTITIES[1:]:
         assert records(catalog, entity) == records(store, entity)
+
+
+def test_a_repeated_key_keeps_its_last_value(spark):
+    lines = frame(spark, line_text=['{"video_details": {"video_id": "a", "video_id": "b"}}'])
+    assert rows(parse_export_lines(lines).select("video_details.video_id")) == [(["b"],)]
