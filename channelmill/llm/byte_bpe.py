@@ -67,9 +67,9 @@ class ByteBPE:
         data, offsets = flat_bytes(texts)
         # No token reaches over a space that has a visible ASCII character on either side.
         visible = (data > 0x20) & (data < 0x7F)
-        starts_word = data == 0x20
-        starts_word[offsets[1:][np.diff(offsets) > 0] - 1] = False
-        starts_word[1:-1] &= visible[:-2] | visible[2:]
+        before_visible = np.roll(visible, -1)
+        before_visible[offsets[offsets > 0] - 1] = False
+        starts_word = (data == 0x20) & (np.roll(visible, 1) | before_visible)
         words, as_indices = distinct_words(data, offsets, starts_word)
 
         marked = _WORD_MARK.encode().join([b"", *words.to_pylist(), b""]).decode(errors="replace")
