@@ -23,6 +23,7 @@ SPEAKS_OF_LICENSING = r"\b(licensed (under|to)|under (the|an?) .*license|license
 
 # A copyright line that reserves all rights belongs to the licence that directly follows it.
 _PREAMBLE = "(?:<copyright><rights_reserved>)*+"
+_ENDINGS = "array<struct<last_word int, place int, id string>>"
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
@@ -62,15 +63,22 @@ def _normalised(sentence: Column) -> Column:
 def _identifiers(sentence: Column) -> Column:
     """Those of the known wordings in a sentence, in the order in which they end."""
 
-    def ending(place: int, name: str, wording: str) -> Column:
-        through = F.regexp_extract(sentence, rf"^.*?\b(?:{wording})\b", 0)
-        return F.struct(F.length(through).alias("end"), F.lit(place), F.lit(name).alias("id"))
+    def endings(place: int, name: str, wording: str) -> Column:
+        def ending(word: Column, number: Column) -> Column:
+            return F.when(word.endswith("#"), F.struct(number, F.lit(place), F.lit(name)))
 
-    endings = F.array(*(ending(place, *known) for place, known in enumerate(SENTENCES.items())))
-    unknown = F.array_compact(F.array(F.when(sentence.rlike(SPEAKS_OF_LICENSING), UNKNOWN)))
-    found = F.sort_array(F.filter(endings, lambda known: known["end"] > 0))["id"]
-    known = F.when(~sentence.rlike(DENIAL), found)
-    return F.coalesce(F.get(F.filter(F.array(known), lambda ids: F.size(ids) > 0), 0), unknown)
+        pattern = rf"\b(?:{wording})\b"
+        marked_words = F.split(F.regexp_replace(sentence, pattern, "$0#"), " ")
+        found = F.array_compact(F.transform(marked_words, ending))
+        return F.when(sentence.rlike(pattern), found.cast(_ENDINGS)).otherwise(F.array())
+
+    found = F.concat(*(endings(place, *known) for place, known in enumerate(SENTENCES.items())))
+    is_known = sentence.rlike(rf"\b(?:{'|'.join(SENTENCES.values())})\b") & ~sentence.rlike(DENIAL)
+    return (
+        F.when(is_known, F.sort_array(found)["id"])
+        .when(sentence.rlike(SPEAKS_OF_LICENSING), F.lit([UNKNOWN]))
+        .otherwise(F.array())
+    )
 
 
 def _apply(sequence: Column, rule: Rule) -> Column:
@@ -90,5 +98,6 @@ def _category() -> Column:
         names = sorted({rule.license for rule in RULES if rule.category == category})
         return F.when(F.arrays_overlap("licenses", F.lit(names)), category)
 
-    unmatched = F.when(F.array_contains("sentence_ids", UNKNOWN), UNKNOWN).otherwise("none")
+    is_spoken_of = F.exists("sentence_ids", lambda name: name != "copyright")
+    unmatched = F.when(is_spoken_of, UNKNOWN).otherwise("none")
     return F.coalesce(*map(if_found, CATEGORIES), unmatched)
