@@ -1,6 +1,6 @@
-"""Recommending channels to commenters, from the paths that other commenters took."""
+"""Recommending channels to commenters, from where commenters like them have been."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from channelmill.analytics.joins import authored_comments
@@ -9,16 +9,16 @@ from channelmill.operators.frames import union_all
 from channelmill.operators.groups import join_summary, top_per_key, with_row_numbers
 from channelmill.sources.scratch import materialize
 
-# A channel is linked to the next so many that an author discovered.
-LINK_REACH = 3
+# Authors are dealt into communities this many times, each time under another hash.
+N_CLUSTERINGS = 4
 # The weight of a discovery halves with every so many days before the cutoff.
 HALF_LIFE_DAYS = 730
-# Link weight that every channel is taken to have besides its own, which tempers rare channels.
+# Weight that every community is taken to have besides its own, which tempers small ones.
 PRIOR_WEIGHT = 5.0
-# The size of the model: the strongest links kept for each channel.
-NEIGHBOURS = 20
-# An author with more channels than this has them dealt into stripes, which tasks handle apart.
-CHANNELS_PER_STRIPE = 1_000
+# Weights are whole numbers of billionths, which add up exactly in any order.
+UNIT = 10**9
+# Longer lists of offers are made by several tasks. This changes no result.
+OFFERS_PER_STRIPE = 1_000
 
 
 def recommend_channels(
@@ -26,76 +26,71 @@ def recommend_channels(
 ) -> DataFrame:
     """For each author before `cutoff_year`, the `k` best channels that they have not commented on.
 
-    Channels that authors discover close together are neighbours, and an author's channels vote
-    for theirs. Only nearby discoveries are linked, so the work is linear even for a bot that is
-    everywhere. Popular channels fill what the votes leave open, as long as there are any.
+    Authors whose channels have the same least hash form a community, which two authors do the more
+    often the more alike their channels are (Das, Datar, Garg and Rajaram, WWW 2007). A channel's
+    score is the largest share that it has of the visits of any of the author's communities. All
+    visits count and none are paired, so the work is linear even for a bot that is everywhere.
+    The community of all authors comes last, and fills what the others leave open.
     """
     cutoff = year_start(cutoff_year)
     earlier = comments.where(F.col("comment_published_at") < cutoff)
     age = micros_between(F.min("comment_published_at"), cutoff) / MICROS_PER_DAY
-    visits = _striped(
+    visits = materialize(
         authored_comments(earlier, videos, channels)
         .groupBy("comment_author", "channel_id")
-        .agg(age.alias("age"))
+        .agg(F.pow(0.5, age / HALF_LIFE_DAYS).alias("recency")),
+        "visits",
     )
-    votes = visits.join(_neighbours(visits), "channel_id").select(
-        "comment_author", F.col("neighbour").alias("channel_id"), "vote"
+    least_hashes = (F.min(F.xxhash64("channel_id", F.lit(seed))) for seed in range(N_CLUSTERINGS))
+    authors = materialize(
+        visits.groupBy("comment_author").agg(
+            F.count("*").alias("n_seen"), F.array(F.lit(0), *least_hashes).alias("hashes")
+        ),
+        "authors",
     )
     seen = visits.select("comment_author", "channel_id", F.lit(True).alias("seen"))
     candidates = (
-        union_all([votes, _popular_offers(visits, k), seen])
+        union_all([_offers(authors, _rankings(visits, authors), k), seen])
         .groupBy("comment_author", "channel_id")
-        .agg(F.sum("vote").alias("votes"), F.min("rank").alias("rank"), F.max("seen").alias("seen"))
+        .agg(F.max("score").alias("score"), F.max("seen").alias("seen"))
         .where("seen IS NULL")
     )
-    best_first = [F.desc_nulls_last("votes"), F.asc_nulls_last("rank"), "channel_id"]
-    best = top_per_key(candidates, ["comment_author"], best_first, k)
+    best = top_per_key(candidates, ["comment_author"], [F.desc("score"), "channel_id"], k)
     return best.select("comment_author", "place", "channel_id")
 
 
-def _striped(visits: DataFrame) -> DataFrame:
-    visits = materialize(visits, "visits")
-    per_author = visits.groupBy("comment_author").agg(
-        F.count("*").alias("n_seen"), F.ceil(F.count("*") / CHANNELS_PER_STRIPE).alias("n_stripes")
-    )
-    stripe = F.pmod(F.hash("channel_id"), F.col("n_stripes"))
-    striped = join_summary(visits, per_author, "comment_author").withColumn("stripe", stripe)
-    return materialize(striped, "visits")
+def _per_community(rows: DataFrame) -> DataFrame:
+    """The rows once for each of their author's communities. Clustering 0 has all authors in one."""
+    return rows.select("*", F.posexplode("hashes").alias("clustering", "hash")).drop("hashes")
 
 
-def _neighbours(visits: DataFrame) -> DataFrame:
-    """Each channel's strongest `neighbour`s, with a `vote` in billionths, which sum exactly."""
-    history = Window.partitionBy("comment_author", "stripe").orderBy(F.desc("age"), "channel_id")
-    visit = F.struct("channel_id", F.pow(0.5, F.col("age") / HALF_LIFE_DAYS).alias("weight"))
-    following = F.collect_list(visit).over(history.rowsBetween(1, LINK_REACH))
-    both_ways = """stack(2,
-        earlier.channel_id, later.channel_id, later.weight,
-        later.channel_id, earlier.channel_id, earlier.weight) AS (channel_id, neighbour, weight)"""
-    links = (
-        visits.select(visit.alias("earlier"), following.alias("following"))
-        .select("earlier", F.explode("following").alias("later"))
-        .selectExpr(both_ways)
-        .groupBy("channel_id", "neighbour")
-        .agg(F.sum("weight").alias("weight"))
+def _rankings(visits: DataFrame, authors: DataFrame) -> DataFrame:
+    """All communities' channels by `weight`, one list after the other, numbered in `rank`."""
+    weight = F.ceil(UNIT * F.col("recency") / F.sqrt("n_seen"))
+    weights = (
+        _per_community(visits.join(authors, "comment_author"))
+        .groupBy("clustering", "hash", "channel_id")
+        .agg(F.sum(weight.cast("decimal(20,0)")).cast("double").alias("weight"))
     )
-    totals = links.groupBy("channel_id").agg(F.sum("weight").alias("total"))
-    vote = F.ceil(1e9 * F.col("weight") / (F.col("total") + PRIOR_WEIGHT))
-    strongest = top_per_key(links, ["channel_id"], [F.desc("weight"), "neighbour"], NEIGHBOURS)
-    voting = strongest.join(totals, "channel_id").withColumn("vote", vote)
-    return materialize(voting.select("channel_id", "neighbour", "vote"), "neighbours")
+    return with_row_numbers(weights, ["clustering", "hash", F.desc("weight"), "channel_id"], "rank")
+
 
+def _offers(authors: DataFrame, rankings: DataFrame, k: int) -> DataFrame:
+    """The head of each of an author's rankings: as many channels as they have seen, and `k` more.
 
-def _popular_offers(visits: DataFrame, k: int) -> DataFrame:
-    """For each author, the most popular channels: as many as they have seen, and `k` more."""
-    popular = with_row_numbers(
-        visits.groupBy("channel_id").count(), [F.desc("count"), "channel_id"], "rank", first=0
+    A channel further down has `k` unseen ones above it, so leaving it out changes nothing.
+    """
+    lists = rankings.groupBy("clustering", "hash").agg(
+        F.min("rank").alias("first"), F.max("rank").alias("last"), F.sum("weight").alias("total")
     )
-    ranks = F.sequence(F.col("stripe"), F.col("n_seen") + k - 1, F.col("n_stripes"))
+    stripe = F.sequence("first", F.least("last", F.col("first") + OFFERS_PER_STRIPE - 1))
+    share = F.col("weight") / (F.col("total") + PRIOR_WEIGHT * UNIT)
     return (
-        visits.select("comment_author", "n_seen", "n_stripes")
-        .distinct()
-        .withColumn("stripe", F.explode(F.sequence(F.lit(0), F.col("n_stripes") - 1)))
+        join_summary(_per_community(authors), lists, ["clustering", "hash"])
+        .withColumn("last", F.least("last", F.col("first") + F.col("n_seen") + k - 1))
+        .withColumn("first", F.explode(F.sequence("first", "last", F.lit(OFFERS_PER_STRIPE))))
         .hint("rebalance")
-        .select("comment_author", F.explode(ranks).alias("rank"))
-        .join(popular.drop("count"), "rank")
+        .select("comment_author", "total", F.explode(stripe).alias("rank"))
+        .join(rankings, "rank")
+        .select("comment_author", "channel_id", (F.sign("clustering") + share).alias("score"))
     )

@@ -1,7 +1,6 @@
 """The themes of the comments, by latent Dirichlet allocation."""
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import StopWordsRemover
+from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
@@ -10,84 +9,82 @@ from pyspark.sql.types import StructType
 
 from channelmill.analytics.joins import with_channel_id
 from channelmill.functions.text import words
-from channelmill.operators.groups import with_row_numbers
+from channelmill.operators.groups import first_per_key
 from channelmill.sources.scratch import materialize
-from channelmill.sources.tables import no_rows
 
-VOCABULARY_SIZE = 20_000
+# Every word is hashed to one of this many terms, which fixes the size of the model.
+N_TERMS = 2**18
 WORDS_PER_TOPIC = 8
-ITERATIONS = 30
-# Each iteration learns from about this many channels, and from at least a tenth of them.
-CHANNELS_PER_ITERATION = 500
-# A word on more than this share of the channels, and on more than a few, tells no themes apart.
-COMMON_WORD_SHARE = 0.2
-FEW_CHANNELS = 10
+ITERATIONS = 40
 
-TOPIC_SCHEMA = "channel_id string, topic int, share double, top_words string"
+# The Dirichlet priors, which expectation maximisation counts from 1: next to no smoothing.
+TOPICS_PRIOR = 1.1
+WORDS_PRIOR = 1 + 1 / N_TERMS
 
 
 def comment_topics(
     comments: DataFrame, videos: DataFrame, channels: DataFrame, n_topics: int = 12, seed: int = 1
 ) -> DataFrame:
-    """One row per channel and `topic`: its `share` of the channel's comments, and its `top_words`.
+    """One row per commented channel and `topic`: its `share` of the comments, and its `top_words`.
 
     A comment is too short to show a mix of themes, so a channel's comments form one document. That
-    document is only ever a count per word, no larger than the vocabulary whatever the channel's
-    size. A channel whose comments have no word of the vocabulary has no rows.
+    document is only ever a weight per term, and so bounded whatever the channel's size. All words
+    count, those that many channels use least, and every iteration learns from all channels. A
+    channel whose comments have no words has all topics in equal shares.
     """
     counts = materialize(
         with_channel_id(comments, videos, channels)
-        .select("channel_id", F.explode(words(F.col("comment_text"))).alias("word"))
+        .select("channel_id", F.explode_outer(words(F.col("comment_text"))).alias("word"))
         .groupBy("channel_id", "word")
         .count(),
         "word-counts",
     )
-    n_channels = counts.select("channel_id").distinct().count()
-    vocabulary = _vocabulary(counts, n_channels)
-    terms = {row["term"]: row["word"] for row in vocabulary.collect()}
-    if not terms:
-        return no_rows(comments.sparkSession, TOPIC_SCHEMA)
-
-    documents = materialize(
-        counts.join(F.broadcast(vocabulary), "word")
-        .groupBy("channel_id")
-        .agg(F.sort_array(F.collect_list(F.struct("term", "count"))).alias("bag")),
-        "word-bags",
-    )
-    # Learning from damped counts keeps the largest channels from claiming most of the topics.
-    damped = F.transform("bag.count", lambda count: 1 + F.log(count))
-    share = min(1.0, max(0.1, CHANNELS_PER_ITERATION / n_channels))
-    lda = LDA(k=n_topics, seed=seed, maxIter=ITERATIONS, subsamplingRate=share, learningOffset=2)
-    # Fitting costs far more per byte than scanning, so file sizes would give too few tasks.
-    spread_out = documents.repartition(comments.sparkSession.sparkContext.defaultParallelism)
-    model = lda.fit(spread_out.withColumn("features", _sparse_vector(len(terms), damped)))
-
-    top_words = [
-        " ".join(terms[term] for term in topic.termIndices)
-        for topic in sorted(model.describeTopics(WORDS_PER_TOPIC).collect())
-    ]
-    whole = documents.withColumn("features", _sparse_vector(len(terms), F.col("bag.count")))
-    shares = F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("topic", "share")
+    commented = counts.select("channel_id").distinct()
+    hashed = counts.dropna().withColumn("term", F.pmod(F.hash("word"), F.lit(N_TERMS)))
+    equal_shares = F.lit([1 / n_topics] * n_topics)
+    if hashed.isEmpty():
+        return _shares(commented, equal_shares).withColumn("top_words", F.lit(""))
+
+    documents = materialize(_documents(hashed, commented.count()), "word-bags")
+    priors = {"docConcentration": [TOPICS_PRIOR], "topicConcentration": WORDS_PRIOR}
+    model = LDA(k=n_topics, optimizer="em", maxIter=ITERATIONS, seed=seed, **priors).fit(documents)
+    mixes = commented.join(model.transform(documents), "channel_id", "left")
+    learned = F.when(F.isnotnull("topicDistribution"), vector_to_array(F.col("topicDistribution")))
+    shares = materialize(_shares(mixes, learned.otherwise(equal_shares)), "topic-shares")
+    return shares.withColumn("top_words", F.lit(_top_words(model, hashed, shares))[F.col("topic")])
+
+
+def _shares(rows: DataFrame, mix: Column) -> DataFrame:
+    return rows.select("channel_id", F.posexplode(mix).alias("topic", "share"))
+
+
+def _documents(hashed: DataFrame, n_channels: int) -> DataFrame:
+    """Each channel's TF-IDF `features`. Damping keeps large channels from claiming all topics."""
+    terms = hashed.groupBy("channel_id", "term").agg(F.sum("count").alias("count"))
+    rarity = terms.groupBy("term").agg(F.log((n_channels + 1) / F.count("*")).alias("idf"))
+    weight = ((1 + F.log("count")) * F.col("idf")).alias("weight")
     return (
-        model.transform(whole)
-        .select("channel_id", shares)
-        .withColumn("top_words", F.lit(top_words)[F.col("topic")])
+        terms.join(F.broadcast(rarity), "term")
+        .groupBy("channel_id")
+        .agg(F.sort_array(F.collect_list(F.struct("term", weight))).alias("bag"))
+        .select("channel_id", _sparse_vector(N_TERMS, F.col("bag.weight")).alias("features"))
     )
 
 
-def _vocabulary(counts: DataFrame, n_channels: int) -> DataFrame:
-    """The most widespread words that are neither stop words nor common, numbered in `term`."""
-    stop_words = " ".join(StopWordsRemover.loadDefaultStopWords("english"))
-    widespread_first = [F.desc("n_channels"), "word"]
-    telling = (
-        counts.groupBy("word")
-        .agg(F.count("*").alias("n_channels"))
-        .where(F.col("n_channels") <= max(FEW_CHANNELS, COMMON_WORD_SHARE * n_channels))
-        .where(~F.array_contains(F.split(F.lit(stop_words), " "), F.col("word")))
-        .orderBy(*widespread_first)
-        .limit(VOCABULARY_SIZE)
+def _top_words(model: LDAModel, hashed: DataFrame, shares: DataFrame) -> list[str]:
+    """Each topic's strongest terms, shown as those of their words that its channels use most."""
+    spellings = (
+        model.describeTopics(WORDS_PER_TOPIC)
+        .select("topic", F.posexplode("termIndices").alias("strength", "term"))
+        .hint("broadcast")
+        .join(hashed, "term")
+        .join(shares, ["channel_id", "topic"])
+        .groupBy("strength", "topic", "word")
+        .agg(F.sum(F.col("count") * F.col("share")).alias("uses"))
     )
-    return with_row_numbers(telling, widespread_first, "term", first=0).select("word", "term")
+    found = first_per_key(spellings, ["topic", "strength"], [F.desc("uses"), "word"]).collect()
+    topics = range(model.getK())
+    return [" ".join(row.word for row in sorted(found) if row.topic == topic) for topic in topics]
 
 
 def _sparse_vector(size: int, values: Column) -> Column:

@@ -12,7 +12,7 @@ from channelmill.analytics.duckdb_sql import AUTHORED_COMMENTS, VIDEO_TAGS
 from channelmill.models import counters, queries, recommendations, tagging, topics
 from channelmill.registry import queries_of
 from channelmill.sources.catalog import read_tables
-from tests.support import rows, sql_rows, write_tables
+from tests.support import rows, settings, sql_rows, write_tables
 
 EARLIER, LATER = "published_at < '2024-01-01'", "published_at >= '2024-01-01'"
 
@@ -125,11 +125,14 @@ def test_recommendations_beat_popularity(spark, data_dir):
     assert hits > 2 * popular_hits
 
 
-@pytest.mark.parametrize("channels_per_stripe", [1000, 2])
-def test_every_author_gets_five_unseen_channels_or_all(
-    spark, messy_dir, monkeypatch, channels_per_stripe
-):
-    monkeypatch.setattr(recommendations, "CHANNELS_PER_STRIPE", channels_per_stripe)
+def test_recommendations_do_not_depend_on_how_the_work_is_split(spark, messy_dir, monkeypatch):
+    whole = rows(queries.recommend_channels(spark, messy_dir))
+    monkeypatch.setattr(recommendations, "OFFERS_PER_STRIPE", 2)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert rows(queries.recommend_channels(spark, messy_dir)) == whole != []
+
+
+def test_every_author_gets_five_unseen_channels_or_all(spark, messy_dir):
     seen = channels_by_author(messy_dir, EARLIER)
     known = set().union(*seen.values())
     lists = ranked_lists(queries.recommend_channels(spark, messy_dir))
@@ -178,12 +181,28 @@ def test_topics_tell_apart_channels_with_different_words(spark, tmp_path):
     mixes = rows(topics.comment_topics(*tables, n_topics=2))
     leading = {channel: set(words.split()[:4]) for channel, _, share, words in mixes if share > 0.9}
     assert leading == {f"c{n}": set(themes[n % 2].split()) for n in range(8)}
+    assert [share for channel, _, share, _ in mixes if channel == "c8"] == [0.5, 0.5]
+
+
+def test_a_theme_of_rare_words_is_found_among_many_more_widespread_ones(spark):
+    """Three channels share four words. Each of 24,000 other words is on four channels."""
+    many_words = "array_join(transform(sequence(0, 23999), n -> concat('word', n)), ' ')"
+    text = f"IF(id < 3, repeat('oven dough yeast crust ', 50), {many_words}) AS comment_text"
+    comments = spark.range(7).selectExpr("id AS video_id", text)
+    videos = spark.range(7).selectExpr("id AS video_id", "id AS channel_id")
+    mixes = rows(topics.comment_topics(comments, videos, videos, n_topics=4).where("share > 0.5"))
+    themes = [set(words.split()[:4]) for channel, _, _, words in mixes if channel < 3]
+    assert themes == [{"oven", "dough", "yeast", "crust"}] * 3
 
 
 def test_topics_follow_the_genres_in_channel_names(spark, data_root):
     data_dir = str(data_root / "sf0.1")
     mixes = queries.comment_topics(spark, data_dir).toPandas()
     assert mixes.groupby("channel_id").share.sum().to_numpy() == pytest.approx(1)
+    commented = """SELECT DISTINCT channel_id
+                   FROM video_comments JOIN videos USING (video_id)
+                   JOIN channels USING (channel_id)"""
+    assert set(zip(mixes.channel_id)) == set(sql_rows(commented, data_dir))
     sql = "SELECT channel_id, split_part(channel_name, ' ', 3) FROM channels"
     leading = mixes.loc[mixes.groupby("channel_id").share.idxmax()]
     genres = leading.channel_id.map(dict(sql_rows(sql, data_dir)))
