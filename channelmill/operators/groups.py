@@ -13,6 +13,10 @@ BROADCAST_HASH_LIMIT = 1_000_000
 # Values within a factor of e are spread over this many blocks when looking for a median.
 MEDIAN_BLOCKS_PER_E_FOLD = 64
 
+# A median's block is split into this many while it has more distinct values than one task sorts.
+MEDIAN_SPLIT = 1_024
+MEDIAN_BLOCK_ROWS = 100_000
+
 
 def top_per_key(
     rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], k: int
@@ -42,18 +46,24 @@ def join_summary(
     return rows.join(summary.hint("rebalance"), key, how)
 
 
-def clashing_keys(
+def narrowed_to_keys(
     stored: DataFrame, offered: DataFrame, key: Sequence[str], n_offered: int
 ) -> DataFrame:
-    """At least those stored keys that are among the `n_offered` offered rows, for an anti-join.
+    """At least those stored rows whose key is among the `n_offered` offered rows.
 
-    An anti-join can only broadcast the stored side, so a small load would shuffle every key of a
-    large table. If the offered rows are few, their hashes filter the table as it is scanned.
+    If those are few, their hashes filter the table as it is scanned, before any join shuffles it.
     """
-    if n_offered <= BROADCAST_HASH_LIMIT:
-        hashes = offered.select(F.xxhash64(*key).alias("_hash"))
-        stored = stored.join(F.broadcast(hashes), F.xxhash64(*key) == F.col("_hash"), "left_semi")
-    return stored.select(*key)
+    if n_offered > BROADCAST_HASH_LIMIT:
+        return stored
+    hashes = offered.select(F.xxhash64(*key).alias("_hash"))
+    return stored.join(F.broadcast(hashes), F.xxhash64(*key) == F.col("_hash"), "left_semi")
+
+
+def clashing_keys(
+    stored: DataFrame, offered: DataFrame, key: Sequence[str], n_offered: int
+) -> DataFrame:
+    """The stored keys for an anti-join, which can only broadcast the stored side, however large."""
+    return narrowed_to_keys(stored, offered, key, n_offered).select(*key)
 
 
 def with_offsets(
@@ -99,27 +109,41 @@ def with_row_numbers(
 
 
 def exact_median(counts: DataFrame, key: str, value: str, weight: str) -> DataFrame:
-    """Each key's `median`, given how often (`weight`) it has each distinct non-null `value`.
+    """Each key's `median`, given how often (`weight`) it has each distinct integer `value`.
 
     Spark's own median keeps all values of a key in one task's memory. This one first counts by
-    order of magnitude, which takes a few thousand blocks for all 64-bit integers, and then ranks
-    only the values of the block that holds the middle.
+    order of magnitude, which takes a few thousand blocks for all 64-bit integers. The block that
+    holds the middle is split by its own range until it is small, and only then are values ranked.
     """
-
-    def holding_the_middle(rows: DataFrame, within: list[str], order: str) -> DataFrame:
-        through = F.col("before") + F.sum("weight").over(Window.partitionBy(*within).orderBy(order))
-        ranked = rows.withColumn("before", through - F.col("weight"))
-        return ranked.where("weight > 0 AND total BETWEEN 2 * before AND 2 * (before + weight)")
-
     magnitude = F.signum(value) * F.log1p(F.abs(F.col(value).cast("double")))
     block = F.coalesce(F.floor(magnitude * MEDIAN_BLOCKS_PER_E_FOLD), F.lit(0))
     values = counts.select(key, block, value, weight).toDF("key", "block", "value", "weight")
     in_block = ["key", "block"]
+    extent = [
+        F.sum("weight").alias("weight"),
+        F.count("*").alias("n_rows"),
+        F.min("value").alias("low"),
+        F.max("value").alias("high"),
+    ]
     blocks = (
         values.groupBy(*in_block)
-        .agg(F.sum("weight").alias("weight"))
+        .agg(*extent)
         .withColumns({"before": F.lit(0), "total": F.sum("weight").over(Window.partitionBy("key"))})
     )
-    middle_blocks = holding_the_middle(blocks, ["key"], "block").drop("weight")
-    middle = holding_the_middle(values.join(middle_blocks, in_block), in_block, "value")
-    return middle.groupBy("key").agg(F.avg("value")).toDF(key, "median")
+    while True:
+        middle = materialize(_holding_the_middle(blocks, ["key"], "block"), "middle-blocks")
+        values = values.select(*in_block, "value", "weight").join(middle.drop("weight"), in_block)
+        if middle.where(F.col("n_rows") > MEDIAN_BLOCK_ROWS).isEmpty():
+            middle_values = _holding_the_middle(values, in_block, "value")
+            return middle_values.groupBy("key").agg(F.avg("value")).toDF(key, "median")
+        finer = F.expr(f"value - (value - low) % ((high - low) DIV {MEDIAN_SPLIT} + 1)")
+        values = materialize(values.withColumn("block", finer), "middle-values")
+        blocks = values.groupBy(*in_block, "before", "total").agg(*extent)
+        blocks = blocks.withColumn("before", F.min("before").over(Window.partitionBy("key")))
+
+
+def _holding_the_middle(rows: DataFrame, within: list[str], order: str) -> DataFrame:
+    """The one or two rows at half of the `total` weight, with the weight `before` each of them."""
+    through = F.col("before") + F.sum("weight").over(Window.partitionBy(*within).orderBy(order))
+    ranked = rows.withColumn("before", through - F.col("weight"))
+    return ranked.where("weight > 0 AND total BETWEEN 2 * before AND 2 * (before + weight)")

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from channelmill.operators.groups import join_summary, top_per_key
 from channelmill.sources.scratch import materialize
 
-# A member of more sets than this is widespread. It is also how many sets, on average, meet how
-# many others in one tile, the unit of work that a task gets.
+# How many sets, on average, meet how many others in one tile, the unit of work that a task gets.
 TILE_SIZE = 100
 
 
@@ -26,84 +25,77 @@ def overlapping_pairs(
     `memberships` has three columns, as `with_spread` returns them.
 
     Pairing up the sets of each member is quadratic in a widespread member, such as a bot that
-    comments everywhere. So each set holds back up to `min_shared - 1` of its most widespread
-    members. A pair that qualifies still meets through its least widespread common member (the
-    prefix filter of Chaudhuri, Ganti and Kaushik, ICDE 2006), and what was held back is then
-    looked up for the pairs that met. No pair is lost and every count is exact.
+    comments everywhere. So sets with too few shared members to qualify take no part, and every
+    other set holds back its `min_shared - 1` most widespread ones. A pair that qualifies still
+    meets through its least widespread common member (the prefix filter of Chaudhuri, Ganti and
+    Kaushik, ICDE 2006), and what was held back is then looked up for the pairs that met. No pair
+    is lost and every count is exact.
     """
     memberships = materialize(memberships.toDF("set", "member", "n_sets"), "memberships")
-    widespread = memberships.where(F.col("n_sets") > tile_size)
-    held_back = materialize(
-        top_per_key(widespread, ["set"], [F.desc("n_sets"), "member"], min_shared - 1)
-        .groupBy("set")
-        .agg(F.collect_list("member").alias("held")),
-        "held-back",
-    )
-
-    rare = memberships.where(F.col("n_sets").between(2, tile_size))
-    left_over = _offers(widespread, held_back)
-    tiles = left_over.groupBy("member").agg(F.ceil(F.count("*") / tile_size).alias("n_tiles"))
-    offered = join_summary(left_over, tiles, "member").unionByName(
-        _offers(rare, held_back).withColumn("n_tiles", F.lit(1))
-    )
-    candidates = _meetings(offered).where(F.col("n_met") + F.col("max_unseen") >= min_shared)
-    pairs = _count_held_back(candidates, held_back, widespread)
-
-    sizes = memberships.groupBy("set").count()
-    pairs = pairs.where(F.col("n_shared") >= min_shared)
+    sets = materialize(_qualifying_sets(memberships, min_shared), "sets")
+    shared = memberships.where("n_sets > 1").join(sets, "set")
+    offered = shared.where("NOT array_contains(held.member, member)")
+    pairs = _meetings(offered, tile_size)
     for side in "ab":
-        pairs = join_summary(pairs, sizes.toDF(f"set_{side}", f"size_{side}"), f"set_{side}")
-    return pairs.select("set_a", "set_b", "n_shared", "size_a", "size_b")
-
-
-def _with_held(rows: DataFrame, held_back: DataFrame, suffix: str = "") -> DataFrame:
-    key, held = f"set{suffix}", f"held{suffix}"
-    joined = rows.join(held_back.toDF(key, held), key, "left")
-    return joined.withColumn(held, F.coalesce(held, F.array()))
+        pairs = pairs.join(sets.toDF(*(f"{name}_{side}" for name in sets.columns)), f"set_{side}")
+    return (
+        _count_held_back(pairs, shared)
+        .where(F.col("n_shared") >= min_shared)
+        .select("set_a", "set_b", "n_shared", "size_a", "size_b")
+    )
 
 
-def _offers(memberships: DataFrame, held_back: DataFrame) -> DataFrame:
-    """The memberships that are not held back, each with how many its set does hold back."""
+def _qualifying_sets(memberships: DataFrame, min_shared: int) -> DataFrame:
+    """Each `set` that could be in a pair, its `size`, and what it has `held`, rarest first."""
+    widespread_first = [F.desc("n_sets"), F.desc("member")]
+    leading = top_per_key(memberships.where("n_sets > 1"), ["set"], widespread_first, min_shared)
+    held = F.when(F.col("place") < min_shared, F.struct("n_sets", "member"))
     return (
-        _with_held(memberships, held_back)
-        .where("NOT array_contains(held, member)")
-        .select("set", "member", F.size("held").alias("n_held"))
+        leading.groupBy("set")
+        .agg(F.count("*").alias("n_leading"), F.sort_array(F.collect_list(held)).alias("held"))
+        .where(F.col("n_leading") == min_shared)
+        .join(memberships.groupBy("set").agg(F.count("*").alias("size")), "set")
+        .select("set", "size", "held")
     )
 
 
-def _meetings(offered: DataFrame) -> DataFrame:
-    """How many members both sets of a pair offer, and how many more they can share at most.
+def _meetings(offered: DataFrame, tile_size: int) -> DataFrame:
+    """How many members both sets of a pair offer.
 
     A member's sets are dealt into groups, and each pair of groups is its own join key, so that a
     member which is still widespread is worked on by many tasks.
     """
+    widespread = offered.where(F.col("n_sets") > tile_size)
+    tiles = widespread.groupBy("member").agg(F.ceil(F.count("*") / tile_size).alias("n_tiles"))
+    offered = join_summary(widespread, tiles, "member").unionByName(
+        offered.where(F.col("n_sets") <= tile_size).withColumn("n_tiles", F.lit(1))
+    )
+    offered = materialize(offered.select("set", "member", "n_tiles"), "offers")
     own = F.pmod(F.hash("set"), F.col("n_tiles"))
     every = F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1))
     tile = ["member", "tile_a", "tile_b"]
-    left = offered.select("member", own, every, "set", "n_held").toDF(*tile, "set_a", "n_held_a")
-    right = offered.select("member", every, own, "set", "n_held").toDF(*tile, "set_b", "n_held_b")
+    left = offered.select("member", own, every, "set").toDF(*tile, "set_a")
+    right = offered.select("member", every, own, "set").toDF(*tile, "set_b")
     return (
         left.join(right.hint("merge"), tile)
         .where("set_a < set_b")
         .groupBy("set_a", "set_b")
-        .agg(
-            F.count("*").alias("n_met"),
-            F.max(F.least("n_held_a", "n_held_b")).alias("max_unseen"),
-        )
+        .agg(F.count("*").alias("n_met"))
     )
 
 
-def _count_held_back(
-    candidates: DataFrame, held_back: DataFrame, widespread: DataFrame
-) -> DataFrame:
-    """Complete each pair's count by asking each set about the members that the other held back."""
-    questions = """inline_outer(concat(
-        transform(held_a, m -> named_struct('set', set_b, 'member', m)),
-        transform(array_except(held_b, held_a), m -> named_struct('set', set_a, 'member', m))))"""
+def _count_held_back(pairs: DataFrame, shared: DataFrame) -> DataFrame:
+    """Complete each pair's count.
+
+    A common member that did not bring a pair together is held by that set of the two which starts
+    to hold back sooner, so the other set is asked about those.
+    """
+    questions = """inline_outer(transform(least(held_a, held_b), held ->
+        named_struct('set', IF(held_a <= held_b, set_b, set_a), 'member', held.member)))"""
+    pair = ["set_a", "set_b", "size_a", "size_b", "n_met"]
     return (
-        _with_held(_with_held(candidates, held_back, "_a"), held_back, "_b")
-        .selectExpr("set_a", "set_b", "n_met", questions)
-        .join(widespread, ["set", "member"], "left")
-        .groupBy("set_a", "set_b")
-        .agg((F.max("n_met") + F.count("n_sets")).alias("n_shared"))
+        pairs.selectExpr(*pair, questions)
+        .join(shared.select("set", "member", "n_sets"), ["set", "member"], "left")
+        .groupBy(*pair)
+        .agg((F.col("n_met") + F.count("n_sets")).alias("n_shared"))
     )

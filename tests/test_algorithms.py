@@ -10,12 +10,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from channelmill.operators import graphs, groups
+from channelmill.operators import graphs, groups, overlap
 from channelmill.operators.overlap import overlapping_pairs, with_spread
 from tests.support import rows, settings
 
 
-def test_exact_median(spark):
+@pytest.mark.parametrize("block_rows", [100_000, 3])
+def test_exact_median(spark, monkeypatch, block_rows):
+    monkeypatch.setattr(groups, "MEDIAN_BLOCK_ROWS", block_rows)
+    monkeypatch.setattr(groups, "MEDIAN_SPLIT", 4)
     chance = random.Random(1)
     values = {
         "one": [5],
@@ -35,6 +38,16 @@ def test_exact_median(spark):
     assert rows(groups.exact_median(frame, "total", "block", "before")) == expected
 
 
+def test_a_burst_of_late_values_is_not_ranked_in_one_task(spark, monkeypatch):
+    """A million delays, in microseconds, within one week three years on."""
+    ranking = Mock(wraps=groups._holding_the_middle)
+    monkeypatch.setattr(groups, "_holding_the_middle", ranking)
+    delays = spark.range(10**6).selectExpr("0 key", "94608e9::long + 604800 * id delay", "1 n")
+    median = 94_608e9 + 604_800 * 499_999.5
+    assert rows(groups.exact_median(delays, "key", "delay", "n")) == [(0, median)]
+    assert max(call.args[0].count() for call in ranking.call_args_list) <= 2 * groups.MEDIAN_SPLIT
+
+
 def test_offsets_run_across_blocks(spark):
     sizes = {"a": [3, 0, 2, 5, 1, 0, 4], "b": [1]}
     given = [(key, 2 * n - 4, size) for key, own in sizes.items() for n, size in enumerate(own)]
@@ -132,3 +145,12 @@ def test_overlapping_pairs(spark, min_shared, tile_size):
     ]
     spread = with_spread(spark.createDataFrame(memberships))
     assert expected and rows(overlapping_pairs(spread, min_shared, tile_size)) == expected
+
+
+def test_sets_that_cannot_qualify_form_no_pairs(spark, monkeypatch):
+    meetings = Mock(wraps=overlap._meetings)
+    monkeypatch.setattr(overlap, "_meetings", meetings)
+    members = "explode(array(id % 200, 200 + id % 200, 1000 + id, 30000 + id))"
+    memberships = with_spread(spark.range(20_000).selectExpr("id", members))
+    assert rows(overlapping_pairs(memberships, min_shared=3)) == []
+    assert meetings.call_args.args[0].isEmpty()
