@@ -1,9 +1,10 @@
 """Who comments where: spam, shared audiences, and the network that commenters make of channels."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from channelmill.analytics.joins import author_activity, with_channel_id
+from channelmill.analytics.joins import author_activity, authored_comments, with_channel_id
+from channelmill.functions.times import month_start
 from channelmill.operators.graphs import bipartite_walk, connected_components
 from channelmill.operators.groups import join_summary
 from channelmill.operators.overlap import overlapping_pairs, with_spread
@@ -37,6 +38,28 @@ def spam_campaigns(
     )
 
 
+def commenter_retention(comments: DataFrame, videos: DataFrame, channels: DataFrame) -> DataFrame:
+    """Of those who first commented on a channel in one month, how many did in each later month.
+
+    Both windows run over one row per month, however much an author or a channel has.
+    """
+    month, cohort = F.col("month"), F.col("cohort_month")
+    months_since = 12 * (F.year(month) - F.year(cohort)) + F.month(month) - F.month(cohort)
+    first_month = F.min(month).over(Window.partitionBy("channel_id", "comment_author"))
+    cohort_size = F.max("n_active").over(Window.partitionBy("channel_id", "cohort_month"))
+    return (
+        authored_comments(comments.where("comment_published_at IS NOT NULL"), videos, channels)
+        .select("channel_id", "comment_author", month_start(F.col("comment_published_at")))
+        .toDF("channel_id", "comment_author", "month")
+        .distinct()
+        .withColumn("cohort_month", first_month)
+        .groupBy("channel_id", "cohort_month", months_since.alias("months_since"))
+        .agg(F.count("*").alias("n_active"))
+        .withColumn("cohort_size", cohort_size)
+        .withColumn("retention", F.col("n_active") / F.col("cohort_size"))
+    )
+
+
 def audience_overlap(
     comments: DataFrame, videos: DataFrame, channels: DataFrame, min_shared: int = 5
 ) -> DataFrame:

@@ -177,6 +177,21 @@ COMMENT_SPAM_CAMPAIGNS = f"""
            min(comment_published_at) AS first_at, max(comment_published_at) AS last_at
     FROM ({AUTHORED_COMMENTS}) WHERE comment_text IS NOT NULL GROUP BY ALL HAVING n_channels >= 3"""
 
+COMMENTER_RETENTION = f"""
+    WITH dated AS (
+        SELECT *, date_trunc('month', min(comment_published_at) OVER (
+                      PARTITION BY channel_id, comment_author))::DATE AS cohort_month
+        FROM ({AUTHORED_COMMENTS}) WHERE comment_published_at IS NOT NULL),
+    cohorts AS (
+        SELECT channel_id, cohort_month, count(DISTINCT comment_author) AS cohort_size
+        FROM dated GROUP BY ALL)
+    SELECT channel_id, cohort_month,
+           date_diff('month', cohort_month, comment_published_at)::INT AS months_since,
+           count(DISTINCT comment_author) AS n_active, cohort_size,
+           n_active / cohort_size AS retention
+    FROM dated JOIN cohorts USING (channel_id, cohort_month)
+    GROUP BY channel_id, cohort_month, months_since, cohort_size"""
+
 AUDIENCE_OVERLAP = f"""
     WITH audiences AS (SELECT *, count(*) OVER (PARTITION BY channel_id) AS n FROM ({_ACTIVITY}))
     SELECT a.channel_id AS channel_a, b.channel_id AS channel_b, count(*) AS n_shared,

@@ -159,6 +159,11 @@ def comment_spam_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience.spam_campaigns(*read_tables(spark, data_dir, *COMMENT_TABLES))
 
 
+def commenter_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each channel's new commenters of a month come back in later months."""
+    return audience.commenter_retention(*read_tables(spark, data_dir, *COMMENT_TABLES))
+
+
 def audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of channels that share commenters."""
     return audience.audience_overlap(*read_tables(spark, data_dir, *COMMENT_TABLES))
