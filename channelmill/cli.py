@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from channelmill.entities import ENTITIES_BY_NOUN
-from channelmill.operators.documents import section_records
+from channelmill.operators.documents import document_sizes, section_records
 from channelmill.operators.frames import literal_rows
 from channelmill.operators.requests import names_to_migrate
 from channelmill.plans import export, harvest, ingest, load, maintenance, menu, migrate
+from channelmill.plans.top_up import top_up
+from channelmill.plans.views import register_views
 from channelmill.registry import all_queries
 from channelmill.session import build_session
 from channelmill.sources.catalog import DOCUMENTS, REQUESTS, SCHEMAS, Catalog
@@ -60,9 +62,10 @@ def _import_documents(places: Places, args: Namespace) -> None:
 
 def _harvest(places: Places, args: Namespace) -> DataFrame:
     """Store a document for each requested channel that is not stored yet."""
+    if args.channel and args.batch is None:
+        channel_ids = literal_rows(places.spark, zip(args.channel), "channel_id string")
+        return harvest.harvest_ids(channel_ids, places.data.responses(), places.store)
     if args.channel:
-        if args.batch is None:
-            raise SystemExit("--channel needs --batch, the batch in which its responses landed")
         asked = [(args.batch, "harvest", channel_id) for channel_id in args.channel]
         schema = "batch_id bigint, kind string, channel_id string"
         requests = literal_rows(places.spark, asked, schema)
@@ -73,6 +76,11 @@ def _harvest(places: Places, args: Namespace) -> DataFrame:
     return harvest.harvest(requests, places.data.responses(), places.store)
 
 
+def _top_up(places: Places, _args: Namespace) -> DataFrame:
+    """Store the playlists, videos and comments that later fetches of known channels add."""
+    return document_sizes(top_up(places.data.responses(), places.store))
+
+
 def _migrate(places: Places, args: Namespace) -> DataFrame:
     """Load stored documents into the four typed tables."""
     names = None
@@ -118,6 +126,12 @@ def _export_database(places: Places, args: Namespace) -> None:
     export.export_warehouse(places.warehouse, _database(places, args), places.warehouse)
 
 
+def _migrate_database(places: Places, args: Namespace) -> DataFrame:
+    """Load the stored documents straight into a relational database, and count the outcomes."""
+    outcomes = export.migrate_to_database(places.store, _database(places, args), places.warehouse)
+    return outcomes.groupBy("section", "outcome").count()
+
+
 def _import_database(places: Places, args: Namespace) -> None:
     """Take the four tables of a relational database into the warehouse."""
     ingest.import_database(_database(places, args), places.warehouse)
@@ -155,6 +169,14 @@ def _tidy(places: Places, args: Namespace) -> None:
         print(*table.obsolete_folders(), sep="\n")
 
 
+def _tidy_monitor(places: Places, args: Namespace) -> None:
+    """Merge the many small writes of a stopped monitor's tables."""
+    if args.job in SUMMARIES:
+        SUMMARIES[args.job].compact(places.spark, args.state)
+    else:
+        MONITOR_TABLES[args.job](places.spark, args.state).compact()
+
+
 def _query(places: Places, args: Namespace) -> DataFrame:
     """Run a named query over the tables under --data, or list the queries."""
     queries = all_queries()
@@ -167,7 +189,7 @@ def _query(places: Places, args: Namespace) -> DataFrame:
 def _sql(places: Places, args: Namespace) -> DataFrame:
     """Run Spark SQL with every table as a view."""
     for catalog in (places.data, places.store, places.warehouse):
-        catalog.register_views()
+        register_views(catalog)
     return places.spark.sql(args.statement)
 
 
@@ -184,20 +206,18 @@ def _stream(places: Places, args: Namespace) -> DataFrame | None:
 
 
 def _streaming_job(places: Places, name: str, state: str) -> DataStreamWriter:
-    def stream(table: str, catalog: Catalog = places.data) -> DataFrame:
-        return catalog.table(table).read_stream()
-
+    table = places.data.table
     match name:
         case "queue":
-            return loads.queue_new_channels(stream(REQUESTS), places.store, places.store, state)
+            return loads.queue_new_channels(table(REQUESTS), places.store, places.store, state)
         case "migrate":
-            return loads.migrate_documents(stream(DOCUMENTS, places.store), places.warehouse, state)
+            return loads.migrate_documents(places.store.table(DOCUMENTS), places.warehouse, state)
         case "comments":
-            return loads.load_comments(stream(COMMENT_CALLS.table), places.warehouse, state)
+            return loads.load_comments(table(COMMENT_CALLS.table), places.warehouse, state)
         case "channel-stats":
-            return monitors.latest_channel_stats(stream(CHANNEL_CALLS.table), state)
+            return monitors.latest_channel_stats(table(CHANNEL_CALLS.table), state)
     summary = SUMMARIES[name]
-    return summary.job({endpoint: stream(endpoint.table) for endpoint in summary.endpoints}, state)
+    return summary.job([table(endpoint.table) for endpoint in summary.endpoints], state)
 
 
 def build_parser() -> ArgumentParser:
@@ -225,7 +245,8 @@ def build_parser() -> ArgumentParser:
 
     harvesting = command(_harvest)
     harvesting.add_argument("--channel", action="append", help="instead of the stored requests")
-    harvesting.add_argument("--batch", type=int, help="only this batch")
+    harvesting.add_argument("--batch", type=int, help="only this batch, not the newest whole one")
+    command(_top_up)
 
     migrating = command(_migrate)
     selection = migrating.add_mutually_exclusive_group()
@@ -242,7 +263,7 @@ def build_parser() -> ArgumentParser:
     reporting.add_argument("--question", type=int, action="append", choices=menu.MENU)
 
     command(_export_documents).add_argument("location", help="a new folder")
-    for transfer in (_export_database, _import_database):
+    for transfer in (_export_database, _migrate_database, _import_database):
         described = "JSON file with the JDBC url, and optionally properties and table_names"
         command(transfer).add_argument("connection", type=Path, help=described)
 
@@ -262,6 +283,10 @@ def build_parser() -> ArgumentParser:
     streaming.add_argument("job", choices=STREAMING_JOBS)
     streaming.add_argument("--state", required=True, help="folder for its progress and summary")
     streaming.add_argument("--every", help="keep running with this trigger, such as '1 minute'")
+
+    tidying = command(_tidy_monitor)
+    tidying.add_argument("job", choices=MONITOR_TABLES)
+    tidying.add_argument("--state", required=True, help="the folder given to its stream")
     return parser
 
 

@@ -76,7 +76,7 @@ def delivered_records(responses: DataFrame, endpoint: Endpoint, *carry: str) ->
 
 def extract_records(responses: DataFrame, endpoint: Endpoint) -> DataFrame:
     """One row per record, however often its response was delivered."""
-    return delivered_records(good_pages(responses, endpoint).dropDuplicates(PAGE), endpoint)
+    return delivered_records(responses, endpoint).distinct()
 
 
 def record_lists(responses: DataFrame, endpoint: Endpoint) -> DataFrame:
@@ -91,7 +91,7 @@ def record_lists(responses: DataFrame, endpoint: Endpoint) -> DataFrame:
         .where(f"array_size(response.items) > 0 AND NOT {_is_void(endpoint)}")
         .selectExpr(*PAGE, f"{whole} AS whole")
         .selectExpr(*PAGE, f"{records} AS records", "array_size(whole) AS n_records")
-        .dropDuplicates(PAGE)
+        .distinct()
     )
 
 

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from channelmill.entities import COMMENTS, ENTITIES, VIDEOS
+from channelmill.entities import COMMENTS, ENTITIES, VIDEOS, Entity
 from channelmill.operators.documents import DOCUMENT
 from channelmill.operators.extraction import delivered_records, record_lists
 from channelmill.operators.frames import union_all
@@ -25,6 +25,7 @@ from channelmill.sources.scratch import materialize
 # About how many records one stored row holds before its document goes on in the next row.
 RECORDS_PER_ROW = 100_000
 LISTED_IDS_PER_BLOCK = 100
+POSITIONS_PER_BLOCK = 2_000
 
 SECTIONS = [entity.section for entity in ENTITIES]
 
@@ -80,7 +81,19 @@ def nest_documents(
                 f"records AS {entity.section}",
             )
         )
-    return pack_documents(union_all(pieces), records_per_row)
+    return pack_documents(materialize(union_all(pieces), "pieces"), records_per_row)
+
+
+def as_pieces(records: DataFrame, entity: Entity) -> DataFrame:
+    """Stored records as pieces for `pack_documents`, in the order in which they were stored."""
+    block = F.struct("batch_id", "doc_no", F.floor(F.col("pos") / POSITIONS_PER_BLOCK).alias("run"))
+    return records.select(
+        *DOCUMENT,
+        block.alias("block"),
+        F.col("pos").alias("place"),
+        F.lit(1).alias(f"n_{entity.section}"),
+        F.array(F.struct(*entity.fields)).alias(entity.section),
+    )
 
 
 def pack_documents(pieces: DataFrame, records_per_row: int = RECORDS_PER_ROW) -> DataFrame:
@@ -91,7 +104,8 @@ def pack_documents(pieces: DataFrame, records_per_row: int = RECORDS_PER_ROW) ->
 
     A channel may hold any share of all records, so its document is cut into rows before anything
     is gathered, and no task ever holds much more than `records_per_row` of them. Cuts fall between
-    blocks, so a block must be of bounded size.
+    blocks, so a block must be of bounded size. The lengths are read ahead of the records, so
+    `pieces` should come from written tables.
     """
 
     def gathered(section: str) -> Column:

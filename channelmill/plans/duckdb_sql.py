@@ -9,6 +9,7 @@ from channelmill.functions.duckdb_sql import (
     TIMES,
     checked,
     first_valid,
+    valid,
 )
 from channelmill.operators.duckdb_sql import (
     CHANNEL_RECORDS,
@@ -60,18 +61,21 @@ def _nested(table: str) -> str:
         FROM ({calls}) JOIN ({_RECORDS[table]}) USING (batch_id, request_id)"""
 
 
+_WHOLE = f"""
+    WITH complete AS (FROM ({PAGE_COMPLETENESS}) WHERE complete)
+    SELECT f.* FROM ({_FETCHED}) f
+    JOIN complete u ON (u.endpoint, u.batch_id, u.request_id)
+                       = ('upload_responses', f.batch_id, f.uploads)
+    JOIN complete p ON (p.endpoint, p.batch_id, p.request_id)
+                       = ('playlist_responses', f.batch_id, f.source_channel_id)"""
+
+
 def _outcomes(known_ids: str) -> str:
     return f"""
-        WITH complete AS (FROM ({PAGE_COMPLETENESS}) WHERE complete),
-        asked AS (
+        WITH asked AS (
             SELECT DISTINCT batch_id, channel_id AS source_channel_id FROM job_requests
             WHERE kind = 'harvest' AND channel_id IS NOT NULL),
-        whole AS (
-            SELECT f.* FROM ({_FETCHED}) f JOIN asked USING (batch_id, source_channel_id)
-            JOIN complete u ON (u.endpoint, u.batch_id, u.request_id)
-                               = ('upload_responses', f.batch_id, f.uploads)
-            JOIN complete p ON (p.endpoint, p.batch_id, p.request_id)
-                               = ('playlist_responses', f.batch_id, f.source_channel_id))
+        whole AS (FROM ({_WHOLE}) JOIN asked USING (batch_id, source_channel_id))
         SELECT batch_id, source_channel_id,
                CASE WHEN source_channel_id IN ({known_ids}) OR first_whole < batch_id THEN 'known'
                     WHEN first_whole = batch_id THEN 'stored' ELSE 'failed' END AS outcome
@@ -127,6 +131,35 @@ HARVEST_CHANNELS = f"""
                  ON (c.batch_id, c.channel_id, c.pos) = (s.batch_id, s.source_channel_id, 0))
          USING (batch_id, source_channel_id, outcome)"""
 
+HARVEST_BY_CHANNEL_ID = f"""
+    WITH newest AS (
+        SELECT source_channel_id, max(batch_id) AS batch_id FROM ({_WHOLE})
+        WHERE source_channel_id NOT IN ({LIST_CHANNEL_IDS}) GROUP BY ALL)
+    SELECT channel_id,
+           CASE WHEN channel_id IN ({LIST_CHANNEL_IDS}) THEN 'known'
+                WHEN batch_id IS NOT NULL THEN 'stored'
+                WHEN channel_id IN (SELECT request_id FROM channel_responses) THEN 'failed'
+                ELSE 'not_landed' END AS outcome,
+           batch_id, channel_name, n_playlists, n_videos, n_comments
+    FROM (SELECT DISTINCT channel_id FROM job_requests
+          WHERE kind = 'harvest' AND channel_id IS NOT NULL)
+    LEFT JOIN (SELECT s.*, channel_id, channel_name
+               FROM ({_NESTED_SIZES}) s JOIN newest USING (batch_id, source_channel_id)
+               JOIN ({CHANNEL_RECORDS}) c
+                 ON (c.batch_id, c.channel_id, c.pos) = (s.batch_id, s.source_channel_id, 0))
+         USING (channel_id)"""
+
+_RECORD_NAMES = {"playlists": "title", "videos": "video_name", "video_comments": "comment_author"}
+
+TOP_UP_KNOWN_CHANNELS = union_all(
+    f"""WITH of_known AS (FROM ({_nested(table)}) WHERE source_channel_id IN ({LIST_CHANNEL_IDS}))
+        SELECT '{SECTIONS[table]}' AS section, {KEYS[table]} AS record_key, batch_id,
+               source_channel_id, {name} AS record_name
+        FROM ({first_valid(table, "FROM of_known", "batch_id, source_channel_id, place")})
+        ANTI JOIN ({valid(table, stored(table))}) USING ({KEYS[table]})"""
+    for table, name in _RECORD_NAMES.items()
+)
+
 HARVEST_RESTART = f"""
     SELECT batch_id, source_channel_id, count(*) AS n_documents, {_SECTION_SUMS}
     FROM (({SCAN_DOCUMENTS}) UNION ALL BY NAME
@@ -152,6 +185,22 @@ IMPORT_EXPORTED_DOCUMENTS = f"""
                FROM ({EXPORTED_OBJECTS}) LEFT JOIN ({NORMALIZE_DOCUMENTS}) USING (line_no)
                GROUP BY line_no) USING (line_no)"""
 
+_STORED_VALUES = union_all(
+    f"""SELECT doc_no, '{section}' AS section,
+               row_number() OVER (PARTITION BY doc_no ORDER BY pos)::INT - 1 AS seq,
+               array_to_string(list_transform(
+                   [*COLUMNS(* EXCLUDE (doc_no, batch_id, source_channel_id, pos))],
+                   lambda field: coalesce(field, '<null>')), '|') AS record_values
+        FROM (SELECT * {f"REPLACE ({TAGS_TEXT} AS tags)" if table == "videos" else ""}
+              FROM ({stored(table)}))"""
+    for table, section in SECTIONS.items()
+)
+
+EXPORT_DOCUMENTS = f"""
+    SELECT doc_no, batch_id, source_channel_id, coalesce(section, 'none') AS section,
+           coalesce(seq, 0) AS seq, record_values
+    FROM channel_documents LEFT JOIN ({_STORED_VALUES}) USING (doc_no)"""
+
 CREATE_TABLES = union_all(
     f"""SELECT '{table}' AS table_name, '{key}' AS key_column, count(*) AS n_rows,
                count(DISTINCT {key}) AS n_keys

@@ -3,13 +3,14 @@
 import operator
 from collections.abc import Iterator
 from functools import partial
+from math import ceil
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from channelmill.operators.documents import next_doc_no
 from channelmill.operators.extraction import unusable_items
-from channelmill.operators.groups import with_row_numbers
+from channelmill.operators.groups import first_per_key, with_row_numbers
 from channelmill.operators.listings import completeness, page_headers
 from channelmill.operators.nesting import document_calls, fetched_channels, nest_documents
 from channelmill.operators.requests import harvest_requests, with_known
@@ -41,21 +42,45 @@ def harvest(requests: DataFrame, responses: Responses, store: Catalog) -> DataFr
     return outcomes.join(ready.select(*REQUEST, "doc_no"), REQUEST, "left").drop("playlist_id")
 
 
+def harvest_ids(channel_ids: DataFrame, responses: Responses, store: Catalog) -> DataFrame:
+    """Store a document for each new `channel_id`, from the newest batch in which it landed whole.
+
+    Returns each distinct id's `outcome` ('known', 'stored', 'failed' or 'not_landed'), with the
+    `batch_id` and `doc_no` of a new document, or the `reason` why the newest fetch is of no use.
+    What is neither known nor stored is also recorded in the store's catalog.
+    """
+    asked = channel_ids.select("channel_id").dropna().distinct()
+    calls = responses[CHANNEL_CALLS].select(*LISTING).toDF(*REQUEST)
+    fetches = _with_problem(calls.join(asked, "channel_id", "left_semi").distinct(), responses)
+    best = first_per_key(fetches, ["channel_id"], [F.isnotnull("problem"), F.desc("batch_id")])
+    outcome = """CASE WHEN known THEN 'known' WHEN batch_id IS NULL THEN 'not_landed'
+                      WHEN problem IS NULL THEN 'stored' ELSE 'failed' END AS outcome"""
+    reason = "CASE outcome WHEN 'failed' THEN problem WHEN 'not_landed' THEN outcome END AS reason"
+    outcomes = (
+        with_known(asked, store.read(DOCUMENTS, missing_ok=True))
+        .join(best, "channel_id", "left")
+        .selectExpr(*REQUEST, "playlist_id", outcome, reason)
+    )
+    outcomes, ready = _settle(outcomes, store)
+    _store_documents(ready, responses, store)
+    return outcomes.drop("batch_id").join(ready, "channel_id", "left").drop("playlist_id")
+
+
 def harvest_in_steps(
     requests: DataFrame, responses: Responses, store: Catalog, steps: int
 ) -> Iterator[int]:
-    """`harvest` for a long backlog: store the batches in ascending order, in about equal `steps`.
+    """`harvest` for a long backlog: store the documents by ascending batch, in about equal `steps`.
 
-    Yields the last batch of each step once it is stored. What is stored is known to the next run,
-    so a run that is abandoned or killed is finished by starting another.
+    Yields the number of documents stored so far after each step. What is stored is known to the
+    next run, so a run that is abandoned or killed is finished by starting another.
     """
     _, ready = _plan(requests, responses, store)
-    shares = [(step + 1) / steps for step in range(steps)]
-    ends = ready.agg(F.percentile_approx("batch_id", shares)).first()[0] or []
-    for end in sorted(set(ends)):
-        _store_documents(ready.where(F.col("batch_id") <= end), responses, store)
-        ready = ready.where(F.col("batch_id") > end)
-        yield end
+    first, n_documents = ready.agg(F.min("doc_no"), F.count("*")).first()
+    per_step = max(1, ceil(n_documents / steps))
+    for n_stored in range(0, n_documents, per_step):
+        in_step = (F.col("doc_no") - first - n_stored).between(0, per_step - 1)
+        _store_documents(ready.where(in_step), responses, store)
+        yield min(n_stored + per_step, n_documents)
 
 
 def store_all_fetched(responses: Responses, store: Catalog) -> None:
@@ -69,45 +94,57 @@ def store_all_fetched(responses: Responses, store: Catalog) -> None:
 
 def request_outcomes(requests: DataFrame, responses: Responses, documents: DataFrame) -> DataFrame:
     """Decide all batches' requests at once, as if the batches were harvested one after another."""
+    asked = with_known(harvest_requests(requests).select(*REQUEST).distinct(), documents)
+    # A channel has at most one row per batch here, which bounds this window.
+    first_whole = F.min(F.when(F.isnull("problem"), F.col("batch_id"))).over(
+        Window.partitionBy("channel_id")
+    )
+    outcome = (
+        F.when(F.col("known") | (first_whole < F.col("batch_id")), "known")
+        .when(F.isnull("problem"), "stored")
+        .otherwise("failed")
+    )
+    reason = F.when(F.col("outcome") == "failed", F.col("problem")).alias("reason")
+    judged = _with_problem(asked, responses).withColumn("outcome", outcome)
+    return judged.select(*REQUEST, "playlist_id", "outcome", reason)
+
+
+def _with_problem(fetches: DataFrame, responses: Responses) -> DataFrame:
+    """Add each batch's channel's uploads `playlist_id`, and the `problem` if it is not whole."""
 
     def complete(endpoint: Endpoint, listing_id: str, flag: str) -> DataFrame:
         listings = completeness(page_headers(responses[endpoint], endpoint).distinct())
         return listings.select(*LISTING, "complete").toDF("batch_id", listing_id, flag)
 
-    playlists = complete(PLAYLIST_CALLS, "channel_id", "has_playlists")
-    uploads = complete(UPLOAD_CALLS, "playlist_id", "has_uploads")
-    asked = (
-        with_known(harvest_requests(requests).select(*REQUEST).distinct(), documents)
-        .join(fetched_channels(responses[CHANNEL_CALLS]), REQUEST, "left")
-        .join(playlists, REQUEST, "left")
-        .join(uploads, ["batch_id", "playlist_id"], "left")
-    )
     problem = F.expr(
         """CASE WHEN playlist_id IS NULL THEN 'no_channel_record'
                 WHEN has_uploads IS NOT TRUE THEN 'incomplete_uploads'
                 WHEN has_playlists IS NOT TRUE THEN 'incomplete_playlists' END"""
     )
-    # A channel has at most one row per batch here, which bounds this window.
-    first_whole = F.min(F.when(problem.isNull(), F.col("batch_id"))).over(
-        Window.partitionBy("channel_id")
-    )
-    outcome = (
-        F.when(F.col("known") | (first_whole < F.col("batch_id")), "known")
-        .when(problem.isNull(), "stored")
-        .otherwise("failed")
+    uploads = complete(UPLOAD_CALLS, "playlist_id", "has_uploads")
+    return (
+        fetches.join(fetched_channels(responses[CHANNEL_CALLS]), REQUEST, "left")
+        .join(complete(PLAYLIST_CALLS, "channel_id", "has_playlists"), REQUEST, "left")
+        .join(uploads, ["batch_id", "playlist_id"], "left")
+        .withColumn("problem", problem)
     )
-    reason = F.when(F.col("outcome") == "failed", problem).alias("reason")
-    return asked.withColumn("outcome", outcome).select(*REQUEST, "playlist_id", "outcome", reason)
 
 
 def _plan(requests: DataFrame, responses: Responses, store: Catalog) -> tuple[DataFrame, DataFrame]:
-    """Record the failed requests, and return all outcomes and the channels to store."""
-    relevant = _of_same_batches(responses, harvest_requests(requests))
-    outcomes = request_outcomes(requests, relevant, store.read(DOCUMENTS, missing_ok=True))
-    outcomes = materialize(outcomes, "outcomes")
-    store.table(FAILED_REQUESTS).append_new(outcomes.where("outcome = 'failed'"), REQUEST)
+    relevant = _of_batches(responses, *_batch_range(harvest_requests(requests)))
+    documents = store.read(DOCUMENTS, missing_ok=True)
+    return _settle(request_outcomes(requests, relevant, documents), store)
+
+
+def _settle(outcomes: DataFrame, store: Catalog) -> tuple[DataFrame, DataFrame]:
+    """Record the failures, each once, and return all outcomes and the channels to store."""
+    outcomes, failures = materialize(outcomes, "outcomes"), store.table(FAILED_REQUESTS)
+    failed = outcomes.where("reason IS NOT NULL").select(*REQUEST, "reason")
+    record = partial(failures.append, failed.subtract(failures.read(missing_ok=True)))
     ready = outcomes.where("outcome = 'stored'").select(*REQUEST, "playlist_id")
-    return outcomes, _numbered(ready, store)
+    number = partial(_numbered, ready, store)
+    numbered, _ = concurrently(store.spark, operator.call, [number, record])
+    return outcomes, numbered
 
 
 def _numbered(channels: DataFrame, store: Catalog) -> DataFrame:
@@ -116,26 +153,32 @@ def _numbered(channels: DataFrame, store: Catalog) -> DataFrame:
     return with_row_numbers(channels, REQUEST, "doc_no", first)
 
 
-def _of_same_batches(responses: Responses, rows: DataFrame) -> Responses:
-    """Restrict the scans of all landed history to the range of batches that `rows` spans."""
-    first, last = rows.agg(F.min("batch_id"), F.max("batch_id")).first()
+def _batch_range(rows: DataFrame) -> tuple[int | None, int | None]:
+    return rows.agg(F.min("batch_id"), F.max("batch_id")).first()
+
+
+def _of_batches(responses: Responses, first: int | None, last: int | None) -> Responses:
+    """Restrict the scans of all landed history to a range of batches."""
     in_range = F.col("batch_id").between(first, last)
     return {endpoint: landed.where(in_range) for endpoint, landed in responses.items()}
 
 
 def _store_documents(ready: DataFrame, responses: Responses, store: Catalog) -> None:
-    """Record the unusable items, then append the documents, after which a rerun skips both."""
-    if ready.isEmpty():
-        store.table(DOCUMENTS).create()
+    """Record the unusable items, then publish the documents, after which a rerun skips both."""
+    table, (first, last) = store.table(DOCUMENTS), _batch_range(ready)
+    if first is None:
+        table.create()
         return
-    responses = _of_same_batches(responses, ready)
+    responses = _of_batches(responses, first, last)
     calls = document_calls(ready, responses[UPLOAD_CALLS])
 
+    def write_documents() -> str:
+        return table.stage(nest_documents(calls, responses))
+
     def record_unusable(endpoint: Endpoint) -> None:
         unusable = unusable_items(responses[endpoint], endpoint).select("*", "origin.*")
         store.record_rejects(endpoint.table, unusable.join(calls[endpoint], LISTING, "left_semi"))
 
     steps = [partial(record_unusable, endpoint) for endpoint in ENDPOINTS]
-    nest = partial(nest_documents, calls, responses)
-    documents, *_ = concurrently(store.spark, operator.call, [nest, *steps])
-    store.table(DOCUMENTS).append(documents)
+    write, *_ = concurrently(store.spark, operator.call, [write_documents, *steps])
+    table.publish(write)

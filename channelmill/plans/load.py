@@ -1,6 +1,8 @@
 """Loading raw records into the warehouse, where the first valid write of a key wins."""
 
-from collections.abc import Iterable, Sequence
+import operator
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +19,7 @@ from channelmill.sources.endpoints import ENDPOINT_OF, Responses
 
 
 class LoadReport(NamedTuple):
-    """What became of the records offered to one table. The three outcomes add up to them."""
+    """What became of the records offered to one table. Each figure is counted for itself."""
 
     table_name: str
     n_records: int
@@ -46,33 +48,57 @@ def rows_to_insert(
 
 def insert_records(
     warehouse: Catalog, entity: Entity, records: DataFrame, order: Sequence[str]
-) -> tuple[int, int]:
-    """Insert new keys and record rejects. Returns how many records there were, and were rejected.
+) -> None:
+    """Insert new keys and record rejects.
 
     Validation comes before the key rule, so an invalid record never blocks a later valid one.
     Stored rows never change, which makes repeating a load, or any part of it, harmless.
     """
-    table = warehouse.table(entity.table)
-    with cached(check_records(records, entity)) as checked:
-        n_records, n_rejected = checked.agg(F.count("*"), F.count("reject_reason")).first()
-        if n_rejected:
-            warehouse.record_rejects(entity.table, rejected(checked, entity))
-        valid = accepted(checked)
-        stored = clashing_keys(table.read(missing_ok=True), valid, [entity.key], n_records)
-        table.append(rows_to_insert(valid, stored, entity.key, order))
-    return n_records, n_rejected
+    with _offered(warehouse, entity, records) as offer:
+        new = rows_to_insert(offer.valid, offer.stored_keys, entity.key, order)
+        warehouse.table(entity.table).append(new)
 
 
 def load_records(
     warehouse: Catalog, entity: Entity, records: DataFrame, order: Sequence[str]
 ) -> LoadReport:
-    """`insert_records`, accounted for by the size of the written table before and after."""
-    n_before = warehouse.read(entity.table, missing_ok=True).count()
-    n_records, n_rejected = insert_records(warehouse, entity, records, order)
-    n_after = warehouse.read(entity.table).count()
-    n_inserted = n_after - n_before
-    n_duplicate = n_records - n_rejected - n_inserted
-    return LoadReport(entity.table, n_records, n_inserted, n_duplicate, n_rejected, n_after)
+    """`insert_records`, accounted for. If the outcomes do not add up, a row was lost or doubled."""
+    table = warehouse.table(entity.table)
+
+    def insert() -> list[int]:
+        write = table.append(rows_to_insert(offer.valid, offer.stored_keys, entity.key, order))
+        read_back = [table.rows_of([write]), table.read()]
+        return concurrently(table.spark, lambda rows: rows.count(), read_back)
+
+    def count_duplicates() -> int:
+        """Of a key's valid records and its stored row, if any, all but one are duplicates."""
+        claims = offer.valid.select(entity.key).union(offer.stored_keys).groupBy(entity.key).count()
+        return claims.agg(F.zeroifnull(F.sum(F.col("count") - 1))).first()[0]
+
+    with _offered(warehouse, entity, records) as offer:
+        sizes, n_duplicate = concurrently(table.spark, operator.call, [insert, count_duplicates])
+    n_inserted, n_after = sizes
+    outcomes = n_inserted, n_duplicate, offer.n_rejected
+    return LoadReport(entity.table, offer.n_records, *outcomes, n_after)
+
+
+class _Offer(NamedTuple):
+    n_records: int
+    n_rejected: int
+    valid: DataFrame
+    stored_keys: DataFrame
+
+
+@contextmanager
+def _offered(warehouse: Catalog, entity: Entity, records: DataFrame) -> Iterator[_Offer]:
+    """Check the records and record the rejects. The valid ones stay at hand while they are used."""
+    with cached(check_records(records, entity)) as checked:
+        n_records, n_rejected = checked.agg(F.count("*"), F.count("reject_reason")).first()
+        if n_rejected:
+            warehouse.record_rejects(entity.table, rejected(checked, entity))
+        valid, stored = accepted(checked), warehouse.read(entity.table, missing_ok=True)
+        stored_keys = clashing_keys(stored, valid, [entity.key], n_records)
+        yield _Offer(n_records, n_rejected, valid, stored_keys)
 
 
 def load_responses(responses: Responses, warehouse: Catalog) -> list[LoadReport]:

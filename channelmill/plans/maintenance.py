@@ -8,7 +8,7 @@ from channelmill.operators.documents import section_records
 from channelmill.operators.extraction import delivered_records, good_pages, item_count
 from channelmill.operators.frames import union_all
 from channelmill.operators.groups import first_per_key
-from channelmill.operators.nesting import RECORDS_PER_ROW, pack_documents
+from channelmill.operators.nesting import RECORDS_PER_ROW, as_pieces, pack_documents
 from channelmill.operators.validation import valid_records
 from channelmill.session import concurrently
 from channelmill.sources.catalog import DOCUMENTS, Catalog
@@ -16,7 +16,6 @@ from channelmill.sources.endpoints import VIDEO_CALLS
 from channelmill.sources.scratch import materialize
 
 VIDEO_COUNTERS = VIDEOS.fields_of(Kind.COUNTER)
-POSITIONS_PER_BLOCK = 2_000
 
 
 def refresh_counters(video_responses: DataFrame, warehouse: Catalog) -> None:
@@ -102,17 +101,8 @@ def compact_documents(
         .select("source_channel_id", "newest.*"),
         "heads",
     )
-    block = F.struct("batch_id", "doc_no", F.floor(F.col("pos") / POSITIONS_PER_BLOCK).alias("run"))
-    pieces = union_all(
-        records.select(
-            "source_channel_id",
-            block.alias("block"),
-            F.col("pos").alias("place"),
-            F.lit(1).alias(f"n_{entity.section}"),
-            F.array(F.struct(*entity.fields)).alias(entity.section),
-        )
-        for entity, records in kept.items()
-    )
+    pieces = union_all(as_pieces(records, entity) for entity, records in kept.items())
+    pieces = pieces.drop("doc_no", "batch_id")
     # The heads themselves are packed too, so that a channel without records keeps its document.
     pieces = union_all([pieces.join(heads, "source_channel_id"), heads])
     merged = pack_documents(pieces, records_per_row)

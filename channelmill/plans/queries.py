@@ -3,6 +3,7 @@
 A job runs in full, but on a temporary copy of what it changes, and reports from what it wrote.
 """
 
+from contextlib import suppress
 from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,13 +19,21 @@ from channelmill.entities import (
     Entity,
     Kind,
 )
-from channelmill.functions.tags import display_tags
-from channelmill.operators.documents import across_sections, document_sizes, section_records
+from channelmill.functions.tags import array_literal, display_tags
+from channelmill.operators.documents import (
+    DOCUMENT,
+    across_sections,
+    document_sizes,
+    section_records,
+)
 from channelmill.operators.frames import literal_rows, union_all
-from channelmill.operators.requests import names_to_migrate
+from channelmill.operators.groups import with_offsets
+from channelmill.operators.nesting import POSITIONS_PER_BLOCK
+from channelmill.operators.requests import harvest_requests, names_to_migrate
 from channelmill.operators.validation import check_records, rejected
 from channelmill.plans import export, harvest, ingest, load, maintenance, menu, migrate
 from channelmill.plans.full_run import harvest_and_answer
+from channelmill.plans.top_up import TOPPED_UP, top_up
 from channelmill.session import concurrently
 from channelmill.sources.catalog import (
     DOCUMENTS,
@@ -38,6 +47,7 @@ from channelmill.sources.catalog import (
 from channelmill.sources.database import Database, embedded_database
 from channelmill.sources.endpoints import ENDPOINT_OF, VIDEO_CALLS
 from channelmill.sources.scratch import scratch_folder
+from channelmill.sources.tables import ParquetTable
 
 SECTION_SIZES = [f"n_{noun}" for noun in ENTITIES_BY_NOUN]
 
@@ -61,25 +71,69 @@ def _loaded_table(spark: SparkSession, data_dir: str, entity: Entity) -> DataFra
     return warehouse.read(entity.table).select(*entity.fields, inserted)
 
 
+def _with_new_documents(outcomes: DataFrame, store: Catalog) -> DataFrame:
+    """A harvest's outcomes with the name and sizes of each new document, as read back."""
+    first_new = outcomes.agg(F.min("doc_no")).first()[0]
+    stored = store.read(DOCUMENTS).where(F.col("doc_no") >= first_new)
+    names = section_records(stored, CHANNELS).where("pos = 0").select("doc_no", "channel_name")
+    described = document_sizes(stored).join(names, "doc_no")
+    return outcomes.join(described, ["batch_id", "doc_no"], "left")
+
+
+class _DyingTable(ParquetTable):
+    def publish(self, write: str) -> None:
+        raise InterruptedError(write)
+
+
+class _DyingStore(Catalog):
+    """A store whose job is stopped once the files of new documents are written, for a drill."""
+
+    def table(self, name: str) -> ParquetTable:
+        table = super().table(name)
+        return _DyingTable(**vars(table)) if name == DOCUMENTS else table
+
+
 def harvest_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Harvest all requests: each one's outcome, with the name and sizes of a new document."""
     data = Catalog(spark, data_dir)
     store = data.working_copy(DOCUMENTS)
     outcomes = harvest.harvest(data.read(REQUESTS), data.responses(), store)
-    first_new = outcomes.agg(F.min("doc_no")).first()[0]
-    stored = store.read(DOCUMENTS).where(F.col("doc_no") >= first_new)
-    names = section_records(stored, CHANNELS).where("pos = 0").select("doc_no", "channel_name")
-    return outcomes.join(
-        document_sizes(stored).join(names, "doc_no"), ["batch_id", "doc_no"], "left"
-    ).select("batch_id", "channel_id", "outcome", "channel_name", *SECTION_SIZES[1:])
+    described = _with_new_documents(outcomes, store)
+    return described.select("batch_id", "channel_id", "outcome", "channel_name", *SECTION_SIZES[1:])
+
+
+def harvest_by_channel_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Harvest each requested id from its newest whole fetch: its outcome and its new document."""
+    data = Catalog(spark, data_dir)
+    store = data.working_copy(DOCUMENTS)
+    outcomes = harvest.harvest_ids(harvest_requests(data.read(REQUESTS)), data.responses(), store)
+    described = _with_new_documents(outcomes, store)
+    return described.select("channel_id", "outcome", "batch_id", "channel_name", *SECTION_SIZES[1:])
+
+
+def top_up_known_channels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add what later fetches of known channels bring that the store lacks: the records added."""
+    data = Catalog(spark, data_dir)
+
+    def describe(entity: Entity) -> list[Column | str]:
+        key, name = F.col(entity.key), F.col(entity.name_field)
+        return [key.alias("record_key"), "batch_id", "source_channel_id", name.alias("record_name")]
+
+    appended = top_up(data.responses(), data.working_copy(DOCUMENTS))
+    return across_sections(appended, describe, TOPPED_UP).drop("doc_no", "pos")
 
 
 def harvest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop a harvest halfway, restart it, and submit it again: the final store per channel."""
+    """Stop a harvest within a write, restart it, and submit it again: the store per channel.
+
+    Half of the new documents are stored first. The rest have their files when the stop comes.
+    """
     data = Catalog(spark, data_dir)
     store = data.working_copy(DOCUMENTS)
     requests, responses = data.read(REQUESTS), data.responses()
     next(harvest.harvest_in_steps(requests, responses, store, steps=2), None)
+    with suppress(InterruptedError):
+        harvest.harvest(requests, responses, _DyingStore(spark, store.location))
     harvest.harvest(requests, responses, store)
     harvest.harvest(requests, responses, store)
     return (
@@ -120,13 +174,37 @@ def import_exported_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import the exported lines into a new store: each line's outcome and its document's sizes."""
     store = Catalog.temporary(spark)
     ingest.import_documents(Catalog(spark, data_dir).read(EXPORTS), store)
-    imported = document_sizes(store.read(DOCUMENTS), "export_line_no").selectExpr(
-        "export_line_no AS line_no", "'imported' AS outcome", "source_channel_id", *SECTION_SIZES
+    imported = document_sizes(store.read(DOCUMENTS), "export_line").selectExpr(
+        "export_line.line_no", "'imported' AS outcome", "source_channel_id", *SECTION_SIZES
     )
     broken = store.read(quarantine_of(EXPORTS)).selectExpr("line_no", "'quarantined' AS outcome")
     return union_all([imported, broken])
 
 
+def export_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the store as JSON Lines and import those into a new one: the records that it holds."""
+    folder, store = f"{scratch_folder(spark, 'export')}/lines", Catalog.temporary(spark)
+    export.export_documents(Catalog(spark, data_dir), folder)
+    ingest.import_documents(ingest.read_export_lines(spark, folder, batch_id=0), store)
+    documents = store.read(DOCUMENTS)
+
+    def describe(entity: Entity) -> list[Column]:
+        endpoint = ENDPOINT_OF[entity]
+        in_fetch_order = dict.fromkeys([entity.key, *endpoint.paths])
+        tags = entity.fields_of(Kind.TAGS)
+        values = (array_literal(F.col(name)) if name in tags else name for name in in_fetch_order)
+        return [F.array_join(F.array(*values), "|", "<null>").alias("record_values")]
+
+    block = F.floor(F.col("pos") / POSITIONS_PER_BLOCK)
+    records = across_sections(documents, describe)
+    records = with_offsets(records, ["doc_no", "section"], block, ["pos"], F.lit(1))
+    return (
+        records.join(documents.select(*DOCUMENT).distinct(), "doc_no", "right")
+        .select(*DOCUMENT, "section", F.col("offset").cast("int").alias("seq"), "record_values")
+        .fillna({"section": "none", "seq": 0})
+    )
+
+
 def create_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the four tables, fill them and create them again: each one's key and rows."""
     warehouse = Catalog.temporary(spark)

@@ -17,8 +17,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Lets adaptive execution size and split the partitions of cached plans too.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    # An exported document that repeats a key keeps the last value instead of being quarantined.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording a call site for every column costs more than small jobs take to run.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One job generates more classes than the default cache holds, and with isolation each restart

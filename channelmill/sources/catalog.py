@@ -30,13 +30,20 @@ _ORIGIN_TYPE = "struct<{}>".format(", ".join(map(" ".join, ORIGIN_FIELDS.items()
 
 # A document is one row, unless it is too large for one. Then it goes on in further rows with the
 # same doc_no, whose `continues_at` gives the place at which each of their sections resumes.
-# `export_line_no` is set for documents that were imported, not harvested.
+DOCUMENT_HEAD_FIELDS = {
+    "doc_no": "bigint",
+    "batch_id": "bigint",
+    "source_channel_id": "string",
+    "continues_at": "struct<{}>".format(", ".join(f"{e.section} int" for e in ENTITIES)),
+}
+
+# `export_line` is set for rows that were imported, not harvested.
 _DOCUMENT_SCHEMA = ", ".join(
     [
         "doc_no bigint, batch_id bigint, source_channel_id string",
         *(f"{entity.section} array<{entity.record_type}>" for entity in ENTITIES),
-        "continues_at struct<{}>".format(", ".join(f"{e.section} int" for e in ENTITIES)),
-        "export_line_no bigint",
+        f"continues_at {DOCUMENT_HEAD_FIELDS['continues_at']}",
+        "export_line struct<batch_id bigint, line_no bigint, digest bigint>",
     ]
 )
 
@@ -141,13 +148,6 @@ class Catalog:
         """A temporary copy of the named tables, for trying a job without changing them."""
         return self.copy_to(Catalog.temporary(self.spark), *names)
 
-    def register_views(self) -> list[str]:
-        """Offer every table that exists to `spark.sql` under its name, and return the names."""
-        names = [name for name in SCHEMAS if self.table(name).folders()]
-        for name in names:
-            self.read(name).createOrReplaceTempView(name)
-        return names
-
 
 def read_tables(spark: SparkSession, location: str, *names: str) -> list[DataFrame]:
     """The named tables under a location, in the order given."""

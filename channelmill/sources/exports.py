@@ -1,9 +1,13 @@
 """Parsing JSON Lines exports of a document store, whose documents are loosely shaped."""
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from channelmill.entities import CHANNELS, COMMENTS, ENTITIES, PLAYLISTS, VIDEOS, Entity
+from channelmill.entities import CHANNELS, COMMENTS, ENTITIES, PLAYLISTS, VIDEOS, Entity, Kind
+from channelmill.sources.catalog import DOCUMENT_HEAD_FIELDS
+from channelmill.sources.landed import READ_OPTIONS
 
 # The names under which older stores wrote the four sections.
 OLD_SECTION_NAMES = {
@@ -17,35 +21,93 @@ OLD_SECTION_NAMES = {
 # string, so this cannot match within one.
 BARE_NUMBER = r'("(?<=\w")\s*:\s*)(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)'
 
+# A string from its opening quote on, and the mark that goes after that quote.
+STRING = r'"((?:[^"\\]++|\\.)*+"?)'
+MARK = "_"
+
+# The field in which this library's own exports say which stored row a line is.
+HEAD_FIELD = "stored_as"
+
+
+def as_export_line() -> Column:
+    """A row of the document store as one JSON object, nulls included."""
+    head = F.struct(*DOCUMENT_HEAD_FIELDS).alias(HEAD_FIELD)
+    sections = (entity.section for entity in ENTITIES)
+    return F.to_json(F.struct(head, *sections), {"ignoreNullFields": "false"})
+
 
 def parse_export_lines(lines: DataFrame) -> DataFrame:
     """Add `is_document`, true if `line_text` is exactly one JSON object, and its four sections.
 
     A section is read under its name or, failing that, its old name. A lone object counts as an
-    array of one, anything else as no section; an element that is no object becomes a null one.
+    array of one, anything else as no section; an element that is no object becomes a null one. Of
+    a repeated key the last value counts. Only the lines of `as_export_line` have `stored_as`.
+
+    Shapes vary, so each level is first read as text. That would lose the difference between an
+    object and a string that spells one, if every string and key were not marked beforehand.
     """
     # Raw values are text and must keep their every digit, so numbers are quoted before parsing.
-    text = F.regexp_replace("line_text", BARE_NUMBER, '$1"$2"')
+    quoted = F.regexp_replace("line_text", BARE_NUMBER, '$1"$2"')
+    marked = F.regexp_replace(quoted, STRING, f'"{MARK}$1')
     # Spark ignores whatever follows the first JSON value. Within an array it cannot: the line's
     # own hash comes out as the second element only if the line is one value and no more.
     seal = F.xxhash64("line_text")
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
-    is_whole = F.try_variant_get("sealed", "$[1]", "bigint").eqNullSafe(seal)
-    return lines.withColumn("sealed", sealed).select(
-        *lines.columns,
-        (is_whole & F.col("line_text").rlike(r"^\s*\{")).alias("is_document"),
-        *(F.when(is_whole, _section(entity)).alias(entity.section) for entity in ENTITIES),
+    sealed = F.concat(F.lit('{"values":['), marked, F.lit(',{"seal":'), seal, F.lit("}]}"))
+    # Names that differ only in case cannot be fields of one struct, but can be keys of one map.
+    parsed = F.from_json(sealed, "values array<map<string, string>>, unparsed string", READ_OPTIONS)
+    is_sealed = F.get("parsed.values", 1)["seal"] == seal.cast("string")
+    is_whole = F.isnull("parsed.unparsed") & is_sealed
+    return (
+        lines.withColumn("parsed", parsed)
+        # A filter on a plain column would be pushed down, and parse each line anew for every use.
+        .withColumn("fields", F.explode(F.array(F.when(is_whole, F.get("parsed.values", 0)))))
+        .select(
+            *lines.columns,
+            F.isnotnull("fields").alias("is_document"),
+            _head().alias(HEAD_FIELD),
+            *(_section(entity).alias(entity.section) for entity in ENTITIES),
+        )
     )
 
 
+def _field(name: str) -> Column:
+    """The text of the line's last field of this name. A parsed map keeps repeated keys."""
+    named = F.filter(F.map_entries("fields"), lambda entry: entry["key"] == MARK + name)
+    return F.try_element_at(named, F.lit(-1))["value"]
+
+
+def _head() -> Column:
+    """Its numbers have been quoted like all others, so they are read as text and then converted."""
+    schema = ", ".join(map(" ".join, DOCUMENT_HEAD_FIELDS.items()))
+    as_text = F.from_json(_unmarked(_field(HEAD_FIELD)), re.sub(r"\b(big)?int\b", "string", schema))
+    return as_text.try_cast(f"struct<{schema}>")
+
+
 def _section(entity: Entity) -> Column:
-    def records(name: str) -> Column:
-        many = F.try_variant_get("sealed", f"$[0].{name}", f"array<{entity.record_type}>")
-        lone = F.try_variant_get("sealed", f"$[0].{name}", entity.record_type)
-        return F.coalesce(many, F.when(lone.isNotNull(), F.array(lone)), F.array())
-
-    current = F.try_variant_get("sealed", f"$[0].{entity.section}", "variant")
-    has_current_name = current.isNotNull() & ~F.is_variant_null(current)
-    return F.when(has_current_name, records(entity.section)).otherwise(
-        records(OLD_SECTION_NAMES[entity])
-    )
+    def fields(element: Column) -> Column:
+        schema = ", ".join(f"{MARK}{name} string" for name in entity.fields)
+        return F.when(element.startswith("{"), F.from_json(element, schema))
+
+    def value(text: Column, kind: Kind) -> Column:
+        if kind is Kind.TAGS:
+            return F.when(text.startswith("["), F.transform(_elements(text), _unmarked))
+        return _unmarked(text)
+
+    def record(raw: Column) -> Column:
+        values = (value(raw[MARK + name], kind).alias(name) for name, kind in entity.fields.items())
+        return F.when(raw.isNotNull(), F.struct(*values))
+
+    text = F.coalesce(_field(entity.section), _field(OLD_SECTION_NAMES[entity]))
+    as_array = F.when(text.startswith("{"), F.concat(F.lit("["), text, F.lit("]")))
+    as_array = as_array.when(text.startswith("["), text).otherwise("[]")
+    return F.transform(F.transform(_elements(as_array), fields), record)
+
+
+def _elements(array_text: Column) -> Column:
+    return F.from_json(array_text, "array<string>")
+
+
+def _unmarked(text: Column) -> Column:
+    """A string as it was written, and any other value as its JSON."""
+    within = F.regexp_replace(text, STRING.replace('"', f'"{MARK}', 1), '"$1')
+    return F.when(text.startswith(MARK), F.substr(text, F.lit(len(MARK) + 1))).otherwise(within)

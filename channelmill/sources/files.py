@@ -1,6 +1,7 @@
 """The few file operations that jobs need, on any file system that the session can reach."""
 
 import uuid
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -44,5 +45,10 @@ def new_temporary_folder(spark: SparkSession, parent: str, purpose: str) -> str:
 
 
 def touch(spark: SparkSession, location: str) -> None:
-    file_system, path = _locate(spark, location)
-    file_system.createNewFile(path)
+    """Make a file that holds its own name. It appears whole, since it is written under another."""
+    folder, _, name = location.rpartition("/")
+    file_system, draft = _locate(spark, f"{folder}/.{name}")
+    with closing(file_system.create(draft)) as stream:
+        stream.write(name.encode())
+    if not file_system.rename(draft, _locate(spark, location)[1]):
+        raise OSError(f"could not create {location}")

@@ -3,7 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from channelmill.sources import files
 from channelmill.sources.endpoints import PAGE, Endpoint
+from channelmill.sources.tables import no_rows
 
 REQUIRED_ENVELOPE = [*PAGE, "fetched_at", "landed_at"]
 
@@ -25,7 +27,8 @@ def read_landed_lines(spark: SparkSession, folder: str, endpoint: Endpoint) -> D
     """Every line of a folder: a response, or `corrupt_line` with all other columns null.
 
     A line is corrupt unless it is one whole JSON object that fits the endpoint's schema and says
-    which call it answers and when. Nothing that could be read from such a line is used.
+    which call it answers and when. Nothing that could be read from such a line is used. A folder
+    that has not landed yet has no lines.
     """
     # Spark ignores whatever follows the first JSON value, which would hide a response that ran
     # into the one before it. The line's hash is read back only if the line is exactly one value.
@@ -35,9 +38,11 @@ def read_landed_lines(spark: SparkSession, folder: str, endpoint: Endpoint) -> D
     is_whole = F.isnull("parsed.unparsed") & F.col("parsed.seal").eqNullSafe(seal)
     for name in REQUIRED_ENVELOPE:
         is_whole &= F.isnotnull(f"parsed.line.{name}")
+    lines = no_rows(spark, "value string")
+    if files.exists(spark, folder):
+        lines = spark.read.text(folder, recursiveFileLookup=True)
     return (
-        spark.read.text(folder, recursiveFileLookup=True)
-        .withColumn("parsed", F.from_json(sealed, schema, READ_OPTIONS))
+        lines.withColumn("parsed", F.from_json(sealed, schema, READ_OPTIONS))
         .select(
             F.when(is_whole, F.col("parsed.line")).alias("line"),
             F.when(~is_whole, F.col("value")).alias("corrupt_line"),

@@ -26,9 +26,9 @@ class ParquetTable:
     """A table with a declared schema and one writer at a time.
 
     Spark's own append shows its files one by one, and after a crash also commits what the dead job
-    left behind. So each write here fills a folder of its own, which counts only once an empty file
+    left behind. So each write here fills a folder of its own, which counts only once a small file
     in `_published` names it. The rows are those of the last published replacement and the appends
-    after it. That needs no atomic rename, and so holds on object stores too.
+    after it. That needs no atomic rename of a folder, and so holds on object stores too.
 
     A location that holds plain Parquet instead is a read-only table.
     """
@@ -41,46 +41,53 @@ class ParquetTable:
 
     def folders(self) -> list[str]:
         """Where the current rows are, for any Parquet reader; nowhere if the table is absent."""
-        current: list[str] = []
-        for write in self._published():
-            if "-replace-" in write:
-                current.clear()
-            current.append(f"{self.location}/{write}")
+        current = [f"{self.location}/{write}" for write in _current(self._published())]
         return current or ([self.location] if self._is_plain() else [])
 
     def read(self, missing_ok: bool = False) -> DataFrame:
         """The rows as of now; later writes do not show. An absent table is an error, or empty."""
-        folders = self.folders()
-        reader = self.spark.read.schema(self.schema)
-        if folders == [self.location]:
-            return reader.parquet(self.location)
-        if folders:
-            written = reader.option("basePath", self.location).parquet(*folders)
-            return written.select(StructType.fromDDL(self.schema).names)
-        if missing_ok:
-            return no_rows(self.spark, self.schema)
+        writes = _current(self._published())
+        if not writes and self._is_plain():
+            return self.spark.read.schema(self.schema).parquet(self.location)
+        if writes or missing_ok:
+            return self.rows_of(writes)
         raise FileNotFoundError(f"no table at {self.location}")
 
-    def read_stream(self) -> DataFrame:
-        """The rows of the table's files as they appear, from the first write on.
+    def rows_of(self, writes: Sequence[str]) -> DataFrame:
+        if not writes:
+            return no_rows(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.location)
+        written = reader.parquet(*(f"{self.location}/{write}" for write in writes))
+        return written.select(StructType.fromDDL(self.schema).names)
+
+    def watch(self) -> DataFrame:
+        """A stream of the table's news, which `rows_announced` turns into rows.
 
-        That includes rows which a replacement or a repeated write brings a second time, so it
-        suits readers to which copies make no difference.
+        The news are the names of writes as they are published, or the rows of plain Parquet.
         """
-        columns = StructType.fromDDL(self.schema)
         if self._is_plain():
-            return self.spark.readStream.schema(columns).parquet(self.location)
-        # Spark puts the columns that folder names hold last, and expects the schema to agree.
+            return self.spark.readStream.schema(self.schema).parquet(self.location)
         files.make_folder(self.spark, self._markers)
-        stored = StructType([column for column in columns if column.name not in self.partition_by])
-        stored.add("write", "string")
-        for name in self.partition_by:
-            stored.add(columns[name])
-        return self.spark.readStream.schema(stored).parquet(self.location).select(columns.names)
+        return self.spark.readStream.text(self._markers)
+
+    def rows_announced(self, news: DataFrame) -> DataFrame:
+        """The rows that one increment of `watch` brings.
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows, creating the table if it is absent. Columns that they lack are null."""
-        self._write(rows, "append")
+        A new stream starts from the table as it then is. After that it gets only appends, since a
+        replacement rewrites rows that it has seen.
+        """
+        if self._is_plain():
+            return news
+        writes = sorted(write for (write,) in news.collect())
+        if writes and writes[0].startswith(_write_prefix(0)):
+            return self.rows_of(_current(writes))
+        return self.rows_of([write for write in writes if "-append-" in write])
+
+    def append(self, rows: DataFrame) -> str:
+        """Add rows, creating the table if it is absent, and return the name of the write."""
+        write = self.stage(rows)
+        self.publish(write)
+        return write
 
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add the rows whose non-null key the table lacks, so that repeating a write is safe."""
@@ -89,7 +96,7 @@ class ParquetTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table. They may be computed from the table itself."""
-        self._write(rows, "replace")
+        self.publish(self.stage(rows, "replace"))
 
     def create(self) -> None:
         """Create the table empty if it is absent; existing rows stay."""
@@ -102,22 +109,26 @@ class ParquetTable:
             self.replace(self.read())
 
     def obsolete_folders(self) -> list[str]:
-        """Replaced and unfinished writes, which an operator may delete while no job is running."""
+        """Replaced and unfinished writes, which may go once no job runs and no stream lags."""
         names = files.names_in(self.spark, self.location)
         written = {f"{self.location}/{name}" for name in names if name.startswith("write=")}
         return [] if self._is_plain() else sorted(written - set(self.folders()))
 
-    def _write(self, rows: DataFrame, kind: str) -> None:
+    def stage(self, rows: DataFrame, kind: str = "append") -> str:
+        """Write rows that nobody sees until `publish`. Columns that they lack are null."""
         if self._is_plain():
             raise ValueError(f"{self.location} is read-only plain Parquet; write to a copy")
         columns = StructType.fromDDL(self.schema)
         lacking = [column for column in columns if column.name not in rows.columns]
         nulls = {column.name: F.lit(None).cast(column.dataType) for column in lacking}
         declared = rows.withColumns(nulls).select(columns.names)
-        write = f"write={len(self._published()):08d}-{kind}-{uuid.uuid4().hex[:12]}"
+        write = f"{_write_prefix(len(self._published()))}{kind}-{uuid.uuid4().hex[:12]}"
         files.make_folder(self.spark, self._markers)
         writer = declared.write.options(**self.options).partitionBy(*self.partition_by)
         writer.parquet(f"{self.location}/{write}")
+        return write
+
+    def publish(self, write: str) -> None:
         files.touch(self.spark, f"{self._markers}/{write}")
 
     @property
@@ -125,8 +136,19 @@ class ParquetTable:
         return f"{self.location}/_published"
 
     def _published(self) -> list[str]:
-        return files.names_in(self.spark, self._markers)
+        names = files.names_in(self.spark, self._markers)
+        return [name for name in names if name.startswith("write=")]
 
     def _is_plain(self) -> bool:
         has_markers = files.exists(self.spark, self._markers)
         return not has_markers and files.has_content(self.spark, self.location)
+
+
+def _write_prefix(number: int) -> str:
+    return f"write={number:08d}-"
+
+
+def _current(writes: list[str]) -> list[str]:
+    """The last replacement among the writes, and the appends after it."""
+    replacements = (place for place, write in enumerate(writes) if "-replace-" in write)
+    return writes[max(replacements, default=0) :]

@@ -1,4 +1,4 @@
-"""Structured Streaming jobs over files as they land.
+"""Structured Streaming jobs that follow tables as their writes are published.
 
 Each job returns an unstarted `DataStreamWriter`: start it with a trigger to follow the input, or
 `drain` it to catch up and stop. Spark may hand a job the same increment again after a restart,

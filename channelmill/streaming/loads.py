@@ -12,45 +12,47 @@ from channelmill.plans.load import insert_records, rows_to_insert
 from channelmill.session import concurrently
 from channelmill.sources.catalog import DOCUMENTS, HARVEST_QUEUE, Catalog
 from channelmill.sources.endpoints import COMMENT_CALLS
-from channelmill.streaming.runtime import for_each_increment
+from channelmill.sources.scratch import materialize
+from channelmill.sources.tables import ParquetTable
+from channelmill.streaming.runtime import follow
 
 
 def queue_new_channels(
-    requests: DataFrame, store: Catalog, queue: Catalog, checkpoint: str
+    requests: ParquetTable, store: Catalog, queue: Catalog, checkpoint: str
 ) -> DataStreamWriter:
-    """Queue each channel that the store lacks, once, with the first request for it."""
+    """Queue each channel that the store lacks at the job's start, once, with its first request."""
+    known = materialize(stored_channel_ids(store.read(DOCUMENTS, missing_ok=True)), "known-ids")
 
-    def enqueue(increment: DataFrame, _number: int) -> None:
+    def enqueue(_number: int, increment: DataFrame) -> None:
         asked, table = harvest_requests(increment), queue.table(HARVEST_QUEUE)
-        stored = stored_channel_ids(store.read(DOCUMENTS, missing_ok=True))
-        settled = stored.union(table.read(missing_ok=True).select("channel_id"))
+        settled = known.union(table.read(missing_ok=True).select("channel_id"))
         settled = clashing_keys(settled, asked, ["channel_id"], asked.count())
         table.append(rows_to_insert(asked, settled, "channel_id", ["request_no"]))
 
-    return for_each_increment(requests, enqueue, checkpoint)
+    return follow([requests], enqueue, checkpoint)
 
 
 def migrate_documents(
-    documents: DataFrame, warehouse: Catalog, checkpoint: str
+    documents: ParquetTable, warehouse: Catalog, checkpoint: str
 ) -> DataStreamWriter:
     """Load documents into all four tables as they are stored; the first valid arrival wins."""
 
-    def migrate(increment: DataFrame, _number: int) -> None:
+    def migrate(_number: int, increment: DataFrame) -> None:
         def load(entity: Entity) -> None:
             insert_records(warehouse, entity, section_records(increment, entity), ["doc_no", "pos"])
 
         concurrently(warehouse.spark, load, ENTITIES)
 
-    return for_each_increment(documents, migrate, checkpoint)
+    return follow([documents], migrate, checkpoint)
 
 
-def load_comments(responses: DataFrame, warehouse: Catalog, checkpoint: str) -> DataStreamWriter:
+def load_comments(responses: ParquetTable, warehouse: Catalog, checkpoint: str) -> DataStreamWriter:
     """Load comments as their responses land, each from the first response that has it valid."""
     landing_order = ["landed_at", "batch_id", "request_id", "pos"]
 
-    def load(increment: DataFrame, _number: int) -> None:
+    def load(_number: int, increment: DataFrame) -> None:
         warehouse.record_rejects(COMMENT_CALLS.table, unusable_items(increment, COMMENT_CALLS))
         records = delivered_records(increment, COMMENT_CALLS, "landed_at")
         insert_records(warehouse, COMMENTS, records, landing_order)
 
-    return for_each_increment(responses, load, checkpoint)
+    return follow([responses], load, checkpoint)

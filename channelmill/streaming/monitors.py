@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from channelmill.entities import CHANNELS
 from channelmill.functions.times import hour_start
 from channelmill.operators.extraction import delivered_records, good_pages, item_count
+from channelmill.operators.groups import first_per_key
 from channelmill.operators.listings import page_headers, progress
 from channelmill.operators.validation import valid_records
 from channelmill.sources.endpoints import (
@@ -21,36 +22,39 @@ from channelmill.sources.endpoints import (
     VIDEO_CALLS,
     Endpoint,
 )
-from channelmill.streaming.runtime import for_each_increment
+from channelmill.sources.tables import ParquetTable
+from channelmill.streaming.runtime import follow
 from channelmill.streaming.summaries import RunningSummary, UpsertTable
 
 LATE_AFTER = "INTERVAL 1 HOUR"
 COMMENTS_DUE_WITHIN = "INTERVAL 1 HOUR"
 
+# What makes one reading of a channel's figures newer than another.
+READING_ORDER = ["fetched_at", "batch_id"]
+
 
 def channel_stats_table(spark: SparkSession, location: str) -> UpsertTable:
     schema = (
         "channel_id string, channel_name string, channel_views bigint, total_videos bigint, "
-        "fetched_at timestamp_ntz"
+        "fetched_at timestamp_ntz, batch_id bigint"
     )
-    return UpsertTable(spark, f"{location}/summary", schema, ["channel_id"])
+    return UpsertTable(spark, f"{location}/summary", schema, ["channel_id"], READING_ORDER)
 
 
-def latest_channel_stats(channel_responses: DataFrame, location: str) -> DataStreamWriter:
+def latest_channel_stats(channel_responses: ParquetTable, location: str) -> DataStreamWriter:
     """Keep each channel's most recently fetched valid name and counters, in any arrival order.
 
-    Spark's state holds one row per channel, however many responses arrive.
+    The table itself prefers the newest reading, so an increment reads nothing but its own rows.
     """
-    records = delivered_records(channel_responses, CHANNEL_CALLS, "fetched_at").where("pos = 0")
-    reading = F.struct("fetched_at", "batch_id", "channel_name", "channel_views", "total_videos")
-    latest = (
-        valid_records(records, CHANNELS)
-        .groupBy("channel_id")
-        .agg(F.max(reading).alias("latest"))
-        .select("channel_id", "latest.*")
-    )
-    table = channel_stats_table(channel_responses.sparkSession, location)
-    return for_each_increment(latest, table.upsert, f"{location}/checkpoint").outputMode("update")
+    table = channel_stats_table(channel_responses.spark, location)
+
+    def update(number: int, increment: DataFrame) -> None:
+        records = delivered_records(increment, CHANNEL_CALLS, "fetched_at").where("pos = 0")
+        newest_first = [*map(F.desc, READING_ORDER)]
+        newest = first_per_key(valid_records(records, CHANNELS), ["channel_id"], newest_first)
+        table.upsert(newest, number)
+
+    return follow([channel_responses], update, f"{location}/checkpoint")
 
 
 def _calls(responses: DataFrame, endpoint: Endpoint) -> DataFrame:
@@ -84,6 +88,7 @@ HOURLY_ERRORS = RunningSummary(
         "endpoint string, hour_start timestamp_ntz, n_responses bigint, n_failed bigint, "
         "n_quota bigint, n_late bigint"
     ),
+    additive=True,
 )
 
 # Each uploads listing's pages and items so far, and when it first became complete.

@@ -33,7 +33,7 @@ def _replay_summary(spark: SparkSession, data_dir: str, summary: RunningSummary)
         Catalog(spark, data_dir),
         [endpoint.table for endpoint in summary.endpoints],
         _landing_time(),
-        lambda *streams: summary.job(dict(zip(summary.endpoints, streams)), location),
+        lambda *tables: summary.job(tables, location),
     )
     return summary.table(spark, location).read()
 
@@ -100,7 +100,7 @@ def stream_latest_channel_stats(spark: SparkSession, data_dir: str) -> DataFrame
         _landing_time(),
         lambda responses: monitors.latest_channel_stats(responses, location),
     )
-    return monitors.channel_stats_table(spark, location).read()
+    return monitors.channel_stats_table(spark, location).read().drop("batch_id")
 
 
 def stream_hourly_errors(spark: SparkSession, data_dir: str) -> DataFrame:

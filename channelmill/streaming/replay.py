@@ -23,7 +23,7 @@ def replay(
     """Feed the named tables, whole and unchanged, to a job in the order of a numeric `arrival`.
 
     The tables are cut into about equal `increments`. The job is built anew for each, from one
-    stream per name, and stops after it, so it goes on from nothing but its saved progress.
+    table per name, and stops after it, so it goes on from nothing but its saved progress.
     """
     inbox = Catalog.temporary(source.spark)
     tables = {name: source.read(name).withColumn("arrival", arrival) for name in names}
@@ -37,4 +37,4 @@ def replay(
 
     for number in range(increments):
         concurrently(source.spark, partial(deliver, number), names)
-        drain(job(*(inbox.table(name).read_stream() for name in names)))
+        drain(job(*map(inbox.table, names)))

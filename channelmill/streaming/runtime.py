@@ -1,16 +1,32 @@
 """Defining a streaming job, and running it until it has caught up."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from channelmill.operators.frames import union_all
+from channelmill.sources.tables import ParquetTable
 
-def for_each_increment(
-    stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str
+
+def follow(
+    tables: Sequence[ParquetTable], handle: Callable[..., None], checkpoint: str
 ) -> DataStreamWriter:
-    """A job that passes each increment and its number to `handle`, and saves its progress."""
-    return stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    """A job that calls `handle` with each increment's number and each table's new rows.
+
+    It saves its progress in `checkpoint`. Rows arrive when their write is published, never before.
+    """
+
+    def deliver(news: DataFrame, number: int) -> None:
+        own_news = (news.where(F.isnotnull(name)).select(f"{name}.*") for name in news.columns)
+        handle(number, *(table.rows_announced(own) for table, own in zip(tables, own_news)))
+
+    watched = union_all(
+        table.watch().select(F.struct("*").alias(f"table_{place}"))
+        for place, table in enumerate(tables)
+    )
+    return watched.writeStream.foreachBatch(deliver).option("checkpointLocation", checkpoint)
 
 
 def drain(job: DataStreamWriter) -> None:

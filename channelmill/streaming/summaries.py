@@ -8,35 +8,51 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from channelmill.operators.frames import union_all
-from channelmill.operators.groups import clashing_keys, first_per_key
+from channelmill.operators.groups import clashing_keys, first_per_key, narrowed_to_keys
 from channelmill.session import cached
-from channelmill.sources.endpoints import PAGE, Endpoint, Responses
+from channelmill.sources.endpoints import PAGE, Endpoint
 from channelmill.sources.tables import ParquetTable, no_rows, schema_of
-from channelmill.streaming.runtime import for_each_increment
+from channelmill.streaming.runtime import follow
 
 RESPONSE = ["endpoint", *PAGE]
 
 
 class UpsertTable:
-    """One row per key. An upsert only appends; reading takes each key's latest row."""
-
-    def __init__(self, spark: SparkSession, location: str, schema: str, key: Sequence[str]):
+    """One row per key. An upsert only appends; reading takes each key's highest `version`."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        schema: str,
+        key: Sequence[str],
+        version: Sequence[str] = ("increment",),
+    ):
         self._log = ParquetTable(spark, location, f"{schema}, increment bigint")
-        self._key = key
+        self._key, self._version = list(key), version
 
     def upsert(self, rows: DataFrame, increment: int) -> None:
         """Write one row per key. Writing the same increment again changes nothing."""
         self._log.append(rows.withColumn("increment", F.lit(increment).cast("bigint")))
 
+    def add(self, deltas: DataFrame, increment: int, n_keys: int) -> None:
+        """Add to the figures of at most `n_keys` keys, unless this increment already has."""
+        log = self._log.read(missing_ok=True)
+        if log.where(F.col("increment") == increment).isEmpty():
+            touched = narrowed_to_keys(log, deltas, self._key, n_keys)
+            before = self._latest(touched.join(deltas, self._key, "left_semi"))
+            totals = (F.sum(name).alias(name) for name in deltas.drop(*self._key).columns)
+            self.upsert(union_all([before, deltas]).groupBy(*self._key).agg(*totals), increment)
+
     def read(self) -> DataFrame:
-        return self._latest().drop("increment")
+        return self._latest(self._log.read(missing_ok=True)).drop("increment")
 
     def compact(self) -> None:
         """Leave out superseded rows from now on. The job that writes the table must be stopped."""
-        self._log.replace(self._latest())
+        self._log.replace(self._latest(self._log.read(missing_ok=True)))
 
-    def _latest(self) -> DataFrame:
-        return first_per_key(self._log.read(missing_ok=True), self._key, [F.desc("increment")])
+    def _latest(self, log: DataFrame) -> DataFrame:
+        return first_per_key(log, self._key, [*map(F.desc, self._version)])
 
 
 @dataclass(frozen=True)
@@ -45,15 +61,16 @@ class RunningSummary:
 
     No watermark may forget a response, so Spark's state store would have to hold them all. They go
     into a ledger partitioned by period instead. An increment reads only the periods that it
-    touches, and rewrites only its own keys.
+    touches, and summarises only the keys to which it brings something new.
 
     Attributes:
         endpoints: The endpoints whose streams it reads.
-        facts: Reduces a stream to narrow rows with `endpoint`, the page, `period` and `key`.
+        facts: Reduces responses to narrow rows with `endpoint`, the page, `period` and `key`.
         period: The column that partitions the ledger. All facts of a key must agree in it.
         key: The columns that identify a row of the summary.
         summarize: Computes the summary's rows from all facts of some keys.
         schema: The summary's schema.
+        additive: Whether all figures are sums. Then only the new facts are summarised, and added.
     """
 
     endpoints: Sequence[Endpoint]
@@ -62,6 +79,7 @@ class RunningSummary:
     key: list[str]
     summarize: Callable[[DataFrame], DataFrame]
     schema: str
+    additive: bool = False
 
     def table(self, spark: SparkSession, location: str) -> UpsertTable:
         return UpsertTable(spark, f"{location}/summary", self.schema, self.key)
@@ -71,25 +89,29 @@ class RunningSummary:
         self._ledger(spark, location).consolidate()
         self.table(spark, location).compact()
 
-    def job(self, responses: Responses, location: str) -> DataStreamWriter:
-        """The job that maintains the summary, its ledger and its progress under `location`."""
-        facts = union_all(self.facts(responses[endpoint], endpoint) for endpoint in self.endpoints)
-        ledger = self._ledger(facts.sparkSession, location)
-        summary = self.table(facts.sparkSession, location)
-
-        def update(increment: DataFrame, number: int) -> None:
-            with cached(increment):
-                span = F.min(self.period), F.max(self.period), F.count("*")
-                first, last, n_arrived = increment.agg(*span).first()
-                in_range = F.col(self.period).between(first, last)
-                earlier = ledger.read(missing_ok=True).where(in_range)
-                seen = clashing_keys(earlier, increment, RESPONSE, n_arrived)
-                ledger.append(increment.dropDuplicates(RESPONSE).join(seen, RESPONSE, "left_anti"))
-                current = self.summarize(ledger.read().where(in_range))
-                touched = increment.select(*self.key).distinct()
-                summary.upsert(current.join(touched, self.key, "left_semi"), number)
-
-        return for_each_increment(facts, update, f"{location}/checkpoint")
+    def job(self, responses: Sequence[ParquetTable], location: str) -> DataStreamWriter:
+        """The job that follows a table per endpoint, and keeps all that it writes in `location`."""
+        ledger = self._ledger(responses[0].spark, location)
+        summary = self.table(responses[0].spark, location)
+
+        def update(number: int, *increments: DataFrame) -> None:
+            with cached(union_all(map(self.facts, increments, self.endpoints))) as arrived:
+                periods = dict(arrived.groupBy(self.period).count().collect())
+                n_arrived = sum(periods.values())
+                earlier = ledger.read(missing_ok=True).where(F.col(self.period).isin(*periods))
+                seen = clashing_keys(earlier, arrived, RESPONSE, n_arrived)
+                write = ledger.stage(arrived.distinct().join(seen, RESPONSE, "left_anti"))
+            new = ledger.rows_of([write])
+            if self.additive:
+                summary.add(self.summarize(new), number, n_arrived)
+            else:
+                touched = narrowed_to_keys(earlier, new, self.key, n_arrived)
+                touched = touched.join(new.select(*self.key).distinct(), self.key, "left_semi")
+                summary.upsert(self.summarize(new.unionByName(touched)), number)
+            # The ledger comes last, so that a repeated increment finds the same facts new.
+            ledger.publish(write)
+
+        return follow(responses, update, f"{location}/checkpoint")
 
     def _ledger(self, spark: SparkSession, location: str) -> ParquetTable:
         endpoint = self.endpoints[0]

@@ -5,7 +5,7 @@ import json
 import pytest
 
 from channelmill.cli import main
-from channelmill.plans.duckdb_sql import HARVEST_CHANNELS, HARVEST_TO_ANSWERS
+from channelmill.plans.duckdb_sql import HARVEST_BY_CHANNEL_ID, HARVEST_CHANNELS, HARVEST_TO_ANSWERS
 from channelmill.sources.catalog import DOCUMENTS, HARVEST_QUEUE, REQUESTS, WAREHOUSE_TABLES
 from channelmill.sources.database import embedded_database
 from channelmill.sources.endpoints import ENDPOINTS
@@ -58,6 +58,22 @@ def test_one_channel_is_harvested_by_id_and_migrated_by_name(run, messy, catalog
     assert rows(catalog.read("channels").select("channel_id")) == [(channel_id,)]
 
 
+def test_a_channel_is_harvested_by_its_id_alone_and_topped_up_once(run, messy, catalog):
+    messy.copy_to(catalog, *(endpoint.table for endpoint in ENDPOINTS))
+    stored = f"SELECT batch_id, channel_id FROM ({HARVEST_BY_CHANNEL_ID}) WHERE outcome = 'stored'"
+    batch_id, channel_id = max(sql_rows(stored, messy.location))
+    for outcome in ("stored", "known"):
+        assert outcome in run("harvest", "--channel", channel_id, "--channel", "nobody")
+    heads = catalog.read(DOCUMENTS).select("batch_id", "source_channel_id")
+    assert rows(heads) == [(batch_id, channel_id)]
+    assert rows(catalog.read("failed_requests")) == [(None, "nobody", "not_landed")]
+
+    run("top-up")
+    topped_up = rows(catalog.read(DOCUMENTS))
+    run("top-up")
+    assert len(topped_up) > 1 and rows(catalog.read(DOCUMENTS)) == topped_up
+
+
 def test_streams_follow_the_tables(spark, run, messy, catalog, tmp_path):
     messy.copy_to(catalog, REQUESTS, DOCUMENTS, "video_responses", "comment_responses")
     run("stream", "queue", "--state", tmp_path / "queue")
@@ -66,7 +82,7 @@ def test_streams_follow_the_tables(spark, run, messy, catalog, tmp_path):
     run("stream", "video-pairs", "--state", tmp_path / "pairs")
     catalog.table("video_responses").append(messy.read("video_responses"))
     run("stream", "video-pairs", "--state", tmp_path / "pairs")
-    monitors.VIDEO_PAIRS.compact(spark, str(tmp_path / "pairs"))
+    run("tidy-monitor", "video-pairs", "--state", tmp_path / "pairs")
     pairs = monitors.VIDEO_PAIRS.table(spark, str(tmp_path / "pairs")).read()
     assert_matches_sql(pairs, duckdb_sql.STREAM_PAIR_VIDEO_RESPONSES, messy.location)
 
@@ -89,6 +105,6 @@ def test_data_moves_through_files_and_a_database(spark, run, messy, catalog, tmp
 def test_menus_are_listed_and_unknown_choices_refused(run):
     assert "Mean video duration per channel name" in run("ask")
     assert "upload_cadence" in run("query", "--show", 200)
-    for arguments in (["ask", 11], ["query", "nothing"], ["harvest", "--channel", "c"]):
+    for arguments in (["ask", 11], ["query", "nothing"], ["tidy-monitor", "queue", "--state", "s"]):
         with pytest.raises(SystemExit):
             run(*arguments)

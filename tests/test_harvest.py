@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from channelmill.entities import CHANNELS, COMMENTS, ENTITIES, VIDEOS
-from channelmill.operators import nesting
+from channelmill.operators import nesting, queries
 from channelmill.operators.documents import document_sizes, documents_named, section_records
 from channelmill.operators.extraction import unusable_items
 from channelmill.operators.groups import with_row_numbers
@@ -14,6 +14,7 @@ from channelmill.sources.endpoints import (
     CHANNEL_CALLS,
     COMMENT_CALLS,
     ENDPOINTS,
+    PLAYLIST_CALLS,
     UPLOAD_CALLS,
     VIDEO_CALLS,
 )
@@ -141,6 +142,27 @@ def test_channel_responses_without_a_record_say_why(landed):
     ]
 
 
+@pytest.mark.parametrize(
+    ("query", "endpoint"),
+    [
+        (queries.extract_channels, CHANNEL_CALLS),
+        (queries.extract_playlists, PLAYLIST_CALLS),
+        (queries.extract_videos, VIDEO_CALLS),
+        (queries.extract_comments, COMMENT_CALLS),
+    ],
+)
+def test_extraction_sets_aside_what_gives_no_record(spark, messy, catalog, query, endpoint):
+    query(spark, messy.location, log_dir=catalog.location)
+    expected = rows(unusable_items(messy.read(endpoint.table), endpoint))
+    assert rows(catalog.read(rejects_of(endpoint.table))) == expected != []
+
+
+def test_a_single_batch_is_stored_in_steps_too(messy, catalog):
+    requests = messy.read(REQUESTS).where("batch_id = 1")
+    steps = harvest_in_steps(requests, messy.responses(), catalog, steps=2)
+    assert 0 < next(steps) == catalog.read(DOCUMENTS).count() < next(steps)
+
+
 @pytest.fixture(scope="module")
 def uninterrupted(spark, messy_dir):
     data = Catalog(spark, messy_dir)

@@ -2,11 +2,14 @@
 
 import json
 
+import pytest
+
 from channelmill.entities import CHANNELS, ENTITIES, VIDEOS
-from channelmill.operators.documents import section_records
+from channelmill.operators.documents import document_sizes, section_records
 from channelmill.plans.export import export_documents
 from channelmill.plans.ingest import import_documents, ingest_responses, read_export_lines
 from channelmill.plans.maintenance import compact_documents
+from channelmill.plans.views import register_views
 from channelmill.sources.catalog import DOCUMENTS, EXPORTS, Catalog, quarantine_of
 from channelmill.sources.endpoints import ENDPOINTS, VIDEO_CALLS
 from channelmill.sources.exports import parse_export_lines
@@ -76,21 +79,71 @@ def test_an_import_goes_after_the_stored_documents_and_can_be_repeated(spark, me
     assert rows(store.read(quarantine_of(EXPORTS))) == [(2, 0, texts[1])]
 
 
-def test_exported_documents_import_with_the_same_records(spark, messy, catalog, tmp_path):
+def test_documents_of_several_lines_come_back_as_they_were(spark, messy, catalog, tmp_path):
     store = Catalog.temporary(spark)
     compact_documents(messy, store, records_per_row=10)
     export_documents(store, str(tmp_path / "export"))
-    import_documents(read_export_lines(spark, str(tmp_path / "export"), batch_id=1), catalog)
+    lines = read_export_lines(spark, str(tmp_path / "export"), batch_id=1)
+    for _ in range(2):
+        import_documents(lines, catalog)
+
+    before, after = store.read(DOCUMENTS), catalog.read(DOCUMENTS)
+    sizes = rows(document_sizes(before))
+    assert lines.count() > len(sizes) and rows(document_sizes(after)) == sizes
+    for entity in ENTITIES:
+        assert rows(section_records(after, entity)) == rows(section_records(before, entity))
+    register_views(catalog)
+    assert rows(spark.sql("SELECT count(*) FROM channel_documents")) == [(len(sizes),)]
+
+    import_documents(lines, store)
+    twice = rows(document_sizes(store.read(DOCUMENTS)))
+    assert [row[1:] for row in twice] == 2 * [row[1:] for row in sizes]
+    with pytest.raises(ValueError, match="one export at a time"):
+        import_documents(lines.union(lines), Catalog.temporary(spark))
+
+
+def test_another_export_under_a_used_batch_is_refused(spark, catalog):
+    def lines(batch_id, *channel_ids):
+        texts = [json.dumps({"channel_information": {"channel_id": own}}) for own in channel_ids]
+        numbers = range(1, len(texts) + 1)
+        return frame(spark, line_no=numbers, batch_id=[batch_id] * len(texts), line_text=texts)
+
+    import_documents(lines(1, "a0", "a1"), catalog)
+    with pytest.raises(ValueError, match="batch 1 holds another export"):
+        import_documents(lines(1, "b0", "b1", "b2"), catalog)
+    import_documents(lines(2, "b0", "b1", "b2"), catalog)
+    stored = catalog.read(DOCUMENTS).select("doc_no", "source_channel_id")
+    assert rows(stored) == list(enumerate(["a0", "a1", "b0", "b1", "b2"], 1))
+
+
+def test_a_repeated_key_keeps_its_last_value_without_any_setting(spark):
+    texts = [
+        '{"video_details": {"video_id": "a", "video_id": "b"}}',
+        '{"video_details": {"video_id": "a"}, "x": 1, "x": 2, "video_details": {"video_id": "b"}}',
+    ]
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+    parsed = parse_export_lines(frame(spark, line_text=texts))
+    assert rows(parsed.select("is_document", "video_details.video_id")) == [(True, ["b"])] * 2
+
+
+def test_only_one_whole_object_is_a_document(spark):
+    texts = ['{},{"seal":1}', '{}],"x":[{}', '{"a":"b}', '{"a":NaN}', "{'a':1}", '{"a":[1,]}']
+    texts += ['"{}"', "1"]
+    parsed = parse_export_lines(frame(spark, line_text=texts))
+    assert rows(parsed.where("is_document")) == []
 
-    def records(documents, entity):
-        return rows(section_records(documents.read(DOCUMENTS), entity).select(*entity.fields))
 
-    assert not store.read(DOCUMENTS).where("continues_at IS NOT NULL").isEmpty()
-    assert set(records(catalog, CHANNELS)) == set(records(store, CHANNELS))
-    for entity in ENTITIES[1:]:
-        assert records(catalog, entity) == records(store, entity)
+def test_values_keep_their_text_whatever_their_shape(spark):
+    video = {"video_id": "_a", "video_name": {"k": ["_v"]}, "duration": True}
+    video |= {"tags": "[]", "thumbnail": ""}
+    parsed = parse_export_lines(frame(spark, line_text=[json.dumps({"Video_Details": video})]))
+    fields = parsed.selectExpr("inline(video_details)").select(*video)
+    assert rows(fields) == [("_a", '{"k":["_v"]}', "true", None, "")]
 
 
-def test_a_repeated_key_keeps_its_last_value(spark):
-    lines = frame(spark, line_text=['{"video_details": {"video_id": "a", "video_id": "b"}}'])
-    assert rows(parse_export_lines(lines).select("video_details.video_id")) == [(["b"],)]
+def test_an_endpoint_that_has_not_landed_has_no_lines(catalog, tmp_path):
+    (tmp_path / VIDEO_CALLS.table).mkdir()
+    line = json.dumps(response("v", [item(VIDEO_CALLS)]), default=str)
+    (tmp_path / VIDEO_CALLS.table / "lines.jsonl").write_text(line)
+    report = dict(rows(ingest_responses(str(tmp_path), catalog).select("endpoint", "n_responses")))
+    assert report == {endpoint.table: endpoint is VIDEO_CALLS for endpoint in ENDPOINTS}

@@ -1,5 +1,7 @@
 """Streaming jobs give the same result however their input is cut, and wherever they are stopped."""
 
+from dataclasses import replace
+from datetime import timedelta
 from functools import partial
 from itertools import count
 
@@ -7,11 +9,22 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from channelmill.plans.harvest import harvest
+from channelmill.plans.maintenance import compact_documents, purge_vanished
 from channelmill.plans.migrate import migrate
-from channelmill.sources.catalog import DOCUMENTS, WAREHOUSE_TABLES, Catalog, rejects_of
+from channelmill.sources.catalog import DOCUMENTS, REQUESTS, WAREHOUSE_TABLES, Catalog, rejects_of
 from channelmill.streaming import duckdb_sql, loads, monitors, queries, replay
 from channelmill.streaming.runtime import drain
-from tests.support import assert_matches_sql, assert_same_tables, stopping_before_publishing
+from tests.support import (
+    NOON,
+    Stop,
+    assert_matches_sql,
+    assert_same_tables,
+    response,
+    rows,
+    stopping_before_publishing,
+    write_tables,
+)
 
 
 def assert_result_is_right(query, data):
@@ -68,8 +81,7 @@ def test_a_stream_over_the_store_records_each_reject_once(spark, messy, catalog,
     store, in_one_go = messy.working_copy(DOCUMENTS), Catalog.temporary(spark)
 
     def job():
-        documents = store.table(DOCUMENTS).read_stream()
-        return loads.migrate_documents(documents, catalog, str(tmp_path / "progress"))
+        return loads.migrate_documents(store.table(DOCUMENTS), catalog, str(tmp_path / "progress"))
 
     with stopping_before_publishing("videos"), pytest.raises(StreamingQueryException):
         drain(job())
@@ -82,12 +94,74 @@ def test_a_stream_over_the_store_records_each_reject_once(spark, messy, catalog,
 
 def test_a_running_job_follows_a_table_created_after_its_start(spark, messy, catalog, tmp_path):
     table = catalog.table("channel_responses")
-    running = monitors.latest_channel_stats(table.read_stream(), str(tmp_path)).start()
+    running = monitors.latest_channel_stats(table, str(tmp_path)).start()
     try:
         running.processAllAvailable()
         table.append(messy.read("channel_responses"))
         running.processAllAvailable()
     finally:
         running.stop()
-    stats = monitors.channel_stats_table(spark, str(tmp_path)).read()
+    stats = monitors.channel_stats_table(spark, str(tmp_path)).read().drop("batch_id")
+    assert_matches_sql(stats, duckdb_sql.STREAM_LATEST_CHANNEL_STATS, messy.location)
+
+
+def test_a_job_follows_a_folder_of_plain_parquet(spark, messy, catalog, tmp_path):
+    table, state = catalog.table("channel_responses"), str(tmp_path / "state")
+    for condition in ("batch_id = 1", "batch_id <> 1"):
+        messy.read("channel_responses").where(condition).write.parquet(table.location, "append")
+        drain(monitors.latest_channel_stats(table, state))
+    stats = monitors.channel_stats_table(spark, state).read().drop("batch_id")
     assert_matches_sql(stats, duckdb_sql.STREAM_LATEST_CHANNEL_STATS, messy.location)
+
+
+def test_a_stream_sees_neither_unpublished_writes_nor_rewrites(messy, catalog, tmp_path):
+    def migrate_what_is_new():
+        drain(loads.migrate_documents(catalog.table(DOCUMENTS), catalog, str(tmp_path / "state")))
+
+    with stopping_before_publishing(DOCUMENTS), pytest.raises(Stop):
+        harvest(messy.read(REQUESTS), messy.responses(), catalog)
+    migrate_what_is_new()
+    assert all(catalog.read(name, missing_ok=True).isEmpty() for name in WAREHOUSE_TABLES)
+
+    for remainder in (0, 1):
+        catalog.table(DOCUMENTS).append(messy.read(DOCUMENTS).where(f"doc_no % 2 = {remainder}"))
+    migrate_what_is_new()
+    gone = messy.read("video_responses").withColumn("response", F.expr("IF(false, response, NULL)"))
+    assert not purge_vanished(gone, catalog).isEmpty()
+    purged = rows(catalog.read("videos"))
+    catalog.table(DOCUMENTS).consolidate()
+    compact_documents(catalog, catalog)
+    migrate_what_is_new()
+    assert rows(catalog.read("videos")) == purged
+
+
+@pytest.mark.parametrize(
+    ("summary", "untouched", "n_summarised"),
+    [(monitors.LISTING_PROGRESS, "batch_id=[12]", 4), (monitors.HOURLY_ERRORS, "day=*-0[78]", 2)],
+)
+def test_an_increment_costs_only_its_own_periods_and_keys(
+    spark, catalog, tmp_path, summary, untouched, n_summarised
+):
+    def land(name, pages):
+        landed = [
+            response(f"up{key}", [], batch_id=day, page_no=page, fetched_at=NOON + timedelta(day))
+            for day, key, page in pages
+        ]
+        arrived = Catalog(spark, write_tables(tmp_path / name, upload_responses=landed))
+        catalog.table("upload_responses").append(arrived.read("upload_responses"))
+        tables = [catalog.table(endpoint.table) for endpoint in summary.endpoints]
+        drain(replace(summary, summarize=counting).job(tables, str(tmp_path)))
+
+    def counting(facts):
+        sizes.append(facts.count())
+        return summary.summarize(facts)
+
+    sizes = []
+    land("history", [(day, key, 0) for day in range(4) for key in range(500)])
+    files = list(tmp_path.glob(f"ledger/*/{untouched}/*.parquet"))
+    for file in files:
+        # Made-up damage, which only a scan of the file would notice.
+        file.write_text("not Parquet")
+    land("late and timely", [(0, 7, 1), (3, 8, 1), (3, 9, 0)])
+    assert files and sizes == [2_000, n_summarised]
+    assert sum(row[2] for row in rows(summary.table(spark, str(tmp_path)).read())) == 2_002
