@@ -1,4 +1,4 @@
-"""Exact nearest neighbours of sparse vectors by a block-max inverted index (Ding and Suel, 2011)."""
+"""Exact nearest neighbours of sparse vectors by a block-max index (Ding and Suel, SIGIR 2011)."""
 
 from dataclasses import dataclass
 
@@ -79,7 +79,8 @@ class BlockMaxIndex:
             weights, shape = queries.weights[entries[exists]], (len(asking), self.block_size)
             products = _products(self.postings, lists[exists], owner[exists], weights, shape)
             rows = blocks[asking, None] * self.block_size + np.arange(self.block_size)
-            rows, products = np.hstack([best_rows[asking], rows]), np.hstack([best[asking], products])
+            rows = np.hstack([best_rows[asking], rows])
+            products = np.hstack([best[asking], products])
             top = np.lexsort((rows, -products))[:, :k]
             best_rows[asking] = np.take_along_axis(rows, top, axis=1)
             best[asking] = np.take_along_axis(products, top, axis=1)

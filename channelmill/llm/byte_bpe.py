@@ -41,7 +41,8 @@ class ByteBPE:
     def from_file(cls, path: str | None = None) -> "ByteBPE":
         spec = json.loads(Path(path or tokenizer_file(DEFAULT_VOCABULARY)).read_bytes())
         splitter = spec["pre_tokenizer"] or {}
-        if spec["normalizer"] or splitter.get("type") != "ByteLevel" or splitter["add_prefix_space"]:
+        is_plain = splitter.get("type") == "ByteLevel" and not splitter["add_prefix_space"]
+        if spec["normalizer"] or not is_plain:
             raise ValueError(f"{path} is not a plain byte-level BPE vocabulary")
         moved = [byte for byte in range(256) if byte not in PRINTABLE_BYTES]
         to_bytes = {256 + place: byte for place, byte in enumerate(moved)}

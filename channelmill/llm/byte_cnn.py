@@ -1,4 +1,4 @@
-"""A convolutional network over windows of bytes: filters of several widths, max pooling, softmax."""
+"""A convolutional network over windows of bytes: multi-width filters, max pooling and softmax."""
 
 from dataclasses import dataclass
 
@@ -110,7 +110,8 @@ def train(
         starts = rng.integers(offsets[texts], offsets[texts + 1] - lengths + 1)
         windows = cut_windows(data, starts, lengths, width)
         gradients = network.gradients(windows, targets[classes[texts]].astype(np.float32))
-        rate = LEARNING_RATE * (1 - step / (n_steps + 1)) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
+        unbiasing = (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
+        rate = LEARNING_RATE * (1 - step / (n_steps + 1)) * unbiasing
         for value, gradient, mean, square in zip(network.parameters(), gradients, means, squares):
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient**2 - square)

@@ -24,7 +24,9 @@ SYSTEM, UNKNOWN_SPEAKER = "system", "unknown"
 TURNS_PER_PART = 512
 BATCH_BYTES = 4 * 2**20
 
-_MASKS = "loss_spans array<struct<start long, end long>>, token_ids array<int>, loss_mask array<boolean>"
+_MASKS = (
+    "loss_spans array<struct<start long, end long>>, token_ids array<int>, loss_mask array<boolean>"
+)
 
 
 def rotate_perspectives(
@@ -101,7 +103,8 @@ def with_masks(examples: DataFrame, tokenizer: ByteBPE) -> DataFrame:
         n_header, n_content = (ids.value_lengths().to_numpy() for ids in (header, content))
         turn_at = offsets_of(n_header + n_content + 3)
         content_at = turn_at[:-1] + 1 + n_header
-        ids, loss = np.full(turn_at[-1], tokenizer.ranks[b"\n"], np.int32), np.zeros(turn_at[-1], bool)
+        ids = np.full(turn_at[-1], tokenizer.ranks[b"\n"], np.int32)
+        loss = np.zeros(turn_at[-1], bool)
         ids[turn_at[:-1]], ids[content_at + n_content] = start_id, end_id
         ids[ranges(turn_at[:-1] + 1, n_header)] = header.flatten()
         ids[ranges(content_at, n_content)] = content.flatten()
@@ -121,4 +124,5 @@ def with_masks(examples: DataFrame, tokenizer: ByteBPE) -> DataFrame:
         return F.struct(*texts, message["role"] == "assistant", *map(F.length, texts))
 
     schema = StructType([*examples.drop("messages").schema, *StructType.fromDDL(_MASKS)])
-    return examples.withColumn("messages", F.transform("messages", segments)).mapInArrow(masks, schema)
+    segmented = examples.withColumn("messages", F.transform("messages", segments))
+    return segmented.mapInArrow(masks, schema)

@@ -6,7 +6,6 @@ of all passes make the groups. A window cannot see all of a large group, so the
 group are then counted exactly.
 """
 
-from collections.abc import Iterator
 from math import acos, ceil, cos, log, log2, pi
 
 import numpy as np
@@ -85,7 +84,7 @@ def pass_count(n_vectors: int, threshold: float, window: int, recall: float) ->
 def window_links(
     distinct: DataFrame, threshold: float, window: int, n_passes: int, seed: int
 ) -> DataFrame:
-    """Links that connect what the passes verify. Only keys are sorted; vectors join their blocks."""
+    """Links that connect what the passes verify. Only the keys are sorted, not the vectors."""
 
     @F.arrow_udf("array<long>")
     def sort_keys(embeddings: pa.Array) -> pa.Array:
@@ -121,7 +120,7 @@ def window_links(
 
     # The first window of a block also ends the block before it, so no pair falls between two.
     size = WINDOWS_PER_BLOCK * window
-    blocks = F.explode(F.expr(f"sequence(greatest(rank - {window}, 0) div {size}, rank div {size})"))
+    blocks = F.expr(f"explode(sequence(greatest(rank - {window}, 0) DIV {size}, rank DIV {size}))")
     return (
         ranked.select("node", "length", "pass", "rank", blocks.alias("block"))
         .join(distinct.select("node", "embedding"), "node")

@@ -27,7 +27,7 @@ MAX_DEPTH = 21
 
 @dataclass(frozen=True)
 class HashIndex:
-    """`directory` has a row for each of the 2**depth slots, and `entries` one for each input row."""
+    """`directory` has a row for each of the 2**depth slots, and `entries` one per input row."""
 
     depth: int
     directory: DataFrame

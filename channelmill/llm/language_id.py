@@ -105,7 +105,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.select(doc_id(), model.prediction().alias("found")).select("doc_id", "found.*")
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE) -> DataFrame:
+def keep_identified(
+    docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE
+) -> DataFrame:
     """The rows, with all their columns, that have a letter and a language of at least `min_score`.
 
     A model that had nothing to learn from cannot doubt a text, and only rejects the letterless.

@@ -43,7 +43,8 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     return (
         docs.select(doc_id(), F.lower(whole_text()).alias("lowered"))
         .withColumn(
-            "sentence_ids", F.when(_has_cue(F.col("lowered")), identifiers).otherwise(no_identifiers)
+            "sentence_ids",
+            F.when(_has_cue(F.col("lowered")), identifiers).otherwise(no_identifiers),
         )
         .withColumn("named", F.when(F.size("sentence_ids") > 0, named).otherwise(no_identifiers))
         .withColumn("licenses", F.filter("named", _is_most_precise))

@@ -33,7 +33,8 @@ TOKENS_PER_OUTPUT_BATCH = 2**20
 
 _PIECE = ["task", "serial"]
 _PIECE_SCHEMA = (
-    "doc_id long, start long, length long, doc_tokens long, token_ids binary, task long, serial long"
+    "doc_id long, start long, length long, doc_tokens long, token_ids binary, "
+    "task long, serial long"
 )
 
 
@@ -76,7 +77,7 @@ def pack_documents(
 def assemble_sequences(
     pieces: DataFrame, sequence_length: int = SEQUENCE_LENGTH, pad_id: int = END_ID
 ) -> DataFrame:
-    """One row per sequence: its padded `token_ids`, and the `doc_ids` and `lengths` of its pieces."""
+    """One row per sequence: its padded `token_ids`, and its pieces' `doc_ids` and `lengths`."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "token_ids")))
     joined = F.aggregate("pieces.token_ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
     padded = F.rpad(joined, 4 * sequence_length, F.lit(pad_id.to_bytes(4, "little")))

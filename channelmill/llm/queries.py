@@ -82,7 +82,8 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of every document lies in sequences of 1024 tokens, with a checksum."""
     pieces = pack_documents(_read(spark, data_dir), ByteBPE.from_file())
     checksum = F.crc32("token_ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    place = ["sequence_id", "offset"]
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", *place)
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -152,7 +152,8 @@ class PieceModel:
         data, ends = flat_bytes(self._surface_array.take(flat))
         offsets = ids.offsets.to_numpy()
         texts = cut_bytes(data, ends[offsets - offsets[0]])
-        return pc.if_else(pc.starts_with(texts, " "), pc.binary_replace_slice(texts, 0, 1, ""), texts)
+        unmarked = pc.binary_replace_slice(texts, 0, 1, "")
+        return pc.if_else(pc.starts_with(texts, " "), unmarked, texts)
 
     @cached_property
     def _surface_array(self) -> pa.Array:

@@ -173,7 +173,8 @@ def plan_probes(distinct: DataFrame, max_distance: int) -> ProbePlan:
         yield pa.record_batch({"cell": cells, "n": together.ravel()[cells]})
 
     n_fingerprints = distinct.count()
-    totals = distinct.mapInArrow(bit_pairs, "cell long, n double").groupBy("cell").sum("n").toArrow()
+    per_task = distinct.mapInArrow(bit_pairs, "cell long, n double")
+    totals = per_task.groupBy("cell").sum("n").toArrow()
     together = np.bincount(totals[0].to_numpy(), totals[1].to_numpy(), N_BITS**2)
     n_partitions = partition_count(n_fingerprints, max_distance)
     partitions = group_bits(together.reshape(N_BITS, N_BITS), n_fingerprints, n_partitions)

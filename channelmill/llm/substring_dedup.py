@@ -59,7 +59,8 @@ def remove_repeats(
     anchored = _anchored_passages(texts.drop("others"), window)
     recurring = materialize(anchored.groupBy("anchor").count().where("count > 1"), "anchors")
     is_common = (F.col("count") > common_anchor).alias("common")
-    suspects = materialize(anchored.join(recurring.select("anchor", is_common), "anchor"), "suspects")
+    suspects = anchored.join(recurring.select("anchor", is_common), "anchor")
+    suspects = materialize(suspects, "suspects")
     common = suspects.where("common")
 
     # All three joins with `texts` take the same columns, so Spark shuffles the texts only once.

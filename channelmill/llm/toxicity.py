@@ -44,7 +44,7 @@ def score_toxicity(
     max_terms: int = MAX_TERMS,
     k: int = NEIGHBOURS,
 ) -> DataFrame:
-    """Each row's `doc_id`, calibrated `score`, raw `vote`, and as evidence `terms` and `neighbours`.
+    """Each row's `doc_id`, calibrated `score` and raw `vote`, with its `terms` and `neighbours`.
 
     `labels` marks some ids of `docs` as `toxic` (1) or not (0). The classifier is fitted on at most
     `max_examples` of them, chosen by hash, and has their `max_terms` most telling terms at most.
@@ -106,7 +106,7 @@ def _labelled_sample(texts: DataFrame, labels: DataFrame, max_examples: int) ->
 
 
 def _strength(in_toxic: np.ndarray, in_clean: np.ndarray, n_toxic: int, n_clean: int) -> np.ndarray:
-    """The G statistic of terms whose texts are at least halfway from average to all toxic, else 0."""
+    """The G statistic of terms whose texts are at least halfway from average to all toxic, or 0."""
     seen = np.array([[in_toxic, in_clean], [n_toxic - in_toxic, n_clean - in_clean]], float)
     n_examples = max(n_toxic + n_clean, 1)
     expected = seen.sum(axis=1, keepdims=True) * seen.sum(axis=0, keepdims=True) / n_examples
@@ -128,7 +128,8 @@ def _telling_terms(sample: DataFrame, max_terms: int) -> pa.Array:
         terms, in_texts = _terms_of(batch["text"])
         row, term, _ = _occurrences(in_texts, len(terms))
         by_label = np.bincount(2 * term + batch["toxic"].to_numpy()[row], minlength=2 * len(terms))
-        return pa.record_batch({"term": terms, "in_toxic": by_label[1::2], "in_clean": by_label[::2]})
+        in_clean, in_toxic = by_label.reshape(-1, 2).T
+        return pa.record_batch({"term": terms, "in_toxic": in_toxic, "in_clean": in_clean})
 
     @F.arrow_udf("double")
     def strength(in_toxic: pa.Array, in_clean: pa.Array) -> pa.Array:
@@ -151,7 +152,7 @@ def _telling_terms(sample: DataFrame, max_terms: int) -> pa.Array:
 
 
 def _terms_of(texts: pa.Array, lexicon: pa.Array | None = None) -> tuple[pa.Array, pa.ListArray]:
-    """The lower-cased words and stems, or those of a `lexicon`, and each text as indices of them."""
+    """All lower-cased words and stems, or those of a `lexicon`, and each text as their indices."""
     chunks = pc.ascii_split_whitespace(texts)
     distinct = chunks.values.dictionary_encode()
     of_chunk = pc.split_pattern_regex(pc.utf8_lower(distinct.dictionary), r"[^\pL\pM\pN]+")

@@ -29,19 +29,22 @@ def test_groups_far_larger_than_the_window_are_whole_and_exactly_counted(spark):
     rng = np.random.default_rng(1)
     centres = units(rng.normal(size=(300, 32)))
     tight, loose = (np.tile(centres[n], (150, 1)) for n in (0, 1))
-    tight, loose = at_cosine(rng, tight, 0.995), at_cosine(rng, loose, rng.uniform(0.93, 1, (150, 1)))
+    tight = at_cosine(rng, tight, 0.995)
+    loose = at_cosine(rng, loose, rng.uniform(0.93, 1, (150, 1)))
     vectors = rng.permutation(np.vstack([centres, tight, loose, loose[:20], 3 * centres[5:9]]))
     near = units(vectors) @ units(vectors).T >= 0.9
     groups = groups_of(len(vectors), np.argwhere(near).tolist())
     expected = [(n, near[n].sum() - 1, min(own), n == min(own)) for n, own in enumerate(groups)]
-    found = embedding_duplicates(table(spark, range(len(vectors)), vectors), window=16, tile_size=40)
+    given = table(spark, range(len(vectors)), vectors)
+    found = embedding_duplicates(given, window=16, tile_size=40)
     assert rows(found) == expected
 
 
 def test_lone_pairs_just_above_the_threshold_are_recalled_and_none_below(spark):
     rng = np.random.default_rng(2)
     originals = units(rng.normal(size=(3_000, 64)))
-    above, below = at_cosine(rng, originals[:500], 0.9001), at_cosine(rng, originals[500:900], 0.8999)
+    above = at_cosine(rng, originals[:500], 0.9001)
+    below = at_cosine(rng, originals[500:900], 0.8999)
     vectors = table(spark, range(3_900), np.vstack([originals, above, below]))
     found = rows(embedding_duplicates(vectors, window=32).where("NOT kept"))
     assert all(vec_id == 3_000 + first < 3_500 and n == 1 for vec_id, n, first, _ in found)
@@ -50,9 +53,10 @@ def test_lone_pairs_just_above_the_threshold_are_recalled_and_none_below(spark):
 
 def test_odd_vectors_have_defined_results(spark):
     nan, inf = float("nan"), float("inf")
-    unusable = [None, None, [], [0.0, -0.0], [0.0, -0.0], [1.0, None], [nan, 1.0], [nan, 1.0], [inf, 1.0]]
+    unusable = [*[None, [0.0, -0.0], [nan, 1.0]] * 2, [], [1.0, None], [inf, 1.0]]
     usable = [[1.0, 0.0], [1.0, 0.0], [1e200, 1e199], [1e-200, 0.0], [1.0, 0.0, 0.0], [0.0, 1.0]]
-    found = embedding_duplicates(table(spark, [*range(9), 20, 20, None, 21, 22, None], unusable + usable))
+    ids = [*range(9), 20, 20, None, 21, 22, None]
+    found = embedding_duplicates(table(spark, ids, unusable + usable))
     assert rows(found) == [
         *((None, 0, None, True), (None, 3, 20, False)),
         *((n, 0, n, True) for n in range(9)),

@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter, defaultdict
 from hashlib import sha256
+from unittest.mock import Mock
 
 import pytest
 from xxhash import xxh64_intdigest
@@ -61,7 +62,8 @@ def test_the_directory_is_that_of_inserting_key_by_key(spark):
 
 
 def test_a_third_of_all_rows_as_copies_is_spread_over_pages(spark):
-    docs = spark.range(6_000).selectExpr("id AS doc_id", "IF(id % 3 = 0, 'hot', string(id)) AS text")
+    text = "IF(id % 3 = 0, 'hot', string(id)) AS text"
+    docs = spark.range(6_000).selectExpr("id AS doc_id", text)
     pages = Counter(rows(build_index(docs).entries.select("bucket", "page")))
     assert pages.total() == 6_000 and max(pages.values()) < 3 * exact_dedup.BUCKET_CAPACITY
 
@@ -71,10 +73,9 @@ def test_no_rows_give_no_rows(spark):
 
 
 def test_the_query_agrees_with_its_statement_and_runs_no_python(spark, sample_dir, monkeypatch):
-    plans, materialize = [], exact_dedup.materialize
-    monkeypatch.setattr(
-        exact_dedup, "materialize", lambda *args: plans.append(plan_of(args[0])) or materialize(*args)
-    )
+    materialize = Mock(wraps=exact_dedup.materialize)
+    monkeypatch.setattr(exact_dedup, "materialize", materialize)
     found = queries.exact_copies(spark, sample_dir)
     assert rows(found) == sql_over_documents(duckdb_sql.EXACT_COPIES, sample_dir)
-    assert not re.search("Python|Pandas|Arrow|RDD", " ".join([*plans, plan_of(found)]))
+    for step in [found, *(call.args[0] for call in materialize.call_args_list)]:
+        assert not re.search("Python|Pandas|Arrow|RDD", plan_of(step))

@@ -21,7 +21,8 @@ def labelled(spark):
     chance = random.Random(1)
     languages = [*["aa"] * 200, *["bb"] * 30, *["cc"] * 5]
     texts = [prose(chance, 60, SYLLABLES[lang]) for lang in languages]
-    return with_clashes(frame(spark, lang=[*languages, None, "dd", "dd"], text=[*texts, "x", None, "1"]))
+    docs = frame(spark, lang=[*languages, None, "dd", "dd"], text=[*texts, "x", None, "1"])
+    return with_clashes(docs)
 
 
 @pytest.fixture(scope="module")

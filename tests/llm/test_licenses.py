@@ -18,12 +18,13 @@ ENDORSE = (
     "3. Our name may not be used to endorse or promote products derived from this software "
     "without specific prior written permission.\n"
 )
-MIT_GRANT = "Permission is hereby granted, free of charge, to any person\n# obtaining a copy of it. "
-MIT_NOTICE = "The above copyright notice and this permission notice shall be included in all copies. "
+MIT_GRANT = "Permission is hereby granted, free of charge, to any person\n# obtaining a copy. "
+MIT_NOTICE = "The above copyright notice and this permission notice shall be included in copies. "
 AS_IS = 'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND.'
 GNU = (
     "You can redistribute it under the terms of the GNU {} Public License as published by the "
-    "Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    "Free Software Foundation; either version {} of the License, or (at your option) any later "
+    "version."
 )
 APACHE = (
     'Licensed under the Apache License, Version 2.0 (the "License");\n// you may not use this file '
@@ -66,7 +67,8 @@ def test_the_sentences_are_given_as_evidence(spark):
 
 
 def test_rules_name_only_known_sentences():
-    assert {step.rstrip("?*+") for rule in RULES for step in rule.sequence.split()} <= set(SENTENCES)
+    named = {step.rstrip("?*+") for rule in RULES for step in rule.sequence.split()}
+    assert named <= set(SENTENCES)
 
 
 def test_odd_documents_have_defined_results(spark):
@@ -85,7 +87,7 @@ def test_the_query_finds_the_stated_licences_without_python_or_a_shuffle(spark,
     }
     data_dir = data_root / "sf0.1"
     expected = {
-        row["doc_id"]: {name for line, name in stated.items() if line in " ".join(row["text"].split())}
+        row["doc_id"]: {stated[line] for line in stated if line in " ".join(row["text"].split())}
         for row in pq.read_table(data_dir / "documents.parquet").to_pylist()
     }
     found = queries.document_licenses(spark, str(data_dir))

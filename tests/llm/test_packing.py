@@ -85,11 +85,13 @@ def filled_sequences(pieces, sequence_length):
 @pytest.mark.parametrize(("sequence_length", "length_classes"), [(1024, 256), (50, 7), (1, 256)])
 def test_odd_documents_come_back_from_their_sequences(spark, sequence_length, length_classes):
     documents = [row for row in odd_documents() if len(row[1] or "") < 500 * sequence_length]
-    pieces = pack_documents(corpus(spark, documents), batch_tokenizer(), sequence_length, 0, length_classes)
+    docs = corpus(spark, documents)
+    pieces = pack_documents(docs, batch_tokenizer(), sequence_length, 0, length_classes)
     filled = filled_sequences(pieces, sequence_length)
-    sequences = assemble_sequences(pieces, sequence_length, pad_id=7).select("sequence_id", "token_ids")
+    sequences = assemble_sequences(pieces, sequence_length, pad_id=7).drop("doc_ids", "lengths")
     sequences = {number: np.frombuffer(ids, "<u4").tolist() for number, ids in rows(sequences)}
-    assert all(ids[filled[n] :] == [7] * (sequence_length - filled[n]) for n, ids in sequences.items())
+    for number, ids in sequences.items():
+        assert ids[filled[number] :] == [7] * (sequence_length - filled[number])
 
     expected = Counter(
         (doc_id, start, len(ids), *ids[start : start + sequence_length])

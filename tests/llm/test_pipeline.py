@@ -13,7 +13,8 @@ from tests.support import rows
 
 def documents(spark, given):
     lang = F.when(F.col("doc_id") % 7 != 0, "aa")
-    described = {"lang": lang, "source": F.lit(None).cast("string"), "n_chars": F.length("text").cast("long")}
+    n_chars = F.length("text").cast("long")
+    described = {"lang": lang, "source": F.lit(None).cast("string"), "n_chars": n_chars}
     return corpus(spark, given).withColumns(described)
 
 
@@ -27,9 +28,11 @@ def stage_results(spark, docs):
 def test_each_stage_takes_out_its_own_cases(spark):
     chance = random.Random(1)
     clean = [(n, prose(chance, 200).replace(" ka ", "\nka ")) for n in range(30)]
-    long, passage, own = prose(chance, 6_000), " ".join(clean[3][1].split()[:60]), prose(chance, 200)
+    long, own = prose(chance, 6_000), prose(chance, 200)
+    passage = " ".join(clean[3][1].split()[:60])
     planted = [
-        *((40, "12345 !!!"), (41, clean[1][1].replace(" ", "", 1)), (42, long), (43, f"{long} more")),
+        *((40, "12345 !!!"), (41, clean[1][1].replace(" ", "", 1))),
+        *((42, long), (43, f"{long} more")),
         *((44, f"{own}\n{passage}"), (45, passage)),
     ]
     docs = documents(spark, clean + planted)
@@ -40,7 +43,8 @@ def test_each_stage_takes_out_its_own_cases(spark):
 
     cleaned = results["substring_dedup"]
     assert cleaned.dtypes == docs.dtypes
-    assert rows(cleaned.exceptAll(docs).select("doc_id", "text", "n_chars")) == [(44, own, len(own))]
+    changed = cleaned.exceptAll(docs).select("doc_id", "text", "n_chars")
+    assert rows(changed) == [(44, own, len(own))]
 
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES[:-1])

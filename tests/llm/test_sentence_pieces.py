@@ -74,7 +74,8 @@ def test_odd_documents_make_the_round_trip(spark):
 
 def test_ids_that_stand_for_no_text_are_skipped(spark):
     word, lone_byte = model().pieces[" the"][0], model().byte_ids[0xC3]
-    encoded = frame(spark, doc_id=[1, 2, 3], token_ids=[None, [1, word, None, -5, 10**9], [lone_byte]])
+    lists = [None, [1, word, None, -5, 10**9], [lone_byte]]
+    encoded = frame(spark, doc_id=[1, 2, 3], token_ids=lists)
     assert rows(decode_documents(encoded, model())) == [(1, ""), (2, "the"), (3, "�")]
 
 
@@ -101,7 +102,7 @@ def test_the_query_scores_at_least_as_well_as_the_library(spark, data_root):
 
 
 def test_single_words_get_the_ids_of_the_library(data_root, tmp_path):
-    """Bare word marks score minus a billion, which single precision cannot add to. Here they don't."""
+    """Bare word marks get a milder score than minus a billion, which swamps single precision."""
     stored = unigram_library().serialized_model_proto().replace(pack("<f", -1e9), pack("<f", -4e4))
     (tmp_path / "model").write_bytes(stored)
     texts = pq.read_table(data_root / "sf0.001" / "documents.parquet")["text"].to_pylist()

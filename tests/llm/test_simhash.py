@@ -46,8 +46,12 @@ def test_documents_are_grouped_as_by_comparing_all_pairs(spark):
     assert rows(found.drop("id", "digest")) == in_order(expected)
 
 
-@pytest.mark.parametrize(("n_partitions", "distance", "tile_size"), [(4, 3, 16), (2, 3, 1024), (3, 5, 64)])
-def test_no_link_is_lost_among_skewed_fingerprints(spark, monkeypatch, n_partitions, distance, tile_size):
+@pytest.mark.parametrize(
+    ("n_partitions", "distance", "tile_size"), [(4, 3, 16), (2, 3, 1024), (3, 5, 64)]
+)
+def test_no_link_is_lost_among_skewed_fingerprints(
+    spark, monkeypatch, n_partitions, distance, tile_size
+):
     chance = random.Random(2)
     fingerprints = {chance.getrandbits(64) & chance.choice([2**20 - 1, -1]) for _ in range(300)}
     while len(fingerprints) < 900:

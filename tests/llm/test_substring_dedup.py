@@ -88,7 +88,8 @@ def test_what_is_left_keeps_its_layout_and_its_other_columns(spark):
     documents = [(1, " a b\tc\n"), (2, "x\ny  a b c z\n\nw"), (3, "v a b c\n"), (4, None)]
     docs = corpus(spark, documents)
     cleaned = remove_repeats(docs, window=3)
-    assert rows(cleaned.selectExpr("doc_id", "text", "removed.start", "removed.end", "others.id")) == [
+    shown = cleaned.select("doc_id", "text", "removed.start", "removed.end", "others.id")
+    assert rows(shown) == [
         (1, " a b\tc\n", [], [], "extra"),
         (2, "x\ny  z\n\nw", [2], [5], "extra"),
         (3, "v", [1], [4], "extra"),
@@ -104,7 +105,8 @@ def test_a_phrase_in_every_document_crowds_no_shard(spark, monkeypatch):
 
     chance = random.Random(3)
     phrase = prose(chance, 25)
-    documents = [(n, f"{prose(chance, 20)} a{n} {phrase} b{n} {prose(chance, 20)}") for n in range(1_200)]
+    texts = (f"{prose(chance, 20)} a{n} {phrase} b{n} {prose(chance, 20)}" for n in range(1_200))
+    documents = list(enumerate(texts))
     monkeypatch.setattr(substring_dedup, "_search", bounded_search)
     cleaned = remove_repeats(corpus(spark, documents), passages_per_shard=500)
     assert rows(cleaned.groupBy("n_removed").count()) == [(0, 1), (25, 1_199)]

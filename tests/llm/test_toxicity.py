@@ -30,7 +30,8 @@ def labels_of(spark, ids, toxic):
 @pytest.mark.parametrize(("n_rows", "block_size"), [(300, 8), (300, 64), (3, 64), (0, 64)])
 def test_the_index_finds_what_brute_force_finds_ties_included(n_rows, block_size):
     rng = np.random.default_rng(1)
-    stored, asked = (rng.integers(1, 4, (n, 40)) * (rng.random((n, 40)) < 0.08) / 4 for n in (n_rows, 90))
+    weights = rng.integers(1, 4, (n_rows + 90, 40)) / 4
+    stored, asked = np.split(weights * (rng.random(weights.shape) < 0.08), [n_rows])
     nearest, products = BlockMaxIndex(sparse(stored), 40, block_size).search(sparse(asked), k=5)
     for query, exact in enumerate(asked @ stored.T):
         best = [row for row in np.argsort(-exact, kind="stable")[:5] if exact[row] > 0]
@@ -50,13 +51,15 @@ def test_calibration_corrects_overconfident_votes():
     rng = np.random.default_rng(2)
     shares = rng.choice([0.0, 1.0], 4_000)
     labels = (rng.random(4_000) < 0.2 + 0.5 * shares).astype(int)
-    assert Calibration.fit(shares, labels)(np.array([0.0, 1.0])) == pytest.approx([0.2, 0.7], abs=0.03)
+    calibrated = Calibration.fit(shares, labels)
+    assert calibrated(np.array([0.0, 1.0])) == pytest.approx([0.2, 0.7], abs=0.03)
 
 
 def test_held_out_documents_are_told_apart_with_calibrated_scores(spark, data_root):
     data_dir = data_root / "sf0.1"
     found = queries.toxicity_scores(spark, str(data_dir))
-    judged = found.where("held_out").join(spark.read.parquet(f"{data_dir}/labels.parquet"), "doc_id")
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    judged = found.where("held_out").join(labels, "doc_id")
     toxic, predicted, score = np.array(rows(judged.select("toxic", "predicted", "score"))).T
     assert found.count() == 10_000
     assert toxic @ predicted >= 0.97 * predicted.sum() and toxic @ predicted >= 0.88 * toxic.sum()
@@ -69,7 +72,8 @@ def test_scores_rest_on_tf_idf_cosines_and_odd_rows_have_defined_results(spark):
     examples = [(n, f"{prose(chance, 30)} {insults[n % 3] if n < 30 else ''}") for n in range(120)]
     asked = [(200, f"{prose(chance, 9_000)} GROBNAK zilch zilch"), (201, prose(chance, 30))]
     documents = [*examples, *asked, *odd_documents()]
-    labels = labels_of(spark, [*range(120), 0, None, 201, 905, 7_777], [*[1] * 30, *[0] * 91, 1, None, 0, 1])
+    odd_labels = [(0, 0), (None, 1), (201, None), (905, 0), (7_777, 1)]
+    labels = labels_of(spark, *zip(*((n, int(n < 30)) for n in range(120)), *odd_labels))
     scored = score_toxicity(corpus(spark, documents), labels).collect()
     by_id = {row.doc_id: row for row in scored}
     assert len(scored) == len(documents) and all(0 <= row.score <= 1 for row in scored)
@@ -77,7 +81,8 @@ def test_scores_rest_on_tf_idf_cosines_and_odd_rows_have_defined_results(spark):
     assert sorted(by_id[200].terms) == ["grobna*", "grobnak", "zilch"]
 
     def vector(text):
-        counts = np.array([*map(text.lower().count, ["grobna", "grobnak", "zilch"]), text.count(" ") + 1])
+        of_terms = map(text.lower().count, ["grobna", "grobnak", "zilch"])
+        counts = np.array([*of_terms, text.count(" ") + 1])
         idf = 1 + np.log((len(documents) + 1) / (np.array([21, 21, 21, len(documents)]) + 1))
         weights = np.where(counts, 1 + np.log(counts.clip(1)), 0) * idf
         return weights / np.linalg.norm(weights)
