@@ -1,6 +1,7 @@
 """Building small tables, and comparing results."""
 
 import math
+import threading
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime
@@ -198,3 +199,25 @@ def stopping_before_publishing(table_name: str, after_writes: int = 0) -> Iterat
 
     with patch.object(files, "touch", touch_or_stop):
         yield
+
+
+@contextmanager
+def losing_shuffle_output(spark: SparkSession) -> Iterator[None]:
+    """Forget all shuffle output again and again, as when executors are lost."""
+    environment, done = spark.sparkContext._jsc.sc().env(), threading.Event()
+    tracker, executor = environment.mapOutputTracker(), environment.executorId()
+
+    def keep_losing() -> None:
+        """The pauses grow, so that a job ends however slow the machine is."""
+        pause = 0.3
+        while not done.wait(pause):
+            tracker.removeOutputsOnExecutor(executor)
+            pause *= 1.15
+
+    thread = threading.Thread(target=keep_losing)
+    thread.start()
+    try:
+        yield
+    finally:
+        done.set()
+        thread.join()

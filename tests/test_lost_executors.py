@@ -1,30 +1,15 @@
 """Results stay exact when all shuffle output vanishes again and again, as with lost executors."""
 
-import threading
-
 import pytest
 
 from channelmill.plans import duckdb_sql, queries
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, losing_shuffle_output
 
 
 @pytest.fixture(autouse=True)
-def losing_shuffle_output(spark):
-    environment, done = spark.sparkContext._jsc.sc().env(), threading.Event()
-    tracker, executor = environment.mapOutputTracker(), environment.executorId()
-
-    def keep_losing():
-        """The pauses grow, so that a job ends however slow the machine is."""
-        pause = 0.3
-        while not done.wait(pause):
-            tracker.removeOutputsOnExecutor(executor)
-            pause *= 1.15
-
-    thread = threading.Thread(target=keep_losing)
-    thread.start()
-    yield
-    done.set()
-    thread.join()
+def lost_executors(spark):
+    with losing_shuffle_output(spark):
+        yield
 
 
 def test_a_harvest_stores_every_record_once(spark, messy_dir):
