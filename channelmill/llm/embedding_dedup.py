@@ -6,6 +6,7 @@ of all passes make the groups. A window cannot see all of a large group, so the
 group are then counted exactly.
 """
 
+from collections.abc import Iterator
 from math import acos, ceil, cos, log, log2, pi
 
 import numpy as np
@@ -13,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from channelmill.llm.arrays import as_lists
+from channelmill.llm.arrays import as_lists, offsets_of
 from channelmill.llm.components import LINK_SCHEMA, Forest, roots_of
 from channelmill.llm.corpus import tiles_of
 from channelmill.operators.groups import join_summary, with_row_numbers
@@ -89,12 +90,10 @@ def window_links(
     @F.arrow_udf("array<long>")
     def sort_keys(embeddings: pa.Array) -> pa.Array:
         keys = np.empty((len(embeddings), n_passes), np.int64)
-        lengths = embeddings.value_lengths().to_numpy()
-        for length in np.unique(lengths):
-            rows = np.flatnonzero(lengths == length)
-            units = _unit_rows(embeddings.take(rows))
+        for rows, units in _units_by_length(embeddings):
             for number in range(n_passes):
-                planes = np.random.default_rng([seed, number]).normal(size=(length, KEY_BITS))
+                rng = np.random.default_rng([seed, number])
+                planes = rng.normal(size=(units.shape[1], KEY_BITS))
                 keys[rows, number] = np.packbits(units @ planes > 0, axis=1).view(">i8").ravel()
         return as_lists(keys.ravel(), n_passes * np.arange(len(keys) + 1))
 
@@ -132,19 +131,11 @@ def window_links(
 def _linked_rows(members: DataFrame, threshold: float, tile_size: int) -> DataFrame:
     """Each member `node` with its `component_id` and `n_near` rows in reach, its own included.
 
-    Members within half the threshold's angle of their group's root are its core. They all link with
-    one another by the triangle inequality, so a tight group of any size takes no comparisons.
-    The others are compared with the whole group, tile by tile.
+    Members within half the threshold's angle of their group's mean direction are its core. They all
+    link with one another by the triangle inequality, so a tight group of any size takes no
+    comparisons. The others are compared with the whole group, tile by tile.
     """
 
-    @F.arrow_udf("double")
-    def cosine(a: pa.Array, b: pa.Array) -> pa.Array:
-        cosines, lengths = np.empty(len(a)), a.value_lengths().to_numpy()
-        for length in np.unique(lengths):
-            rows = np.flatnonzero(lengths == length)
-            cosines[rows] = (_unit_rows(a.take(rows)) * _unit_rows(b.take(rows))).sum(axis=1)
-        return pa.array(cosines)
-
     def count_tile(tile: pa.Table) -> pa.Table:
         asks, core, n_copies = (tile[name].to_numpy() for name in ("asks", "core", "n_copies"))
         units, n_near = _unit_rows(tile["embedding"]), np.zeros(len(tile), np.int64)
@@ -153,11 +144,7 @@ def _linked_rows(members: DataFrame, threshold: float, tile_size: int) -> DataFr
         n_near[~asks] = (n_copies[asks] @ near) * core[~asks]
         return pa.table({"node": tile["node"], "n_near": n_near}).filter(n_near > 0)
 
-    centres = members.where("node = root").select("root", F.col("embedding").alias("centre"))
-    in_core = cosine("embedding", "centre") > cos(acos(threshold) / 2) + 1e-9
-    members = materialize(
-        members.join(centres, "root").withColumn("core", in_core).drop("centre"), "members"
-    )
+    members = materialize(_with_core(members, threshold), "members")
     groups = members.groupBy("root").agg(
         F.min("first_id").alias("component_id"),
         F.sum(F.when(F.col("core"), F.col("n_copies"))).alias("n_core"),
@@ -180,11 +167,44 @@ def _linked_rows(members: DataFrame, threshold: float, tile_size: int) -> DataFr
     )
 
 
+def _with_core(members: DataFrame, threshold: float) -> DataFrame:
+    @F.arrow_udf("array<double>")
+    def unit(embeddings: pa.Array) -> pa.Array:
+        offsets = offsets_of(embeddings.value_lengths().to_numpy())
+        values = np.empty(offsets[-1])
+        for rows, units in _units_by_length(embeddings):
+            values[offsets[rows, None] + np.arange(units.shape[1])] = units
+        return as_lists(values, offsets)
+
+    def dot(a: str, b: str) -> Column:
+        return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda x, y: x + y)
+
+    members = materialize(members.withColumn("unit", unit("embedding")), "directions")
+    centres = (
+        members.select("root", F.posexplode("unit"))
+        .groupBy("root", "pos")
+        .agg(F.sum("col").alias("total"))
+        .groupBy("root")
+        .agg(F.sort_array(F.collect_list(F.struct("pos", "total")))["total"].alias("centre"))
+        .withColumn("least", (cos(acos(threshold) / 2) + 1e-9) * F.sqrt(dot("centre", "centre")))
+    )
+    core = (dot("unit", "centre") > F.col("least")).alias("core")
+    return join_summary(members, centres, "root").select(*members.drop("unit").columns, core)
+
+
 def _has_direction(column: str) -> Column:
     finite = F.forall(column, lambda value: F.abs(value) < float("inf"))
     return finite & F.exists(column, lambda value: value != 0)
 
 
+def _units_by_length(embeddings: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length of vector, the rows that have it and their `_unit_rows`."""
+    lengths = embeddings.value_lengths().to_numpy()
+    for length in np.unique(lengths):
+        rows = np.flatnonzero(lengths == length)
+        yield rows, _unit_rows(embeddings.take(rows))
+
+
 def _unit_rows(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Vectors of one length as rows of norm 1. Scaling first keeps the squares in range."""
     values = pa.chunked_array(embeddings).combine_chunks().flatten().to_numpy()
