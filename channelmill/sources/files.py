@@ -3,12 +3,16 @@
 import uuid
 from contextlib import closing
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
+def _java(spark: SparkSession, class_name: str) -> JavaClass:
+    return getattr(spark._jvm, class_name)
+
+
 def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    path = _java(spark, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
@@ -26,8 +30,12 @@ def has_content(spark: SparkSession, location: str) -> bool:
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries; none if it is absent."""
     file_system, path = _locate(spark, folder)
-    entries = file_system.listStatus(path) if file_system.exists(path) else []
-    return sorted(entry.getPath().getName() for entry in entries)
+    if not file_system.exists(path):
+        return []
+    # The paths come over as one text, since a call into the JVM per entry would take far longer.
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(path))
+    listed = _java(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
+    return sorted(f",{listed}".split(f",{paths[0].getParent()}/")[1:]) if listed else []
 
 
 def make_folder(spark: SparkSession, location: str) -> None:
