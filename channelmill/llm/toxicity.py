@@ -91,7 +91,10 @@ def score_toxicity(
 
 
 def _labelled_sample(texts: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """One text for each chosen id. The ids are few enough to broadcast, so the corpus stays put."""
+    """At most one text per chosen id. The ids are few enough to broadcast, so the corpus stays put.
+
+    Copies of a text count once, or all the rare words of a toxic one would seem telling.
+    """
     chosen = (
         labels.select(doc_id(), (F.col("toxic").cast("int") != 0).cast("int").alias("toxic"))
         .dropna()
@@ -102,7 +105,8 @@ def _labelled_sample(texts: DataFrame, labels: DataFrame, max_examples: int) ->
         .limit(max_examples)
     )
     sample = texts.join(F.broadcast(chosen), "doc_id").withColumn("digest", F.xxhash64("text"))
-    return materialize(first_per_key(sample, ["doc_id"], ["digest"]), "examples")
+    one_per_id = first_per_key(sample, ["doc_id"], ["digest"])
+    return materialize(first_per_key(one_per_id, ["digest", "toxic"], ["doc_id"]), "examples")
 
 
 def _strength(in_toxic: np.ndarray, in_clean: np.ndarray, n_toxic: int, n_clean: int) -> np.ndarray:
