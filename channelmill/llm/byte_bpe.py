@@ -14,8 +14,13 @@ from channelmill.llm.arrays import as_lists, distinct_words, flat_bytes, spell_o
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
-# How byte-level BPE splits a text before merging, and the bytes that it writes as themselves.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How byte-level BPE splits a text before merging. Long white space is taken in strides, since a
+# step per character would overflow the matcher's stack.
+SPLIT_PATTERN = (
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|(?:\s{128})*\s+(?!\S)|\s+"
+)
+
+# The bytes that its vocabulary files write as themselves.
 PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
 # Texts are always cut at this space, so the mark cannot be part of a word.

@@ -41,6 +41,11 @@ def test_encoding_word_by_word_gives_the_ids_of_the_library(texts):
     assert found.to_pylist() == list(map(library_ids, texts))
 
 
+def test_millions_of_equal_characters_are_encoded():
+    texts = [*(" " * n + "a" for n in (128, 129, 130, 257)), "\n" * 1_100_000 + "x" * 100_000]
+    assert batch_tokenizer().encode(pa.array(texts)).to_pylist() == list(map(library_ids, texts))
+
+
 def test_another_kind_of_vocabulary_is_refused():
     with pytest.raises(ValueError, match="byte-level"):
         ByteBPE.from_file(tokenizer_file("word_bpe_49k.json"))
