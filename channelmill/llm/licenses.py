@@ -19,7 +19,7 @@ SENTENCE_END = r"[.!?](?<!\bv\.)[\"')]?\s|\n[ \t\r*#/;-]*+\n"
 
 # A sentence that speaks of licensing but is not known. It keeps rules from matching across it.
 UNKNOWN = "unknown"
-SPEAKS_OF_LICENSING = r"\b(licensed (under|to)|under (the|an?) .*license|license agreement)\b"
+SPEAKS_OF_LICENSING = r"\b(licensed (under|to)|under (the|an?) .{0,80}license|license agreement)\b"
 
 # A copyright line that reserves all rights belongs to the licence that directly follows it.
 _PREAMBLE = "(?:<copyright><rights_reserved>)*+"
