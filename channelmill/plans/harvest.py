@@ -1,9 +1,9 @@
 """Harvest: from requests and landed responses to one stored document per new channel."""
 
-import operator
 from collections.abc import Iterator
 from functools import partial
 from math import ceil
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from channelmill.operators.groups import first_per_key, with_row_numbers
 from channelmill.operators.listings import completeness, page_headers
 from channelmill.operators.nesting import document_calls, fetched_channels, nest_documents
 from channelmill.operators.requests import harvest_requests, with_known
-from channelmill.session import concurrently
+from channelmill.session import side_by_side
 from channelmill.sources.catalog import DOCUMENTS, FAILED_REQUESTS, Catalog
 from channelmill.sources.endpoints import (
     CHANNEL_CALLS,
@@ -29,6 +29,16 @@ from channelmill.sources.scratch import materialize
 
 REQUEST = ["batch_id", "channel_id"]
 
+BatchRange = tuple[int | None, int | None]
+
+
+class _Plan(NamedTuple):
+    """All outcomes, the numbered channels that are `ready` to store, and their range of batches."""
+
+    outcomes: DataFrame
+    ready: DataFrame
+    batches: BatchRange
+
 
 def harvest(requests: DataFrame, responses: Responses, store: Catalog) -> DataFrame:
     """Store a document for each requested channel that the store lacks and that landed whole.
@@ -37,8 +47,8 @@ def harvest(requests: DataFrame, responses: Responses, store: Catalog) -> DataFr
     of a failure and the `doc_no` of a new document. Failed requests and unusable items are also
     recorded in the store's catalog.
     """
-    outcomes, ready = _plan(requests, responses, store)
-    _store_documents(ready, responses, store)
+    outcomes, ready, batches = _plan(requests, responses, store)
+    _store_documents(ready, batches, responses, store)
     return outcomes.join(ready.select(*REQUEST, "doc_no"), REQUEST, "left").drop("playlist_id")
 
 
@@ -61,8 +71,8 @@ def harvest_ids(channel_ids: DataFrame, responses: Responses, store: Catalog) ->
         .join(best, "channel_id", "left")
         .selectExpr(*REQUEST, "playlist_id", outcome, reason)
     )
-    outcomes, ready = _settle(outcomes, store)
-    _store_documents(ready, responses, store)
+    outcomes, ready, batches = _settle(outcomes, store)
+    _store_documents(ready, batches, responses, store)
     return outcomes.drop("batch_id").join(ready, "channel_id", "left").drop("playlist_id")
 
 
@@ -74,12 +84,12 @@ def harvest_in_steps(
     Yields the number of documents stored so far after each step. What is stored is known to the
     next run, so a run that is abandoned or killed is finished by starting another.
     """
-    _, ready = _plan(requests, responses, store)
+    ready = _plan(requests, responses, store).ready
     first, n_documents = ready.agg(F.min("doc_no"), F.count("*")).first()
     per_step = max(1, ceil(n_documents / steps))
     for n_stored in range(0, n_documents, per_step):
-        in_step = (F.col("doc_no") - first - n_stored).between(0, per_step - 1)
-        _store_documents(ready.where(in_step), responses, store)
+        step = ready.where((F.col("doc_no") - first - n_stored).between(0, per_step - 1))
+        _store_documents(step, _batch_range(step), responses, store)
         yield min(n_stored + per_step, n_documents)
 
 
@@ -89,7 +99,9 @@ def store_all_fetched(responses: Responses, store: Catalog) -> None:
     This is how known channels are harvested anew; compacting the store then merges the versions.
     Unlike `harvest`, running it again stores everything again.
     """
-    _store_documents(_numbered(fetched_channels(responses[CHANNEL_CALLS]), store), responses, store)
+    first = next_doc_no(store.read(DOCUMENTS, missing_ok=True))
+    ready = with_row_numbers(fetched_channels(responses[CHANNEL_CALLS]), REQUEST, "doc_no", first)
+    _store_documents(ready, _batch_range(ready), responses, store)
 
 
 def request_outcomes(requests: DataFrame, responses: Responses, documents: DataFrame) -> DataFrame:
@@ -113,7 +125,8 @@ def _with_problem(fetches: DataFrame, responses: Responses) -> DataFrame:
     """Add each batch's channel's uploads `playlist_id`, and the `problem` if it is not whole."""
 
     def complete(endpoint: Endpoint, listing_id: str, flag: str) -> DataFrame:
-        listings = completeness(page_headers(responses[endpoint], endpoint).distinct())
+        # Redelivered pages would swell a listing's counts, but cannot make it complete.
+        listings = completeness(page_headers(responses[endpoint], endpoint))
         return listings.select(*LISTING, "complete").toDF("batch_id", listing_id, flag)
 
     problem = F.expr(
@@ -130,46 +143,50 @@ def _with_problem(fetches: DataFrame, responses: Responses) -> DataFrame:
     )
 
 
-def _plan(requests: DataFrame, responses: Responses, store: Catalog) -> tuple[DataFrame, DataFrame]:
-    relevant = _of_batches(responses, *_batch_range(harvest_requests(requests)))
+def _plan(requests: DataFrame, responses: Responses, store: Catalog) -> _Plan:
+    relevant = _of_batches(responses, _batch_range(harvest_requests(requests)))
     documents = store.read(DOCUMENTS, missing_ok=True)
     return _settle(request_outcomes(requests, relevant, documents), store)
 
 
-def _settle(outcomes: DataFrame, store: Catalog) -> tuple[DataFrame, DataFrame]:
-    """Record the failures, each once, and return all outcomes and the channels to store."""
-    outcomes, failures = materialize(outcomes, "outcomes"), store.table(FAILED_REQUESTS)
+def _settle(outcomes: DataFrame, store: Catalog) -> _Plan:
+    """Record the failures, each once, and number the new documents by batch and channel."""
+    outcomes, first_doc_no = side_by_side(
+        store.spark,
+        lambda: materialize(outcomes, "outcomes"),
+        lambda: next_doc_no(store.read(DOCUMENTS, missing_ok=True)),
+    )
+    failures = store.table(FAILED_REQUESTS)
     failed = outcomes.where("reason IS NOT NULL").select(*REQUEST, "reason")
-    record = partial(failures.append, failed.subtract(failures.read(missing_ok=True)))
-    ready = outcomes.where("outcome = 'stored'").select(*REQUEST, "playlist_id")
-    number = partial(_numbered, ready, store)
-    numbered, _ = concurrently(store.spark, operator.call, [number, record])
-    return outcomes, numbered
-
-
-def _numbered(channels: DataFrame, store: Catalog) -> DataFrame:
-    """Give each channel a `doc_no`, by batch and id, going on from the store's last document."""
-    first = next_doc_no(store.read(DOCUMENTS, missing_ok=True))
-    return with_row_numbers(channels, REQUEST, "doc_no", first)
+    whole = outcomes.where("outcome = 'stored'").select(*REQUEST, "playlist_id")
+    ready, batches, _ = side_by_side(
+        store.spark,
+        lambda: with_row_numbers(whole, REQUEST, "doc_no", first_doc_no),
+        lambda: _batch_range(whole),
+        lambda: failures.append(failed.subtract(failures.read(missing_ok=True))),
+    )
+    return _Plan(outcomes, ready, batches)
 
 
-def _batch_range(rows: DataFrame) -> tuple[int | None, int | None]:
-    return rows.agg(F.min("batch_id"), F.max("batch_id")).first()
+def _batch_range(rows: DataFrame) -> BatchRange:
+    return tuple(rows.agg(F.min("batch_id"), F.max("batch_id")).first())
 
 
-def _of_batches(responses: Responses, first: int | None, last: int | None) -> Responses:
+def _of_batches(responses: Responses, batches: BatchRange) -> Responses:
     """Restrict the scans of all landed history to a range of batches."""
-    in_range = F.col("batch_id").between(first, last)
+    in_range = F.col("batch_id").between(*batches)
     return {endpoint: landed.where(in_range) for endpoint, landed in responses.items()}
 
 
-def _store_documents(ready: DataFrame, responses: Responses, store: Catalog) -> None:
+def _store_documents(
+    ready: DataFrame, batches: BatchRange, responses: Responses, store: Catalog
+) -> None:
     """Record the unusable items, then publish the documents, after which a rerun skips both."""
-    table, (first, last) = store.table(DOCUMENTS), _batch_range(ready)
-    if first is None:
+    table = store.table(DOCUMENTS)
+    if None in batches:
         table.create()
         return
-    responses = _of_batches(responses, first, last)
+    responses = _of_batches(responses, batches)
     calls = document_calls(ready, responses[UPLOAD_CALLS])
 
     def write_documents() -> str:
@@ -180,5 +197,5 @@ def _store_documents(ready: DataFrame, responses: Responses, store: Catalog) ->
         store.record_rejects(endpoint.table, unusable.join(calls[endpoint], LISTING, "left_semi"))
 
     steps = [partial(record_unusable, endpoint) for endpoint in ENDPOINTS]
-    write, *_ = concurrently(store.spark, operator.call, [write_documents, *steps])
+    write, *_ = side_by_side(store.spark, write_documents, *steps)
     table.publish(write)

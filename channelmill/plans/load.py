@@ -1,6 +1,5 @@
 """Loading raw records into the warehouse, where the first valid write of a key wins."""
 
-import operator
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
@@ -13,7 +12,7 @@ from channelmill.operators.extraction import ITEM, extract_records, unusable_ite
 from channelmill.operators.frames import literal_rows
 from channelmill.operators.groups import clashing_keys, first_per_key
 from channelmill.operators.validation import accepted, check_records, rejected
-from channelmill.session import cached, concurrently
+from channelmill.session import cached, concurrently, side_by_side
 from channelmill.sources.catalog import WAREHOUSE_TABLES, Catalog
 from channelmill.sources.endpoints import ENDPOINT_OF, Responses
 
@@ -67,8 +66,7 @@ def load_records(
 
     def insert() -> list[int]:
         write = table.append(rows_to_insert(offer.valid, offer.stored_keys, entity.key, order))
-        read_back = [table.rows_of([write]), table.read()]
-        return concurrently(table.spark, lambda rows: rows.count(), read_back)
+        return side_by_side(table.spark, table.rows_of([write]).count, table.read().count)
 
     def count_duplicates() -> int:
         """Of a key's valid records and its stored row, if any, all but one are duplicates."""
@@ -76,7 +74,7 @@ def load_records(
         return claims.agg(F.zeroifnull(F.sum(F.col("count") - 1))).first()[0]
 
     with _offered(warehouse, entity, records) as offer:
-        sizes, n_duplicate = concurrently(table.spark, operator.call, [insert, count_duplicates])
+        sizes, n_duplicate = side_by_side(table.spark, insert, count_duplicates)
     n_inserted, n_after = sizes
     outcomes = n_inserted, n_duplicate, offer.n_rejected
     return LoadReport(entity.table, offer.n_records, *outcomes, n_after)

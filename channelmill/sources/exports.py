@@ -1,6 +1,7 @@
 """Parsing JSON Lines exports of a document store, whose documents are loosely shaped."""
 
 import re
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -61,53 +62,43 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
         lines.withColumn("parsed", parsed)
         # A filter on a plain column would be pushed down, and parse each line anew for every use.
         .withColumn("fields", F.explode(F.array(F.when(is_whole, F.get("parsed.values", 0)))))
-        .select(
+        .selectExpr(
             *lines.columns,
-            F.isnotnull("fields").alias("is_document"),
-            _head().alias(HEAD_FIELD),
-            *(_section(entity).alias(entity.section) for entity in ENTITIES),
+            "fields IS NOT NULL AS is_document",
+            f"{_head()} AS {HEAD_FIELD}",
+            *(f"{_section(entity)} AS {entity.section}" for entity in ENTITIES),
         )
     )
 
 
-def _field(name: str) -> Column:
+def _field(name: str) -> str:
     """The text of the line's last field of this name. A parsed map keeps repeated keys."""
-    named = F.filter(F.map_entries("fields"), lambda entry: entry["key"] == MARK + name)
-    return F.try_element_at(named, F.lit(-1))["value"]
+    return f"try_element_at(filter(map_entries(fields), f -> f.key = '{MARK}{name}'), -1).value"
 
 
-def _head() -> Column:
+def _head() -> str:
     """Its numbers have been quoted like all others, so they are read as text and then converted."""
     schema = ", ".join(map(" ".join, DOCUMENT_HEAD_FIELDS.items()))
-    as_text = F.from_json(_unmarked(_field(HEAD_FIELD)), re.sub(r"\b(big)?int\b", "string", schema))
-    return as_text.try_cast(f"struct<{schema}>")
+    as_text = re.sub(r"\b(big)?int\b", "string", schema)
+    return f"try_cast(from_json({_unmarked(_field(HEAD_FIELD))}, '{as_text}') AS struct<{schema}>)"
 
 
-def _section(entity: Entity) -> Column:
-    def fields(element: Column) -> Column:
-        schema = ", ".join(f"{MARK}{name} string" for name in entity.fields)
-        return F.when(element.startswith("{"), F.from_json(element, schema))
+def _section(entity: Entity) -> str:
+    def value(name: str, kind: Kind) -> str:
+        text = f"raw.{MARK}{name}"
+        tags = f"transform(from_json({text}, 'array<string>'), tag -> {_unmarked('tag')})"
+        return f"{tags if kind is Kind.TAGS else _unmarked(text)} AS {name}"
 
-    def value(text: Column, kind: Kind) -> Column:
-        if kind is Kind.TAGS:
-            return F.when(text.startswith("["), F.transform(_elements(text), _unmarked))
-        return _unmarked(text)
+    section = f"coalesce({_field(entity.section)}, {_field(OLD_SECTION_NAMES[entity])})"
+    elements = f"""CASE left({section}, 1) WHEN '[' THEN from_json({section}, 'array<string>')
+                        WHEN '{{' THEN array({section}) ELSE array() END"""
+    schema = ", ".join(f"{MARK}{name} string" for name in entity.fields)
+    raw = f"transform({elements}, e -> IF(startswith(e, '{{'), from_json(e, '{schema}'), NULL))"
+    record = f"struct({', '.join(starmap(value, entity.fields.items()))})"
+    return f"transform({raw}, raw -> IF(raw IS NULL, NULL, {record}))"
 
-    def record(raw: Column) -> Column:
-        values = (value(raw[MARK + name], kind).alias(name) for name, kind in entity.fields.items())
-        return F.when(raw.isNotNull(), F.struct(*values))
 
-    text = F.coalesce(_field(entity.section), _field(OLD_SECTION_NAMES[entity]))
-    as_array = F.when(text.startswith("{"), F.concat(F.lit("["), text, F.lit("]")))
-    as_array = as_array.when(text.startswith("["), text).otherwise("[]")
-    return F.transform(F.transform(_elements(as_array), fields), record)
-
-
-def _elements(array_text: Column) -> Column:
-    return F.from_json(array_text, "array<string>")
-
-
-def _unmarked(text: Column) -> Column:
+def _unmarked(text: str) -> str:
     """A string as it was written, and any other value as its JSON."""
-    within = F.regexp_replace(text, STRING.replace('"', f'"{MARK}', 1), '"$1')
-    return F.when(text.startswith(MARK), F.substr(text, F.lit(len(MARK) + 1))).otherwise(within)
+    return f"""IF(startswith({text}, '{MARK}'), substr({text}, {len(MARK) + 1}),
+                  regexp_replace({text}, r'"{MARK}{STRING[1:]}', '"$1'))"""
