@@ -170,43 +170,59 @@ def _first_windows(passages: DataFrame, window: int) -> DataFrame:
 
 
 def _search(shard: pa.Table, window: int) -> pa.Table:
-    """Index a shard's distinct passages, and stream all its passages through the index.
+    """The runs of a shard's windows that are repeats.
 
-    The result has the runs of windows whose matching statistics reach `window`. Windows of common
-    anchors are taken for repeats already, and are reported if they turn out to be none.
+    Windows of common anchors are taken for repeats already, and are reported if they are none.
     """
     shard = shard.sort_by([(name, "ascending") for name in (*KEY, "start")])
-    passages = shard["words"].combine_chunks()
-    words = pc.split_pattern(passages, b" ")
-    symbols = words.flatten().dictionary_encode().indices.to_numpy().astype(np.int64)
-    lengths = words.value_lengths().to_numpy().astype(np.int64)
     ids, digests, starts = (shard[name].to_numpy() for name in (*KEY, "start"))
     document = offsets_of((ids[1:] != ids[:-1]) | (digests[1:] != digests[:-1]))
-    places = ranges((document << 32) + starts, lengths)
-
-    first_word = offsets_of(lengths)[:-1]
-    _, distinct = np.unique(passages.dictionary_encode().indices, return_index=True)
-    indexed = ranges(first_word[distinct], lengths[distinct])
-    index = FMIndex(symbols[indexed], places[indexed], lengths[distinct])
-    repeated = index.matching_statistics(symbols, places, lengths, window) >= window
-
-    presumed = np.zeros(len(symbols), bool)
-    presumed[first_word] = shard["common"].fill_null(False).to_numpy()
-    row_of_word = np.repeat(np.arange(len(shard)), lengths)
-    reported = np.flatnonzero(repeated != presumed)
-    runs = np.flatnonzero(np.diff(reported + row_of_word[reported], prepend=-2) > 1)
-    word, row = reported[runs], row_of_word[reported[runs]]
+    passages = shard["words"].combine_chunks()
+    n_windows, repeated = _repeated_windows(passages, (document << 32) + starts, window)
+
+    row, start = np.repeat(np.arange(len(shard)), n_windows), ranges(starts, n_windows)
+    reported = np.flatnonzero(repeated != shard["common"].fill_null(False).to_numpy()[row])
+    runs = np.flatnonzero(np.diff(reported + row[reported], prepend=-2) > 1)
+    first = reported[runs]
     return pa.table(
         {
-            "id": ids[row],
-            "digest": digests[row],
-            "start": (starts[row] + word - first_word[row]).astype(np.int32),
+            "id": ids[row[first]],
+            "digest": digests[row[first]],
+            "start": start[first].astype(np.int32),
             "n_windows": np.diff(runs, append=len(reported)).astype(np.int32),
-            "repeated": repeated[word],
+            "repeated": repeated[first],
         }
     )
 
 
+def _repeated_windows(
+    passages: pa.Array, places: np.ndarray, window: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """How many windows each passage has, and for each whether its matching statistic is a window.
+
+    The passages are in the order of their `places`. Their first copies are indexed. Those and the
+    second copies are streamed through the index, and further copies fare as the second does.
+    """
+    distinct = passages.dictionary_encode()
+    words, wording = pc.split_pattern(distinct.dictionary, b" "), distinct.indices.to_numpy()
+    symbols = words.flatten().dictionary_encode().indices.to_numpy().astype(np.int64)
+    first_symbol = words.offsets.to_numpy()[wording]
+    lengths = words.value_lengths().to_numpy()[wording].astype(np.int64)
+
+    def spelled(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        own = lengths[rows]
+        return symbols[ranges(first_symbol[rows], own)], ranges(places[rows], own), own
+
+    is_later = np.diff(np.maximum.accumulate(wording), prepend=-1) == 0
+    kinds = 2 * wording + is_later
+    _, streamed, stand_in = np.unique(kinds, return_index=True, return_inverse=True)
+    index = FMIndex(*spelled(~is_later))
+    statistics = index.matching_statistics(*spelled(streamed), window)
+    n_windows = lengths - window + 1
+    first_statistic = offsets_of(lengths[streamed])[stand_in]
+    return n_windows, statistics[ranges(first_statistic, n_windows)] >= window
+
+
 def _cut_out(batch: pa.RecordBatch, window: int) -> pa.RecordBatch:
     """Apply each document's verdicts. Its words are numbered on, with a gap after each text."""
     texts = batch["text"].to_pylist()
