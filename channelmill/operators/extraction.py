@@ -108,17 +108,15 @@ def unusable_items(responses: DataFrame, endpoint: Endpoint) -> DataFrame:
         "void",
         f"posexplode_outer(CASE WHEN error IS NULL THEN {_items(endpoint)} END) AS (pos, item)",
     )
-    reason = (
-        F.when(F.isnotnull("error"), "failed_response")
-        .when(F.isnull("pos"), "no_items" if endpoint.subject_field else None)
-        .when(F.isnull("item"), "null_item")
-    )
-    for name in endpoint.required:
-        reason = reason.when(F.isnull(name), f"missing_{name}")
+    missing = (f"WHEN {name} IS NULL THEN 'missing_{name}'" for name in endpoint.required)
+    reason = f"""CASE WHEN error IS NOT NULL THEN 'failed_response'
+                      WHEN pos IS NULL THEN {"'no_items'" if endpoint.subject_field else "NULL"}
+                      WHEN item IS NULL THEN 'null_item' {" ".join(missing)}
+                      WHEN void THEN 'voided_response' END"""
     raw = F.when(F.isnull("pos"), as_json(["error"])).otherwise(as_json(endpoint.paths))
     return (
         items.selectExpr("*", *_fields(endpoint))
-        .withColumn("reject_reason", reason.when(F.col("void"), "voided_response"))
+        .withColumn("reject_reason", F.expr(reason))
         .where("reject_reason IS NOT NULL")
         .select(
             F.lit(endpoint.table).alias("table_name"),

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from channelmill.entities import COMMENTS, ENTITIES, VIDEOS, Entity
@@ -66,6 +66,11 @@ def nest_documents(
     records_per_row: int = RECORDS_PER_ROW,
 ) -> DataFrame:
     """The documents that `document_calls` describes, with their records raw and in fetch order."""
+    return pack_documents(materialize(document_pieces(calls, responses), "pieces"), records_per_row)
+
+
+def document_pieces(calls: Mapping[Endpoint, DataFrame], responses: Responses) -> DataFrame:
+    """The records that each call brings, as pieces for `pack_documents`."""
     pieces = []
     for entity, endpoint in ENDPOINT_OF.items():
         answered = calls[endpoint].join(record_lists(responses[endpoint], endpoint), LISTING)
@@ -81,7 +86,7 @@ def nest_documents(
                 f"records AS {entity.section}",
             )
         )
-    return pack_documents(materialize(union_all(pieces), "pieces"), records_per_row)
+    return union_all(pieces)
 
 
 def as_pieces(records: DataFrame, entity: Entity) -> DataFrame:
@@ -109,8 +114,8 @@ def pack_documents(pieces: DataFrame, records_per_row: int = RECORDS_PER_ROW) ->
     """
 
     def gathered(section: str) -> Column:
-        piece = F.when(F.isnotnull(section), F.struct("block", "place", section))
-        return F.flatten(F.sort_array(F.collect_list(piece))[section]).alias(section)
+        piece = f"IF({section} IS NULL, NULL, struct(block, place, {section}))"
+        return F.expr(f"flatten(sort_array(collect_list({piece})).{section}) AS {section}")
 
     return (
         pieces.join(_overflow(pieces, records_per_row), ["doc_no", "block"], "left")
@@ -126,17 +131,17 @@ def _overflow(pieces: DataFrame, records_per_row: int) -> DataFrame:
     Nearly all documents have none. Written out, the result has a known size, which lets Spark
     attach it to the pieces without shuffling them once more.
     """
-    so_far = Window.partitionBy("doc_no").orderBy("block")
     sizes = pieces.groupBy("doc_no", "block").agg(
-        *(F.zeroifnull(F.sum(f"n_{section}")).alias(section) for section in SECTIONS)
+        *(F.expr(f"zeroifnull(sum(n_{section})) AS {section}") for section in SECTIONS)
     )
-    starts = sizes.withColumns(
-        {section: F.sum(section).over(so_far) - F.col(section) for section in SECTIONS}
+    so_far = "OVER (PARTITION BY doc_no ORDER BY block)"
+    starts = sizes.selectExpr(
+        "doc_no", "block", *(f"int(sum({name}) {so_far} - {name}) AS {name}" for name in SECTIONS)
     )
-    blocks = starts.select(
+    blocks = starts.selectExpr(
         "doc_no",
         "block",
-        F.expr(f"({' + '.join(SECTIONS)}) DIV {records_per_row:d}").alias("row_no"),
-        F.struct(*(F.col(name).cast("int").alias(name) for name in SECTIONS)).alias("starts"),
+        f"(0L + {' + '.join(SECTIONS)}) DIV {records_per_row:d} AS row_no",
+        f"struct({', '.join(SECTIONS)}) AS starts",
     )
     return materialize(blocks.where("row_no > 0"), "overflow")

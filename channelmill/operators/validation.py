@@ -33,7 +33,7 @@ def origin_of(records: DataFrame) -> Column:
 
 def as_json(fields: Iterable[str]) -> Column:
     """The named columns as one JSON object, nulls included."""
-    return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+    return F.expr(f"to_json(struct({', '.join(fields)}), map('ignoreNullFields', 'false'))")
 
 
 def check_records(records: DataFrame, entity: Entity) -> DataFrame:

@@ -12,7 +12,12 @@ from channelmill.operators.documents import next_doc_no
 from channelmill.operators.extraction import unusable_items
 from channelmill.operators.groups import first_per_key, with_row_numbers
 from channelmill.operators.listings import completeness, page_headers
-from channelmill.operators.nesting import document_calls, fetched_channels, nest_documents
+from channelmill.operators.nesting import (
+    document_calls,
+    document_pieces,
+    fetched_channels,
+    pack_documents,
+)
 from channelmill.operators.requests import harvest_requests, with_known
 from channelmill.session import side_by_side
 from channelmill.sources.catalog import DOCUMENTS, FAILED_REQUESTS, Catalog
@@ -188,9 +193,10 @@ def _store_documents(
         return
     responses = _of_batches(responses, batches)
     calls = document_calls(ready, responses[UPLOAD_CALLS])
+    pieces = document_pieces(calls, responses)
 
     def write_documents() -> str:
-        return table.stage(nest_documents(calls, responses))
+        return table.stage(pack_documents(materialize(pieces, "pieces")))
 
     def record_unusable(endpoint: Endpoint) -> None:
         unusable = unusable_items(responses[endpoint], endpoint).select("*", "origin.*")

@@ -75,8 +75,12 @@ def _with_new_documents(outcomes: DataFrame, store: Catalog) -> DataFrame:
     """A harvest's outcomes with the name and sizes of each new document, as read back."""
     first_new = outcomes.agg(F.min("doc_no")).first()[0]
     stored = store.read(DOCUMENTS).where(F.col("doc_no") >= first_new)
-    names = section_records(stored, CHANNELS).where("pos = 0").select("doc_no", "channel_name")
-    described = document_sizes(stored).join(names, "doc_no")
+    name = f"IF(continues_at IS NULL, get({CHANNELS.section}, 0).channel_name, NULL)"
+    described = (
+        document_sizes(stored.withColumn("channel_name", F.expr(name)), "channel_name")
+        .groupBy("batch_id", "doc_no")
+        .agg(F.max("channel_name").alias("channel_name"), *_section_totals())
+    )
     return outcomes.join(described, ["batch_id", "doc_no"], "left")
 
 

@@ -3,9 +3,9 @@
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from channelmill.sources import files
@@ -13,7 +13,7 @@ from channelmill.sources import files
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty, and plans joins with it away."""
-    return spark.range(1).select(F.inline(F.array(F.lit(None).cast(f"struct<{schema}>")))).limit(0)
+    return spark.sql(f"SELECT inline(array(CAST(NULL AS struct<{schema}>))) LIMIT 0")
 
 
 def schema_of(rows: DataFrame) -> str:
@@ -58,7 +58,7 @@ class ParquetTable:
             return no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.location)
         written = reader.parquet(*(f"{self.location}/{write}" for write in writes))
-        return written.select(StructType.fromDDL(self.schema).names)
+        return written.selectExpr(*(f"`{name}`" for name in _columns(self.schema)))
 
     def watch(self) -> DataFrame:
         """A stream of the table's news, which `rows_announced` turns into rows.
@@ -118,10 +118,13 @@ class ParquetTable:
         """Write rows that nobody sees until `publish`. Columns that they lack are null."""
         if self._is_plain():
             raise ValueError(f"{self.location} is read-only plain Parquet; write to a copy")
-        columns = StructType.fromDDL(self.schema)
-        lacking = [column for column in columns if column.name not in rows.columns]
-        nulls = {column.name: F.lit(None).cast(column.dataType) for column in lacking}
-        declared = rows.withColumns(nulls).select(columns.names)
+        given = set(rows.columns)
+        declared = rows.selectExpr(
+            *(
+                f"`{name}`" if name in given else f"CAST(NULL AS {data_type}) AS `{name}`"
+                for name, data_type in _columns(self.schema).items()
+            )
+        )
         write = f"{_write_prefix(len(self._published()))}{kind}-{uuid.uuid4().hex[:12]}"
         files.make_folder(self.spark, self._markers)
         writer = declared.write.options(**self.options).partitionBy(*self.partition_by)
@@ -144,6 +147,11 @@ class ParquetTable:
         return not has_markers and files.has_content(self.spark, self.location)
 
 
+@cache
+def _columns(schema: str) -> dict[str, str]:
+    return {column.name: column.dataType.simpleString() for column in StructType.fromDDL(schema)}
+
+
 def _write_prefix(number: int) -> str:
     return f"write={number:08d}-"
 
