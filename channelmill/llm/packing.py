@@ -1,7 +1,8 @@
-"""Pack tokenised documents into training sequences, cutting only those that are too long for one.
+"""Pack tokenised documents into training sequences, with few cuts and little padding.
 
 A document fills as many whole sequences as it can. The histogram of what is left of all documents
-is a cutting-stock problem, whose patterns are then filled by those tails in order of length.
+is a cutting-stock problem, whose patterns are then filled by those tails in order of length. Tails
+are cut only if their lengths do not fit together, as when all are just over half a sequence.
 """
 
 from collections import Counter
@@ -23,6 +24,7 @@ from channelmill.sources.scratch import materialize
 
 SEQUENCE_LENGTH = 1024
 END_ID = 0
+MAX_PADDING = 0.01
 
 # Tails are planned in this many classes of length, which is the size of the linear program.
 LENGTH_CLASSES = 256
@@ -44,12 +46,14 @@ def pack_documents(
     sequence_length: int = SEQUENCE_LENGTH,
     end_id: int = END_ID,
     length_classes: int = LENGTH_CLASSES,
+    max_padding: float = MAX_PADDING,
 ) -> DataFrame:
     """Cut each document's ids, followed by `end_id`, into pieces and place them in sequences.
 
     A piece has its `doc_id`, `start` and `length` among the `doc_tokens`, its `token_ids` as
     little-endian unsigned 32-bit integers, and a `sequence_id` and `offset`. The pieces of a
-    sequence follow one another from 0 without gaps, and fill at most `sequence_length`.
+    sequence follow one another from 0 without gaps, and fill at most `sequence_length`. The share
+    of padding, one sequence aside, is at most `max_padding`; at 1, no tail is ever cut.
 
     A null or empty text is the end id alone. Every row is packed for itself, also if it is repeated
     or has a null id. Tails of equal length are placed in the order of their ids. Texts of any
@@ -58,11 +62,11 @@ def pack_documents(
     pieces = materialize(_cut(docs, tokenizer, sequence_length, end_id), "pieces")
     whole, tails = (pieces.where(f"length {sign} {sequence_length}") for sign in "=<")
 
-    grain = ceil(sequence_length / length_classes)
-    capacity = sequence_length // grain
-    size = F.least(F.ceil(F.col("length") / grain), F.lit(capacity))
-    plan = cutting_plan(dict(tails.groupBy(size).count().collect()), capacity)
-    placed = tails.join(_place(tails, plan), _PIECE)
+    histogram = dict(pieces.groupBy("length").count().collect())
+    longest, plan = plan_tails(histogram, sequence_length, length_classes, max_padding)
+    kept_ids = F.expr("substring(token_ids, 4 * skip + 1, 4 * length)")
+    placed = tails.drop("length").join(_place(tails, longest, plan), _PIECE)
+    placed = placed.withColumns({"start": F.col("start") + F.col("skip"), "token_ids": kept_ids})
 
     # Whole pieces take the ids after those of the plan. There is one count per input partition.
     earlier = F.sum("count").over(Window.orderBy("task")) - F.col("count")
@@ -74,6 +78,26 @@ def pack_documents(
     return placed.select(columns).union(alone.select(columns))
 
 
+def plan_tails(
+    histogram: dict[int, int], sequence_length: int, length_classes: int, max_padding: float
+) -> tuple[int, Counter[Pattern]]:
+    """The length at which tails are cut, halved until they pack well enough, and their patterns."""
+    n_tokens = sum(length * count for length, count in histogram.items())
+    n_whole, longest = histogram.get(sequence_length, 0), sequence_length
+    while True:
+        grain, demand = ceil(longest / length_classes), Counter[int]()
+        capacity = sequence_length // grain
+        for length in histogram.keys() - {sequence_length}:
+            for skip in range(0, length, longest):
+                size = ceil(min(longest, length - skip) / grain)
+                demand[min(size, capacity)] += histogram[length]
+        plan = cutting_plan(demand, capacity)
+        room = (n_whole + plan.total() - 1) * sequence_length
+        if n_tokens >= (1 - max_padding) * room or longest == 1:
+            return longest, plan
+        longest //= 2
+
+
 def assemble_sequences(
     pieces: DataFrame, sequence_length: int = SEQUENCE_LENGTH, pad_id: int = END_ID
 ) -> DataFrame:
@@ -122,8 +146,8 @@ def _cut(docs: DataFrame, tokenizer: ByteBPE, sequence_length: int, end_id: int)
     return docs.select(doc_id(), text_bytes()).mapInArrow(cut, _PIECE_SCHEMA)
 
 
-def _place(tails: DataFrame, plan: Counter[Pattern]) -> DataFrame:
-    """Give the n-th longest tail the plan's n-th largest slot. No token takes part in the sort."""
+def _place(tails: DataFrame, longest: int, plan: Counter[Pattern]) -> DataFrame:
+    """Give the n-th longest stretch of a tail the plan's n-th largest slot. No token is sorted."""
     first_sequences = offsets_of(np.array(list(plan.values()), np.int64))
     runs = sorted(
         (-size, first_sequence, n_sequences)
@@ -138,9 +162,14 @@ def _place(tails: DataFrame, plan: Counter[Pattern]) -> DataFrame:
         run = np.searchsorted(first_rank, ranks, "right") - 1
         return pa.array(first_sequence[run] + ranks.to_numpy() - first_rank[run])
 
-    order = [F.desc("length"), "doc_id", *_PIECE]
-    ranked = with_row_numbers(tails.select("length", "doc_id", *_PIECE), order, "rank", first=0)
+    skip = F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(longest))).alias("skip")
+    stretches = tails.select("doc_id", *_PIECE, "length", skip)
+    stretches = stretches.withColumn("length", F.expr(f"least(length - skip, {longest})"))
+    order = [F.desc("length"), "doc_id", *_PIECE, "skip"]
     through = F.sum("length").over(Window.partitionBy("sequence_id").orderBy("rank"))
-    return ranked.withColumn("sequence_id", sequence_of("rank")).select(
-        *_PIECE, "sequence_id", (through - F.col("length")).alias("offset")
+    return (
+        with_row_numbers(stretches, order, "rank", first=0)
+        .withColumn("sequence_id", sequence_of("rank"))
+        .withColumn("offset", through - F.col("length"))
+        .drop("doc_id", "rank")
     )

@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 from channelmill.llm import queries
 from channelmill.llm.byte_bpe import DEFAULT_VOCABULARY, ByteBPE, tokenizer_file
 from channelmill.llm.cutting_stock import cutting_plan, priced_patterns, relaxed_plan
-from channelmill.llm.packing import assemble_sequences, pack_documents
+from channelmill.llm.packing import assemble_sequences, pack_documents, plan_tails
 from tests.llm.corpora import corpus, odd_documents
 from tests.support import rows
 
@@ -91,7 +91,7 @@ def filled_sequences(pieces, sequence_length):
 def test_odd_documents_come_back_from_their_sequences(spark, sequence_length, length_classes):
     documents = [row for row in odd_documents() if len(row[1] or "") < 500 * sequence_length]
     docs = corpus(spark, documents)
-    pieces = pack_documents(docs, batch_tokenizer(), sequence_length, 0, length_classes)
+    pieces = pack_documents(docs, batch_tokenizer(), sequence_length, 0, length_classes, 1)
     filled = filled_sequences(pieces, sequence_length)
     sequences = assemble_sequences(pieces, sequence_length, pad_id=7).drop("doc_ids", "lengths")
     sequences = {number: np.frombuffer(ids, "<u4").tolist() for number, ids in rows(sequences)}
@@ -109,6 +109,24 @@ def test_odd_documents_come_back_from_their_sequences(spark, sequence_length, le
     )
 
 
+@pytest.mark.parametrize("lengths", [[600], [1], [3, 1023], range(513, 700), range(340, 400)])
+def test_awkward_lengths_are_planned_with_little_padding(lengths):
+    _, plan = plan_tails(dict.fromkeys(lengths, 10**6), 1024, 256, max_padding=0.01)
+    assert 0.99 * 1024 * (plan.total() - 1) <= 10**6 * sum(lengths) <= 1024 * plan.total()
+
+
+def test_documents_that_do_not_fit_together_are_cut(spark):
+    text = " the cat" * 300
+    ids = np.array([*library_ids(text), 0], "<u4").tobytes()
+    pieces = pack_documents(corpus(spark, [(n, text) for n in range(100)]), batch_tokenizer())
+    assert len(filled_sequences(pieces, 1024)) <= 60
+    joined = defaultdict(bytes)
+    for doc_id, start, token_ids in rows(pieces.select("doc_id", "start", "token_ids")):
+        assert 4 * start == len(joined[doc_id])
+        joined[doc_id] += token_ids
+    assert joined == dict.fromkeys(range(100), ids)
+
+
 def test_no_rows_give_no_rows(spark):
     assert rows(pack_documents(corpus(spark, []), batch_tokenizer())) == []
 
