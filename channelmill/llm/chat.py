@@ -18,6 +18,7 @@ from channelmill.llm.arrays import as_lists, offsets_of, ranges, small_batches
 from channelmill.llm.byte_bpe import ByteBPE
 from channelmill.llm.corpus import whole_text
 from channelmill.operators.groups import join_summary, with_row_numbers
+from channelmill.sources.scratch import materialize
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 SYSTEM, UNKNOWN_SPEAKER = "system", "unknown"
@@ -38,24 +39,18 @@ def rotate_perspectives(
     participant. All conversations are taken in parts of `turns_per_part` turns, numbered from 0, so
     that no row grows with its conversation, and each part is rendered for all who speak in it.
 
-    Turns go by `turn`, nulls last, then by speaker and text. A null speaker is `unknown`, a null
-    text is empty, and the rows with a null `conv_id` are one conversation. A repeated row is one
-    more turn. A part in which only the system speaks has one row, with a null `perspective`. Texts
-    of any length stay whole, other columns are ignored, and no rows give no rows.
+    Turns go by `turn`, nulls last, then by speaker and a hash of the text. A null speaker is
+    `unknown`, a null text is empty, and the rows with a null `conv_id` are one conversation. A
+    repeated row is one turn. A part in which only the system speaks has one row, with a null
+    `perspective`. Texts stay whole, other columns are ignored, and no rows give no rows.
     """
-    rows = turns.select(
-        "conv_id",
-        "turn",
-        F.coalesce(F.col(speaker).cast("string"), F.lit(UNKNOWN_SPEAKER)).alias("speaker"),
-        whole_text().alias("content"),
-    )
-    order = ["conv_id", F.asc_nulls_last("turn"), "speaker", "content"]
-    numbered = with_row_numbers(rows, order, "number").withColumn("key", F.struct("conv_id"))
-    firsts = numbered.groupBy("key").agg(F.min("number").alias("first"))
+    name = F.coalesce(F.col(speaker).cast("string"), F.lit(UNKNOWN_SPEAKER)).alias("speaker")
+    place = F.struct("conv_id", F.isnull("turn"), "turn", name, F.xxhash64(whole_text()))
+    rows = turns.select(place.alias("place"), name, whole_text().alias("content"))
     parts = (
-        join_summary(numbered, firsts, "key")
-        .groupBy("conv_id", F.expr(f"(number - first) div {turns_per_part}").alias("part"))
-        .agg(F.sort_array(F.collect_list(F.struct("number", "speaker", "content"))).alias("turns"))
+        rows.join(_later_parts(rows.select("place"), turns_per_part), "place", "left")
+        .groupBy(F.col("place.conv_id").alias("conv_id"), F.zeroifnull("part").alias("part"))
+        .agg(F.sort_array(F.collect_set(F.struct(*rows.columns))).alias("turns"))
     )
     participants = F.array_remove(F.array_distinct("turns.speaker"), SYSTEM)
     return (
@@ -65,6 +60,20 @@ def rotate_perspectives(
     )
 
 
+def _later_parts(places: DataFrame, turns_per_part: int) -> DataFrame:
+    """The `part` of each `place` beyond the first part of its conversation.
+
+    Few turns are. Written out, the result has a known size, so Spark need not shuffle the texts
+    to attach it.
+    """
+    numbered = with_row_numbers(places.distinct(), ["place"], "number")
+    numbered = numbered.withColumn("conversation", F.struct("place.conv_id"))
+    firsts = numbered.groupBy("conversation").agg(F.min("number").alias("first"))
+    part = f"(number - first) DIV {turns_per_part:d} AS part"
+    parts = join_summary(numbered, firsts, "conversation").selectExpr("place", part)
+    return materialize(parts.where("part > 0"), "later-parts")
+
+
 def _message(turn: Column) -> Column:
     """Names keep only letters, digits and a few signs, so that none can break out of its header."""
     role = F.when(turn["speaker"] == SYSTEM, SYSTEM)
