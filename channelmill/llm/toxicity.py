@@ -29,7 +29,7 @@ STEM_LENGTH = 6
 
 # The G statistic of a two-by-two table that chance exceeds once in a thousand times.
 SIGNIFICANCE = 10.83
-BATCH_BYTES = 8 * 2**20
+BATCH_BYTES = 2 * 2**20
 
 _SCORED = (
     "doc_id long, score double, vote double, terms array<string>, "
