@@ -128,8 +128,8 @@ def pack_documents(pieces: DataFrame, records_per_row: int = RECORDS_PER_ROW) ->
 def _overflow(pieces: DataFrame, records_per_row: int) -> DataFrame:
     """The blocks that do not fit their document's first row: their row, and where they start.
 
-    Nearly all documents have none. Written out, the result has a known size, which lets Spark
-    attach it to the pieces without shuffling them once more.
+    Nearly all documents have none, which their totals show. Written out, the result has a known
+    size, which lets Spark attach it to the pieces without shuffling them once more.
     """
     sizes = pieces.groupBy("doc_no", "block").agg(
         *(F.expr(f"zeroifnull(sum(n_{section})) AS {section}") for section in SECTIONS)
@@ -144,4 +144,8 @@ def _overflow(pieces: DataFrame, records_per_row: int) -> DataFrame:
         f"(0L + {' + '.join(SECTIONS)}) DIV {records_per_row:d} AS row_no",
         f"struct({', '.join(SECTIONS)}) AS starts",
     )
+    n_records = " + ".join(f"zeroifnull(sum(n_{section}))" for section in SECTIONS)
+    totals = pieces.groupBy("doc_no").agg(F.expr(f"{n_records} AS n_records"))
+    if totals.where(F.col("n_records") >= records_per_row).isEmpty():
+        return blocks.limit(0)
     return materialize(blocks.where("row_no > 0"), "overflow")
