@@ -4,8 +4,9 @@ No piece reaches over the start of a word, so a text's best segmentation is that
 distinct words of a batch are sorted, which lists their trie depth first, and each word takes over
 the forward scores of the prefix that it shares with the one before.
 
-The segmentation with the highest total score is what a unigram model defines. For a BPE model,
-whose scores are merge ranks, it is valid and decodes alike, but can differ from greedy merging.
+A unigram model scores the pieces, and lets any follow any other. The scores of a BPE model are
+merge ranks, which do not add up. They decide instead which piece may follow which, and that leaves
+one path. Either way, the ids are those of the model's own encoder.
 """
 
 from collections.abc import Iterable, Iterator
@@ -31,6 +32,7 @@ from channelmill.llm.arrays import (
 )
 from channelmill.llm.byte_bpe import tokenizer_file
 from channelmill.llm.corpus import doc_id, text_bytes
+from channelmill.llm.merge_order import MergeOrder
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 WORD_MARK = "▁"
@@ -54,6 +56,7 @@ class PieceModel:
     pieces: dict[str, tuple[int, float]]
     byte_ids: list[int]
     surfaces: list[bytes]
+    is_bpe: bool = False
 
     @classmethod
     def from_file(cls, path: str | None = None) -> "PieceModel":
@@ -75,7 +78,11 @@ class PieceModel:
                 surfaces[piece_id] = piece.encode()
         if any(" " in piece.lstrip(" ") for piece in pieces):
             raise ValueError(f"{path} has pieces that reach over the start of a word")
-        return cls(pieces, byte_ids, surfaces)
+        return cls(pieces, byte_ids, surfaces, _is_bpe(source))
+
+    @cached_property
+    def _merge_order(self) -> MergeOrder:
+        return MergeOrder({piece: score for piece, (_, score) in self.pieces.items()})
 
     @cached_property
     def _piece_trie(self) -> dict:
@@ -85,19 +92,20 @@ class PieceModel:
             node = trie
             for character in piece:
                 node = node.setdefault(character, {})
-            node[""] = (piece_id,), score
+            node[""] = (piece_id,), 0.0 if self.is_bpe else score, piece
         return trie
 
     def segment(self, sorted_words: Iterable[str]) -> Iterator[list[int]]:
         """The ids of each word's best segmentation; of equal ones, that with the longer last piece.
 
         The path holds one step per character: the best score so far, the ids that end there (last
-        first), the step at which they start, and the pieces that are under way.
+        first), the step at which they start, their text, and the pieces that are under way.
         """
         trie, previous = self._piece_trie, ""
+        allows = self._merge_order.may_follow if self.is_bpe else lambda left, right: True
         fallback_score = min(score for _, score in self.pieces.values()) - FALLBACK_PENALTY
-        path = [(0.0, (), None, [])]
-        path[0][3].append((trie, path[0]))
+        path = [(0.0, (), None, "", [])]
+        path[0][4].append((trie, path[0]))
         for word in sorted_words:
             shared = 0
             for own, other in zip(word, previous):
@@ -108,17 +116,18 @@ class PieceModel:
             step, previous = path[-1], word
             for character in word[shared:]:
                 best, under_way = -np.inf, []
-                for node, origin in step[3]:
+                for node, origin in step[4]:
                     if node := node.get(character):
                         under_way.append((node, origin))
-                        if (piece := node.get("")) and origin[0] + piece[1] > best:
-                            best, ids, start = origin[0] + piece[1], piece[0], origin
+                        piece = node.get("")
+                        if piece and origin[0] + piece[1] > best and allows(origin[3], piece[2]):
+                            best, start, (ids, _, text) = origin[0] + piece[1], origin, piece
                 if step[0] + fallback_score > best:
                     octets = character.encode(errors="surrogateescape")
                     ids = [self.byte_ids[octet] for octet in reversed(octets)]
-                    best, start = step[0] + fallback_score, step
-                step = (best, ids, start, under_way)
-                under_way.append((trie, step[:3]))
+                    best, start, text = step[0] + fallback_score, step, character
+                step = (best, ids, start, text, under_way)
+                under_way.append((trie, step[:4]))
                 path.append(step)
             backwards = []
             while step:
@@ -160,6 +169,14 @@ class PieceModel:
         return pa.array([*self.surfaces, b""], pa.large_binary())
 
 
+def _is_bpe(source: SentencePieceProcessor) -> bool:
+    """Of the two kinds of subword model, only a unigram one can rank several segmentations."""
+    try:
+        return not source.nbest_encode_as_ids("a", 2)
+    except RuntimeError:
+        return True
+
+
 def encode_documents(docs: DataFrame, model: PieceModel) -> DataFrame:
     """Each row's `doc_id`, `token_ids`, and whether decoding them gives the text (`round_trip`).
 

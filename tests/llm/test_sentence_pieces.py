@@ -1,7 +1,8 @@
-"""Segmentations are the best there are, whatever prefixes they share, and decode to their text."""
+"""Segmentations are the model's own, whatever prefixes they share, and decode to their text."""
 
+from dataclasses import replace
 from functools import cache
-from itertools import product
+from itertools import pairwise, product
 from pathlib import Path
 from struct import pack
 
@@ -26,6 +27,11 @@ from tests.support import frame, rows
 model = cache(PieceModel.from_file)
 
 
+@cache
+def bpe_library():
+    return SentencePieceProcessor(model_file=tokenizer_file(DEFAULT_MODEL))
+
+
 @cache
 def unigram_library():
     """The same pieces and scores under the library's own Viterbi search."""
@@ -42,10 +48,42 @@ def segmentations(word):
             yield from ([model().pieces[word[:end]], *rest] for rest in segmentations(word[end:]))
 
 
-def test_each_word_gets_the_best_of_all_its_segmentations():
+def merged_greedily(word, scores):
+    symbols = list(word)
+    while True:
+        pairs = [a + b for a, b in pairwise(symbols)]
+        merges = [(-scores[pair], place) for place, pair in enumerate(pairs) if pair in scores]
+        if not merges:
+            return symbols
+        _, place = min(merges)
+        symbols[place : place + 2] = [pairs[place]]
+
+
+@given(
+    st.dictionaries(st.text("ab", min_size=2, max_size=4), st.integers(-4, 0)),
+    st.lists(st.text("ab", min_size=1, max_size=14)),
+)
+@settings(deadline=None, max_examples=300)
+def test_the_one_allowed_path_is_that_of_greedy_merging_whatever_the_ranks(merges, words):
+    scores = {"a": -9, "b": -9, **merges}
+    pieces = {piece: (n, score) for n, (piece, score) in enumerate(scores.items())}
+    found = PieceModel(pieces, [], [], is_bpe=True).segment(sorted(words))
+    for word, ids in zip(sorted(words), found, strict=True):
+        assert ids == [pieces[piece][0] for piece in merged_greedily(word, scores)]
+
+
+@given(st.lists(st.text(st.characters(codec="utf-8")) | st.text(" \n=-aeht0é")))
+@settings(deadline=None)
+def test_any_text_without_the_word_mark_gets_the_ids_of_the_library(texts):
+    texts = [text.replace("▁", "") for text in texts]
+    found = model().encode(pa.array(texts, pa.string()))
+    assert found.to_pylist() == list(map(bpe_library().encode, texts))
+
+
+def test_under_a_unigram_model_each_word_gets_the_best_of_all_its_segmentations():
     words = sorted(" " + "".join(w) for n in range(1, 6) for w in product("then", repeat=n))
     scores = dict(model().pieces.values())
-    for word, ids in zip(words, model().segment(words), strict=True):
+    for word, ids in zip(words, replace(model(), is_bpe=False).segment(words), strict=True):
         best = max(sum(score for _, score in pieces) for pieces in segmentations(word))
         assert sum(map(scores.get, ids)) == best
 
@@ -91,13 +129,19 @@ def test_no_rows_give_no_rows(spark):
     assert rows(decode_documents(encode_documents(corpus(spark, []), model()), model())) == []
 
 
-def test_the_query_scores_at_least_as_well_as_the_library(spark, data_root):
-    """The library adds up a whole text's scores in single precision, and so can only do worse."""
-    data_dir, library = data_root / "sf0.001", unigram_library()
+def test_the_query_gives_the_ids_of_the_library(spark, data_root):
+    data_dir, library = data_root / "sf0.01", bpe_library()
     texts = pq.read_table(data_dir / "documents.parquet").sort_by("doc_id")["text"].to_pylist()
     found = rows(queries.sentence_piece_ids(spark, str(data_dir)))
     for (_, ids, round_trip, n_tokens), theirs in zip(found, library.encode(texts), strict=True):
-        assert round_trip and n_tokens == len(ids)
+        assert round_trip and n_tokens == len(ids) and list(ids) == theirs
+
+
+def test_a_unigram_model_scores_at_least_as_well_as_in_the_library(data_root):
+    """The library adds up a whole text's scores in single precision, and so can only do worse."""
+    texts = pq.read_table(data_root / "sf0.001" / "documents.parquet")["text"].to_pylist()
+    found, library = replace(model(), is_bpe=False).encode(pa.array(texts)), unigram_library()
+    for ids, theirs in zip(found.to_pylist(), library.encode(texts), strict=True):
         assert sum(library.get_score(ids)) >= sum(library.get_score(theirs))
 
 
