@@ -12,6 +12,15 @@ BATCH_SIZE = 96
 LEARNING_RATE = 0.03
 LABEL_SMOOTHING = 0.02
 
+# So many windows of a batch are enciphered, to stand for all that is in none of the classes.
+FOREIGN_WINDOWS = 16
+
+# The ranges of bytes that ciphers write in: Latin letters and other scripts. Digits and signs are
+# left out, or figures within a text would make it seem foreign.
+CIPHER_ALPHABETS = np.array([(ord("a"), ord("z") + 1), (128, 256)])
+
+IS_LETTER_BYTE = np.array([byte > 127 or chr(byte).isalpha() for byte in range(256)])
+
 # So many windows at once keep a filter's responses within the processor's cache.
 WINDOWS_AT_ONCE = 512
 
@@ -90,26 +99,36 @@ def cut_windows(
     return rows
 
 
+def enciphered(windows: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+    """Each window with a random substitution of its letters: prose, but of no known language."""
+    low, high = np.hsplit(rng.choice(CIPHER_ALPHABETS, len(windows)), 2)
+    ciphers = rng.integers(low, high, (len(windows), 256), np.uint8)
+    return np.where(IS_LETTER_BYTE[windows], np.take_along_axis(ciphers, windows, axis=1), windows)
+
+
 def train(
     data: np.ndarray, offsets: np.ndarray, classes: np.ndarray, width: int, seed: int = 0
 ) -> ByteCNN:
     """Fit a network by Adam to random windows of the texts, drawing all classes equally often.
 
-    Half of the windows are cut short, so that the network also learns to judge a few words.
+    Half of the windows are cut short, so that the network also learns to judge a few words. Its
+    last output is one more class, for foreign text. A few words are never taught as foreign.
     """
     rng, per_class = np.random.default_rng(seed), np.bincount(classes)
     n_classes = len(per_class)
-    network = ByteCNN.random(n_classes, max(FILTERS_PER_WIDTH, 2 * n_classes), rng)
+    network = ByteCNN.random(n_classes + 1, max(FILTERS_PER_WIDTH, 2 * n_classes), rng)
     n_steps = TRAINING_STEPS * max(1, n_classes // 8)
-    targets = (1 - LABEL_SMOOTHING) * np.eye(n_classes) + LABEL_SMOOTHING / n_classes
+    targets = (1 - LABEL_SMOOTHING) * np.eye(n_classes + 1) + LABEL_SMOOTHING / (n_classes + 1)
     draws = rng.choice(len(classes), (n_steps, BATCH_SIZE), p=1 / per_class[classes] / n_classes)
     means, squares = ([np.zeros_like(p) for p in network.parameters()] for _ in range(2))
     for step, texts in enumerate(draws, 1):
         wanted = np.minimum(rng.integers(4, 2 * width, BATCH_SIZE), width)
         lengths = np.minimum(wanted, offsets[texts + 1] - offsets[texts])
         starts = rng.integers(offsets[texts], offsets[texts + 1] - lengths + 1)
-        windows = cut_windows(data, starts, lengths, width)
-        gradients = network.gradients(windows, targets[classes[texts]].astype(np.float32))
+        windows, taught = cut_windows(data, starts, lengths, width), classes[texts]
+        foreign = np.flatnonzero(lengths >= width // 4)[:FOREIGN_WINDOWS]
+        windows[foreign], taught[foreign] = enciphered(windows[foreign], rng), n_classes
+        gradients = network.gradients(windows, targets[taught].astype(np.float32))
         unbiasing = (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
         rate = LEARNING_RATE * (1 - step / (n_steps + 1)) * unbiasing
         for value, gradient, mean, square in zip(network.parameters(), gradients, means, squares):

@@ -8,22 +8,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from channelmill.llm.arrays import flat_bytes, ranges, text_slices
-from channelmill.llm.byte_cnn import ByteCNN, cut_windows, train
-from channelmill.llm.corpus import doc_id, text_bytes, whole_text
+from channelmill.llm.byte_cnn import IS_LETTER_BYTE, ByteCNN, cut_windows, train
+from channelmill.llm.corpus import doc_id, whole_text
 from channelmill.operators.groups import top_per_key
 
 UNDETERMINED = "und"
 WINDOW_BYTES = 128
 MAX_EXAMPLES = 8_000
 EXCERPT_BYTES = 1_024
-MIN_SCORE = 0.4
+MIN_KNOWN = 0.4
 
-_IS_LETTER_BYTE = np.array([byte > 127 or chr(byte).isalpha() for byte in range(256)])
+_PREDICTION = "struct<lang_pred string, score double, known double>"
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A network whose classes are the `languages`. There is none if nothing was labelled."""
+    """A network for the `languages` and, last, foreign text. Without labels there is none."""
 
     languages: list[str]
     network: ByteCNN | None
@@ -35,26 +35,27 @@ class LanguageModel:
         row = np.repeat(np.arange(len(texts)), n_windows)
         starts = offsets[row] + WINDOW_BYTES * ranges(np.zeros_like(n_windows), n_windows)
         windows = cut_windows(data, starts, offsets[row + 1] - starts, WINDOW_BYTES)
-        weights = np.count_nonzero(_IS_LETTER_BYTE.take(windows), axis=1, keepdims=True) + 1e-3
+        weights = np.count_nonzero(IS_LETTER_BYTE.take(windows), axis=1, keepdims=True) + 1e-3
         votes = self.network.probabilities(windows) * weights
         totals = np.add.reduceat(votes, np.cumsum(n_windows) - n_windows)
         return totals / totals.sum(axis=1, keepdims=True)
 
     def prediction(self) -> Column:
-        """A struct of `lang_pred` and `score` for the `text` column."""
-        undetermined = F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
+        """A struct of `lang_pred`, `score` and `known` for the `text` column."""
+        undetermined = F.struct(F.lit(UNDETERMINED), F.lit(0.0), F.lit(0.0)).cast(_PREDICTION)
         if not self.languages:
             return undetermined
 
-        @F.arrow_udf("lang_pred string, score double")
+        @F.arrow_udf(_PREDICTION)
         def predict(texts: pa.Array) -> pa.Array:
             found = np.zeros((len(texts), len(self.languages)))
             for rows in text_slices(texts):
-                found[rows] = self.probabilities(texts[rows])
+                found[rows] = self.probabilities(texts[rows])[:, :-1]
             best = [pa.array(self.languages).take(found.argmax(axis=1)), found.max(axis=1)]
-            return pa.StructArray.from_arrays(best, ["lang_pred", "score"])
+            known = found.sum(axis=1).clip(max=1)
+            return pa.StructArray.from_arrays([*best, known], ["lang_pred", "score", "known"])
 
-        return F.when(_has_letter(), predict(text_bytes())).otherwise(undetermined)
+        return F.when(_has_letter(), predict(_lower_case_bytes())).otherwise(undetermined)
 
 
 def fit_language_model(docs: DataFrame, max_examples: int = MAX_EXAMPLES) -> LanguageModel:
@@ -64,7 +65,7 @@ def fit_language_model(docs: DataFrame, max_examples: int = MAX_EXAMPLES) -> Lan
     by the hash of the text alone. Documents without a `lang` or without a letter teach nothing.
     """
     labelled = docs.where(F.isnotnull("lang") & _has_letter()).select(
-        F.col("lang").cast("string"), text_bytes()
+        F.col("lang").cast("string"), _lower_case_bytes()
     )
     counts = dict(labelled.groupBy("lang").count().take(max_examples + 1))
     if not counts:
@@ -97,7 +98,10 @@ def fit_language_model(docs: DataFrame, max_examples: int = MAX_EXAMPLES) -> Lan
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Each row's `doc_id`, its likeliest language `lang_pred`, and that language's `score`.
 
-    A text that is null or has no letter is `und` with score 0, as is every text if the model had
+    `known` is the score of all learned languages together. It is high for a text that mixes them,
+    and low for gibberish and for other scripts. Letter case makes no difference.
+
+    A text that is null or has no letter is `und` with scores 0, as is every text if the model had
     nothing to learn from. A tie goes to the first language in alphabetical order. Every row is
     judged for itself, also if it is repeated or has a null id. Texts of any length count whole,
     other columns are ignored, and no rows give no rows. Nothing is shuffled.
@@ -106,13 +110,21 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(
-    docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE
+    docs: DataFrame, model: LanguageModel, min_known: float = MIN_KNOWN, min_score: float = 0.0
 ) -> DataFrame:
-    """The rows, with all their columns, that have a letter and a language of at least `min_score`.
+    """The rows, with all their columns, that have a letter and are `known` to at least `min_known`.
 
+    A text that mixes learned languages stays, unless `min_score` asks for one of them to prevail.
     A model that had nothing to learn from cannot doubt a text, and only rejects the letterless.
     """
-    return docs.where(model.prediction().score >= min_score if model.languages else _has_letter())
+    if not model.languages:
+        return docs.where(_has_letter())
+    found = model.prediction()
+    return docs.where(_has_letter() & (found.known >= min_known) & (found.score >= min_score))
+
+
+def _lower_case_bytes() -> Column:
+    return F.lower(whole_text()).cast("binary").alias("text")
 
 
 def _has_letter() -> Column:

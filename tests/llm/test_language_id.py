@@ -55,11 +55,28 @@ def test_the_whole_text_counts_and_rare_languages_are_learned(spark, model):
     mixed = f"{prose(chance, 2_000, SYLLABLES['aa'])} {prose(chance, 9_000, SYLLABLES['bb'])}"
     docs = corpus(spark, [(1, mixed), (2, prose(chance, 4, SYLLABLES["cc"]) + " 0" * 900)])
     assert model.languages == ["aa", "bb", "cc"]
-    (_, first, share), (_, second, sure) = rows(identify_languages(docs, model))
+    (_, first, share, _), (_, second, sure, _) = rows(identify_languages(docs, model))
     assert (first, second) == ("bb", "cc") and 0.7 < share < 0.9 < sure
     assert rows(keep_identified(docs, model, min_score=0.9).select("doc_id")) == [(2,)]
 
 
+def test_letter_case_makes_no_difference(spark, model):
+    texts = [prose(random.Random(3), 40, syllables) for syllables in SYLLABLES.values()]
+    lower, upper = (list(enumerate(map(cased, texts))) for cased in (str.lower, str.upper))
+    found = rows(identify_languages(corpus(spark, upper), model))
+    assert [row[1] for row in found] == list(SYLLABLES)
+    assert found == rows(identify_languages(corpus(spark, lower), model))
+
+
+def test_a_mix_of_learned_languages_stays_and_foreign_text_goes(spark, model):
+    chance = random.Random(4)
+    mixed = " ".join(prose(chance, 300, syllables) for syllables in SYLLABLES.values())
+    foreign = [prose(chance, 80, syllables) for syllables in ("qy wz px jf", "漢 字 文 語")]
+    docs = corpus(spark, list(enumerate([mixed, *foreign, chance.randbytes(300).hex()])))
+    assert rows(keep_identified(docs, model).select("doc_id")) == [(0,)]
+    assert rows(keep_identified(docs, model, min_score=0.5)) == []
+
+
 def test_training_does_not_depend_on_the_order_of_the_rows(labelled, model):
     again = fit_language_model(labelled.repartition(5, F.length("text")), max_examples=60)
     assert all(map(np.array_equal, again.network.parameters(), model.network.parameters()))
@@ -73,8 +90,9 @@ def test_a_language_of_nothing_but_copies_is_learned(spark):
 def test_odd_documents_have_defined_results(spark, model):
     docs = corpus(spark, odd_documents())
     found = rows(identify_languages(docs, model))
-    assert len(found) == len(odd_documents()) and all(0 <= score <= 1 for _, _, score in found)
-    letterless = [(doc_id, "und", 0.0) for doc_id in (None, 900, 901, 902, 904)]
+    assert len(found) == len(odd_documents())
+    assert all(0 <= score <= known <= 1 for _, _, score, known in found)
+    letterless = [(doc_id, "und", 0.0, 0.0) for doc_id in (None, 900, 901, 902, 904)]
     assert [row for row in found if row[1] == "und"] == letterless
     assert len({row for row in found if row[0] == 905}) == 1
 
@@ -82,6 +100,6 @@ def test_odd_documents_have_defined_results(spark, model):
 def test_without_labels_every_text_is_undetermined_but_not_rejected(spark, model):
     docs = corpus(spark, [(1, "words"), (2, "123")]).withColumn("lang", F.lit(None))
     untrained = fit_language_model(docs)
-    assert rows(identify_languages(docs, untrained)) == [(1, "und", 0.0), (2, "und", 0.0)]
+    assert rows(identify_languages(docs, untrained)) == [(1, "und", 0.0, 0.0), (2, "und", 0.0, 0.0)]
     assert rows(keep_identified(docs, untrained).select("doc_id")) == [(1,)]
     assert rows(identify_languages(corpus(spark, []), model)) == []
