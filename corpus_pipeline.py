@@ -20,7 +20,8 @@ from channelmill.sources.scratch import materialize
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that are null, have no letter, or are in none of the corpus's languages.
 
-    The network learns from the rows that have a `lang`. The rows that stay are unchanged.
+    The network learns from the rows that have a `lang`. Texts that mix its languages stay, and the
+    rows that stay are unchanged.
     """
     return keep_identified(docs, fit_language_model(docs))
 
