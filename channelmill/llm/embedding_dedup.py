@@ -1,9 +1,10 @@
 """Near-duplicate vectors by sorted projection passes (Charikar, STOC 2002).
 
 Each pass orders all vectors by a string of random hyperplane bits, which tends to bring similar
-ones close, and compares each vector with a bounded window of its successors. The verified links
-of all passes make the groups. A window cannot see all of a large group, so the links inside each
-group are then counted exactly.
+ones close, and compares each vector with a bounded window of its successors. Where more vectors
+share their leading bits than a window spans, that bucket is compared exactly, so recall does not
+depend on how the vectors are spread. The verified links of all passes make the groups. A window
+cannot see all of a large group, so the links inside each group are then counted exactly.
 """
 
 from collections.abc import Iterator
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from channelmill.llm.arrays import as_lists, offsets_of
 from channelmill.llm.components import LINK_SCHEMA, Forest, roots_of
-from channelmill.llm.corpus import tiles_of
+from channelmill.llm.corpus import dealt, tiles_of
 from channelmill.operators.groups import join_summary, with_row_numbers
 from channelmill.sources.scratch import materialize
 
@@ -41,7 +42,7 @@ def embedding_duplicates(
     Every row gives one row: `vec_id`, `n_links` to other rows, the smallest id of its group as
     `component_id`, and whether it has that id and so is `kept`. Cosines are in double precision.
     There are as many passes as it takes to find a lone pair at the threshold with probability
-    `recall`; closer pairs are found more surely, and no link is ever false.
+    `recall`, also in a dense cluster; closer pairs are found more surely, and no link is false.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing,
     and nor do vectors of different lengths with each other. Equal vectors and repeated rows link
@@ -57,8 +58,13 @@ def embedding_duplicates(
         .withColumn("node", F.monotonically_increasing_id()),
         "vectors",
     )
-    n_passes = pass_count(distinct.count(), threshold, window, recall)
-    roots = roots_of(window_links(distinct, threshold, window, n_passes, seed))
+    n_vectors = distinct.count()
+    keys = pass_keys(distinct, pass_count(n_vectors, threshold, window, recall), seed)
+    roots = roots_of(window_links(distinct, keys, threshold, window))
+    crowded = crowded_rows(keys, roots, prefix_bits(n_vectors, window), window, tile_size)
+    further = materialize(bucket_links(distinct, crowded, threshold), "bucket-links")
+    if not further.isEmpty():
+        roots = roots_of(further.union(roots))
     with_roots = roots.union(roots.select("root", "root").distinct())
     grouped = _linked_rows(distinct.join(with_roots, "node"), threshold, tile_size)
     by_vector = distinct.join(grouped, "node", "left").select(
@@ -75,17 +81,19 @@ def embedding_duplicates(
     )
 
 
+def prefix_bits(n_vectors: int, window: int) -> int:
+    """How many leading bits make a bucket: enough that the average one fits in a window."""
+    return ceil(log2(max(n_vectors / window, 2)))
+
+
 def pass_count(n_vectors: int, threshold: float, window: int, recall: float) -> int:
-    """A pair meets in a pass if it shares the leading bits that leave a window's worth of rows."""
-    n_bits = log2(max(n_vectors / window, 2))
-    meets = min((1 - acos(threshold) / pi) ** n_bits, recall)
+    """A pair is sure to meet in a pass if it shares a bucket, however full that is."""
+    meets = min((1 - acos(threshold) / pi) ** prefix_bits(n_vectors, window), recall)
     return ceil(log(1 - recall) / log(1 - meets))
 
 
-def window_links(
-    distinct: DataFrame, threshold: float, window: int, n_passes: int, seed: int
-) -> DataFrame:
-    """Links that connect what the passes verify. Only the keys are sorted, not the vectors."""
+def pass_keys(distinct: DataFrame, n_passes: int, seed: int) -> DataFrame:
+    """The hyperplane bits of each `node` in each `pass`, as its `key`."""
 
     @F.arrow_udf("array<long>")
     def sort_keys(embeddings: pa.Array) -> pa.Array:
@@ -97,6 +105,18 @@ def window_links(
                 keys[rows, number] = np.packbits(units @ planes > 0, axis=1).view(">i8").ravel()
         return as_lists(keys.ravel(), n_passes * np.arange(len(keys) + 1))
 
+    keys = distinct.select(
+        "node",
+        F.size("embedding").alias("length"),
+        F.hash("embedding").alias("content"),
+        F.posexplode(sort_keys("embedding")).alias("pass", "key"),
+    )
+    return materialize(keys, "sort-keys")
+
+
+def window_links(distinct: DataFrame, keys: DataFrame, threshold: float, window: int) -> DataFrame:
+    """Links that connect what the windows verify. Only the keys are sorted, not the vectors."""
+
     def compare(block: pa.Table) -> pa.Table:
         block = block.sort_by("rank")
         units, forest = _unit_rows(block["embedding"]), Forest(block["node"].to_numpy())
@@ -108,14 +128,8 @@ def window_links(
             forest.join(first + a[in_window], first + b[in_window])
         return forest.links()
 
-    keys = distinct.select(
-        "node",
-        F.size("embedding").alias("length"),
-        F.hash("embedding").alias("content"),
-        F.posexplode(sort_keys("embedding")).alias("pass", "key"),
-    )
     order = ["length", "pass", "key", F.hash("content", "pass")]
-    ranked = with_row_numbers(materialize(keys, "sort-keys"), order, "rank", first=0)
+    ranked = with_row_numbers(keys, order, "rank", first=0)
 
     # The first window of a block also ends the block before it, so no pair falls between two.
     size = WINDOWS_PER_BLOCK * window
@@ -128,6 +142,66 @@ def window_links(
     )
 
 
+def crowded_rows(
+    keys: DataFrame, roots: DataFrame, n_bits: int, window: int, tile_size: int
+) -> DataFrame:
+    """Each `node` of each `bucket` that a window does not span, dealt into slices of a tile's side.
+
+    A row's `slice` has to meet the first `n_met` slices of its bucket. Rows with the same `root`
+    are connected already, so if the bucket's largest group exceeds a slice, it takes the last
+    slices for itself, and those do not meet one another.
+    """
+    prefix = F.shiftrightunsigned("key", KEY_BITS - n_bits).alias("prefix")
+    placed = keys.join(roots, "node", "left").select(
+        "node",
+        F.coalesce("root", "node").alias("root"),
+        F.struct("length", "pass", prefix).alias("bucket"),
+    )
+    large = F.when(F.col("count") > tile_size, F.struct("count", "root"))
+    n_largest = F.zeroifnull("largest.count")
+    buckets = (
+        placed.groupBy("bucket", "root")
+        .count()
+        .groupBy("bucket")
+        .agg(F.sum("count").alias("n_rows"), F.max(large).alias("largest"))
+        .where(F.col("n_rows") > window + 1)
+        .select(
+            "bucket",
+            F.col("largest.root").alias("root_apart"),
+            F.ceil(n_largest / tile_size).alias("n_apart"),
+            F.ceil((F.col("n_rows") - n_largest) / tile_size).alias("n_mixed"),
+        )
+        .where("n_mixed > 0")
+    )
+    apart, n_mixed = F.col("root") == F.col("root_apart"), F.col("n_mixed")
+    own = F.when(apart, n_mixed + dealt(F.col("n_apart"), "node")).otherwise(dealt(n_mixed, "node"))
+    n_met = F.when(apart, n_mixed).otherwise(n_mixed + F.col("n_apart"))
+    return join_summary(placed, materialize(buckets, "crowded-buckets"), "bucket").select(
+        "node", "root", "bucket", own.alias("slice"), n_met.alias("n_met")
+    )
+
+
+def bucket_links(distinct: DataFrame, crowded: DataFrame, threshold: float) -> DataFrame:
+    """Links between the roots of all near `crowded_rows`. A tile is one pair of slices."""
+
+    def compare(tile: pa.Table) -> pa.Table:
+        units, forest = _unit_rows(tile["embedding"]), Forest(tile["root"].to_numpy())
+        own = tile["slice"].to_numpy()
+        left, right = (np.flatnonzero(own == tile[side][0].as_py()) for side in ("low", "high"))
+        a, b = np.nonzero(units[left] @ units[right].T >= threshold)
+        forest.join(left[a], right[b])
+        return forest.links()
+
+    low, high = F.least("slice", "met").alias("low"), F.greatest("slice", "met").alias("high")
+    return (
+        crowded.join(distinct.select("node", "embedding"), "node")
+        .withColumn("met", F.explode(F.sequence(F.lit(0), F.col("n_met") - 1)))
+        .select("bucket", low, high, "slice", "root", "embedding")
+        .groupBy("bucket", "low", "high")
+        .applyInArrow(compare, LINK_SCHEMA)
+    )
+
+
 def _linked_rows(members: DataFrame, threshold: float, tile_size: int) -> DataFrame:
     """Each member `node` with its `component_id` and `n_near` rows in reach, its own included.
 

@@ -51,6 +51,35 @@ def test_lone_pairs_just_above_the_threshold_are_recalled_and_none_below(spark):
     assert len(found) >= 0.98 * 500
 
 
+def test_lone_pairs_are_recalled_inside_a_cluster_of_a_third_of_the_rows(spark):
+    rng = np.random.default_rng(3)
+    spread = units(rng.normal(size=(4_000, 64)))
+    cluster = at_cosine(rng, np.tile(spread[0], (1_500, 1)), 0.89)
+    vectors = np.vstack([spread, cluster, at_cosine(rng, cluster[:500], 0.901)])
+    near = vectors @ vectors.T >= 0.9
+    given = table(spark, range(len(vectors)), vectors)
+    found = rows(embedding_duplicates(given, window=8, tile_size=100))
+    _, n_links, component, _ = np.array(found).T
+    a, b = np.nonzero(np.triu(near, 1))
+    n_recalled, n_pairs = int((component[a] == component[b]).sum()), len(a)
+    assert n_recalled >= 0.99 * n_pairs
+    assert (n_links == (near & (component[:, None] == component)).sum(axis=1) - 1).all()
+    groups = groups_of(len(vectors), np.argwhere(near).tolist())
+    assert all(first in own for first, own in zip(component, groups))
+
+
+def test_a_vector_near_a_single_member_of_a_large_group_joins_it(spark):
+    rng = np.random.default_rng(4)
+    centre = units(rng.normal(size=(1, 64)))
+    aside = at_cosine(rng, np.tile(centre, (600, 1)), 0)
+    group = np.cos(0.25) * centre + np.sin(0.25) * aside
+    outliers = np.cos(0.6) * centre + np.sin(0.6) * aside[:100]
+    vectors = np.vstack([group, outliers])
+    n_links = (vectors @ vectors.T >= 0.9).sum(axis=1) - 1
+    found = embedding_duplicates(table(spark, range(700), vectors), window=2, tile_size=40)
+    assert rows(found) == [(n, n_links[n], 0, n == 0) for n in range(700)]
+
+
 def test_odd_vectors_have_defined_results(spark):
     nan, inf = float("nan"), float("inf")
     unusable = [*[None, [0.0, -0.0], [nan, 1.0]] * 2, [], [1.0, None], [inf, 1.0]]
