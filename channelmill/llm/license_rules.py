@@ -2,8 +2,7 @@
 
 from typing import NamedTuple
 
-# Every known sentence holds one of these, so that other texts and sentences need no closer look.
-CUE_WORDS = (
+_LICENSING_WORDS = (
     "licen",
     "copyright",
     "reserved",
@@ -15,9 +14,28 @@ CUE_WORDS = (
     "released",
     "gpl",
     "cc0",
+    "bsd",
+    "attribution",
+)
+
+# Every known wording holds a cue, so that other texts and sentences need no closer look. Cues are
+# sought before normalising: a word anywhere, a phrase as a pattern with any separator for a space.
+CUE_WORDS = (*_LICENSING_WORDS, "apache", "endorse", "gnu", "later", "commercial", "alike", "deriv")
+CUE_PHRASES = (
     "cc by",
-    "cc-by",
+    "(under|identifier|or|and|the|an?) (mit|isc)",
+    "[me]pl [v2]",
+    "(by|nc) (nc|sa|nd)",
+    "[34] 0",
+)
+
+# Known wordings that are also everyday phrases, as in "Harvard and MIT" or "up by 4.0 percent".
+# They count in a sentence that holds another known wording, or that matches `LICENSING_CONTEXT`.
+EVERYDAY = (
+    r"\b((or|and) (the |an? )?(mit|isc)|[23]( [01])? or later|by (version |v ?)?[34] 0"
+    r"|apache 2 [1-9])\b"
 )
+LICENSING_CONTEXT = "|".join((*_LICENSING_WORDS, "apache(?! 2 [1-9])", "cc by", r"\b[me]pl\b"))
 
 # A sentence that matches this denies a licence, and is not given an identifier.
 DENIAL = r"\b(not|never|no longer|isn t) (be )?(licensed|released|distributed|available|covered)\b"

@@ -12,7 +12,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from channelmill.llm.corpus import doc_id, whole_text
-from channelmill.llm.license_rules import CATEGORIES, CUE_WORDS, DENIAL, RULES, SENTENCES, Rule
+from channelmill.llm.license_rules import (
+    CATEGORIES,
+    CUE_PHRASES,
+    CUE_WORDS,
+    DENIAL,
+    EVERYDAY,
+    LICENSING_CONTEXT,
+    RULES,
+    SENTENCES,
+    Rule,
+)
 
 # A sentence ends at closing punctuation before white space, or at a line with only comment signs.
 SENTENCE_END = r"[.!?](?<!\bv\.)[\"')]?\s|\n[ \t\r*#/;-]*+\n"
@@ -24,6 +34,7 @@ SPEAKS_OF_LICENSING = r"\b(licensed (under|to)|under (the|an?) .{0,80}license|li
 # A copyright line that reserves all rights belongs to the licence that directly follows it.
 _PREAMBLE = "(?:<copyright><rights_reserved>)*+"
 _ENDINGS = "array<struct<last_word int, place int, id string>>"
+_SEPARATOR = r"[^\p{L}\p{N}]+"
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
@@ -53,11 +64,12 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
 
 
 def _has_cue(text: Column) -> Column:
-    return reduce(or_, map(text.contains, CUE_WORDS))
+    phrases = "|".join(CUE_PHRASES).replace(" ", _SEPARATOR)
+    return reduce(or_, map(text.contains, CUE_WORDS)) | text.rlike(phrases)
 
 
 def _normalised(sentence: Column) -> Column:
-    words = F.regexp_replace(sentence, r"[^\p{L}\p{N}]+", " ")
+    words = F.regexp_replace(sentence, _SEPARATOR, " ")
     return F.replace(words, F.lit("licenc"), F.lit("licens"))
 
 
@@ -74,7 +86,10 @@ def _identifiers(sentence: Column) -> Column:
         return F.when(sentence.rlike(pattern), found.cast(_ENDINGS)).otherwise(F.array())
 
     found = F.concat(*(endings(place, *known) for place, known in enumerate(SENTENCES.items())))
-    is_known = sentence.rlike(rf"\b(?:{'|'.join(SENTENCES.values())})\b") & ~sentence.rlike(DENIAL)
+    any_wording = rf"\b(?:{'|'.join(SENTENCES.values())})\b"
+    is_unmistakable = F.regexp_replace(sentence, EVERYDAY, "#").rlike(any_wording)
+    is_meant = sentence.rlike(LICENSING_CONTEXT) | is_unmistakable
+    is_known = sentence.rlike(any_wording) & is_meant & ~sentence.rlike(DENIAL)
     return (
         F.when(is_known, F.sort_array(found)["id"])
         .when(sentence.rlike(SPEAKS_OF_LICENSING), F.lit([UNKNOWN]))

@@ -1,10 +1,12 @@
 """Licences are told apart by which sentences follow which. The copyright holders are made up."""
 
 import re
+from itertools import product
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
-from channelmill.llm import queries
+from channelmill.llm import licenses, queries
 from channelmill.llm.license_rules import RULES, SENTENCES
 from channelmill.llm.licenses import scan_licenses
 from tests.llm.corpora import corpus, odd_documents, plan_of
@@ -61,6 +63,58 @@ def test_notices_are_recognised(spark):
     assert rows(found.drop("sentence_ids")) == [(n, *case[1:]) for n, case in enumerate(CASES)]
 
 
+def test_short_notices_are_told_from_everyday_phrases(spark):
+    cases = [
+        ("This code is available under Apache-2.0", ["Apache-2.0"], "permissive"),
+        ("Provided under the BSD 3-Clause terms", ["BSD-3-Clause"], "permissive"),
+        ("Simplified BSD or MIT", ["BSD-2-Clause", "MIT"], "permissive"),
+        ("Source is under MPL 2.0", ["MPL-2.0"], "copyleft"),
+        ("EPL-2.0 or later", ["EPL-2.0"], "copyleft"),
+        ("Offered under MIT or ISC", ["MIT", "ISC"], "permissive"),
+        ("CC\nBY-NC 4.0", ["CC-BY-NC-4.0"], "non_commercial"),
+        ("photo_cc_by_4.0", ["CC-BY-4.0"], "permissive"),
+        ("They studied at Harvard and MIT.", [], "none"),
+        ("The site runs on Apache 2.4.", [], "none"),
+        ("Sales rose by 4.0 percent. It needs Python 3 or later.", [], "none"),
+    ]
+    found = scan_licenses(corpus(spark, [(n, case[0]) for n, case in enumerate(cases)]))
+    assert rows(found.drop("sentence_ids")) == [(n, *case[1:]) for n, case in enumerate(cases)]
+
+
+def spellings(parsed):
+    """A text for every way through a parsed pattern, with one character standing for a class."""
+
+    def choices(kind, value):
+        match kind.name:
+            case "LITERAL":
+                return [chr(value)]
+            case "RANGE":
+                return [chr(value[0])]
+            case "IN":
+                return choices(*value[0])
+            case "BRANCH":
+                return [text for branch in value[1] for text in spellings(branch)]
+            case "SUBPATTERN":
+                return spellings(value[-1])
+            case "MAX_REPEAT":
+                return [text * n for text in spellings(value[2]) for n in {value[0], value[0] or 1}]
+            case "ASSERT_NOT":
+                return [""]
+
+    return {"".join(texts) for texts in product(*(choices(*item) for item in parsed))}
+
+
+def test_the_cues_hide_no_wording_whatever_parts_its_words(spark, monkeypatch):
+    wordings = spellings(re._parser.parse("|".join(SENTENCES.values())))
+    texts = [text.replace(" ", gap) for text in sorted(wordings) for gap in (" ", "_", "\n * ")]
+    docs = corpus(spark, list(enumerate(texts)))
+    with_cues = rows(scan_licenses(docs))
+    monkeypatch.setattr(licenses, "_has_cue", lambda text: F.lit(True))
+    without = rows(scan_licenses(docs))
+    n_hidden = sum(a != b for a, b in zip(with_cues, without, strict=True))
+    assert n_hidden == 0, f"{n_hidden} of {len(texts)} texts differ"
+
+
 def test_the_sentences_are_given_as_evidence(spark):
     found = scan_licenses(corpus(spark, [(1, HEADER + GRANT + SOURCE)])).select("sentence_ids")
     assert rows(found) == [(["copyright", "rights_reserved", "bsd_grant", "bsd_source"],)]
