@@ -37,29 +37,55 @@ def rotate_perspectives(
 
     `turns` has `conv_id`, `turn`, `text` and the `speaker` column. Every speaker but `system` is a
     participant. All conversations are taken in parts of `turns_per_part` turns, numbered from 0, so
-    that no row grows with its conversation, and each part is rendered for all who speak in it.
+    that no row grows with its conversation. Each part is rendered for all who speak anywhere in
+    the conversation. A later part starts with the system turns that open the first, on top of its
+    own turns, and has no other earlier ones.
 
     Turns go by `turn`, nulls last, then by speaker and a hash of the text. A null speaker is
     `unknown`, a null text is empty, and the rows with a null `conv_id` are one conversation. A
-    repeated row is one turn. A part in which only the system speaks has one row, with a null
+    repeated row is one turn. A conversation in which only the system speaks has a null
     `perspective`. Texts stay whole, other columns are ignored, and no rows give no rows.
     """
     name = F.coalesce(F.col(speaker).cast("string"), F.lit(UNKNOWN_SPEAKER)).alias("speaker")
     place = F.struct("conv_id", F.isnull("turn"), "turn", name, F.xxhash64(whole_text()))
     rows = turns.select(place.alias("place"), name, whole_text().alias("content"))
-    parts = (
-        rows.join(_later_parts(rows.select("place"), turns_per_part), "place", "left")
-        .groupBy(F.col("place.conv_id").alias("conv_id"), F.zeroifnull("part").alias("part"))
-        .agg(F.sort_array(F.collect_set(F.struct(*rows.columns))).alias("turns"))
-    )
-    participants = F.array_remove(F.array_distinct("turns.speaker"), SYSTEM)
+    later = _later_parts(rows.select("place"), turns_per_part)
+    parts = _parts(rows, later).withColumn("conversation", F.struct("conv_id"))
+    with_opening = F.when(F.col("part") > 0, F.concat("opening", "turns")).otherwise(F.col("turns"))
+    speakers = F.coalesce("speakers", F.array_distinct("turns.speaker"))
     return (
-        parts.withColumn("perspective", F.explode_outer(participants))
+        parts.join(_shared_by_parts(rows, later), "conversation", "left")
+        .withColumn("turns", with_opening)
+        .withColumn("perspective", F.explode_outer(F.array_remove(speakers, SYSTEM)))
         .select("conv_id", "part", "perspective", F.transform("turns", _message).alias("messages"))
         .withColumn("text", F.array_join(F.transform("messages", _rendered), ""))
     )
 
 
+def _parts(rows: DataFrame, later: DataFrame) -> DataFrame:
+    """The `turns` of each `conv_id` and `part`, in order."""
+    return (
+        rows.join(later, "place", "left")
+        .groupBy(F.col("place.conv_id").alias("conv_id"), F.zeroifnull("part").alias("part"))
+        .agg(F.sort_array(F.collect_set(F.struct(*rows.columns))).alias("turns"))
+    )
+
+
+def _shared_by_parts(rows: DataFrame, later: DataFrame) -> DataFrame:
+    """The `opening` system turns and all `speakers` of each `conversation` of several parts."""
+    long = later.select("place.conv_id").distinct()
+    own_rows = rows.join(long, F.col("place.conv_id").eqNullSafe(F.col("conv_id")), "left_semi")
+    is_spoken = F.transform("turns", lambda turn: turn["speaker"] != SYSTEM)
+    opening = F.slice("turns", 1, F.array_position(F.array_append(is_spoken, True), True) - 1)
+    speakers = F.array_distinct(F.flatten(F.collect_set(F.array_distinct("turns.speaker"))))
+    shared = (
+        _parts(own_rows, later)
+        .groupBy(F.struct("conv_id").alias("conversation"))
+        .agg(F.min_by(opening, "part").alias("opening"), speakers.alias("speakers"))
+    )
+    return materialize(shared, "shared-by-parts")
+
+
 def _later_parts(places: DataFrame, turns_per_part: int) -> DataFrame:
     """The `part` of each `place` beyond the first part of its conversation.
 

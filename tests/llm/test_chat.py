@@ -85,6 +85,34 @@ def test_a_long_conversation_comes_in_parts_that_lose_no_turn(spark):
     assert rows(examples.select("part", "messages.content")) == expected
 
 
+def test_later_parts_repeat_the_opening_system_turns_outside_the_loss(spark):
+    spoken = [("system", "Be kind."), ("system", "Be brief."), ("a", "0"), ("system", "Aside.")]
+    spoken += [("a", str(n)) for n in range(1, 6)]
+    given = [(conv_id, turn, *said) for conv_id in (1, None) for turn, said in enumerate(spoken)]
+    given += [(2, turn, *said) for turn, said in enumerate(spoken[2:])]
+    examples = rotate_perspectives(turns(spark, given), turns_per_part=4)
+    found = with_masks(examples.withColumn("said", examples.messages.content), tokenizer())
+    found = {(row.conv_id, row.part): (row.said, learned_turns(row)) for row in found.collect()}
+    opening = ["Be kind.", "Be brief."]
+    parts = [([*opening, "0", "Aside."], ["0"]), ([*opening, *"1234"], [*"1234"])]
+    parts += [([*opening, "5"], ["5"])]
+    assert found == {
+        **{(conv_id, part): own for conv_id in (1, None) for part, own in enumerate(parts)},
+        (2, 0): (["0", "Aside.", "1", "2"], [*"012"]),
+        (2, 1): ([*"345"], [*"345"]),
+    }
+
+
+def test_a_participant_also_sees_the_parts_in_which_they_are_silent(spark):
+    given = [(1, n, name, str(n)) for n, name in enumerate("abbbc")] + [(2, 0, "d", "other")]
+    examples = rotate_perspectives(turns(spark, given), turns_per_part=2)
+    parts = [[*"01"], [*"23"], ["4"]]
+    assert rows(examples.select("perspective", "part", "messages.content")) == [
+        *((name, part, said) for name in "abc" for part, said in enumerate(parts)),
+        ("d", 0, ["other"]),
+    ]
+
+
 def test_no_rows_give_no_rows(spark):
     assert rows(with_masks(rotate_perspectives(turns(spark, [])), tokenizer())) == []
 
