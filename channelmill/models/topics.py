@@ -1,14 +1,12 @@
 """The themes of the comments, by latent Dirichlet allocation."""
 
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from channelmill.analytics.joins import with_channel_id
 from channelmill.functions.text import words
+from channelmill.models.lda import Lda
+from channelmill.operators.frames import literal_rows
 from channelmill.operators.groups import first_per_key
 from channelmill.sources.scratch import materialize
 
@@ -46,12 +44,12 @@ def comment_topics(
         return _shares(commented, equal_shares).withColumn("top_words", F.lit(""))
 
     documents = materialize(_documents(hashed, commented.count()), "word-bags")
-    priors = {"docConcentration": [TOPICS_PRIOR], "topicConcentration": WORDS_PRIOR}
-    model = LDA(k=n_topics, optimizer="em", maxIter=ITERATIONS, seed=seed, **priors).fit(documents)
-    mixes = commented.join(model.transform(documents), "channel_id", "left")
-    learned = F.when(F.isnotnull("topicDistribution"), vector_to_array(F.col("topicDistribution")))
-    shares = materialize(_shares(mixes, learned.otherwise(equal_shares)), "topic-shares")
-    return shares.withColumn("top_words", F.lit(_top_words(model, hashed, shares))[F.col("topic")])
+    model = Lda(n_topics, N_TERMS, TOPICS_PRIOR, WORDS_PRIOR, ITERATIONS, seed)
+    learned, strongest = model.fit(documents, "channel_id")
+    mixes = commented.join(learned, "channel_id", "left")
+    shares = materialize(_shares(mixes, F.coalesce("mix", equal_shares)), "topic-shares")
+    top_words = _top_words(strongest[:, :WORDS_PER_TOPIC].tolist(), hashed, shares)
+    return shares.withColumn("top_words", F.lit(top_words)[F.col("topic")])
 
 
 def _shares(rows: DataFrame, mix: Column) -> DataFrame:
@@ -59,23 +57,27 @@ def _shares(rows: DataFrame, mix: Column) -> DataFrame:
 
 
 def _documents(hashed: DataFrame, n_channels: int) -> DataFrame:
-    """Each channel's TF-IDF `features`. Damping keeps large channels from claiming all topics."""
+    """Each channel's `terms` and their TF-IDF `weights`.
+
+    Damping keeps large channels from claiming all topics.
+    """
     terms = hashed.groupBy("channel_id", "term").agg(F.sum("count").alias("count"))
-    rarity = terms.groupBy("term").agg(F.log((n_channels + 1) / F.count("*")).alias("idf"))
+    # Counting the column rather than the rows lets both uses of `terms` share one shuffle.
+    rarity = terms.groupBy("term").agg(F.log((n_channels + 1) / F.count("count")).alias("idf"))
     weight = ((1 + F.log("count")) * F.col("idf")).alias("weight")
     return (
         terms.join(F.broadcast(rarity), "term")
         .groupBy("channel_id")
         .agg(F.sort_array(F.collect_list(F.struct("term", weight))).alias("bag"))
-        .select("channel_id", _sparse_vector(N_TERMS, F.col("bag.weight")).alias("features"))
+        .selectExpr("channel_id", "bag.term AS terms", "bag.weight AS weights")
     )
 
 
-def _top_words(model: LDAModel, hashed: DataFrame, shares: DataFrame) -> list[str]:
+def _top_words(strongest: list[list[int]], hashed: DataFrame, shares: DataFrame) -> list[str]:
     """Each topic's strongest terms, shown as those of their words that its channels use most."""
     spellings = (
-        model.describeTopics(WORDS_PER_TOPIC)
-        .select("topic", F.posexplode("termIndices").alias("strength", "term"))
+        literal_rows(hashed.sparkSession, enumerate(strongest), "topic int, terms array<int>")
+        .select("topic", F.posexplode("terms").alias("strength", "term"))
         .hint("broadcast")
         .join(hashed, "term")
         .join(shares, ["channel_id", "topic"])
@@ -83,13 +85,5 @@ def _top_words(model: LDAModel, hashed: DataFrame, shares: DataFrame) -> list[st
         .agg(F.sum(F.col("count") * F.col("share")).alias("uses"))
     )
     found = first_per_key(spellings, ["topic", "strength"], [F.desc("uses"), "word"]).collect()
-    topics = range(model.getK())
+    topics = range(len(strongest))
     return [" ".join(row.word for row in sorted(found) if row.topic == topic) for topic in topics]
-
-
-def _sparse_vector(size: int, values: Column) -> Column:
-    """A bag as a sparse ML vector. No function builds one, so it is read from its stored form."""
-    stored_type = VectorUDT.sqlType().simpleString()
-    stored = F.struct(F.lit(0), F.lit(size), "bag.term", values).cast(stored_type)
-    wrapper = StructType().add("vector", VectorUDT())
-    return F.from_json(F.to_json(F.struct(stored.alias("vector"))), wrapper)["vector"]

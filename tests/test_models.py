@@ -195,6 +195,17 @@ def test_a_theme_of_rare_words_is_found_among_many_more_widespread_ones(spark):
     assert themes == [{"oven", "dough", "yeast", "crust"}] * 3
 
 
+def test_topics_are_repeatable_and_leave_nothing_cached(spark):
+    text = "concat('word', id % 7, ' word', id % 11) AS comment_text"
+    comments = spark.range(60).selectExpr("id % 20 AS video_id", text)
+    videos = spark.range(20).selectExpr("id AS video_id", "id AS channel_id")
+    cached = spark.sparkContext._jsc.getPersistentRDDs
+    before = set(cached())
+    first, second = (rows(topics.comment_topics(comments, videos, videos, 3)) for _ in range(2))
+    assert [row[2] for row in first] == pytest.approx([row[2] for row in second], abs=1e-10)
+    assert set(cached()) <= before
+
+
 def test_topics_follow_the_genres_in_channel_names(spark, data_root):
     data_dir = str(data_root / "sf0.1")
     mixes = queries.comment_topics(spark, data_dir).toPandas()
