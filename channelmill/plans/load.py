@@ -18,7 +18,7 @@ from channelmill.sources.endpoints import ENDPOINT_OF, Responses
 
 
 class LoadReport(NamedTuple):
-    """What became of the records offered to one table. Each figure is counted for itself."""
+    """What became of the records offered to one table. Each outcome is counted for itself."""
 
     table_name: str
     n_records: int
@@ -61,23 +61,28 @@ def insert_records(
 def load_records(
     warehouse: Catalog, entity: Entity, records: DataFrame, order: Sequence[str]
 ) -> LoadReport:
-    """`insert_records`, accounted for. If the outcomes do not add up, a row was lost or doubled."""
+    """`insert_records`, accounted for. If the outcomes do not add up, a row was lost or doubled.
+
+    The table's size is read from its files: those that were there, and those that the load wrote.
+    """
     table = warehouse.table(entity.table)
+    n_before = table.read(missing_ok=True).count()
 
-    def insert() -> list[int]:
-        write = table.append(rows_to_insert(offer.valid, offer.stored_keys, entity.key, order))
-        return side_by_side(table.spark, table.rows_of([write]).count, table.read().count)
+    def insert() -> int:
+        write = table.append(rows_to_insert(offer.valid, stored_keys, entity.key, order))
+        return table.rows_of([write]).count()
 
     def count_duplicates() -> int:
         """Of a key's valid records and its stored row, if any, all but one are duplicates."""
-        claims = offer.valid.select(entity.key).union(offer.stored_keys).groupBy(entity.key).count()
+        claims = offer.valid.select(entity.key).union(stored_keys).groupBy(entity.key).count()
         return claims.agg(F.zeroifnull(F.sum(F.col("count") - 1))).first()[0]
 
     with _offered(warehouse, entity, records) as offer:
-        sizes, n_duplicate = side_by_side(table.spark, insert, count_duplicates)
-    n_inserted, n_after = sizes
+        # Spark cannot tell that files hold no rows, and would search them for the offered keys.
+        stored_keys = offer.stored_keys if n_before else offer.stored_keys.limit(0)
+        n_inserted, n_duplicate = side_by_side(table.spark, insert, count_duplicates)
     outcomes = n_inserted, n_duplicate, offer.n_rejected
-    return LoadReport(entity.table, offer.n_records, *outcomes, n_after)
+    return LoadReport(entity.table, offer.n_records, *outcomes, n_before + n_inserted)
 
 
 class _Offer(NamedTuple):

@@ -307,14 +307,19 @@ def load_responses_directly(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Catalog.temporary(spark)
     responses = Catalog(spark, data_dir).responses(ENDPOINT_OF.values())
     reports = load.as_table(spark, load.load_responses(responses, warehouse))
-    latest = union_all(
+    times = union_all(
         warehouse.read(entity.table).select(
             F.lit(entity.table).alias("table_name"),
-            F.max(_leading(entity, Kind.TIME, "timestamp_ntz")).alias("last_published_at"),
+            _leading(entity, Kind.TIME, "timestamp_ntz").alias("published_at"),
         )
         for entity in ENTITIES
     )
-    return reports.drop("n_rows_after").join(latest, "table_name")
+    latest = (
+        times.where("published_at IS NOT NULL")
+        .groupBy("table_name")
+        .agg(F.max("published_at").alias("last_published_at"))
+    )
+    return reports.drop("n_rows_after").join(latest, "table_name", "left")
 
 
 def harvest_to_answers(spark: SparkSession, data_dir: str) -> DataFrame:

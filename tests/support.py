@@ -12,12 +12,15 @@ from unittest.mock import patch
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from channelmill.entities import ENTITIES, FIELD_KINDS, Entity, Kind
 from channelmill.sources import files
 from channelmill.sources.catalog import DOCUMENTS, EXPORTS, REQUESTS, Catalog
 from channelmill.sources.endpoints import CHANNEL_CALLS, ENDPOINTS, Endpoint
+from channelmill.sources.tables import ParquetTable
 
 NOON = datetime(2025, 1, 6, 12)
 
@@ -183,6 +186,24 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def counting_rows_read(spark: SparkSession, table_name: str) -> Iterator[Accumulator]:
+    """Count the rows that jobs read from the writes of any table of this name."""
+    rows_of, n_read = ParquetTable.rows_of, spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def count_row() -> bool:
+        n_read.add(1)
+        return True
+
+    def counted_rows_of(table: ParquetTable, writes: list[str]) -> DataFrame:
+        written, is_counted = rows_of(table, writes), Path(table.location).stem == table_name
+        return written.where(count_row.asNondeterministic()()) if is_counted else written
+
+    with patch.object(ParquetTable, "rows_of", counted_rows_of):
+        yield n_read
+
+
 class Stop(Exception):
     """Stands for the application being killed."""
 
