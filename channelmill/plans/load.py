@@ -1,7 +1,7 @@
 """Loading raw records into the warehouse, where the first valid write of a key wins."""
 
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +27,11 @@ class LoadReport(NamedTuple):
     n_rejected: int
     n_rows_after: int
 
+    @property
+    def n_rows_before(self) -> int:
+        """The rows that the load counted in the table before it wrote any."""
+        return self.n_rows_after - self.n_inserted
+
 
 def as_table(spark: SparkSession, reports: Iterable[LoadReport]) -> DataFrame:
     counts = (f"{name} bigint" for name in LoadReport._fields[1:])
@@ -64,27 +69,48 @@ def load_records(
     """`insert_records`, accounted for. If the outcomes do not add up, a row was lost or doubled.
 
     The table's size is read from its files: those that were there, and those that the load wrote.
+    Keys are compared first, so a load that brings no new one shuffles no records and adds no write.
     """
     table = warehouse.table(entity.table)
-    n_before = table.read(missing_ok=True).count()
-
-    def insert() -> int:
-        write = table.append(rows_to_insert(offer.valid, stored_keys, entity.key, order))
-        return table.rows_of([write]).count()
-
-    def count_duplicates() -> int:
-        """Of a key's valid records and its stored row, if any, all but one are duplicates."""
-        claims = offer.valid.select(entity.key).union(stored_keys).groupBy(entity.key).count()
-        return claims.agg(F.zeroifnull(F.sum(F.col("count") - 1))).first()[0]
-
-    with _offered(warehouse, entity, records) as offer:
+    with ExitStack() as held:
+        offer, n_before = side_by_side(
+            table.spark,
+            lambda: held.enter_context(_offered(warehouse, entity, records)),
+            table.read(missing_ok=True).count,
+        )
         # Spark cannot tell that files hold no rows, and would search them for the offered keys.
         stored_keys = offer.stored_keys if n_before else offer.stored_keys.limit(0)
-        n_inserted, n_duplicate = side_by_side(table.spark, insert, count_duplicates)
+        contested = _contested_keys(offer.valid, stored_keys, entity.key)
+        if n_before:
+            stored_keys = held.enter_context(cached(contested)).where("n_known > 0")
+        totals = (F.zeroifnull(F.sum(name)) for name in ("n_duplicate", "n_known"))
+        n_duplicate, n_known = contested.agg(*totals).first()
+
+        if n_before and n_known + offer.n_rejected == offer.n_records:
+            n_inserted = 0
+        else:
+            write = table.append(rows_to_insert(offer.valid, stored_keys, entity.key, order))
+            n_inserted = table.rows_of([write]).count()
     outcomes = n_inserted, n_duplicate, offer.n_rejected
     return LoadReport(entity.table, offer.n_records, *outcomes, n_before + n_inserted)
 
 
+def _contested_keys(valid: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """The keys that have duplicates: of a key's valid records and its stored row, all but one.
+
+    `n_known` is the number of the key's records if it is stored already, and otherwise 0.
+    """
+    claims = valid.selectExpr(key, "true AS is_record").union(stored.selectExpr(key, "false"))
+    return (
+        claims.groupBy(key)
+        .agg(F.count("*").alias("n_claims"), F.count_if("is_record").alias("n_records"))
+        .where("n_claims > 1")
+        .selectExpr(
+            key, "n_claims - 1 AS n_duplicate", "IF(n_claims > n_records, n_records, 0) AS n_known"
+        )
+    )
+
+
 class _Offer(NamedTuple):
     n_records: int
     n_rejected: int

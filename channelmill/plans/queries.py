@@ -283,7 +283,10 @@ def migrate_named_channels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def migrate_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop a migration after two tables, restart it, and repeat it: table sizes at each point."""
+    """Stop a migration after two tables, restart it, and repeat it: table sizes at each point.
+
+    A run counts the rows in each table's files as it finds and leaves them. Those counts are used.
+    """
     data = Catalog(spark, data_dir)
     warehouse = data.working_copy(*WAREHOUSE_TABLES)
 
@@ -293,10 +296,16 @@ def migrate_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     def key_count(entity: Entity) -> int:
         return warehouse.read(entity.table).select(entity.key).distinct().count()
 
+    def whole_run() -> list[load.LoadReport]:
+        reports = migrate.migrate_in_steps(data, warehouse)
+        return sorted(reports, key=lambda report: WAREHOUSE_TABLES.index(report.table_name))
+
     sizes = {"n_rows_before": table_sizes()}
-    for point, n_tables in (("at_stop", 2), ("after_restart", None), ("after_rerun", None)):
-        list(islice(migrate.migrate_in_steps(data, warehouse), n_tables))
-        sizes[f"n_rows_{point}"] = table_sizes()
+    list(islice(migrate.migrate_in_steps(data, warehouse), 2))
+    restart, rerun = whole_run(), whole_run()
+    sizes["n_rows_at_stop"] = [report.n_rows_before for report in restart]
+    sizes["n_rows_after_restart"] = [report.n_rows_after for report in restart]
+    sizes["n_rows_after_rerun"] = [report.n_rows_after for report in rerun]
     sizes["n_keys"] = concurrently(spark, key_count, ENTITIES)
     schema = ", ".join(["table_name string", *(f"{name} bigint" for name in sizes)])
     return literal_rows(spark, zip(WAREHOUSE_TABLES, *sizes.values()), schema)
