export_documents: number the records where they are stored

Symptom: Listing the reimported records scanned the new store nine times and shuffled every record twice, once to number it and once to attach its document.
Evidence: At ten times sf0.1 it read 150,331 rows in 14 Parquet scans and shuffled 102 MB, of which 67 MB were those two shuffles. Peak task memory was 55 MB.
Fix: Null elements are dropped inside each stored row, so a record's position is its number. One pass over the row sizes finds the empty documents and the offsets for documents of several rows. Records carry their document's columns.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 497 -> 345 s, shuffle 1.00 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 7.00 -> 6.98 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 186 -> 68 MB; at 6 GB of input CPU 1232 -> 757 s, shuffle 6.08 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 42.55 -> 40.97 GB, longest task 38 -> 13 s, peak JVM execution memory of a task 338 -> 169 MB; with hot keys, at 1 GB of input CPU 396 -> 337 s, shuffle 1.00 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 6.99 -> 6.98 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 186 -> 68 MB.

@@ -2,13 +2,13 @@
 
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from channelmill.entities import CHANNELS, ENTITIES, ENTITIES_BY_NOUN, Entity
 from channelmill.functions.numbers import length_of
 from channelmill.operators.frames import union_all
-from channelmill.operators.groups import join_summary
+from channelmill.operators.groups import join_summary, with_offsets
 from channelmill.sources.scratch import materialize
 
 DOCUMENT = ["doc_no", "batch_id", "source_channel_id"]
@@ -40,6 +40,59 @@ def across_sections(
     )
 
 
+def numbered_records(
+    documents: DataFrame, describe: Callable[[Entity], Iterable[Column | str]]
+) -> DataFrame:
+    """All records: their document, `section` and gapless `seq` in it from 0, and `describe`.
+
+    A document without records gives one row, with nulls in the other columns. Null elements are
+    dropped within the stored rows, and each row is told where it then resumes, so no record moves.
+    """
+    sections = {entity.section: F.array_compact(entity.section) for entity in ENTITIES}
+    rows = documents.withColumns({**sections, "stored_row": F.struct("doc_no", "continues_at")})
+    starts = _row_starts(rows)
+    gapless = (
+        rows.join(starts, "stored_row", "left")
+        .withColumn("document", F.coalesce("document", F.struct(*DOCUMENT)))
+        .select("document.*", F.col("starts").alias("continues_at"), *sections)
+    )
+    records = across_sections(gapless, lambda entity: [*DOCUMENT[1:], *describe(entity)])
+    empty = starts.where("stored_row IS NULL").select("document.*")
+    return union_all([records.withColumnRenamed("pos", "seq"), empty])
+
+
+def _row_starts(rows: DataFrame) -> DataFrame:
+    """For a `document` of several rows, each section's elements before each filled `stored_row`.
+
+    An empty document is listed too, without a row. Both kinds are rare. Written out, the result
+    has a known size, which lets Spark attach it to the documents without shuffling them.
+    """
+    parts = (
+        F.struct(
+            F.lit(entity.section).alias("section"),
+            F.zeroifnull(f"continues_at.{entity.section}").alias("pos"),
+            length_of(F.col(entity.section)).alias("size"),
+        )
+        for entity in ENTITIES
+    )
+    sizes = materialize(
+        rows.withColumns({"document": F.struct(*DOCUMENT), "parts": F.array(*parts)})
+        .select("doc_no", "document", "stored_row", "parts")
+        .withColumn("n_rows", F.count("*").over(Window.partitionBy("doc_no")))
+        .where("n_rows > 1 OR array_max(parts.size) = 0"),
+        "row-sizes",
+    )
+    filled = sizes.select("doc_no", "stored_row", F.inline("parts")).where("size > 0")
+    placed = with_offsets(filled, ["doc_no", "section"], F.col("pos"), ["stored_row"], filled.size)
+    offsets = (f"int(max(IF(section = '{e.section}', offset, 0))) AS {e.section}" for e in ENTITIES)
+    starts = (
+        placed.join(sizes.select("doc_no", "document").distinct(), "doc_no", "right")
+        .groupBy("document", "stored_row")
+        .agg(F.struct(*map(F.expr, offsets)).alias("starts"))
+    )
+    return materialize(starts, "row-starts")
+
+
 def next_doc_no(documents: DataFrame) -> int:
     return (documents.agg(F.max("doc_no")).first()[0] or 0) + 1
 

@@ -24,11 +24,10 @@ from channelmill.operators.documents import (
     DOCUMENT,
     across_sections,
     document_sizes,
+    numbered_records,
     section_records,
 )
 from channelmill.operators.frames import literal_rows, union_all
-from channelmill.operators.groups import with_offsets
-from channelmill.operators.nesting import POSITIONS_PER_BLOCK
 from channelmill.operators.requests import harvest_requests, names_to_migrate
 from channelmill.operators.validation import check_records, rejected
 from channelmill.plans import export, harvest, ingest, load, maintenance, menu, migrate
@@ -199,12 +198,9 @@ def export_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         values = (array_literal(F.col(name)) if name in tags else name for name in in_fetch_order)
         return [F.array_join(F.array(*values), "|", "<null>").alias("record_values")]
 
-    block = F.floor(F.col("pos") / POSITIONS_PER_BLOCK)
-    records = across_sections(documents, describe)
-    records = with_offsets(records, ["doc_no", "section"], block, ["pos"], F.lit(1))
     return (
-        records.join(documents.select(*DOCUMENT).distinct(), "doc_no", "right")
-        .select(*DOCUMENT, "section", F.col("offset").cast("int").alias("seq"), "record_values")
+        numbered_records(documents, describe)
+        .select(*DOCUMENT, "section", "seq", "record_values")
         .fillna({"section": "none", "seq": 0})
     )
 

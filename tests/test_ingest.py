@@ -4,8 +4,9 @@ import json
 
 import pytest
 
-from channelmill.entities import CHANNELS, ENTITIES, VIDEOS
+from channelmill.entities import CHANNELS, COMMENTS, ENTITIES, VIDEOS
 from channelmill.operators.documents import document_sizes, section_records
+from channelmill.plans import queries
 from channelmill.plans.export import export_documents
 from channelmill.plans.ingest import import_documents, ingest_responses, read_export_lines
 from channelmill.plans.maintenance import compact_documents
@@ -102,6 +103,34 @@ def test_documents_of_several_lines_come_back_as_they_were(spark, messy, catalog
         import_documents(lines.union(lines), Catalog.temporary(spark))
 
 
+def test_exported_records_are_numbered_without_gaps_across_rows(spark, catalog):
+    def row(doc_no, keys, resumes_at=None, channel=None):
+        comments = keys and [key and {"comment_id": key.strip() or None} for key in keys]
+        return {
+            **{"doc_no": doc_no, "batch_id": 1, "source_channel_id": channel},
+            "continues_at": None if resumes_at is None else {COMMENTS.section: resumes_at},
+            COMMENTS.section: comments,
+        }
+
+    def comment(doc_no, seq, key, channel=None):
+        return doc_no, 1, channel, COMMENTS.section, seq, key + "|<null>" * 4
+
+    stored = [
+        *(row(1, [None, "a", None, "a", " "]), row(2, None), row(3, []), row(3, [None], 0)),
+        *(row(4, ["e"], 6), row(4, [None], 2), row(4, ["c", None, "d"], 3), row(4, [None, "b"])),
+        *(row(5, []), row(5, ["f"], 0), row(6, ["g"], 9)),
+        *(row(7, ["h"], channel="x"), row(7, [], 1, channel="y")),
+    ]
+    table = catalog.table(DOCUMENTS)
+    table.append(spark.createDataFrame(stored, table.schema))
+    assert rows(queries.export_documents(spark, catalog.location)) == [
+        *(comment(1, seq, key) for seq, key in enumerate(["a", "a", "<null>"])),
+        *((doc_no, 1, None, "none", 0, None) for doc_no in (2, 3)),
+        *(comment(4, seq, key) for seq, key in enumerate("bcde")),
+        *(comment(5, 0, "f"), comment(6, 0, "g"), comment(7, 0, "h", "x"), comment(7, 0, "h", "y")),
+    ]
+
+
 def test_another_export_under_a_used_batch_is_refused(spark, catalog):
     def lines(batch_id, *channel_ids):
         texts = [json.dumps({"channel_information": {"channel_id": own}}) for own in channel_ids]

@@ -9,6 +9,7 @@ from channelmill.analytics import queries, questions, videos
 from channelmill.operators import queries as steps
 from channelmill.operators.groups import join_summary
 from channelmill.operators.overlap import overlapping_pairs, with_spread
+from channelmill.plans.queries import export_documents
 from channelmill.registry import queries_of
 from tests.support import rows, settings
 
@@ -91,6 +92,13 @@ def test_rankings_are_cut_before_they_are_shuffled(spark, sample_dir):
     assert re.search(r"WindowGroupLimit .* 3, Partial", per_channel)
 
 
+def test_reimported_records_take_one_scan_per_section_and_no_shuffle(spark, sample_dir):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "16k"}):
+        plan = executed_plan_of(export_documents(spark, sample_dir))
+    assert len(re.findall(r"FileScan .*channel_documents", plan)) == 4
+    assert "hashpartitioning" not in plan
+
+
 def test_a_hot_video_is_split_in_joins(hot_video):
     comments, stored_videos, channels = hot_video
     totals = comments.groupBy("video_id").count()
