export_documents: parse the library's own lines once

Symptom: The import rewrote every line with two regular expressions and then parsed it three times: as a line, by section and by record.
Evidence: At ten times sf0.1 the parsing stage took 10 of the query's 20.4 CPU seconds.
Fix: A line that starts like one of the library's own is read with the store's schema, and that reading counts if writing it gives the same line again. Every other line is parsed as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 497 -> 345 s, shuffle 1.00 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 7.00 -> 6.98 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 186 -> 68 MB; at 6 GB of input CPU 1232 -> 757 s, shuffle 6.08 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 42.55 -> 40.97 GB, longest task 38 -> 13 s, peak JVM execution memory of a task 338 -> 169 MB; with hot keys, at 1 GB of input CPU 396 -> 337 s, shuffle 1.00 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 6.99 -> 6.98 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 186 -> 68 MB.

@@ -29,12 +29,14 @@ MARK = "_"
 # The field in which this library's own exports say which stored row a line is.
 HEAD_FIELD = "stored_as"
 
+WRITE_OPTIONS = {"ignoreNullFields": "false"}
+
 
 def as_export_line() -> Column:
     """A row of the document store as one JSON object, nulls included."""
     head = F.struct(*DOCUMENT_HEAD_FIELDS).alias(HEAD_FIELD)
     sections = (entity.section for entity in ENTITIES)
-    return F.to_json(F.struct(head, *sections), {"ignoreNullFields": "false"})
+    return F.to_json(F.struct(head, *sections), WRITE_OPTIONS)
 
 
 def parse_export_lines(lines: DataFrame) -> DataFrame:
@@ -46,6 +48,7 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
 
     Shapes vary, so each level is first read as text. That would lose the difference between an
     object and a string that spells one, if every string and key were not marked beforehand.
+    A line that is exactly as `as_export_line` writes it has a known shape, and is parsed only once.
     """
     # Raw values are text and must keep their every digit, so numbers are quoted before parsing.
     quoted = F.regexp_replace("line_text", BARE_NUMBER, '$1"$2"')
@@ -59,18 +62,30 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
     is_sealed = F.get("parsed.values", 1)["seal"] == seal.cast("string")
     is_whole = F.isnull("parsed.unparsed") & is_sealed
     return (
-        lines.withColumn("parsed", parsed)
+        _with_own_row(lines)
+        .withColumn("parsed", F.when(F.isnull("own"), parsed))
         # A filter on a plain column would be pushed down, and parse each line anew for every use.
         .withColumn("fields", F.explode(F.array(F.when(is_whole, F.get("parsed.values", 0)))))
         .selectExpr(
             *lines.columns,
-            "fields IS NOT NULL AS is_document",
-            f"{_head()} AS {HEAD_FIELD}",
-            *(f"{_section(entity)} AS {entity.section}" for entity in ENTITIES),
+            "own IS NOT NULL OR fields IS NOT NULL AS is_document",
+            f"coalesce(own.{HEAD_FIELD}, {_head()}) AS {HEAD_FIELD}",
+            *(f"coalesce(own.{e.section}, {_section(e)}) AS {e.section}" for e in ENTITIES),
         )
     )
 
 
+def _with_own_row(lines: DataFrame) -> DataFrame:
+    """Add `own`: the line read with the store's schema, if writing that gives the same line."""
+    head = ", ".join(map(" ".join, DOCUMENT_HEAD_FIELDS.items()))
+    sections = (f"{entity.section} array<{entity.record_type}>" for entity in ENTITIES)
+    schema = ", ".join([f"{HEAD_FIELD} struct<{head}>", *sections])
+    text = F.col("line_text")
+    row = F.when(text.startswith(f'{{"{HEAD_FIELD}":'), F.from_json(text, schema))
+    exact = F.when(F.to_json("own", WRITE_OPTIONS) == text, F.col("own"))
+    return lines.withColumn("own", row).withColumn("own", exact)
+
+
 def _field(name: str) -> str:
     """The text of the line's last field of this name. A parsed map keeps repeated keys."""
     return f"try_element_at(filter(map_entries(fields), f -> f.key = '{MARK}{name}'), -1).value"

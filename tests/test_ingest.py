@@ -13,7 +13,7 @@ from channelmill.plans.maintenance import compact_documents
 from channelmill.plans.views import register_views
 from channelmill.sources.catalog import DOCUMENTS, EXPORTS, Catalog, quarantine_of
 from channelmill.sources.endpoints import ENDPOINTS, VIDEO_CALLS
-from channelmill.sources.exports import parse_export_lines
+from channelmill.sources.exports import as_export_line, parse_export_lines
 from channelmill.sources.landed import as_landed_line, read_landed_lines
 from tests.support import frame, item, response, rows, settings
 
@@ -155,6 +155,30 @@ def test_a_repeated_key_keeps_its_last_value_without_any_setting(spark):
     assert rows(parsed.select("is_document", "video_details.video_id")) == [(True, ["b"])] * 2
 
 
+def test_own_lines_need_no_loose_parsing_and_read_the_same_with_it(messy, monkeypatch):
+    lines = messy.read(DOCUMENTS).select("doc_no", as_export_line().alias("line_text"))
+    indented = lines.selectExpr("doc_no", "' ' || line_text AS line_text")
+    loosely = rows(parse_export_lines(indented).drop("line_text"))
+    # This pattern garbles every line that is prepared for loose parsing.
+    monkeypatch.setattr("channelmill.sources.exports.BARE_NUMBER", "(.)(.)")
+    assert rows(parse_export_lines(lines).drop("line_text")) == loosely
+
+
+def test_lines_that_only_begin_like_own_ones_are_read_loosely(spark):
+    head = '{"stored_as":{"doc_no":1,"batch_id":1,"source_channel_id":null,"continues_at":null}'
+    rests = [
+        ',"Video_Details":[{"video_id":"old name"}]}',
+        ',"video_details":{"video_id":"lone"}}',
+        ',"video_details":[{"video_id":1.50},7]}',
+        ',"video_details":[]} and more',
+        ',"video_details":[{"video_id":"to',
+    ]
+    lines = frame(spark, line_no=range(7), line_text=[*(head + rest for rest in rests), "", None])
+    parsed = parse_export_lines(lines).where("is_document")
+    ids = parsed.select("line_no", "video_details.video_id")
+    assert rows(ids) == [(0, ["old name"]), (1, ["lone"]), (2, ["1.50", None])]
+
+
 def test_only_one_whole_object_is_a_document(spark):
     texts = ['{},{"seal":1}', '{}],"x":[{}', '{"a":"b}', '{"a":NaN}', "{'a':1}", '{"a":[1,]}']
     texts += ['"{}"', "1"]
